@@ -1,0 +1,60 @@
+"""Row numbers, running totals and top rows for groups of any size.
+
+A window function hands each group to one task, and one tenant can hold a third of all rows. Here
+the rows are range-sorted into slices of even size instead, so a large group spans many tasks. Only
+one summary row per group and slice goes through a window, to tell each slice where it starts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fieldtally.operators.joins import lookup
+from fieldtally.workspace import materialize
+
+Order = Sequence[Column | str]
+
+
+def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Add column ``name``: each row's place in its group, from 1 and without gaps."""
+    sliced = _sorted_slices(rows, group, order)
+    part = [*group, "_slice"]
+    rows_so_far = F.sum(F.count("*")).over(Window.partitionBy(*group).orderBy("_slice"))
+    shifts = sliced.groupBy(*part).agg((rows_so_far - F.max("_position")).alias("_shift"))
+    numbered = lookup(sliced, shifts, part).withColumn(name, F.expr("_position + _shift"))
+    return numbered.drop("_slice", "_position", "_shift")
+
+
+def running_total(
+    rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str
+) -> DataFrame:
+    """Add column ``name``: the sum of non-null ``value`` over the group, up to and with the row."""
+    sliced = _sorted_slices(rows, group, order)
+    part = [*group, "_slice"]
+    through_slice = F.sum(F.sum(value)).over(Window.partitionBy(*group).orderBy("_slice"))
+    carried = sliced.groupBy(*part).agg((through_slice - F.sum(value)).alias("_carried"))
+    within_slice = F.sum(value).over(Window.partitionBy(*part).orderBy("_position"))
+    totalled = lookup(sliced, carried, part).withColumn(name, within_slice + F.col("_carried"))
+    return totalled.drop("_slice", "_position", "_carried")
+
+
+def first_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int = 1) -> DataFrame:
+    """The first ``count`` rows of each group.
+
+    Spark applies a limit on a row number before the shuffle as well, so each task sends at most
+    ``count`` rows of a hot group.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("_place", place).where(f"_place <= {count}").drop("_place")
+
+
+def _sorted_slices(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    # Slice bounds come from a sample. The checkpoint makes every reader see the same ones.
+    return materialize(
+        rows.orderBy(*group, *order).selectExpr(
+            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"
+        )
+    )
