@@ -54,21 +54,21 @@ def judge_forms(rx: DataFrame, tenants: DataFrame) -> DataFrame:
     forms = scope_to_tenants(
         rx.where(is_live()), tenants.where("product_key IS NOT NULL"), "product_key"
     )
-    parsed = forms.withColumn("members", json_members("prescriptions")).withColumn(
-        "member", first_member(F.col("members"), F.col("product_key"))
+    parsed = (
+        forms.withColumn("members", json_members("prescriptions"))
+        .withColumn("member", first_member(F.col("members"), "product_key"))
+        .withColumns(entry_numbers("member.value"))
     )
-    entry = F.col("member.value")
-    rx_count, strips = entry_numbers(entry)
-    verdict = (
-        F.when(F.expr("prescriptions IS NULL OR prescriptions = ''"), "no_document")
-        .when(F.isnull("members"), "malformed")
-        .when(F.isnull("member"), "key_absent")
-        .when(F.expr("member.kind != 'string'"), "not_text")
-        .when(~entry.contains(SEPARATOR), "no_separator")
-        .when(F.isnull(rx_count) | F.isnull(strips), "bad_number")
-        .otherwise("ok")
-    )
-    return parsed.select(*RX, verdict.alias("verdict"))
+    verdict = f"""
+        CASE WHEN prescriptions IS NULL OR prescriptions = '' THEN 'no_document'
+             WHEN members IS NULL THEN 'malformed'
+             WHEN member IS NULL THEN 'key_absent'
+             WHEN member.kind != 'string' THEN 'not_text'
+             WHEN NOT contains(member.value, '{SEPARATOR}') THEN 'no_separator'
+             WHEN rx_count IS NULL OR strips IS NULL THEN 'bad_number'
+             ELSE 'ok' END AS verdict
+    """
+    return parsed.selectExpr(*RX, verdict)
 
 
 def verdict_shares(judged: DataFrame) -> DataFrame:

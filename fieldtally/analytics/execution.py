@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,25 +12,23 @@ from fieldtally.functions.measures import MEASURES, sum_or_zero
 from fieldtally.functions.regions import distinct_towns
 from fieldtally.functions.roles import has_role
 from fieldtally.operators.activity import distinct_camps, valid_tests
-from fieldtally.operators.joins import stack_rows
 from fieldtally.operators.rollups import with_execution_percent
-from fieldtally.operators.waterfall import build_waterfall
+from fieldtally.operators.waterfall import Waterfall
 from fieldtally.period import Period
 from fieldtally.policy import POLICIES
 from fieldtally.schemas import EMPLOYEE, PATH, PLACE, REGION
-from fieldtally.workspace import run_concurrently
 
 
 def compare_policies(nodes: DataFrame, tenants: DataFrame) -> DataFrame:
     """Each tenant's waterfall size and top-level execution under every policy."""
-    builds = [partial(build_waterfall, nodes, policy) for policy in POLICIES.values()]
-    rows = stack_rows(*(built.rows for built in run_concurrently(nodes.sparkSession, builds)))
+    each_policy = F.explode(F.lit(list(POLICIES)))
+    rows = Waterfall(nodes.withColumn("policy", each_policy)).rows()
     headlines = rows.groupBy("tenant_id", "policy").agg(
         F.count("*").alias("waterfall_rows"),
         F.count_if("is_synthetic").alias("synthetic_rows"),
-        *(sum_or_zero(measure, has_role("sm")).alias(measure) for measure in MEASURES),
+        *(sum_or_zero(measure, "designation = 'sm'").alias(measure) for measure in MEASURES),
     )
-    wanted = tenants.select("tenant_id", F.explode(F.lit(list(POLICIES))).alias("policy"))
+    wanted = tenants.select("tenant_id", each_policy.alias("policy"))
     return with_execution_percent(wanted.join(headlines, ["tenant_id", "policy"], "left").fillna(0))
 
 

@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.roles import MANAGER_ROLES, has_role, vacancy_label
+from fieldtally.functions.paths import vacancy_label
+from fieldtally.functions.roles import MANAGER_ROLES, has_role
 from fieldtally.functions.text import fold_name
 from fieldtally.operators.graphs import ancestors
+from fieldtally.operators.grouping import first_rows
 from fieldtally.operators.hierarchy import (
     BLOCK,
     MANAGER,
+    SENIORITY,
     absent_managers,
     cut_path,
     in_each_block,
-    most_senior,
 )
 from fieldtally.operators.joins import lookup, matching, stack_rows
-from fieldtally.operators.ordering import first_rows
 from fieldtally.operators.similarity import near_matches
 from fieldtally.schemas import EMPLOYEE, PATH
 from fieldtally.workspace import materialize
@@ -43,7 +44,7 @@ def namesakes(nodes: DataFrame) -> DataFrame:
 
 def unreconciled_managers(waterfall: DataFrame) -> DataFrame:
     """The managers of a per-rep waterfall whose totals are not those of the reps under them."""
-    printed_under = F.when(F.col("is_orphan"), vacancy_label("rbm_name")).otherwise(F.col("abm_name"))
+    printed_under = F.expr(f"IF(is_orphan, {vacancy_label('rbm_name')}, abm_name)")
     shown = (
         in_each_block(waterfall.where(has_role("mr")).withColumn("abm_name", printed_under))
         .groupBy(*BLOCK)
@@ -96,7 +97,7 @@ def direct_bosses(nodes: DataFrame) -> DataFrame:
     bearers = (
         nodes.where("name != ''")
         .groupBy("tenant_id", F.col("name").alias("boss_name"))
-        .agg(most_senior("emp_id").alias("boss"))
+        .agg(F.expr(f"min_by(emp_id, {SENIORITY}) AS boss"))
     )
     named = nodes.select(*EMPLOYEE, "name", F.posexplode(F.array(*PATH)).alias("level", "boss_name"))
     others = named.where("boss_name != '' AND NOT boss_name <=> name")

@@ -19,15 +19,14 @@ def product_totals(rx: DataFrame) -> DataFrame:
     members = valid_rx(rx).select(
         "tenant_id", report_month(), F.inline(first_of_each_name(json_members("prescriptions")))
     )
-    entry = F.col("value")
-    rx_count, strips = entry_numbers(entry)
     return (
-        members.where((F.col("kind") == "string") & entry.contains(SEPARATOR))
+        members.where(f"kind = 'string' AND contains(value, '{SEPARATOR}')")
+        .withColumns(entry_numbers("value"))
         .groupBy("tenant_id", F.col("name").alias("product"), "report_month")
         .agg(
             F.count("*").alias("entries"),
-            sum_or_zero(rx_count).alias("total_rx"),
-            sum_or_zero(strips).alias("total_strips"),
+            sum_or_zero("rx_count").alias("total_rx"),
+            sum_or_zero("strips").alias("total_strips"),
         )
     )
 
@@ -85,7 +84,7 @@ def attribute_to_camps(entries: DataFrame, tests: DataFrame) -> DataFrame:
         "tenant_id", F.isnotnull("camp").alias("matched"), "camp.emp_id", "camp.doctor_id"
     ).agg(
         F.sum("rx_rows").alias("rx_rows"),
-        sum_or_zero("rx_rows", F.expr("camp_day > camp.camp_day")).alias("follow_up_rows"),
+        sum_or_zero("rx_rows", "camp_day > camp.camp_day").alias("follow_up_rows"),
         sum_or_zero("rx_count").alias("total_rx"),
         sum_or_zero("strips").alias("total_strips"),
     )

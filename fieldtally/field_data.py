@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators import activity, hierarchy, metrics
+from fieldtally.operators.grouping import per_tenant
 from fieldtally.operators.roster import clean_roster
 from fieldtally.operators.tenants import clean_tenant_config, registered_tenants, scope_to_tenants
 from fieldtally.period import Period
@@ -66,9 +67,14 @@ class FieldData:
         listed = scope_to_tenants(clean_roster(self.inputs.read("roster")), self.tenants, "policy")
         return listed.withColumn("roster_order", F.expr("bigint(NULL)"))
 
+    @cached_property
+    def staff(self) -> DataFrame:
+        """The `employees` with their `employee_totals`."""
+        return metrics.attach_totals(self.employees, self.employee_totals)
+
     @cached_property
     def roster_documents(self) -> RosterDocuments:
-        """The listed tenants' newest rosters. Unlike the other steps, this one runs at once."""
+        """The listed tenants' newest rosters, parsed as soon as they are asked for."""
         return RosterDocuments(self.tenants, self.inputs.read("roster_files"))
 
     @cached_property
@@ -76,7 +82,12 @@ class FieldData:
         """The `employees` as hierarchy nodes, without their activity."""
         return hierarchy.to_nodes(self.employees)
 
+    @cached_property
+    def repaired_org_chart(self) -> DataFrame:
+        """The `org_chart` with its reporting lines repaired."""
+        return per_tenant(self.org_chart, hierarchy.repair_links)
+
     @cached_property
     def nodes(self) -> DataFrame:
         """The `employees` as hierarchy nodes with their own camps."""
-        return hierarchy.to_nodes(self.employees, self.employee_totals)
+        return hierarchy.to_nodes(self.staff)

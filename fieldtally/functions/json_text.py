@@ -9,8 +9,6 @@ exactly one value.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +19,50 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_UNTAGGED_MEMBER = rf"""
+    struct(
+        substr(pair.key, 2) AS name,
+        CASE coalesce(left(pair.value, 1), 'n')
+            WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
+            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number'
+        END AS kind,
+        IF(startswith(pair.value, '"'),
+           substr(pair.value, 2),
+           regexp_replace(pair.value, r'"\\"{_REST_OF_STRING}', '"$1')) AS value
+    )
+"""
+
+# Sorting brings repeats together, which keeps this fast for an object with very many members.
+_FIRST_OF_EACH_NAME = """
+    members -> IF(
+        size(array_distinct(members.name)) = size(members),
+        members,
+        flatten(transform(
+            array(sort_array(transform(members, (member, place) -> struct(member.name, place)))),
+            by_name -> transform(
+                sort_array(
+                    filter(by_name, (one, index) -> NOT one.name <=> get(by_name, index - 1).name).place
+                ),
+                place -> members[place]
+            )
+        ))
+    )
+"""
+
+_OBJECT_TEXT = """
+    members -> '{' || array_join(transform(members, member ->
+        btrim(to_json(array(member.name)), '[]') || ':' || CASE member.kind
+            WHEN 'string' THEN btrim(to_json(array(member.value)), '[]')
+            WHEN 'null' THEN 'null'
+            ELSE member.value
+        END), ',') || '}'
+"""
+
+
+def apply(value: Column, sql_lambda: str) -> Column:
+    """Pass a value to a SQL lambda, evaluating it once however often the lambda refers to it."""
+    return F.get(F.call_function("transform", F.array(value), F.expr(sql_lambda)), 0)
+
 
 def json_members(text: Column | str) -> Column:
     """The members of a JSON object as ``array<struct<name, kind, value>>``.
@@ -29,8 +71,8 @@ def json_members(text: Column | str) -> Column:
     content of a string, null for null, and compact JSON text for anything else. The result is
     null unless the whole text is one well-formed object.
     """
-    members = F.map_entries(_parse_tagged(text, "map<string, string>", '{"end":"end"}', "end"))
-    return F.transform(members, _untag_member)
+    tagged = _parse_tagged(text, "map<string, string>", '{"end":"end"}', "'end'")
+    return apply(tagged, f"found -> transform(map_entries(found), pair -> {_UNTAGGED_MEMBER})")
 
 
 def json_strings(text: Column | str) -> Column:
@@ -38,24 +80,20 @@ def json_strings(text: Column | str) -> Column:
 
     The result is null unless the whole text is one well-formed array.
     """
-    elements = _parse_tagged(text, "array<string>", '["end"]', 1)
-    return F.transform(elements, lambda item: F.when(item.startswith('"'), _drop_tag(item)))
+    tagged = _parse_tagged(text, "array<string>", '["end"]', "1")
+    return apply(
+        tagged, """found -> transform(found, item -> IF(item LIKE '"%', substr(item, 2), NULL))"""
+    )
 
 
-def first_member(members: Column, name: Column) -> Column:
-    """The first of `json_members` with the given name, or null."""
-    return F.get(F.filter(members, lambda member: member["name"] == name), 0)
+def first_member(members: Column, name: str) -> Column:
+    """The first of `json_members` whose name equals a SQL expression, or null."""
+    return apply(members, f"every -> get(filter(every, candidate -> candidate.name = {name}), 0)")
 
 
 def first_of_each_name(members: Column) -> Column:
     """`json_members` without the later repeats of a name."""
-    return bind(
-        members,
-        lambda every: F.filter(
-            every,
-            lambda member, index: F.array_position(every["name"], member["name"]) == index + 1,
-        ),
-    )
+    return apply(members, _FIRST_OF_EACH_NAME)
 
 
 def last_of_each_name(members: Column) -> Column:
@@ -65,56 +103,15 @@ def last_of_each_name(members: Column) -> Column:
 
 def json_object(members: Column) -> Column:
     """The inverse of `json_members`: compact text in which each value keeps its type."""
-
-    def render(member: Column) -> Column:
-        value = member["value"]
-        literal = F.when(member["kind"] == "string", _quote(value)).otherwise(value)
-        return F.concat(_quote(member["name"]), F.lit(":"), F.coalesce(literal, F.lit("null")))
-
-    return F.concat(F.lit("{"), F.array_join(F.transform(members, render), ","), F.lit("}"))
-
-
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, evaluating a costly ``value`` once however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
+    return apply(members, _OBJECT_TEXT)
 
 
-def _parse_tagged(text: Column | str, sql_type: str, marker: str, marker_key: str | int) -> Column:
+def _parse_tagged(text: Column | str, sql_type: str, marker: str, marker_key: str) -> Column:
     tagged = F.regexp_replace(text, f'"{_REST_OF_STRING}', r'"\\"$1')
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f",{marker}]}}"))
-
-    def only_value(parsed: Column) -> Column:
-        items = parsed["items"]
-        marker_is_second = F.try_element_at(F.get(items, 1), F.lit(marker_key)) == "end"
-        return F.when(F.isnull(parsed["corrupt"]) & marker_is_second, F.get(items, 0))
-
-    schema = f"items array<{sql_type}>, corrupt string"
-    return bind(F.from_json(wrapped, schema, _STRICT), only_value)
-
-
-def _untag_member(entry: Column) -> Column:
-    tagged = entry["value"]
-    first = F.substring(tagged, 1, 1)
-    is_string, is_object, is_array = first == '"', first == "{", first == "["
-    kind = (
-        F.when(is_string, "string")
-        .when(is_object, "object")
-        .when(is_array, "array")
-        .when(F.isnull(tagged), "null")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
-    value = (
-        F.when(is_string, _drop_tag(tagged))
-        .when(is_object | is_array, F.regexp_replace(tagged, rf'"\\"{_REST_OF_STRING}', '"$1'))
-        .otherwise(tagged)
+    parsed = F.from_json(wrapped, f"items array<{sql_type}>, corrupt string", _STRICT)
+    marker_is_second = f"try_element_at(get(parsed.items, 1), {marker_key}) = 'end'"
+    return apply(
+        parsed,
+        f"parsed -> IF(parsed.corrupt IS NULL AND {marker_is_second}, parsed.items[0], NULL)",
     )
-    return F.struct(_drop_tag(entry["key"]).alias("name"), kind.alias("kind"), value.alias("value"))
-
-
-def _drop_tag(tagged: Column) -> Column:
-    return F.substr(tagged, F.lit(2))
-
-
-def _quote(text: Column) -> Column:
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

@@ -8,23 +8,19 @@ from pyspark.sql import functions as F
 MEASURES = ("total_camps", "expected_camps")
 
 
-def execution_percent(
-    total: Column | str = "total_camps", expected: Column | str = "expected_camps"
-) -> Column:
+def execution_percent(total: str = "total_camps", expected: str = "expected_camps") -> Column:
     """Whole percent of the quota, halves going to the even side; 0 without a quota.
 
     The division comes first and in double precision, which makes 23 of 40 read 57 and not 58.
     """
-    return F.coalesce(F.bround(F.try_divide(total, expected) * 100), F.lit(0)).cast("bigint")
+    return F.expr(f"coalesce(bigint(bround(try_divide({total}, {expected}) * 100)), 0)")
 
 
-def sum_or_zero(value: Column | str, where: Column | None = None) -> Column:
+def sum_or_zero(value: str, where: str = "true") -> Column:
     """A sum, optionally over some of the rows, that is 0 when there is nothing to add."""
-    if where is not None:
-        value = F.when(where, F.col(value) if isinstance(value, str) else value)
-    return F.coalesce(F.sum(value), F.lit(0))
+    return F.expr(f"coalesce(sum(IF({where}, {value}, NULL)), 0)")
 
 
 def sums(*columns: str) -> list[Column]:
     """The sum of each column under the column's own name."""
-    return [F.sum(column).alias(column) for column in columns]
+    return [F.expr(f"sum({column}) AS {column}") for column in columns]

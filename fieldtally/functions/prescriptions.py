@@ -5,23 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldtally.functions.json_text import bind, first_member, json_members
+from fieldtally.functions.json_text import apply, first_member, json_members
 
 SEPARATOR = "|"
 
 
-def product_entry(form: Column | str, product: Column) -> Column:
-    """The text a form holds for a product; null if it holds none or cannot be read."""
-    return bind(
-        first_member(json_members(form), product),
-        lambda member: F.when(member["kind"] == "string", member["value"]),
-    )
+def product_entry(form: str, product: str) -> Column:
+    """The text a form holds for the product in a column; null if none, or if it is unreadable."""
+    member = first_member(json_members(form), product)
+    return apply(member, "member -> IF(member.kind = 'string', member.value, NULL)")
 
 
-def split_pair(entry: Column) -> tuple[Column, Column]:
+def split_pair(entry: str) -> tuple[Column, Column]:
     """The text before and after the first separator; both null without one."""
-    position = F.nullif(F.instr(entry, SEPARATOR), F.lit(0))
-    return F.left(entry, position - 1), F.substr(entry, position + 1)
+    position = f"nullif(instr({entry}, '{SEPARATOR}'), 0)"
+    return F.expr(f"left({entry}, {position} - 1)"), F.expr(f"substr({entry}, {position} + 1)")
 
 
 def try_int(text: Column) -> Column:
@@ -29,7 +27,7 @@ def try_int(text: Column) -> Column:
     return F.when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast("int"))
 
 
-def entry_numbers(entry: Column) -> tuple[Column, Column]:
-    """Rx and strips of an entry. One side stays readable when the other is junk."""
+def entry_numbers(entry: str) -> dict[str, Column]:
+    """``rx_count`` and ``strips`` of an entry. One side stays readable when the other is junk."""
     rx_text, strips_text = split_pair(entry)
-    return try_int(rx_text), try_int(strips_text)
+    return {"rx_count": try_int(rx_text), "strips": try_int(strips_text)}

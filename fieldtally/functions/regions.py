@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldtally.functions.json_text import bind, json_strings
+from fieldtally.functions.json_text import apply, json_strings
 
 
-def join_regions(region_list: Column) -> Column:
+def join_regions(region_list: Column | str) -> Column:
     """A JSON list of strings joined with commas; any other text is unchanged."""
-    joined = bind(
+    joined = apply(
         json_strings(region_list),
-        lambda towns: F.when(F.forall(towns, F.isnotnull), F.array_join(towns, ", ")),
+        "towns -> IF(forall(towns, town -> town IS NOT NULL), array_join(towns, ', '), NULL)",
     )
     return F.coalesce(joined, region_list)
 
 
 def distinct_towns(region_list: Column | str) -> Column:
     """The trimmed, non-empty towns of a list, each once. Plain text is a single town."""
-    towns = F.array_compact(F.coalesce(json_strings(region_list), F.array(region_list)))
-    return F.array_distinct(F.array_remove(F.transform(towns, lambda town: F.trim(town)), ""))
+    return apply(
+        F.coalesce(json_strings(region_list), F.array(region_list)),
+        "towns -> array_distinct(filter(transform(towns, town -> trim(town)), town -> town != ''))",
+    )

@@ -1,4 +1,4 @@
-"""Roles, reporting paths and vacant posts."""
+"""Roles, and the policy settings that depend on a row's tenant."""
 
 from __future__ import annotations
 
@@ -13,54 +13,30 @@ from fieldtally.policy import DEFAULT_POLICY, POLICIES, Policy
 ROLES = ("mr", "abm", "rbm", "sm")
 MANAGER_ROLES = ROLES[1:]
 
-# A vacant post is named after the manager above it: "Vacant (<name>)".
-VACANCY_PREFIX = "Vacant ("
+# SQL for the rank of a row's role: 1 for a rep up to 4 for a top manager.
+ROLE_RANK = f"find_in_set(designation, '{','.join(ROLES)}')"
 
 
-def roles_above(role: str) -> tuple[str, ...]:
-    return ROLES[ROLES.index(role) + 1 :]
-
-
-def title_is(title: Column | str, role: Column) -> Column:
+def title_is(title: str, role: Column) -> Column:
     """Whether a job title spells the role in any case. Padded and null titles do not."""
-    return F.equal_null(_fold_title(title), role)
+    return F.equal_null(F.expr(_folded(title)), role)
 
 
-def role_of(title: Column | str) -> Column:
+def role_of(title: str) -> Column:
     """The role a job title stands for. Whoever is not plainly a manager counts as a rep."""
-    folded = _fold_title(title)
-    return F.when(folded.isin(*MANAGER_ROLES), folded).otherwise("mr")
-
-
-def role_rank(role: str = "designation") -> Column:
-    """1 for a rep up to 4 for a top manager."""
-    return F.find_in_set(role, F.lit(",".join(ROLES)))
+    return F.expr(f"IF({_folded(title)} IN {MANAGER_ROLES}, {_folded(title)}, 'mr')")
 
 
 def has_role(*roles: str) -> Column:
-    return F.col("designation").isin(*roles)
-
-
-def name_at_level(level: str = "designation") -> Column:
-    """The row's path name at the level held in the given column; null at the level of reps."""
-    cases = " ".join(f"WHEN '{role}' THEN {role}_name" for role in MANAGER_ROLES)
-    return F.expr(f"CASE {level} {cases} END")
-
-
-def vacancy_label(parent_name: Column | str) -> Column:
-    return F.concat(F.lit(VACANCY_PREFIX), parent_name, F.lit(")"))
-
-
-def is_vacancy(name: Column | str) -> Column:
-    return F.startswith(name, F.lit(VACANCY_PREFIX))
+    return F.expr(f"designation IN ({', '.join(map(repr, roles))})")
 
 
-def policy_setting(setting: Callable[[Policy], str | int], column: str = "policy") -> Column:
-    """A setting of the policy named in a column. Unknown names get the default policy's."""
-    pairs = [F.lit(part) for name, policy in POLICIES.items() for part in (name, setting(policy))]
-    return F.coalesce(F.try_element_at(F.create_map(pairs), column), F.lit(setting(DEFAULT_POLICY)))
+def policy_setting(setting: Callable[[Policy], str | int]) -> Column:
+    """A setting of the policy in a row's ``policy``. Unknown names get the default policy's."""
+    cases = " ".join(f"WHEN {name!r} THEN {setting(policy)!r}" for name, policy in POLICIES.items())
+    return F.expr(f"CASE policy {cases} ELSE {setting(DEFAULT_POLICY)!r} END")
 
 
-def _fold_title(title: Column | str) -> Column:
+def _folded(title: str) -> str:
     # Only the letters of the four roles matter, which spares full Unicode case mapping.
-    return F.translate(title, "ABMRS", "abmrs")
+    return f"translate({title}, 'ABMRS', 'abmrs')"

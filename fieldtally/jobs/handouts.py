@@ -1,15 +1,17 @@
-"""Publishing only the regional sections, for hand-out between full reports."""
+"""Single tables of the report, published on their own between full runs."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from fieldtally.field_data import FieldData
-from fieldtally.operators.report import COUNTS, Report
-from fieldtally.operators.sections import list_sections, split_into_sections
-from fieldtally.operators.waterfall import build_own_waterfalls
+from fieldtally.operators import employee_report
+from fieldtally.operators.metrics import attach_totals, total_by_employee
+from fieldtally.operators.report import build_sections
 from fieldtally.policy import POLICIES
+from fieldtally.schemas import EMPLOYEE
 from fieldtally.sinks.report_store import ReportStore
+from fieldtally.sinks.tables import StoredTable
 from fieldtally.sources.roster_documents import OK
 from fieldtally.workspace import materialize
 
@@ -19,16 +21,22 @@ def publish_sections(data: FieldData, output: str, file_format: str = "parquet")
 
     ``output`` must be a folder of its own, since what is published there has no other tables.
     """
-    waterfall = materialize(build_own_waterfalls(materialize(data.nodes)).ordered())
-    sections = list_sections(waterfall)
-    counts = sections.groupBy("tenant_id").agg(
-        *(F.expr("count(*)" if name == "sections" else "0L").alias(name) for name in COUNTS)
-    )
-    tables = {"sections": split_into_sections(waterfall, sections)}
     store = ReportStore(data.inputs.spark, output, file_format)
     store.publish(
-        Report(tables, counts, list(POLICIES.values()), slot_count=0),
+        build_sections(data.nodes, list(POLICIES.values())),
         data.tenants.withColumn("status", F.lit(OK)),
         data.period.last_day,
     )
     return store
+
+
+def export_flat_report(data: FieldData, output: str) -> StoredTable:
+    """Write all tenants' employees with their doctor slots as one flat table, ordered by id."""
+    metrics = materialize(data.doctor_metrics)
+    staff = materialize(attach_totals(data.employees, total_by_employee(metrics)))
+    width = employee_report.slots_per_line(staff)
+    schema = dict(employee_report.wide_schema(width))
+    del schema["roster_order"]
+    export = StoredTable(data.inputs.spark, output, schema)
+    export.replace(employee_report.spread_doctors(staff, metrics, width).orderBy(*EMPLOYEE, "line_no"))
+    return export

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fieldtally.operators.ordering import first_rows
+from fieldtally.operators.grouping import first_rows
 from fieldtally.schemas import USER_TESTS
 from fieldtally.sinks.tables import KeyedTable, StoredTable
 from fieldtally.sources.arrivals import arrived_between, month_cuts, span_name, spans
@@ -23,6 +22,7 @@ _RECENCY = (
     "doctor_name",
     "o_id",
 )
+_NEWEST_FIRST = [f"{column} DESC NULLS LAST" for column in _RECENCY]
 
 
 class LatestTests:
@@ -34,14 +34,13 @@ class LatestTests:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._newest_first = [F.desc_nulls_last(column) for column in _RECENCY]
         schema = {**dict.fromkeys(_TEST, "string"), **USER_TESTS}
-        self.table = KeyedTable(spark, f"{root}/tests", schema, _TEST, self._newest_first)
+        self.table = KeyedTable(spark, f"{root}/tests", schema, _TEST, _NEWEST_FIRST)
         self.quarantine = StoredTable(spark, f"{root}/quarantine", USER_TESTS)
 
     def apply(self, load: str, tests: DataFrame) -> None:
         """Upsert one load. A load that was applied before changes nothing."""
-        newest = first_rows(tests.where("test_id IS NOT NULL"), _TEST, self._newest_first)
+        newest = first_rows(tests.where("test_id IS NOT NULL"), _TEST, _NEWEST_FIRST)
         run_concurrently(
             self.spark,
             [

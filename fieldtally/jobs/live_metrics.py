@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldtally.field_data import FieldData
 from fieldtally.functions.measures import sums
 from fieldtally.operators import increments
-from fieldtally.operators.activity import summarize_rx
 from fieldtally.operators.joins import lookup, matching, stack_rows
 from fieldtally.operators.metrics import METRIC_COLUMNS, METRIC_KEY, credit_prescriptions
 from fieldtally.schemas import BOOKING, CONTACT, count_columns, text_columns
@@ -46,18 +45,28 @@ class LiveMetrics:
             return
         sighted = increments.sightings(arrived.counted_tests)
         self._seen.append(lookup(sighted, self._seen.read(), sighted.columns, "left_anti"), load)
-        self.record(load, self._seen.read_load(load), arrived.product_entries)
+        self.add(load, self.events(self._seen.read_load(load), arrived.product_entries))
+        self.refresh(load)
 
-    def record(self, load: str, first_sightings: DataFrame, entries: DataFrame) -> None:
-        """Apply tests and days that no earlier load held, and new prescription entries."""
+    @staticmethod
+    def events(first_sightings: DataFrame, entries: DataFrame) -> DataFrame:
+        """Tests and days that no earlier load held, and new prescription entries, as one table."""
+        forms = entries.where("o_id IS NOT NULL").selectExpr(
+            *BOOKING, "rx_count AS total_rx", "strips AS total_strips"
+        )
+        return stack_rows(first_sightings, forms)
+
+    def has_added(self, load: str) -> bool:
+        return self._increments.has_load(load)
+
+    def add(self, load: str, events: DataFrame) -> None:
+        """Store by how much a load's `events` raise each visit and booking."""
+        self._increments.append(increments.count_sightings(events, *sums(*_RX_SUMS)), load)
+
+    def refresh(self, load: str) -> None:
+        """Replace the metrics of the contacts that an added load touches."""
         if self._metrics.has_load(load):
             return
-        booking_rx = summarize_rx(entries.where("o_id IS NOT NULL"))
-        new = stack_rows(increments.count_sightings(first_sightings), booking_rx)
-        self._increments.append(new, load)
-        self._refresh(load)
-
-    def _refresh(self, load: str) -> None:
         all_visits, all_rx = _split(self._increments.read())
         new_visits, new_rx = _split(self._increments.read_load(load))
         touched = stack_rows(new_visits, matching(all_visits, new_rx, BOOKING))
@@ -72,4 +81,4 @@ class LiveMetrics:
 
 def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stored increments as those of visits and those of prescriptions."""
-    return rows.where("total_camps IS NOT NULL"), rows.where("total_camps IS NULL")
+    return rows.where("has_product IS NOT NULL"), rows.where("has_product IS NULL")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.field_data import FieldData
-from fieldtally.operators.ordering import number_rows
+from fieldtally.operators.grouping import Groups, per_key
 from fieldtally.operators.report import Report, build_report
 from fieldtally.operators.tenants import scope_to_tenants
 from fieldtally.period import Period
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PreparedRun:
-    """What is left of the inputs after one pass over them, materialized.
+    """What is left of the inputs after one pass over them.
 
     Attributes:
         tenants: Every listed tenant with the ``status`` of its roster.
@@ -46,10 +46,11 @@ class PreparedRun:
 
     def report(self, tenants: DataFrame | None = None) -> Report:
         """The report of all the run's tenants, or of some of them."""
-        employees = self.employees
+        employees, metrics = self.employees, self.metrics
         if tenants is not None:
-            employees = materialize(scope_to_tenants(employees, tenants))
-        return build_report(employees, self.metrics, self.policies)
+            employees = scope_to_tenants(employees, tenants)
+            metrics = materialize(scope_to_tenants(metrics, tenants))
+        return build_report(employees, metrics, self.policies)
 
 
 def prepare_run(
@@ -60,10 +61,15 @@ def prepare_run(
 
     def load_rosters() -> list[DataFrame]:
         if stored_roster:
-            return [data.tenants.withColumn("status", F.lit(OK)), materialize(data.employees)]
-        tenants = materialize(data.roster_documents.status())
-        employees = data.roster_documents.ordered_employees()
-        return [tenants, materialize(scope_to_tenants(employees, tenants, "policy"))]
+            return [data.tenants.withColumn("status", F.lit(OK)), data.employees]
+        documents = data.roster_documents
+        return run_concurrently(
+            inputs.spark,
+            [
+                lambda: materialize(documents.status()),
+                lambda: materialize(documents.ordered_employees()),
+            ],
+        )
 
     (tenants, employees), metrics = run_concurrently(
         inputs.spark, [load_rosters, lambda: materialize(data.doctor_metrics)]
@@ -117,6 +123,7 @@ def run_reports_in_waves(
     stop_after: int | None = None,
     policy: Policy | None = None,
     file_format: str = "parquet",
+    stored_roster: bool = False,
 ) -> ReportStore:
     """`run_reports` for runs too long to start over: tenants are published a wave at a time.
 
@@ -135,12 +142,12 @@ def run_reports_in_waves(
     settled = store.ledger().where((F.col("job") == job) & (F.col("as_of") == period.last_day))
     attempt = (settled.agg(F.max("attempt")).first()[0] or 0) + 1
 
-    run = prepare_run(inputs.without_tenants(settled), period, policy)
+    run = prepare_run(inputs.without_tenants(settled), period, policy, stored_roster)
     if not run.ready and not run.failed:
         return store
     ready = max(run.ready, 1)
     waves = min(waves, ready)
-    queue = number_rows(run.tenants, ["status"], ["tenant_id"], "place").selectExpr(
+    queue = per_key(run.tenants, ["status"], _line_up).selectExpr(
         "*", f"IF(status = '{OK}', (place - 1) * {waves} DIV {ready}, 0) AS wave"
     )
     for wave in range(waves)[:stop_after]:
@@ -148,3 +155,7 @@ def run_reports_in_waves(
         store.publish(run.report(tenants), tenants, period.last_day, job, attempt)
         log.info("job %s, attempt %d: published wave %d of %d", job, attempt, wave + 1, waves)
     return store
+
+
+def _line_up(tenants: DataFrame, groups: Groups) -> DataFrame:
+    return groups.number(tenants, ["status"], ["tenant_id"], "place")

@@ -69,11 +69,8 @@ def product_entries(rx: DataFrame, tenants: DataFrame, period: Period | None = N
     forms = scope_to_tenants(
         valid_rx(rx, period), tenants.where("product_key IS NOT NULL"), "product_key"
     )
-    entry = product_entry("prescriptions", F.col("product_key"))
-    rx_count, strips = entry_numbers(F.col("entry"))
-    return forms.select(*BOOKING, "camp_ts", entry.alias("entry")).withColumns(
-        {"rx_count": rx_count, "strips": strips}
-    )
+    entry = product_entry("prescriptions", "product_key").alias("entry")
+    return forms.select(*BOOKING, "camp_ts", entry).withColumns(entry_numbers("entry"))
 
 
 def summarize_rx(entries: DataFrame, *further_keys: Column | str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.roles import policy_setting, title_is
+from fieldtally.operators.grouping import Groups, per_key
 from fieldtally.operators.joins import lookup
-from fieldtally.operators.ordering import number_rows
 from fieldtally.schemas import EMPLOYEE, EMPLOYEE_ATTRIBUTES, Schema, count_columns, text_columns
 
 # The six values of a doctor slot in published order, and the stem of each one's column name.
@@ -41,10 +41,16 @@ _ROSTER_COLUMNS = (*EMPLOYEE, *EMPLOYEE_ATTRIBUTES, "extra")
 
 
 def assign_doctor_slots(metrics: DataFrame) -> DataFrame:
-    """Number each known employee's doctor rows from 1, by doctor and then by their counts."""
-    rows = metrics.where("emp_id IS NOT NULL").select(*EMPLOYEE, *SLOT_FIELDS)
-    numbered = number_rows(rows, EMPLOYEE, [F.expr(key) for key in _SLOT_ORDER], "doctor_index")
-    return numbered.select(*EMPLOYEE, "doctor_index", *SLOT_FIELDS)
+    """Number each known employee's doctor rows from 1, by doctor and then by their counts.
+
+    The metrics are read twice and should be materialized.
+    """
+
+    def number(rows: DataFrame, groups: Groups) -> DataFrame:
+        return groups.number(rows, EMPLOYEE, _SLOT_ORDER, "doctor_index")
+
+    slots = per_key(metrics.where("emp_id IS NOT NULL"), EMPLOYEE, number)
+    return slots.select(*EMPLOYEE, "doctor_index", *SLOT_FIELDS)
 
 
 def nest_doctors(employees: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -64,9 +70,9 @@ def nest_doctors(employees: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
-def slots_per_line(totals: DataFrame) -> int:
-    """How many slots the flat report needs for the employees with these totals."""
-    return min(totals.agg(F.max("slots")).first()[0] or 0, MAX_SLOTS_PER_LINE)
+def slots_per_line(staff: DataFrame) -> int:
+    """How many slots the flat report needs for these employees with their totals."""
+    return min(staff.agg(F.max("slots")).first()[0] or 0, MAX_SLOTS_PER_LINE)
 
 
 def wide_schema(width: int) -> Schema:
@@ -84,25 +90,21 @@ def wide_schema(width: int) -> Schema:
     }
 
 
-def spread_doctors(
-    employees: DataFrame, slots: DataFrame, totals: DataFrame, width: int
-) -> DataFrame:
+def spread_doctors(staff: DataFrame, metrics: DataFrame, width: int) -> DataFrame:
     """The flat report: roster attributes, total camps and six columns for each doctor slot.
 
     Slots beyond ``width`` continue on further lines, so none is lost and no row outgrows a task.
     ``total_camps`` stands on line 1, and is null for an idle employee.
     """
-    line_no = F.expr(f"(doctor_index - 1) DIV {max(width, 1)} + 1").alias("line_no")
-    lines = slots.groupBy(*EMPLOYEE, line_no).agg(
-        F.sort_array(F.collect_list(F.struct("doctor_index", *SLOT_FIELDS))).alias("doctors")
-    )
-    with_totals = employees.join(totals.select(*EMPLOYEE, "total_camps"), list(EMPLOYEE), "left")
+    line_no = F.expr(f"(doctor_index - 1) DIV {max(width, 1)} + 1 AS line_no")
+    doctors = F.sort_array(F.collect_list(F.struct("doctor_index", *SLOT_FIELDS)))
+    lines = assign_doctor_slots(metrics).groupBy(*EMPLOYEE, line_no).agg(doctors.alias("doctors"))
     slot_columns = [
         f"get(doctors, {number - 1}).{field} AS {stem}_{number}"
         for number in range(1, width + 1)
         for field, stem in SLOT_FIELDS.items()
     ]
-    return lookup(with_totals, lines, EMPLOYEE).selectExpr(
+    return lookup(staff, lines, EMPLOYEE).selectExpr(
         *_ROSTER_COLUMNS,
         "IF(line_no = 1, total_camps, NULL) AS total_camps",
         *slot_columns,
@@ -111,10 +113,9 @@ def spread_doctors(
     )
 
 
-def off_role_employees(employees: DataFrame, totals: DataFrame) -> DataFrame:
+def off_role_employees(staff: DataFrame) -> DataFrame:
     """Employees who logged activity although their title is not their policy's working role."""
     is_worker = title_is("mr_designation", policy_setting(lambda policy: policy.worker_role))
-    active = totals.where("total_tests > 0 OR total_camps > 0").selectExpr(
-        *EMPLOYEE, "total_tests AS overall_total_tests", "total_camps AS overall_total_camps"
-    )
-    return employees.where(~is_worker).join(active, list(EMPLOYEE)).select(*OFF_ROLE_SCHEMA)
+    overall = {"total_tests": "overall_total_tests", "total_camps": "overall_total_camps"}
+    active = staff.where("total_tests > 0 OR total_camps > 0").withColumnsRenamed(overall)
+    return active.where(~is_worker).select(*OFF_ROLE_SCHEMA)

@@ -1,160 +1,137 @@
 """The management hierarchy, in which people point at their managers by display name.
 
-One name can stand over a large share of a tenant, so nothing here runs a window over a name.
-Facts about a name are aggregated first and then looked up.
+Functions that take `Groups` are steps for `per_tenant`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.roles import (
-    MANAGER_ROLES,
-    has_role,
-    is_vacancy,
-    name_at_level,
-    role_of,
-    role_rank,
-    vacancy_label,
-)
-from fieldtally.operators.joins import lookup, stack_rows
-from fieldtally.operators.ordering import first_rows
+from fieldtally.functions.paths import is_vacancy, name_at_level, vacancy_label
+from fieldtally.functions.roles import MANAGER_ROLES, ROLE_RANK, role_of
+from fieldtally.operators.grouping import Groups, first_rows
 from fieldtally.schemas import EMPLOYEE, PATH, PLACE, ZONE
 
 MANAGER = ("tenant_id", "designation", "name")
 BLOCK = ("tenant_id", "block_level", "sm_name", "rbm_name", "abm_name")
 
+# Orders nodes by highest role, then smallest id. A placeholder's id is empty, as a real one may be.
+SENIORITY = f"struct(-{ROLE_RANK} AS rank, emp_id, is_synthetic)"
+
+# The post a manager stands for, or for a rep the area post they report to.
+_POST = (
+    *ZONE,
+    "IF(designation = 'sm', NULL, rbm_name)",
+    "IF(designation IN ('rbm', 'sm'), NULL, abm_name)",
+)
 
-def to_nodes(employees: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+
+def to_nodes(employees: DataFrame) -> DataFrame:
     """One node per employee: a role, a reporting path and ``own_camps``.
 
-    Leave ``totals`` out where only the shape of the hierarchy matters; all camps are then 0.
+    The camps come from ``total_camps``. Where only the shape of the hierarchy matters, the
+    employees need not have that column, and all camps are 0.
     """
-    nodes = employees.select(
+    camps = "coalesce(total_camps, 0)" if "total_camps" in employees.columns else "0L"
+    return employees.withColumn("designation", role_of("mr_designation")).selectExpr(
         *EMPLOYEE,
-        F.col("mr_name").alias("name"),
-        role_of("mr_designation").alias("designation"),
+        "mr_name AS name",
+        "designation",
         *PATH,
         *PLACE,
         "policy",
-        F.lit(False).alias("is_synthetic"),
+        "false AS is_synthetic",
+        f"{camps} AS own_camps",
     )
-    return with_own_camps(nodes, totals) if totals is not None else _without_camps(nodes)
-
 
-def with_own_camps(nodes: DataFrame, totals: DataFrame) -> DataFrame:
-    """Set ``own_camps`` from the employee totals. Activity of ids without a node is dropped."""
-    camps = totals.selectExpr(*EMPLOYEE, "total_camps AS own_camps")
-    joined = nodes.drop("own_camps").join(camps, list(EMPLOYEE), "left")
-    return joined.withColumn("own_camps", F.coalesce("own_camps", F.lit(0)))
 
+def repair_links(nodes: DataFrame, groups: Groups) -> DataFrame:
+    """Turn a manager's name into a vacancy wherever it is used outside that manager's branch.
 
-def mark_synthetic(rows: DataFrame) -> DataFrame:
-    """Give rows that stand for nobody on the roster an empty id and place."""
-    blanks = dict.fromkeys(("emp_id", *PLACE), F.lit(""))
-    return rows.withColumns({**blanks, "is_synthetic": F.lit(True)})
+    Areas go first, so an area's vacancy label keeps the name its region had before.
+    ``abm_repaired`` and ``rbm_repaired`` tell what changed.
+    """
+    areas = _vacate_strays(nodes, groups, "abm", "rbm", anchor="name = abm_name")
+    renamed = areas.withColumn("name", F.expr("IF(strays AND designation = 'abm', abm_name, name)"))
+    anchor = "name = rbm_name AND designation = 'rbm'"
+    return _vacate_strays(renamed, groups, "rbm", "sm", anchor).drop("strays")
 
 
-def repair_links(nodes: DataFrame) -> DataFrame:
-    """Turn a manager's name into a vacancy wherever it is used outside that manager's branch.
+def seat_managers(nodes: DataFrame, groups: Groups, heed_labels: bool = True) -> DataFrame:
+    """Add ``holds_post`` for managers, and ``is_orphan`` for reps whose area post nobody holds.
 
-    An area manager's branch is their regional manager, and a regional manager's is their top
-    manager. Both repairs read the names as they came, so an area's vacancy label keeps the
-    region's old name. ``abm_repaired`` and ``rbm_repaired`` tell what changed.
+    Of the managers in one post, the smallest id holds it. With ``heed_labels``, nobody holds an
+    area or region whose name is a vacancy label.
     """
-    area_homes = _homes(nodes.where("name = abm_name"), "abm_name", "rbm_name")
-    region_homes = _homes(
-        nodes.where("designation = 'rbm' AND name = rbm_name"), "rbm_name", "sm_name"
+    if heed_labels:
+        can_hold = f"designation = 'sm' OR NOT {is_vacancy(name_at_level())}"
+    else:
+        can_hold = "designation != 'mr'"
+    seated = groups.aggregate(nodes, _POST, holder=f"min(IF({can_hold}, {SENIORITY}, NULL))")
+    return seated.selectExpr(
+        "* EXCEPT (holder)",
+        f"holder <=> {SENIORITY} AS holds_post",
+        "designation = 'mr' AND holder IS NULL AS is_orphan",
     )
-    placed = lookup(nodes, area_homes, ["tenant_id", "abm_name"])
-    placed = lookup(placed, region_homes, ["tenant_id", "rbm_name"])
-
-    stray_area = F.expr("rbm_name != home_rbm_name")
-    stray_region = F.expr("sm_name != home_sm_name")
-    abm_name = F.coalesce(F.when(stray_area, vacancy_label("rbm_name")), "abm_name")
-    rbm_name = F.coalesce(F.when(stray_region, vacancy_label("sm_name")), "rbm_name")
-    return placed.withColumns(
-        {
-            "name": F.coalesce(F.when(stray_area & has_role("abm"), abm_name), "name"),
-            "abm_name": abm_name,
-            "rbm_name": rbm_name,
-            "abm_repaired": abm_name != F.col("abm_name"),
-            "rbm_repaired": rbm_name != F.col("rbm_name"),
-        }
-    ).drop("home_rbm_name", "home_sm_name")
+
+
+def explain_orphans(seated: DataFrame) -> DataFrame:
+    """The reps without an area manager, each with the ``reason``."""
+    reason = f"""
+        CASE WHEN abm_repaired THEN 'relabelled'
+             WHEN {is_vacancy("abm_name")} THEN 'declared_vacant'
+             WHEN abm_name = '' THEN 'no_name'
+             ELSE 'no_manager' END AS reason
+    """
+    return seated.where("is_orphan").selectExpr(*EMPLOYEE, "name", *PATH, reason)
 
 
 def named_managers(nodes: DataFrame) -> DataFrame:
-    """Each non-empty name used at a level of the paths, with the number of nodes that use it."""
-    levels = [F.col(f"{role}_name").alias(role) for role in MANAGER_ROLES]
+    """Each non-empty name used at a level: how many are ``named_by`` it, and how many hold it."""
+    mentions = ", ".join(f"'{role}', {role}_name, false" for role in MANAGER_ROLES)
     return (
-        nodes.unpivot("tenant_id", levels, "designation", "name")
-        .where("name != ''")
+        nodes.selectExpr(
+            "tenant_id",
+            f"stack({len(MANAGER_ROLES) + 1}, {mentions}, designation, name, true)"
+            " AS (designation, name, is_holder)",
+        )
+        .where("name != '' AND designation != 'mr'")
         .groupBy(*MANAGER)
-        .agg(F.count("*").alias("named_by"))
+        .agg(F.expr("count_if(NOT is_holder) AS named_by"), F.expr("count_if(is_holder) AS holders"))
+        .where("named_by > 0")
     )
 
 
 def absent_managers(nodes: DataFrame) -> DataFrame:
-    """The `named_managers` for which nobody holds that role under that name."""
-    present = nodes.where(has_role(*MANAGER_ROLES)).select(*MANAGER).distinct()
-    return named_managers(nodes).join(present, list(MANAGER), "left_anti")
+    """The `named_managers` for which nobody has that role under that name."""
+    return named_managers(nodes).where("holders = 0").drop("holders")
 
 
 def flag_placeholders(absent: DataFrame) -> DataFrame:
     """Add ``gets_placeholder`` to the `absent_managers`."""
-    chosen = _placeholder_choice(absent).select(*MANAGER, F.lit(True).alias("gets_placeholder"))
+    chosen = _most_senior(absent).selectExpr(*MANAGER, "true AS gets_placeholder")
     return absent.join(chosen, list(MANAGER), "left").fillna({"gets_placeholder": False})
 
 
-def add_placeholders(nodes: DataFrame) -> DataFrame:
-    """Add one node per tenant for its most senior absent manager.
+def placeholders(nodes: DataFrame) -> DataFrame:
+    """One further node per tenant, for its most senior absent manager.
 
-    The placeholder has its own name at every level of its path, so `repair_links` can take it
-    for the head of a branch and relabel its real reports.
+    It has its own name at every level of its path, so `repair_links` can take it for the head of
+    a branch and relabel its real reports.
     """
-    chosen = _placeholder_choice(absent_managers(nodes))
-    placeholders = chosen.selectExpr(*MANAGER, *(f"name AS {level}" for level in PATH))
-    return stack_rows(nodes, mark_synthetic(_without_camps(placeholders)))
-
-
-def post_holders(nodes: DataFrame) -> DataFrame:
-    """The one manager shown for each post: the smallest id, unless the post is labelled vacant."""
-    is_filled = has_role("sm") | ~is_vacancy(name_at_level())
-    return (
-        nodes.where(has_role(*MANAGER_ROLES) & is_filled)
-        .groupBy(*ZONE, _post().alias("post"))
-        .agg(F.min(_identity()).alias("holder"))
+    return _most_senior(absent_managers(nodes)).selectExpr(
+        *MANAGER,
+        *(f"name AS {level}" for level in PATH),
+        *(f"'' AS {column}" for column in ("emp_id", *PLACE)),
+        "true AS is_synthetic",
+        "0L AS own_camps",
     )
 
 
-def seat_managers(nodes: DataFrame, holders: DataFrame) -> DataFrame:
-    """Add ``holds_post`` for managers, and ``is_orphan`` for reps whose area post nobody holds."""
-    seated = lookup(nodes.withColumn("post", _post()), holders, [*ZONE, "post"])
-    return seated.withColumns(
-        {
-            "holds_post": F.equal_null("holder", _identity()),
-            "is_orphan": F.expr("designation = 'mr' AND holder IS NULL"),
-        }
-    ).drop("post", "holder")
-
-
-def explain_orphans(repaired: DataFrame) -> DataFrame:
-    """The reps without an area manager, each with the ``reason``."""
-    reason = (
-        F.when(F.col("abm_repaired"), "relabelled")
-        .when(is_vacancy("abm_name"), "declared_vacant")
-        .when(F.col("abm_name") == "", "no_name")
-        .otherwise("no_manager")
-    )
-    orphans = seat_managers(repaired, post_holders(repaired)).where("is_orphan")
-    return orphans.select(*EMPLOYEE, "name", *PATH, reason.alias("reason"))
-
-
 def in_each_block(nodes: DataFrame) -> DataFrame:
     """Each node three times: in its team, its region and its zone."""
-    return cut_path(nodes.withColumn("block_level", F.explode(F.lit(list(MANAGER_ROLES)))))
+    return cut_path(nodes.selectExpr("*", f"explode(array{MANAGER_ROLES}) AS block_level"))
 
 
 def cut_path(rows: DataFrame) -> DataFrame:
@@ -169,45 +146,36 @@ def cut_path(rows: DataFrame) -> DataFrame:
 
 def block_presence(nodes: DataFrame) -> DataFrame:
     """Head counts of every team, region and zone, and whether its manager is among them."""
-    heads_block = F.expr("designation = block_level")
-    bears_its_name = F.equal_null("name", name_at_level("block_level"))
+    bears_its_name = f"name <=> {name_at_level('block_level')}"
     return (
         in_each_block(nodes)
         .groupBy(*BLOCK)
         .agg(
-            F.count("*").alias("members"),
-            F.count_if(has_role("mr")).alias("reps"),
-            F.count_if(heads_block).alias("managers"),
-            F.bool_or(heads_block & bears_its_name).alias("has_named_manager"),
+            F.expr("count(*) AS members"),
+            F.expr("count_if(designation = 'mr') AS reps"),
+            F.expr("count_if(designation = block_level) AS managers"),
+            F.expr(f"bool_or(designation = block_level AND {bears_its_name}) AS has_named_manager"),
         )
     )
 
 
-def most_senior(value: str) -> Column:
-    """Aggregate: ``value`` of the node with the highest role, then the smallest id."""
-    return F.min_by(value, F.struct(F.negative(role_rank()), _identity()))
-
-
-def _homes(anchors: DataFrame, level: str, parent: str) -> DataFrame:
-    return anchors.groupBy("tenant_id", level).agg(most_senior(parent).alias(f"home_{parent}"))
-
-
-def _placeholder_choice(absent: DataFrame) -> DataFrame:
-    return first_rows(absent, ["tenant_id"], [F.negative(role_rank()), "name"])
-
-
-def _post() -> Column:
-    """Within a zone, the post a manager stands for, or for a rep the post they report to."""
-    return F.expr(
-        "CASE designation WHEN 'sm' THEN array() WHEN 'rbm' THEN array(rbm_name) "
-        "ELSE array(rbm_name, abm_name) END"
+def _vacate_strays(
+    nodes: DataFrame, groups: Groups, role: str, parent_role: str, anchor: str
+) -> DataFrame:
+    """Relabel the ``strays``: nodes that use a name under another parent than its anchor does."""
+    name, parent = f"{role}_name", f"{parent_role}_name"
+    anchored = groups.aggregate(
+        nodes, ["tenant_id", name], home=f"min_by({parent}, IF({anchor}, {SENIORITY}, NULL))"
     )
+    repaired = f"IF({parent} != home, {vacancy_label(parent)}, {name})"
+    return anchored.withColumns(
+        {
+            "strays": F.expr(f"{parent} != home"),
+            f"{role}_repaired": F.expr(f"{repaired} != {name}"),
+            name: F.expr(repaired),
+        }
+    ).drop("home")
 
 
-def _identity() -> Column:
-    # A placeholder's id is empty, and so may be an employee's.
-    return F.struct("emp_id", "is_synthetic")
-
-
-def _without_camps(nodes: DataFrame) -> DataFrame:
-    return nodes.withColumn("own_camps", F.expr("0L"))
+def _most_senior(absent: DataFrame) -> DataFrame:
+    return first_rows(absent, ["tenant_id"], [f"{ROLE_RANK} DESC", "name"])

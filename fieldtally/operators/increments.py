@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.measures import sums
@@ -26,10 +26,10 @@ def sightings(counted: DataFrame) -> DataFrame:
     )
 
 
-def count_sightings(first_sightings: DataFrame) -> DataFrame:
+def count_sightings(first_sightings: DataFrame, *further: Column) -> DataFrame:
     """By how much `sightings` that were never seen before raise their visits' counts."""
     return first_sightings.groupBy(*_VISIT_SCHEMA).agg(
-        F.count("test_id").alias("total_tests"), F.count("camp_day").alias("total_camps")
+        F.count("test_id").alias("total_tests"), F.count("camp_day").alias("total_camps"), *further
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.roles import ROLES, policy_setting, role_rank
+from fieldtally.functions.roles import ROLE_RANK, ROLES, policy_setting
 
 # Background of a row by role, as RGB: white, light yellow, light red, light purple.
 ROLE_FILLS = {"mr": "FFFFFF", "abm": "FFF7CE", "rbm": "F8CBAD", "sm": "E4DFEC"}
@@ -30,7 +30,7 @@ def style_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {
             "fill": F.coalesce(F.try_element_at(fills, "designation"), F.lit(ROLE_FILLS["mr"])),
-            "bold": role_rank() > worker_rank,
+            "bold": F.expr(ROLE_RANK) > worker_rank,
         }
     )
 

@@ -53,6 +53,11 @@ def total_by_employee(metrics: DataFrame) -> DataFrame:
     )
 
 
+def attach_totals(employees: DataFrame, totals: DataFrame) -> DataFrame:
+    """The staff: every employee with their totals, null if idle. Other ids' totals are dropped."""
+    return employees.join(totals, list(EMPLOYEE), "left")
+
+
 def _with_metric_key(visits: DataFrame) -> DataFrame:
     return visits.selectExpr(
         "*", "total_camps AS doc_total_camps", "IF(has_product, NULL, o_id) AS unmerged_o_id"

@@ -6,16 +6,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fieldtally.functions.measures import sum_or_zero
 from fieldtally.operators import employee_report
 from fieldtally.operators.hierarchy import to_nodes
-from fieldtally.operators.joins import lookup, stack_rows
-from fieldtally.operators.metrics import total_by_employee
+from fieldtally.operators.joins import stack_rows
+from fieldtally.operators.metrics import attach_totals, total_by_employee
 from fieldtally.operators.sections import list_sections, split_into_sections
-from fieldtally.operators.waterfall import build_own_waterfalls
+from fieldtally.operators.waterfall import Waterfall
 from fieldtally.policy import Policy
-from fieldtally.schemas import EMPLOYEE
 from fieldtally.workspace import materialize, run_concurrently
 
 COUNTS = (
@@ -25,6 +24,7 @@ COUNTS = (
     "rbm_rows",
     "off_role_rows",
     "sections",
+    "section_rows",
     "rep_camps",
 )
 
@@ -35,7 +35,7 @@ class Report:
 
     Attributes:
         tables: ``employee_doctor``, ``waterfall``, ``rbm_summary``, ``off_role`` and ``sections``.
-        counts: The `COUNTS` of each tenant that has any rows.
+        counts: Those `COUNTS` that concern the tables, for each tenant that has any rows.
         policies: The policies that occur in the tables.
         slot_count: The number of doctor slots on a line of ``employee_doctor``.
     """
@@ -43,34 +43,28 @@ class Report:
     tables: Mapping[str, DataFrame]
     counts: DataFrame
     policies: Sequence[Policy]
-    slot_count: int
+    slot_count: int = 0
 
 
 def build_report(employees: DataFrame, metrics: DataFrame, policies: Sequence[Policy]) -> Report:
     """Report on the employees' tenants, each under the ``policy`` on its rows.
 
-    Both inputs are read several times and should be materialized.
+    The doctor metrics are read several times and should be materialized.
     """
-    spark = employees.sparkSession
-    on_roster = lookup(metrics, employees.select(*EMPLOYEE), EMPLOYEE, "left_semi")
-    totals = materialize(total_by_employee(on_roster))
+    staff = materialize(attach_totals(employees, total_by_employee(metrics)))
 
     def flat_report() -> tuple[DataFrame, int]:
-        slots = employee_report.assign_doctor_slots(on_roster)
-        width = employee_report.slots_per_line(totals)
-        return employee_report.spread_doctors(employees, slots, totals, width), width
+        width = employee_report.slots_per_line(staff)
+        return employee_report.spread_doctors(staff, metrics, width), width
 
     def hierarchy_reports() -> tuple[DataFrame, DataFrame, DataFrame]:
-        waterfall = build_own_waterfalls(materialize(to_nodes(employees, totals)), policies)
-        ordered, regional = run_concurrently(
-            spark, [lambda: materialize(waterfall.ordered()), waterfall.regional_summary]
-        )
-        return ordered, regional, list_sections(ordered)
+        waterfall, regional = Waterfall(to_nodes(staff), policies).ordered_with_summary()
+        return waterfall, regional, list_sections(waterfall)
 
     (wide, slot_count), (waterfall, regional, sections) = run_concurrently(
-        spark, [flat_report, hierarchy_reports]
+        staff.sparkSession, [flat_report, hierarchy_reports]
     )
-    off_role = employee_report.off_role_employees(employees, totals)
+    off_role = employee_report.off_role_employees(staff)
     tables = {
         "employee_doctor": wide,
         "waterfall": waterfall,
@@ -78,15 +72,37 @@ def build_report(employees: DataFrame, metrics: DataFrame, policies: Sequence[Po
         "off_role": off_role,
         "sections": split_into_sections(waterfall, sections),
     }
-    tallies = stack_rows(
-        employees.selectExpr("tenant_id", "1 AS employees"),
+    counts = _add_up(
+        staff.selectExpr("tenant_id", "1 AS employees"),
         metrics.selectExpr("tenant_id", "1 AS metric_rows"),
-        waterfall.selectExpr(
-            "tenant_id", "1 AS waterfall_rows", "IF(designation = 'mr', total_camps, 0) AS rep_camps"
-        ),
         regional.selectExpr("tenant_id", "1 AS rbm_rows"),
         off_role.selectExpr("tenant_id", "1 AS off_role_rows"),
-        sections.selectExpr("tenant_id", "1 AS sections"),
+        *_hierarchy_tallies(waterfall, sections),
     )
-    counts = tallies.groupBy("tenant_id").agg(*(sum_or_zero(name).alias(name) for name in COUNTS))
     return Report(tables, counts, policies, slot_count)
+
+
+def build_sections(nodes: DataFrame, policies: Sequence[Policy]) -> Report:
+    """A report that has only its ``sections``."""
+    waterfall = materialize(Waterfall(materialize(nodes), policies).ordered())
+    sections = list_sections(waterfall)
+    counts = _add_up(*_hierarchy_tallies(waterfall, sections))
+    return Report({"sections": split_into_sections(waterfall, sections)}, counts, policies)
+
+
+def _hierarchy_tallies(waterfall: DataFrame, sections: DataFrame) -> list[DataFrame]:
+    return [
+        waterfall.selectExpr(
+            "tenant_id",
+            "1 AS waterfall_rows",
+            "int(designation != 'sm') AS section_rows",
+            "IF(designation = 'mr', total_camps, 0) AS rep_camps",
+        ),
+        sections.selectExpr("tenant_id", "1 AS sections"),
+    ]
+
+
+def _add_up(*tallies: DataFrame) -> DataFrame:
+    rows = stack_rows(*tallies)
+    sums = (F.expr(f"sum({name if name in rows.columns else 0}) AS {name}") for name in COUNTS)
+    return rows.groupBy("tenant_id").agg(*sums)

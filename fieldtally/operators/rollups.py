@@ -1,4 +1,4 @@
-"""Camps and quotas summed up the hierarchy.
+"""Camps and quotas summed up the hierarchy, as steps for `per_tenant`.
 
 Sums match on one name and not on a whole path, so managers who share a name share a total.
 """
@@ -7,98 +7,80 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.measures import MEASURES, execution_percent
-from fieldtally.functions.roles import MANAGER_ROLES, has_role, name_at_level, roles_above
-from fieldtally.operators.joins import lookup, stack_rows
+from fieldtally.functions.roles import MANAGER_ROLES
+from fieldtally.operators.grouping import Groups
 
-_TEAM_KEY = ("tenant_id", "designation", "team_name")
 
+def rollup_from_reps(nodes: DataFrame, groups: Groups, quota: int) -> DataFrame:
+    """Each rep has the quota, and each manager sums the reps who name them."""
+    return retotal_from_reps(_with_quota(_with_camps(nodes, "mr"), "mr", quota), groups)
 
-def seed_measures(nodes: DataFrame, worker_role: str, quota: int) -> DataFrame:
-    """Workers start with their own camps and the quota, everybody else with nothing."""
-    is_worker = f"designation = '{worker_role}'"
-    return nodes.selectExpr(
-        "*",
-        f"IF({is_worker}, own_camps, 0L) AS total_camps",
-        f"IF({is_worker}, {quota:d}L, 0L) AS expected_camps",
-    )
 
+def retotal_from_reps(rows: DataFrame, groups: Groups) -> DataFrame:
+    """Give each manager the sums of the reps who name them. One whom none names is unchanged."""
+    for role in MANAGER_ROLES:
+        rows = _sum_into(rows, groups, role, source="mr", known_as="name")
+    return rows
 
-def team_totals(
-    members: DataFrame, roles: Sequence[str], measures: Sequence[str] = MEASURES
-) -> DataFrame:
-    """The members' measures summed under each name they use for the given roles, in one pass."""
-    levels = ", ".join(f"'{role}', {role}_name" for role in roles)
-    return (
-        members.selectExpr(
-            "tenant_id", f"stack({len(roles)}, {levels}) AS (designation, team_name)", *measures
-        )
-        .groupBy(*_TEAM_KEY)
-        .agg(*(F.sum(measure).alias(f"team_{measure}") for measure in measures))
-    )
-
-
-def apply_totals(rows: DataFrame, totals: DataFrame, team_name: Column) -> DataFrame:
-    """Give each row the `team_totals` under its role and ``team_name``. A miss keeps its values."""
-    sources = {name: f"team_{name}" for name in MEASURES if f"team_{name}" in totals.columns}
-    return (
-        lookup(rows.withColumn("team_name", team_name), totals, _TEAM_KEY)
-        .withColumns({name: F.coalesce(source, name) for name, source in sources.items()})
-        .drop("team_name", *sources.values())
-    )
-
-
-def retotal_from_reps(rows: DataFrame, measured: DataFrame) -> DataFrame:
-    """Give each manager in ``rows`` the sums of the reps in ``measured`` who name them."""
-    totals = team_totals(measured.where(has_role("mr")), MANAGER_ROLES)
-    return apply_totals(rows, totals, F.col("name"))
-
-
-def rollup_from_reps(nodes: DataFrame, quota: int) -> DataFrame:
-    """Each rep has the quota, and each manager sums the reps who name them."""
-    seeded = seed_measures(nodes, "mr", quota)
-    return retotal_from_reps(seeded, seeded)
 
-
-def rollup_from_areas(nodes: DataFrame, quota: int) -> DataFrame:
+def rollup_from_areas(nodes: DataFrame, groups: Groups, quota: int) -> DataFrame:
     """Three levels: area managers hold the camps and have the quota, and reps are left out."""
-    seeded = seed_measures(nodes.where(has_role(*MANAGER_ROLES)), "abm", quota)
-    totals = team_totals(seeded.where(has_role("abm")), roles_above("abm"))
-    return apply_totals(seeded, totals, name_at_level())
+    rows = _with_quota(_with_camps(nodes.where("designation != 'mr'"), "abm"), "abm", quota)
+    rows = _sum_into(rows, groups, "rbm", source="abm")
+    return _sum_into(rows, groups, "sm", source="abm")
 
 
-def rollup_level_by_level(nodes: DataFrame, quota: int) -> DataFrame:
+def rollup_level_by_level(nodes: DataFrame, groups: Groups, quota: int) -> DataFrame:
     """Each area has the quota, and each level sums only the rows of the level below it.
 
     Camps under an absent manager therefore go no higher.
     """
-    seeded = seed_measures(nodes, "mr", 0)
-    reps = seeded.where(has_role("mr"))
-    areas = _with_quota(_sum_level(seeded, "abm", reps, ["total_camps"]), quota)
-    regions = _sum_level(seeded, "rbm", areas, MEASURES)
-    return stack_rows(reps, areas, regions, _sum_level(seeded, "sm", regions, MEASURES))
+    rows = _with_quota(_with_camps(nodes, "mr"), "abm", quota)
+    rows = _sum_into(rows, groups, "abm", source="mr", measures=["total_camps"])
+    rows = _sum_into(rows, groups, "rbm", source="abm")
+    return _sum_into(rows, groups, "sm", source="rbm")
 
 
-def recount_area_quotas(rows: DataFrame, quota: int) -> DataFrame:
+def recount_area_quotas(rows: DataFrame, groups: Groups, quota: int) -> DataFrame:
     """Set the quotas anew level by level, so that vacant and filled-in areas count as well."""
-    cleared = _with_quota(rows, 0)
-    areas = _with_quota(rows.where(has_role("abm")), quota)
-    regions = _sum_level(cleared, "rbm", areas, ["expected_camps"])
-    zones = _sum_level(cleared, "sm", regions, ["expected_camps"])
-    return stack_rows(cleared.where(has_role("mr")), areas, regions, zones)
+    rows = _with_quota(rows, "abm", quota)
+    rows = _sum_into(rows, groups, "rbm", source="abm", measures=["expected_camps"])
+    return _sum_into(rows, groups, "sm", source="rbm", measures=["expected_camps"])
 
 
 def with_execution_percent(rows: DataFrame) -> DataFrame:
     return rows.withColumn("execution_percent", execution_percent())
 
 
-def _sum_level(rows: DataFrame, role: str, below: DataFrame, measures: Sequence[str]) -> DataFrame:
-    totals = team_totals(below, [role], measures)
-    return apply_totals(rows.where(has_role(role)), totals, F.col(f"{role}_name"))
+def _sum_into(
+    rows: DataFrame,
+    groups: Groups,
+    role: str,
+    source: str,
+    measures: Sequence[str] = MEASURES,
+    known_as: str | None = None,
+) -> DataFrame:
+    """Give each manager of ``role`` the sums of the ``source`` rows that name them, if any do.
+
+    A manager answers to the name in their own path, unless ``known_as`` gives another column.
+    """
+    level = f"{role}_name"
+    team = f"IF(designation = '{role}', {known_as}, {level})" if known_as else level
+    sums = {f"team_{name}": f"sum(IF(designation = '{source}', {name}, NULL))" for name in measures}
+    taken = {
+        name: F.expr(f"coalesce(IF(designation = '{role}', team_{name}, NULL), {name})")
+        for name in measures
+    }
+    return groups.aggregate(rows, ["tenant_id", team], **sums).withColumns(taken).drop(*sums)
+
+
+def _with_camps(nodes: DataFrame, role: str) -> DataFrame:
+    return nodes.withColumn("total_camps", F.expr(f"IF(designation = '{role}', own_camps, 0L)"))
 
 
-def _with_quota(rows: DataFrame, quota: int) -> DataFrame:
-    return rows.withColumn("expected_camps", F.expr(f"{quota:d}L"))
+def _with_quota(rows: DataFrame, role: str, quota: int) -> DataFrame:
+    return rows.withColumn("expected_camps", F.expr(f"IF(designation = '{role}', {quota:d}L, 0L)"))

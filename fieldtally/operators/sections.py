@@ -12,71 +12,68 @@ from fieldtally.functions.labels import (
     label_variant,
     safe_label,
 )
-from fieldtally.functions.roles import has_role
 from fieldtally.functions.text import strip
-from fieldtally.operators.joins import lookup, matching
-from fieldtally.operators.ordering import number_rows
+from fieldtally.operators.grouping import Groups, per_tenant
+from fieldtally.operators.joins import lookup, stack_rows
 from fieldtally.workspace import materialize
 
 _SECTION = ("tenant_id", "rbm_name")
 _FAMILY = ("tenant_id", "family")
+_LABELLED = ("section_no", "rbm_name", "section_label")
 
 
 def list_sections(waterfall: DataFrame) -> DataFrame:
-    """Each region name with rows below top level, numbered by first appearance and labelled."""
+    """Each region name with rows below top level, numbered by first appearance and labelled.
+
+    In that order, each section takes the first free variant of its safe label.
+    """
     names = (
         waterfall.groupBy(*_SECTION)
-        .agg(F.min("row_order").alias("first_row"), F.bool_or(~has_role("sm")).alias("has_rows"))
+        .agg(F.expr("min(row_order) AS first_row"), F.expr("bool_or(designation != 'sm') AS has_rows"))
         .where("has_rows")
     )
-    return label_sections(number_rows(names, ["tenant_id"], ["first_row"], "section_no"))
+    proposals = materialize(per_tenant(names, _propose_labels, _flag_clashes))
+    return stack_rows(
+        proposals.where("NOT family_clashes").select("tenant_id", *_LABELLED),
+        _label_one_by_one(proposals.where("family_clashes")),
+    )
+
 
+def split_into_sections(waterfall: DataFrame, sections: DataFrame) -> DataFrame:
+    """The waterfall's rows below top level, each with its ``section_no`` and ``section_label``."""
+    return lookup(waterfall.where("designation != 'sm'"), sections, _SECTION)
 
-def label_sections(sections: DataFrame) -> DataFrame:
-    """Give sections, in the order of ``section_no``, the first free variant of their safe label.
 
-    The nth section that wants a label takes its nth variant, and the nth blank name n spaces. That
-    settles any number of repeats without a sequential pass.
+def _propose_labels(names: DataFrame, groups: Groups) -> DataFrame:
+    """The nth section that wants a label gets its nth variant, and the nth blank name n spaces.
+
+    That settles any number of repeats without going through them one by one.
     """
-    unless_blank = F.when(strip("rbm_name") != "", safe_label("rbm_name"))
-    wishes = sections.select(*_SECTION, "section_no", unless_blank.alias("wanted"))
-    copies = number_rows(wishes, ["tenant_id", "wanted"], ["section_no"], "copy_no")
+    numbered = groups.number(names, ["tenant_id"], ["first_row"], "section_no")
+    wishes = numbered.withColumn("wanted", F.when(strip("rbm_name") != "", safe_label("rbm_name")))
+    copies = groups.number(wishes, ["tenant_id", "wanted"], ["section_no"], "copy_no")
 
-    wanted, spaces = F.col("wanted"), F.expr("repeat(' ', copy_no)")
-    variant_no = F.expr("copy_no - 1") + wanted.isin(*RESERVED_LABELS).cast("int")
+    spaces = F.expr("repeat(' ', copy_no)")
+    variant = label_variant(F.col("wanted"), F.expr(f"copy_no - int(wanted NOT IN {RESERVED_LABELS})"))
     proposals = copies.withColumns(
-        {
-            "wanted": F.coalesce(wanted, spaces),
-            "section_label": F.coalesce(label_variant(wanted, variant_no), spaces),
-        }
+        {"wanted": F.coalesce("wanted", spaces), "section_label": F.coalesce(variant, spaces)}
     )
-    settled = _settle_clashes(materialize(proposals.withColumn("family", label_family("wanted"))))
-    return settled.select("tenant_id", "section_no", "rbm_name", "section_label")
+    return proposals.withColumn("family", label_family("wanted"))
 
 
-def split_into_sections(waterfall: DataFrame, sections: DataFrame) -> DataFrame:
-    """The waterfall's rows below top level, each with its ``section_no`` and ``section_label``."""
-    return lookup(waterfall.where(~has_role("sm")), sections, _SECTION)
-
-
-def _settle_clashes(proposals: DataFrame) -> DataFrame:
-    """Redo, one label after another, the few families where different wishes met in one label.
+def _flag_clashes(proposals: DataFrame, groups: Groups) -> DataFrame:
+    """Mark the rare families in which different wishes met in one label.
 
     That takes a name which itself looks like a variant, or two that differ only where they are cut.
     """
-    clashes = proposals.groupBy(*_FAMILY, "section_label").count().where("count > 1")
-    if clashes.isEmpty():
-        return proposals
-    families = (
-        matching(proposals, clashes, _FAMILY)
-        .groupBy(*_FAMILY)
-        .agg(F.sort_array(F.collect_list(F.struct("section_no", "wanted"))).alias("members"))
+    counted = groups.aggregate(proposals, [*_FAMILY, "section_label"], takers="count(*)")
+    return groups.aggregate(counted, _FAMILY, family_clashes="bool_or(takers > 1)")
+
+
+def _label_one_by_one(clashing: DataFrame) -> DataFrame:
+    families = clashing.groupBy(*_FAMILY).agg(
+        F.expr("sort_array(collect_list(struct(section_no, rbm_name, wanted))) AS members")
     )
     labels = first_free_variants(F.col("members.wanted"))
-    redone = families.select(
-        "tenant_id",
-        F.inline(F.arrays_zip("members.section_no", labels)).alias("section_no", "free_label"),
-    )
-    return proposals.join(redone, ["tenant_id", "section_no"], "left").withColumn(
-        "section_label", F.coalesce("free_label", "section_label")
-    )
+    members = F.arrays_zip("members.section_no", "members.rbm_name", labels)
+    return families.select("tenant_id", F.inline(members).alias(*_LABELLED))

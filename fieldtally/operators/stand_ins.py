@@ -1,134 +1,168 @@
-"""Waterfall rows for posts that nobody on the roster holds."""
+"""Waterfall rows for posts that nobody on the roster holds, as steps for `per_tenant`.
 
-from __future__ import annotations
+The last row of a team, region or zone emits that block's stand-in beside itself. Unlike a union
+with a grouped copy of the rows, this leaves them partitioned as they were.
+"""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from __future__ import annotations
 
-from fieldtally.functions.measures import MEASURES, sum_or_zero
-from fieldtally.functions.roles import (
-    MANAGER_ROLES,
-    has_role,
-    is_vacancy,
-    name_at_level,
-    vacancy_label,
-)
-from fieldtally.operators.hierarchy import mark_synthetic
-from fieldtally.operators.joins import lookup, stack_rows
-from fieldtally.operators.ordering import running_total
-from fieldtally.operators.rollups import apply_totals, team_totals
-from fieldtally.schemas import REGION, TEAM, ZONE
-from fieldtally.workspace import materialize
+from pyspark.sql import DataFrame
 
+from fieldtally.functions.measures import MEASURES
+from fieldtally.functions.paths import is_vacancy, name_at_level, vacancy_label
+from fieldtally.functions.roles import MANAGER_ROLES
+from fieldtally.operators.grouping import Groups
+from fieldtally.schemas import PATH, PLACE, REGION, TEAM, ZONE
 
-def vacancies(seated: DataFrame) -> DataFrame:
-    """A vacant area for each region with orphans, and a row for each region labelled vacant.
+# Values of ``origin``: a row of the hierarchy itself, or one of the two kinds of stand-in.
+NODE, VACANCY, BACKFILL = "node", "vacancy", "backfill"
 
-    The area sums the orphans. The region sums its area managers, and so leaves the orphans out.
-    """
-    is_orphan, is_vacant_region = F.col("is_orphan"), is_vacancy("rbm_name")
+_ROW = (
+    *("emp_id", "name", "designation", *PATH, *PLACE, *MEASURES),
+    *("is_synthetic", "is_orphan", "is_shown", "origin"),
+)
+# Differs between any two rows of a zone.
+_ROW_KEY = "struct(rbm_name, abm_name, designation, emp_id, is_synthetic)"
+_LAST_ROW = f"max({_ROW_KEY})"
 
-    def post(role: str, name: Column, members: Column) -> Column:
-        totals = (sum_or_zero(measure, members).alias(measure) for measure in MEASURES)
-        return F.struct(F.lit(role).alias("designation"), name.alias("name"), *totals)
 
-    posts = F.array(
-        F.when(F.bool_or(is_orphan), post("abm", vacancy_label("rbm_name"), is_orphan)),
-        F.when(is_vacant_region, post("rbm", F.col("rbm_name"), has_role("abm"))),
+def choose_rows(seated: DataFrame, worker_role: str) -> DataFrame:
+    """Add ``is_shown``: true for every worker and for the manager who holds each post."""
+    return seated.selectExpr(
+        "*", f"designation = '{worker_role}' OR holds_post AS is_shown", f"'{NODE}' AS origin"
     )
-    regions = seated.where(is_orphan | is_vacant_region).groupBy(*REGION).agg(posts.alias("posts"))
-    rows = regions.select(*REGION, F.inline("posts")).where("designation IS NOT NULL")
-    return mark_synthetic(rows.withColumn("abm_name", F.col("name")))
-
 
-def bears_post_name() -> Column:
-    """True for reps, and for managers whose own name is what their path calls their post."""
-    return has_role("mr") | F.equal_null("name", name_at_level())
 
+def add_vacancies(rows: DataFrame, groups: Groups) -> DataFrame:
+    """Add a vacant area to each region with orphans, and a head to each region labelled vacant.
 
-def backfill_level_by_level(rows: DataFrame) -> DataFrame:
-    """The managers to insert, bottom up, in the four-level zones that lack their top manager.
-
-    A manager counts as present only if they bear the name of their post. An area is filled in only
-    where its region is unstaffed too, and a post with an empty name never is. An inserted region
-    sums the areas of that name in its own zone and in all zones listed before it.
+    The area sums the orphans. The head sums the region's area managers, shown or not, and so
+    leaves the orphans out.
     """
-    teams = materialize(_team_staffing(rows))
-    regions = teams.groupBy(*REGION, "has_rbm", "has_sm").agg(
-        F.expr("sum(IF(gets_abm, mr_camps, abm_camps)) AS area_camps"),
-        F.expr("sum(rbm_camps) AS rbm_camps"),
-    )
-    regions = running_total(
-        regions, ["tenant_id", "rbm_name"], ["sm_name"], "area_camps", "camps_so_far"
-    )
-    headless = regions.where("NOT has_sm").selectExpr(
-        "*", "NOT has_rbm AND rbm_name != '' AS gets_rbm"
+    regions = groups.aggregate(
+        rows,
+        REGION,
+        last_of_region=_LAST_ROW,
+        **_sums("orphans", "is_orphan"),
+        **_sums("areas", "designation = 'abm'"),
     )
-    new_areas = teams.where("gets_abm").selectExpr(*TEAM, "mr_camps AS total_camps")
-    new_regions = headless.where("gets_rbm").selectExpr(*REGION, "camps_so_far AS total_camps")
-    new_zones = (
-        headless.where("sm_name != ''")
-        .groupBy(*ZONE)
-        .agg(F.expr("sum(IF(gets_rbm, camps_so_far, rbm_camps)) AS total_camps"))
-    )
-    return stack_rows(
-        _inserted(new_areas, "abm"), _inserted(new_regions, "rbm"), _inserted(new_zones, "sm")
+    ends_region, label = f"{_ROW_KEY} = last_of_region", vacancy_label("rbm_name")
+    return _emit(
+        regions,
+        {
+            f"{ends_region} AND orphans_total_camps IS NOT NULL": _stand_in(
+                VACANCY, "abm", name=label, abm_name=label, **_taken_from("orphans")
+            ),
+            f"{ends_region} AND {is_vacancy('rbm_name')}": _stand_in(
+                VACANCY, "rbm", abm_name="rbm_name", **_taken_from("areas")
+            ),
+        },
     )
 
 
-def backfill_above_areas(rows: DataFrame) -> DataFrame:
-    """The regional and top managers to insert in the three-level zones that lack the latter.
+def backfill_level_by_level(rows: DataFrame, groups: Groups) -> DataFrame:
+    """The shown rows with absent managers filled in, bottom up, in zones that lack their head.
 
-    An inserted region sums the areas of that name in any zone. An inserted top manager sums the
-    zone's regional managers from the roster or, if it has none, its areas.
+    A manager whose own name is not what their path calls the post is dropped and counts as absent.
+    An area is filled in only where its region lacks a head too, and a post with an empty name never
+    is. A filled-in region sums the areas of that name in its own zone and all zones before it.
     """
-    headless = lookup(rows, rows.where(has_role("sm")).select(*ZONE), ZONE, "left_anti")
-    is_region = has_role("rbm")
-    unstaffed_regions = (
-        headless.where("rbm_name != ''")
-        .groupBy(*REGION)
-        .agg(F.bool_or(is_region).alias("has_rbm"))
-        .where("NOT has_rbm")
-        .selectExpr(*REGION, *(f"0L AS {measure}" for measure in MEASURES))
-    )
-    new_regions = apply_totals(
-        _inserted(unstaffed_regions, "rbm"),
-        team_totals(rows.where(has_role("abm")), ["rbm"]),
-        F.col("rbm_name"),
+    is_kept = f"designation = 'mr' OR name <=> {name_at_level()}"
+    rows = rows.where("is_shown").selectExpr("*", f"IF({is_kept}, designation, 'dropped') AS role")
+    rows = groups.aggregate(rows, ZONE, has_sm="bool_or(role = 'sm')", last_of_zone=_LAST_ROW)
+    rows = groups.aggregate(rows, REGION, has_rbm="bool_or(role = 'rbm')", last_of_region=_LAST_ROW)
+    rows = groups.aggregate(
+        rows,
+        TEAM,
+        has_abm="bool_or(role = 'abm')",
+        last_of_team=_LAST_ROW,
+        abm_camps="sum(IF(role = 'mr', total_camps, 0))",
+    ).selectExpr(
+        "*",
+        f"{_ROW_KEY} = last_of_team AND abm_name != ''"
+        " AND NOT (has_abm OR has_rbm OR has_sm) AS adds_abm",
+        f"{_ROW_KEY} = last_of_region AND rbm_name != '' AND NOT (has_rbm OR has_sm) AS adds_rbm",
+        f"{_ROW_KEY} = last_of_zone AND sm_name != '' AND NOT has_sm AS adds_sm",
     )
-    zone_totals = (
-        F.coalesce(F.sum(F.when(is_region, F.col(measure))), F.sum(measure)).alias(measure)
-        for measure in MEASURES
+
+    def camps_at(role: str) -> str:
+        return f"IF(role = '{role}', total_camps, 0) + IF(adds_{role}, {role}_camps, 0)"
+
+    rows = groups.accumulate(
+        rows, ["tenant_id", "rbm_name"], ["sm_name", _ROW_KEY], camps_at("abm"), "rbm_camps"
     )
-    new_zones = headless.where("sm_name != ''").groupBy(*ZONE).agg(*zone_totals)
-    return stack_rows(new_regions, _inserted(new_zones, "sm"))
+    rows = groups.aggregate(rows, ZONE, sm_camps=f"sum({camps_at('rbm')})")
+    stand_ins = {
+        f"adds_{role}": _stand_in(BACKFILL, role, total_camps=f"{role}_camps", expected_camps="0L")
+        for role in MANAGER_ROLES
+    }
+    return _emit(rows, stand_ins, keep="role != 'dropped'")
+
 
+def backfill_above_areas(rows: DataFrame, groups: Groups) -> DataFrame:
+    """Fill in regional and top managers in the three-level zones that lack their head.
 
-def _team_staffing(rows: DataFrame) -> DataFrame:
-    """Each path with the camps of its rows by role, and which of its managers are present."""
-    counted = rows.withColumn("designation", F.when(bears_post_name(), F.col("designation")))
-    camps_by_role = (
-        sum_or_zero("total_camps", has_role(role)).alias(f"{role}_camps")
-        for role in ("mr", "abm", "rbm")
+    A filled-in region sums the areas of that name in any zone. A filled-in head sums the zone's
+    shown regional managers or, if it has none, its areas. A post with an empty name stays empty.
+    """
+    is_area = "designation = 'abm'"
+    rows = groups.aggregate(rows, ["tenant_id", "rbm_name"], **_sums("named_areas", is_area))
+    rows = groups.aggregate(
+        rows, REGION, has_rbm="bool_or(designation = 'rbm')", last_of_region=_LAST_ROW
     )
-    teams = counted.groupBy(*TEAM).agg(
-        F.expr("bool_or(designation <=> 'abm') AS has_abm"), *camps_by_role
+    rows = groups.aggregate(
+        rows,
+        ZONE,
+        has_sm="bool_or(designation = 'sm')",
+        last_of_zone=_LAST_ROW,
+        **_sums("regions", "designation = 'rbm' AND is_shown"),
+        **_sums("areas", is_area),
     )
-    for role, block in (("rbm", REGION), ("sm", ZONE)):
-        heads = counted.where(has_role(role)).selectExpr(*block, f"true AS has_{role}")
-        teams = lookup(teams, heads, block)
-    return teams.fillna(False, ["has_rbm", "has_sm"]).selectExpr(
-        "*", "NOT (has_abm OR has_rbm OR has_sm) AND abm_name != '' AS gets_abm"
+    adds_rbm = f"{_ROW_KEY} = last_of_region AND rbm_name != '' AND NOT (has_rbm OR has_sm)"
+    adds_sm = f"{_ROW_KEY} = last_of_zone AND sm_name != '' AND NOT has_sm"
+    return _emit(
+        rows,
+        {
+            adds_rbm: _stand_in(BACKFILL, "rbm", **_taken_from("named_areas")),
+            adds_sm: _stand_in(BACKFILL, "sm", **_taken_from("regions", "areas")),
+        },
     )
 
 
-def _inserted(blocks: DataFrame, role: str) -> DataFrame:
-    below = MANAGER_ROLES[: MANAGER_ROLES.index(role)]
-    return mark_synthetic(
-        blocks.selectExpr(
-            "*",
-            f"'{role}' AS designation",
-            f"{role}_name AS name",
-            *(f"'' AS {lower}_name" for lower in below),
-        )
-    )
+def _sums(prefix: str, condition: str) -> dict[str, str]:
+    """Both measures summed over the rows that meet a condition; null if none does."""
+    return {f"{prefix}_{name}": f"sum(IF({condition}, {name}, NULL))" for name in MEASURES}
+
+
+def _taken_from(*prefixes: str) -> dict[str, str]:
+    """Both measures from the first of these `_sums` that had any rows, else 0."""
+    return {
+        name: f"coalesce({', '.join(f'{prefix}_{name}' for prefix in prefixes)}, 0)"
+        for name in MEASURES
+    }
+
+
+def _stand_in(origin: str, role: str, **values: str) -> dict[str, str]:
+    """A row for the post of ``role`` above the emitting row, with no path below that level."""
+    lower_levels = (f"{lower}_name" for lower in MANAGER_ROLES[: MANAGER_ROLES.index(role)])
+    return {
+        **dict.fromkeys(("emp_id", *PLACE, *lower_levels), "''"),
+        "name": f"{role}_name",
+        "designation": f"'{role}'",
+        "is_synthetic": "true",
+        "is_orphan": "false",
+        "is_shown": "true",
+        "origin": f"'{origin}'",
+        **values,
+    }
+
+
+def _emit(rows: DataFrame, stand_ins: dict[str, dict[str, str]], keep: str = "true") -> DataFrame:
+    """Each row if it is to be kept, and each stand-in whose condition the row meets."""
+
+    def row_if(condition: str, values: dict[str, str]) -> str:
+        fields = ", ".join(f"{values.get(name, name)} AS {name}" for name in _ROW)
+        return f"IF({condition}, struct({fields}), NULL)"
+
+    emitted = ", ".join(row_if(*pair) for pair in {keep: {}, **stand_ins}.items())
+    return rows.selectExpr("tenant_id", f"inline(array({emitted}))").where("origin IS NOT NULL")

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.measures import MEASURES
-from fieldtally.functions.roles import has_role, is_vacancy
-from fieldtally.operators import hierarchy, rollups, stand_ins
+from fieldtally.operators import rollups, stand_ins
+from fieldtally.operators.grouping import Groups, Step, per_tenant
+from fieldtally.operators.hierarchy import placeholders, repair_links, seat_managers
 from fieldtally.operators.joins import stack_rows
-from fieldtally.operators.ordering import number_rows
-from fieldtally.operators.rollups import with_execution_percent
+from fieldtally.operators.stand_ins import BACKFILL, NODE, VACANCY
 from fieldtally.policy import AREA_WORKER, PER_AREA, PER_REP, PER_REP_RECONCILED, POLICIES, Policy
 from fieldtally.schemas import PATH, count_columns, text_columns
-from fieldtally.workspace import materialize, run_concurrently
+from fieldtally.workspace import materialize
 
 WATERFALL_SCHEMA = {
     "tenant_id": "string",
@@ -31,95 +30,96 @@ _VALUES = [name for name in WATERFALL_SCHEMA if name != "row_order"]
 
 @dataclass(frozen=True)
 class Waterfall:
-    """The rows of any number of tenants' waterfalls, not yet numbered.
+    """The waterfalls of any number of tenants, each under the ``policy`` on its nodes.
 
-    Attributes:
-        rows: What the waterfall shows, with the ``policy`` applied.
-        regional_rows: What the summary of regional managers shows. Some policies take these from
-            before the waterfall hid or added anybody.
+    The plan has one branch for each of the ``policies``, however many tenants there are.
     """
 
-    rows: DataFrame
-    regional_rows: DataFrame
+    nodes: DataFrame
+    policies: Sequence[Policy] = tuple(POLICIES.values())
+
+    @classmethod
+    def under(cls, policy: Policy, nodes: DataFrame) -> Waterfall:
+        """All the nodes' tenants under one policy, whatever their own."""
+        return cls(nodes.withColumn("policy", F.lit(policy.name)), [policy])
+
+    def rows(self) -> DataFrame:
+        """The rows in no order, each with its ``origin`` and ``policy``."""
+        return self._build().where("is_shown")
 
     def ordered(self) -> DataFrame:
         """The rows with their ``row_order``: zones and regions by name, each with its head last."""
-        order = ["sm_name", has_role("sm"), "rbm_name", has_role("rbm"), "in_region", "emp_id"]
-        numbered = number_rows(self.rows, ["tenant_id"], order, "row_order")
-        return numbered.select(*WATERFALL_SCHEMA, "policy", "is_orphan")
+        return _ordered(self._build(_number_shown))
 
     def regional_summary(self) -> DataFrame:
-        """The regional managers' rows, numbered anew by zone, region and id."""
-        order = ["sm_name", "rbm_name", "emp_id", "is_synthetic"]
-        numbered = number_rows(self.regional_rows, ["tenant_id"], order, "row_order")
-        return numbered.select(*WATERFALL_SCHEMA, "policy")
-
+        """The regional managers, numbered anew by zone, region and id.
 
-def build_waterfall(nodes: DataFrame, policy: Policy) -> Waterfall:
-    """The waterfalls of all the nodes' tenants under one policy, whatever their own."""
-    return _BUILDERS[policy.name](nodes, policy)
+        Some policies take them from before the waterfall hid or added anybody.
+        """
+        return _summary(self._build(lambda rows, _: rows.where("in_summary"), _number_summary))
 
+    def ordered_with_summary(self) -> tuple[DataFrame, DataFrame]:
+        """`ordered` and `regional_summary`, materialized in one pass."""
+        rows = materialize(self._build(_number_shown, _number_summary).drop("in_region"))
+        return _ordered(rows), _summary(rows)
 
-def build_own_waterfalls(
-    nodes: DataFrame, policies: Collection[Policy] = tuple(POLICIES.values())
-) -> Waterfall:
-    """Each tenant's waterfall under the policy on its nodes: a branch per policy, not tenant."""
+    def _build(self, *further_steps: Step) -> DataFrame:
+        def apply_policies(nodes: DataFrame, groups: Groups) -> DataFrame:
+            branches = []
+            for policy in self.policies:
+                rows = _RULES[policy.name](_following(policy, nodes), groups, policy)
+                branches.append(groups.run(rows, further_steps))
+            return stack_rows(*branches)
 
-    def build(policy: Policy) -> Waterfall:
-        return build_waterfall(nodes.where(F.col("policy") == policy.name), policy)
-
-    parts = run_concurrently(nodes.sparkSession, [partial(build, policy) for policy in policies])
-    return Waterfall(
-        stack_rows(*(part.rows for part in parts)),
-        stack_rows(*(part.regional_rows for part in parts)),
-    )
+        nodes = self.nodes
+        if any(policy.name == PER_REP_RECONCILED.name for policy in self.policies):
+            added = placeholders(_following(PER_REP_RECONCILED, nodes))
+            nodes = stack_rows(nodes, added.withColumn("policy", F.lit(PER_REP_RECONCILED.name)))
+        return per_tenant(nodes, apply_policies, sized_by=self.nodes)
 
 
-def seated_by_rep(nodes: DataFrame, quota: int) -> DataFrame:
-    """Repaired nodes with the reps' camps and quota rolled up, and every post assigned."""
-    repaired = materialize(hierarchy.repair_links(nodes))
-    return _seat(rollups.rollup_from_reps(repaired, quota), repaired)
+def _place_in_region(team: str, last: str, then: str = "''") -> str:
+    """By team, rows without one at the end; within a team the ``last`` rows after the others."""
+    return f"struct(({team}) IS NULL AS no_team, {team} AS team, {last} AS is_last, {then} AS rest)"
 
 
-def area_base_rows(nodes: DataFrame, quota: int) -> DataFrame:
-    """The per-area waterfall before absent managers are filled in."""
-    repaired = materialize(hierarchy.repair_links(nodes))
-    seated = _seat(rollups.rollup_level_by_level(repaired, quota), repaired)
-    return materialize(stack_rows(_shown(seated, "mr"), stand_ins.vacancies(seated)))
+_TEAMS_THEN_ORPHANS = _place_in_region(
+    team=f"IF(is_orphan OR origin = '{VACANCY}', NULL, abm_name)", last="designation = 'abm'"
+)
 
 
-def _per_rep(nodes: DataFrame, policy: Policy) -> Waterfall:
-    seated = seated_by_rep(nodes, policy.quota)
-    rows = with_execution_percent(stack_rows(_shown(seated, "mr"), stand_ins.vacancies(seated)))
-    return _finish(policy, rows, rows, _teams_then_orphans())
+def _per_rep(nodes: DataFrame, groups: Groups, policy: Policy) -> DataFrame:
+    totalled = rollups.rollup_from_reps(repair_links(nodes, groups), groups, policy.quota)
+    rows = _with_vacancies(totalled, groups)
+    return _finish(rows, policy, _TEAMS_THEN_ORPHANS, summarized="is_shown")
 
 
-def _per_rep_reconciled(nodes: DataFrame, policy: Policy) -> Waterfall:
-    seated = seated_by_rep(materialize(hierarchy.add_placeholders(nodes)), policy.quota)
-    # Managers with a node already hold the sums of the reps who name them.
-    vacancies = rollups.retotal_from_reps(stand_ins.vacancies(seated), seated)
-    rows = with_execution_percent(stack_rows(_shown(seated, "mr"), vacancies))
-    return _finish(policy, rows, with_execution_percent(seated), _teams_then_orphans())
+def _per_rep_reconciled(nodes: DataFrame, groups: Groups, policy: Policy) -> DataFrame:
+    totalled = rollups.rollup_from_reps(repair_links(nodes, groups), groups, policy.quota)
+    rows = rollups.retotal_from_reps(_with_vacancies(totalled, groups), groups)
+    return _finish(rows, policy, _TEAMS_THEN_ORPHANS, summarized=f"origin = '{NODE}'")
 
 
-def _per_area(nodes: DataFrame, policy: Policy) -> Waterfall:
-    base = area_base_rows(nodes, policy.quota)
-    kept = base.where(stand_ins.bears_post_name())
-    filled = materialize(stack_rows(kept, stand_ins.backfill_level_by_level(base)))
-    rows = with_execution_percent(rollups.recount_area_quotas(filled, policy.quota))
-    return _finish(policy, rows, rows, _sort_key(F.col("abm_name"), last=has_role("abm")))
+def _per_area(nodes: DataFrame, groups: Groups, policy: Policy) -> DataFrame:
+    totalled = rollups.rollup_level_by_level(repair_links(nodes, groups), groups, policy.quota)
+    filled = stand_ins.backfill_level_by_level(_with_vacancies(totalled, groups), groups)
+    rows = rollups.recount_area_quotas(filled, groups, policy.quota)
+    place = _place_in_region(team="abm_name", last="designation = 'abm'")
+    return _finish(rows, policy, place, summarized="is_shown")
 
 
-def _area_worker(nodes: DataFrame, policy: Policy) -> Waterfall:
-    seated = with_execution_percent(_seat(rollups.rollup_from_areas(nodes, policy.quota), nodes))
-    shown = _shown(seated, "abm")
-    # Under this policy an inserted manager reads 0 percent whatever the totals.
-    inserted = stand_ins.backfill_above_areas(shown).withColumn("execution_percent", F.lit(0))
-    in_region = _sort_key(F.col("abm_name"), last=F.isnull("name"), then=F.col("name"))
-    return _finish(policy, stack_rows(shown, inserted), seated, in_region)
+def _area_worker(nodes: DataFrame, groups: Groups, policy: Policy) -> DataFrame:
+    totalled = rollups.rollup_from_areas(nodes, groups, policy.quota)
+    seated = seat_managers(totalled, groups, heed_labels=False)
+    rows = stand_ins.backfill_above_areas(stand_ins.choose_rows(seated, "abm"), groups)
+    place = _place_in_region(team="abm_name", last="name IS NULL", then="name")
+    # Under this policy a filled-in manager reads 0 percent whatever the totals.
+    percent = F.expr(f"IF(origin = '{BACKFILL}', 0, execution_percent)")
+    finished = _finish(rows, policy, place, summarized=f"origin = '{NODE}'")
+    return finished.withColumn("execution_percent", percent)
 
 
-_BUILDERS = {
+_RULES = {
     PER_REP.name: _per_rep,
     PER_REP_RECONCILED.name: _per_rep_reconciled,
     PER_AREA.name: _per_area,
@@ -127,33 +127,42 @@ _BUILDERS = {
 }
 
 
-def _seat(totalled: DataFrame, nodes: DataFrame) -> DataFrame:
-    return materialize(hierarchy.seat_managers(totalled, hierarchy.post_holders(nodes)))
+def _following(policy: Policy, nodes: DataFrame) -> DataFrame:
+    return nodes.where(f"policy = '{policy.name}'")
+
 
+def _with_vacancies(totalled: DataFrame, groups: Groups) -> DataFrame:
+    chosen = stand_ins.choose_rows(seat_managers(totalled, groups), "mr")
+    return stand_ins.add_vacancies(chosen, groups)
 
-def _shown(seated: DataFrame, worker_role: str) -> DataFrame:
-    return seated.where(has_role(worker_role) | F.col("holds_post"))
 
+def _finish(rows: DataFrame, policy: Policy, place_in_region: str, summarized: str) -> DataFrame:
+    return rollups.with_execution_percent(rows).selectExpr(
+        *_VALUES,
+        "is_orphan",
+        "is_shown",
+        "origin",
+        f"'{policy.name}' AS policy",
+        f"{place_in_region} AS in_region",
+        f"designation = 'rbm' AND {summarized} AS in_summary",
+    )
 
-def _teams_then_orphans() -> Column:
-    is_unassigned = is_vacancy("abm_name") | F.col("is_orphan")
-    return _sort_key(F.when(~is_unassigned, F.col("abm_name")), last=has_role("abm"))
 
+def _number_shown(rows: DataFrame, groups: Groups) -> DataFrame:
+    zone, region = ("sm_name", "designation = 'sm'"), ("rbm_name", "designation = 'rbm'")
+    order = [*zone, *region, "in_region", "emp_id"]
+    return groups.number(rows, ["tenant_id", "is_shown"], order, "row_order")
 
-def _sort_key(team: Column, last: Column, then: Column | None = None) -> Column:
-    """A row's place in its region: by team, those without one last, and so on within the team."""
-    return F.struct(
-        F.isnull(team).alias("no_team"),
-        team.alias("team"),
-        last.alias("last"),
-        (F.lit("") if then is None else then).alias("then"),
-    )
 
+def _number_summary(rows: DataFrame, groups: Groups) -> DataFrame:
+    order = ["sm_name", "rbm_name", "emp_id", "is_synthetic"]
+    return groups.number(rows, ["tenant_id", "in_summary"], order, "summary_order")
 
-def _finish(policy: Policy, rows: DataFrame, regional: DataFrame, in_region: Column) -> Waterfall:
-    applied = F.lit(policy.name).alias("policy")
-    is_orphan = F.expr("is_orphan <=> true AS is_orphan")
-    return Waterfall(
-        rows.select(*_VALUES, applied, is_orphan, in_region.alias("in_region")),
-        regional.where(has_role("rbm")).select(*_VALUES, applied),
-    )
+
+def _ordered(rows: DataFrame) -> DataFrame:
+    return rows.where("is_shown").select(*WATERFALL_SCHEMA, "policy", "is_orphan")
+
+
+def _summary(rows: DataFrame) -> DataFrame:
+    renumbered = rows.where("in_summary").withColumn("row_order", F.col("summary_order"))
+    return renumbered.select(*WATERFALL_SCHEMA, "policy")

@@ -6,14 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtally.jobs.handouts import export_flat_report
 from fieldtally.operators import employee_report
 from fieldtally.operators.activity import summarize_rx
-from fieldtally.operators.joins import lookup
-from fieldtally.operators.metrics import total_by_employee
 from fieldtally.plans.common import AS_OF, month_to_date
-from fieldtally.schemas import EMPLOYEE
-from fieldtally.sinks.tables import StoredTable
-from fieldtally.workspace import new_folder
+from fieldtally.workspace import materialize, new_folder
 
 
 def test_summary(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -38,7 +35,7 @@ def doctor_metrics(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Dat
 
 def doctor_slots(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The doctor metrics numbered per employee: the flat report in long form."""
-    return employee_report.assign_doctor_slots(doctor_metrics(spark, folder, as_of))
+    return employee_report.assign_doctor_slots(materialize(doctor_metrics(spark, folder, as_of)))
 
 
 def employee_totals(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -55,20 +52,10 @@ def employee_doctor_report(spark: SparkSession, folder: str, as_of: date = AS_OF
 def employee_doctor_wide_export(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Write the employee report flat, with six columns per doctor slot, and read it back."""
     data = month_to_date(spark, folder, as_of)
-    on_roster = lookup(data.doctor_metrics, data.employees.select(*EMPLOYEE), EMPLOYEE, "left_semi")
-    slots = employee_report.assign_doctor_slots(on_roster)
-    totals = total_by_employee(slots)
-    width = employee_report.slots_per_line(totals)
-    schema = dict(employee_report.wide_schema(width))
-    del schema["roster_order"]
-    export = StoredTable(spark, new_folder(spark, "employee-doctor"), schema)
-    flat = employee_report.spread_doctors(data.employees, slots, totals, width)
-    export.replace(flat.orderBy(*EMPLOYEE, "line_no"))
-    return export.read()
+    return export_flat_report(data, new_folder(spark, "employee-doctor")).read()
 
 
 def off_role_activity(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Managers and others outside the working role who logged tests themselves."""
-    data = month_to_date(spark, folder, as_of)
-    off_role = employee_report.off_role_employees(data.employees, data.employee_totals)
-    return off_role.drop("roster_order")
+    staff = month_to_date(spark, folder, as_of).staff
+    return employee_report.off_role_employees(staff).drop("roster_order")

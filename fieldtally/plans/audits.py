@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.analytics import activity_audits, hierarchy_audits
 from fieldtally.operators.tenants import tenant_settings
-from fieldtally.operators.waterfall import build_waterfall
+from fieldtally.operators.waterfall import Waterfall
 from fieldtally.plans.common import AS_OF, month_to_date, read_table
 from fieldtally.policy import PER_REP
 from fieldtally.sinks.tables import StoredTable
@@ -69,8 +69,8 @@ def namesake_managers(spark: SparkSession, folder: str) -> DataFrame:
 
 def waterfall_reconciliation(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Managers whose published totals differ from those of the reps printed under them."""
-    waterfall = build_waterfall(month_to_date(spark, folder, as_of).nodes, PER_REP)
-    return hierarchy_audits.unreconciled_managers(waterfall.ordered())
+    waterfall = Waterfall.under(PER_REP, month_to_date(spark, folder, as_of).nodes)
+    return hierarchy_audits.unreconciled_managers(materialize(waterfall.ordered()))
 
 
 def manager_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:

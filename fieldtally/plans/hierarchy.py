@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.functions.measures import MEASURES
-from fieldtally.functions.roles import role_rank
-from fieldtally.operators import hierarchy, rollups, stand_ins, waterfall
+from fieldtally.functions.roles import ROLE_RANK
+from fieldtally.operators import hierarchy, rollups
+from fieldtally.operators.grouping import Step, per_tenant
+from fieldtally.operators.stand_ins import BACKFILL, VACANCY
+from fieldtally.operators.waterfall import Waterfall
 from fieldtally.plans.common import AS_OF, month_to_date
 from fieldtally.policy import AREA_WORKER, PER_AREA, PER_REP
 from fieldtally.schemas import EMPLOYEE, PATH, PLACE, REGION
@@ -21,15 +26,20 @@ _EXECUTION = (*MEASURES, "execution_percent")
 def hierarchy_nodes(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Every employee with one role, a reporting path and their own camps."""
     nodes = month_to_date(spark, folder, as_of).nodes
-    return nodes.select(*_NODE, *PLACE, role_rank().alias("role_rank"), "own_camps")
+    return nodes.selectExpr(*_NODE, *PLACE, f"{ROLE_RANK} AS role_rank", "own_camps")
 
 
 def repaired_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Reporting lines in which a manager's name outside their own branch has become a vacancy."""
-    repaired = hierarchy.repair_links(month_to_date(spark, folder).org_chart)
+    repaired = month_to_date(spark, folder).repaired_org_chart
     return repaired.select(*_NODE, "abm_repaired", "rbm_repaired")
 
 
+def named_managers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every manager name in use, with how many people name it and how many hold it."""
+    return hierarchy.named_managers(month_to_date(spark, folder).org_chart)
+
+
 def missing_managers(spark: SparkSession, folder: str) -> DataFrame:
     """Managers who are named but not on the roster, and which of them gets the placeholder."""
     absent = hierarchy.absent_managers(month_to_date(spark, folder).org_chart)
@@ -38,52 +48,50 @@ def missing_managers(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_reps(spark: SparkSession, folder: str) -> DataFrame:
     """Reps who have no area manager after repair, with the cause."""
-    repaired = hierarchy.repair_links(month_to_date(spark, folder).org_chart)
-    return hierarchy.explain_orphans(materialize(repaired))
+    nodes = month_to_date(spark, folder).org_chart
+    seated = per_tenant(nodes, hierarchy.repair_links, hierarchy.seat_managers)
+    return hierarchy.explain_orphans(seated)
 
 
 def manager_presence(spark: SparkSession, folder: str) -> DataFrame:
     """The size of every team, region and zone, and whether its manager is absent or doubled."""
-    return hierarchy.block_presence(hierarchy.repair_links(month_to_date(spark, folder).org_chart))
+    return hierarchy.block_presence(month_to_date(spark, folder).repaired_org_chart)
 
 
 def manager_rollup(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The reps' camps and quota summed for every manager they name."""
-    repaired = _repaired_nodes(spark, folder, as_of)
-    return _execution(rollups.rollup_from_reps(repaired, PER_REP.quota))
+    rollup = partial(rollups.rollup_from_reps, quota=PER_REP.quota)
+    return _execution(spark, folder, as_of, [hierarchy.repair_links, rollup])
 
 
 def cascade_rollup(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Camps and a quota per area summed level by level; an absent manager breaks the chain."""
-    repaired = _repaired_nodes(spark, folder, as_of)
-    return _execution(rollups.rollup_level_by_level(repaired, PER_AREA.quota))
+    rollup = partial(rollups.rollup_level_by_level, quota=PER_AREA.quota)
+    return _execution(spark, folder, as_of, [hierarchy.repair_links, rollup])
 
 
 def area_worker_rollup(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Area managers' own camps and quota summed for regional and top managers."""
-    nodes = materialize(month_to_date(spark, folder, as_of).nodes)
-    return _execution(rollups.rollup_from_areas(nodes, AREA_WORKER.quota))
+    rollup = partial(rollups.rollup_from_areas, quota=AREA_WORKER.quota)
+    return _execution(spark, folder, as_of, [rollup])
 
 
 def vacancy_rows(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The stand-in rows for vacant area and regional posts, with the camps under them."""
-    seated = waterfall.seated_by_rep(month_to_date(spark, folder, as_of).nodes, PER_REP.quota)
-    return rollups.with_execution_percent(stand_ins.vacancies(seated)).select(
+    rows = Waterfall.under(PER_REP, month_to_date(spark, folder, as_of).nodes).rows()
+    return rows.where(f"origin = '{VACANCY}'").select(
         *REGION, "designation", "name", "abm_name", *_EXECUTION
     )
 
 
 def area_backfill_rows(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The absent managers that the per-area waterfall fills in, with their camps."""
-    base = waterfall.area_base_rows(month_to_date(spark, folder, as_of).nodes, PER_AREA.quota)
-    return stand_ins.backfill_level_by_level(base).select(
+    rows = Waterfall.under(PER_AREA, month_to_date(spark, folder, as_of).nodes).rows()
+    return rows.where(f"origin = '{BACKFILL}'").select(
         "tenant_id", "designation", "sm_name", "rbm_name", "abm_name", "name", "total_camps"
     )
 
 
-def _repaired_nodes(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
-    return materialize(hierarchy.repair_links(month_to_date(spark, folder, as_of).nodes))
-
-
-def _execution(totalled: DataFrame) -> DataFrame:
+def _execution(spark: SparkSession, folder: str, as_of: date, steps: Sequence[Step]) -> DataFrame:
+    totalled = per_tenant(month_to_date(spark, folder, as_of).nodes, *steps)
     return rollups.with_execution_percent(totalled).select(*_NODE, *_EXECUTION)

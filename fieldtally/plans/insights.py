@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.analytics import doctors, execution, prescriptions, sketches
-from fieldtally.operators.hierarchy import repair_links
 from fieldtally.plans.common import AS_OF, history_period, month_to_date, read_table
 from fieldtally.policy import PER_REP
 from fieldtally.sinks.tables import StoredTable
@@ -23,7 +22,7 @@ def policy_comparison(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
 def daily_execution_progress(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Each region's camps day by day through the whole month, against an even pace."""
     data = month_to_date(spark, folder, as_of)
-    repaired = materialize(repair_links(data.org_chart))
+    repaired = materialize(data.repaired_org_chart)
     return execution.daily_progress(repaired, data.inputs.read("user_tests"), as_of, PER_REP.quota)
 
 
@@ -37,7 +36,7 @@ def monthly_quota_streaks(spark: SparkSession, folder: str, as_of: date = AS_OF)
 def rep_leaderboard(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The top three reps of every region."""
     data = month_to_date(spark, folder, as_of)
-    return execution.leaderboard(repair_links(data.org_chart), data.employee_totals)
+    return execution.leaderboard(data.repaired_org_chart, data.employee_totals)
 
 
 def idle_reps(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

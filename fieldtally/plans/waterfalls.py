@@ -5,14 +5,19 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldtally.operators.layout import column_widths, style_rows
-from fieldtally.operators.sections import list_sections
-from fieldtally.operators.waterfall import WATERFALL_SCHEMA, build_own_waterfalls, build_waterfall
+from fieldtally.operators.sections import list_sections, split_into_sections
+from fieldtally.operators.waterfall import WATERFALL_SCHEMA, Waterfall
 from fieldtally.plans.common import AS_OF, month_to_date
-from fieldtally.policy import AREA_WORKER, PER_AREA, PER_REP, PER_REP_RECONCILED, Policy
+from fieldtally.policy import AREA_WORKER, PER_AREA, PER_REP, PER_REP_RECONCILED, POLICIES, Policy
 from fieldtally.workspace import materialize
 
+_VISIBLE = [
+    name for name in WATERFALL_SCHEMA if name not in ("tenant_id", "row_order", "is_synthetic")
+]
+
 
 def waterfall_per_rep(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Four levels with a quota per rep; vacant posts get rows."""
@@ -37,27 +42,38 @@ def waterfall_area_worker(spark: SparkSession, folder: str, as_of: date = AS_OF)
 def rbm_summary(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The regional managers' rows of each tenant under its own policy."""
     nodes = materialize(month_to_date(spark, folder, as_of).nodes)
-    return build_own_waterfalls(nodes).regional_summary().select(*WATERFALL_SCHEMA)
+    return Waterfall(nodes).regional_summary().select(*WATERFALL_SCHEMA)
 
 
 def section_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The number and the unique, sheet-safe label of each region of the per-rep waterfall."""
-    return list_sections(build_waterfall(month_to_date(spark, folder).org_chart, PER_REP).ordered())
+    rows = Waterfall.under(PER_REP, month_to_date(spark, folder).org_chart).ordered()
+    return list_sections(materialize(rows.select("tenant_id", "row_order", "designation", "rbm_name")))
 
 
 def waterfall_row_styles(spark: SparkSession, folder: str) -> DataFrame:
     """The colour and weight of each waterfall row under its tenant's own policy."""
-    rows = build_own_waterfalls(materialize(month_to_date(spark, folder).org_chart)).ordered()
+    rows = Waterfall(materialize(month_to_date(spark, folder).org_chart)).ordered()
     return style_rows(rows).select("tenant_id", "row_order", "name", "designation", "fill", "bold")
 
 
 def report_column_widths(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The display width of each visible column of every tenant's per-rep waterfall."""
-    rows = build_waterfall(month_to_date(spark, folder, as_of).nodes, PER_REP).rows
-    invisible = ("tenant_id", "row_order", "is_synthetic", *PER_REP.unpublished)
-    return column_widths(rows, [name for name in WATERFALL_SCHEMA if name not in invisible])
+    rows = Waterfall.under(PER_REP, month_to_date(spark, folder, as_of).nodes).rows()
+    return column_widths(rows, [name for name in _VISIBLE if name not in PER_REP.unpublished])
+
+
+def section_column_widths(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The display width of each column of every regional extract, under its tenant's own policy."""
+    rows = materialize(Waterfall(materialize(month_to_date(spark, folder, as_of).nodes)).ordered())
+    extracts = split_into_sections(rows, list_sections(rows))
+    widths = column_widths(extracts, _VISIBLE, ["tenant_id", "policy", "section_no", "section_label"])
+    for name, policy in POLICIES.items():
+        is_published = ~F.col("column_name").isin(*policy.unpublished)
+        widths = widths.where((F.col("policy") != name) | is_published)
+    return widths.drop("policy")
 
 
 def _waterfall(spark: SparkSession, folder: str, as_of: date, policy: Policy) -> DataFrame:
     nodes = month_to_date(spark, folder, as_of).nodes
-    return build_waterfall(nodes, policy).ordered().select(*WATERFALL_SCHEMA)
+    return Waterfall.under(policy, nodes).ordered().select(*WATERFALL_SCHEMA)

@@ -22,13 +22,14 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.filesystem import subfolders
+from fieldtally.functions.measures import sums
 from fieldtally.operators.employee_report import OFF_ROLE_SCHEMA, wide_schema
+from fieldtally.operators.grouping import first_rows
 from fieldtally.operators.joins import lookup, stack_rows
-from fieldtally.operators.ordering import first_rows
 from fieldtally.operators.report import COUNTS, Report
 from fieldtally.operators.waterfall import WATERFALL_SCHEMA
 from fieldtally.policy import POLICIES
@@ -74,17 +75,18 @@ _WRITE_OPTIONS = {
 
 @dataclass(frozen=True)
 class _Layout:
-    folders: tuple[str, ...]
-    row_order: tuple[str, ...]
-    by_policy: bool = False
+    row_count: str
+    row_order: tuple[str, ...] = ("row_order",)
+    folders: tuple[str, ...] = ("tenant_id",)
+    by_policy: bool = True
 
 
 _LAYOUTS = {
-    "employee_doctor": _Layout(("tenant_id",), ("roster_order", "emp_id", "line_no")),
-    "waterfall": _Layout(("tenant_id",), ("row_order",), by_policy=True),
-    "rbm_summary": _Layout(("tenant_id",), ("row_order",), by_policy=True),
-    "off_role": _Layout(("tenant_id",), ("roster_order", "emp_id")),
-    "sections": _Layout(("tenant_id", "section_no"), ("row_order",), by_policy=True),
+    "employee_doctor": _Layout("employees", ("roster_order", "emp_id", "line_no"), by_policy=False),
+    "waterfall": _Layout("waterfall_rows"),
+    "rbm_summary": _Layout("rbm_rows"),
+    "off_role": _Layout("off_role_rows", ("roster_order", "emp_id"), by_policy=False),
+    "sections": _Layout("section_rows", folders=("tenant_id", "section_no")),
 }
 REPORT_TABLES = tuple(_LAYOUTS)
 
@@ -133,7 +135,9 @@ class ReportStore:
                 "slot_count": F.lit(report.slot_count),
             }
         )
-        self._ledger.append(entries)
+        self._ledger.append(entries, load=run)
+        if log.isEnabledFor(logging.INFO):
+            self._log_sizes(report, run)
 
     def write_files(self, report: Report) -> str:
         """Write a run that no reader sees yet, and return its name. Later runs sort higher."""
@@ -195,16 +199,21 @@ class ReportStore:
         if policy_name:
             rows = rows.where(F.col("policy") == policy_name)
         ordered = in_sorted_ranges(rows.select(*schema), [*layout.folders, *layout.row_order])
-        size = Observation()
-        folder = self._folder(run, table, policy_name)
-        ordered.observe(size, F.count("*").alias("rows")).write.save(
-            folder,
+        ordered.write.save(
+            self._folder(run, table, policy_name),
             self.file_format,
             partitionBy=list(layout.folders),
             **FILE_FORMATS[self.file_format],
             **_WRITE_OPTIONS,
         )
-        log.info("wrote %d rows of %d columns to %s", size.get["rows"], len(schema), folder)
+
+    def _log_sizes(self, report: Report, run: str) -> None:
+        published = self._ledger.read_load(run).where(F.col("status") == PUBLISHED)
+        for sizes in published.groupBy("policy").agg(*sums(*COUNTS)).collect():
+            for table in report.tables:
+                columns = len(published_schema(table, sizes.policy, report.slot_count))
+                rows = sizes[_LAYOUTS[table].row_count]
+                log.info("run %s, %s, %s: %d rows, %d columns", run, sizes.policy, table, rows, columns)
 
     def _read_table(
         self, table: str, run: str, policy_name: str | None, file_format: str, slot_count: int
@@ -221,4 +230,4 @@ class ReportStore:
 
 
 def _latest(entries: DataFrame) -> DataFrame:
-    return first_rows(entries, ["tenant_id"], [F.desc("run")])
+    return first_rows(entries, ["tenant_id"], ["run DESC"])

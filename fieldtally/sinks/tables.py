@@ -15,11 +15,10 @@ from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldtally.filesystem import MARK_SUCCESS, finished_subfolders
+from fieldtally.operators.grouping import first_rows
 from fieldtally.operators.joins import stack_rows
-from fieldtally.operators.ordering import Order, first_rows
 from fieldtally.period import Period
 from fieldtally.schemas import Schema, ddl
 from fieldtally.workspace import shuffle_partitions
@@ -144,7 +143,7 @@ class KeyedTable(_ChangingTable):
         root: str,
         schema: Schema,
         key: Sequence[str],
-        precedence: Order = (),
+        precedence: Sequence[str] = (),
     ):
         super().__init__(spark, root, schema)
         self.key = key
@@ -165,7 +164,7 @@ class KeyedTable(_ChangingTable):
         writes = self._live_writes()
         rows = self._load(writes, {**self.schema, "_deleted": "boolean", "_version": "bigint"})
         if any(write.kind == _CHANGE for write in writes):
-            rows = first_rows(rows, self.key, [*self.precedence, F.desc("_version"), "_deleted"])
+            rows = first_rows(rows, self.key, [*self.precedence, "_version DESC", "_deleted"])
         return rows.where("NOT _deleted").select(*self.schema)
 
     def _stamped(self, rows: DataFrame) -> DataFrame:

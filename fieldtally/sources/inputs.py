@@ -54,21 +54,23 @@ class Inputs:
 
     def read(self, name: str, period: Period | None = None) -> DataFrame:
         """A table in its declared schema. ``period`` only spreads a database read over tasks."""
-        if name not in self.tables:
-            raise ValueError(f"no location is given for the input table {name}")
-        rows = self.tables[name]
+        rows = self._table(name)
         if isinstance(rows, Source):
             source = rows.split_by_day(period) if period else rows
             rows = source.read(self.spark, INPUT_TABLES[name])
-        for names, step in self.steps:
-            if name in names:
-                rows = step(rows)
-        return rows
+        return self._narrowed(name, rows)
+
+    def stream(self, name: str) -> DataFrame:
+        """A table whose source is a folder that files arrive in, as a stream."""
+        rows = self._table(name)
+        if isinstance(rows, Source):
+            rows = rows.stream(self.spark, INPUT_TABLES[name])
+        return self._narrowed(name, rows)
 
     def check(self, *names: str) -> None:
         """Raise `SourceMismatch` unless these sources have the required columns and types."""
         for name in names:
-            source = self.tables[name]
+            source = self._table(name)
             if isinstance(source, Source):
                 source.check(self.spark, INPUT_TABLES[name])
 
@@ -98,5 +100,16 @@ class Inputs:
         arrived = arrived_between("synced_ts", start, end)
         return self._then(ACTIVITY_TABLES, lambda rows: rows.where(arrived))
 
+    def _table(self, name: str) -> Source | DataFrame:
+        if name not in self.tables:
+            raise ValueError(f"no location is given for the input table {name}")
+        return self.tables[name]
+
+    def _narrowed(self, name: str, rows: DataFrame) -> DataFrame:
+        for names, step in self.steps:
+            if name in names:
+                rows = step(rows)
+        return rows
+
     def _then(self, names: Collection[str], step: Step) -> Inputs:
         return replace(self, steps=(*self.steps, (names, step)))

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.json_text import (
-    bind,
+    apply,
     first_member,
     json_members,
     json_object,
     last_of_each_name,
 )
 from fieldtally.functions.regions import join_regions
+from fieldtally.operators.grouping import Groups, per_tenant
 from fieldtally.operators.joins import lookup
-from fieldtally.operators.ordering import first_rows, number_rows
 from fieldtally.operators.roster import clean_roster, is_training
 from fieldtally.schemas import EMPLOYEE, EMPLOYEE_ATTRIBUTES
 from fieldtally.workspace import materialize, shuffle_partitions
@@ -53,21 +51,23 @@ def tenant_documents(tenants: DataFrame, files: DataFrame) -> DataFrame:
     own_path = F.expr("array(IF(endswith(object_path, '/'), NULL, object_path))")
     paths = F.when(is_document(), F.concat(own_path, folders_above)).otherwise(own_path)
     offers = files.select("object_path", F.explode(F.array_compact(paths)).alias("roster_path"))
-    chosen = offers.join(tenants.select("tenant_id", "roster_path"), "roster_path")
-    return files.join(chosen, "object_path").select("tenant_id", "object_path", "body")
+    chosen = offers.join(tenants.select("tenant_id", "policy", "roster_path"), "roster_path")
+    return files.join(chosen, "object_path").select("tenant_id", "policy", "object_path", "body")
 
 
-def split_documents(documents: DataFrame) -> DataFrame:
+def split_documents(documents: DataFrame, keep_repeats: bool = False) -> DataFrame:
     """One row per entry of each ``body``: its ``position``, ``emp_id`` and ``attributes``.
 
     A document is readable if it is a JSON object of objects. One that is unreadable or empty
-    keeps a single row with a null ``emp_id``, and ``body`` stays only on unreadable ones. The
-    step has no state, so it serves streams as well.
+    keeps a single row with a null ``emp_id``, and ``body`` stays only on unreadable ones. Of an id
+    that a document repeats, only the last entry comes out unless ``keep_repeats`` is set. The step
+    has no state, so it serves streams as well.
     """
-    entries = bind(
-        json_members("body"),
-        lambda found: F.when(F.forall(found, lambda entry: entry["kind"] == "object"), found),
+    entries = apply(
+        json_members("body"), "found -> IF(forall(found, one -> one.kind = 'object'), found, NULL)"
     )
+    if not keep_repeats:
+        entries = last_of_each_name(entries)
     judged = documents.withColumn("entries", entries).withColumns(
         {"is_readable": F.isnotnull("entries"), "body": F.expr("IF(entries IS NULL, body, NULL)")}
     )
@@ -96,7 +96,8 @@ class RosterDocuments:
         documents = tenant_documents(tenants, files).repartition(
             shuffle_partitions(files.sparkSession), "tenant_id", "object_path"
         )
-        self._entries = materialize(with_employee_columns(split_documents(documents)))
+        entries = split_documents(documents, keep_repeats=True)
+        self._entries = materialize(with_employee_columns(entries))
 
     def status(self) -> DataFrame:
         """The tenants with their number of ``documents`` and the ``status`` of their roster."""
@@ -125,13 +126,15 @@ class RosterDocuments:
 
     def employees(self) -> DataFrame:
         """The clean employee table of every tenant whose documents are all readable."""
-        return _employee_table(self._latest)
+        return _employee_table(per_tenant(self._entries, _latest_entries))
 
     def ordered_employees(self) -> DataFrame:
         """`employees` with ``roster_order``, the place where each id first appears."""
-        entries = self._latest.join(self._appearances, list(EMPLOYEE))
-        numbered = number_rows(entries, ["tenant_id"], ["first_appearance"], "roster_order")
-        return _employee_table(numbered, "roster_order")
+
+        def number(entries: DataFrame, groups: Groups) -> DataFrame:
+            return groups.number(entries, ["tenant_id"], ["first_place"], "roster_order")
+
+        return _employee_table(per_tenant(self._entries, _latest_entries, number), "roster_order")
 
     def validation(self) -> DataFrame:
         """`status` with counts of repeated, demo and incomplete entries where it is ok."""
@@ -143,7 +146,7 @@ class RosterDocuments:
             "incomplete_entries": F.count_if(is_incomplete),
         }
         counted = (
-            self._latest.join(self._appearances, list(EMPLOYEE))
+            per_tenant(self._entries, _latest_entries)
             .groupBy("tenant_id")
             .agg(*(count.alias(name) for name, count in counts.items()))
         )
@@ -156,7 +159,7 @@ class RosterDocuments:
 
     def attribute_profile(self) -> DataFrame:
         """How many of a tenant's employees have each attribute, by JSON type."""
-        employees = self._latest.where(~is_training())
+        employees = per_tenant(self._entries, _latest_entries).where(~is_training())
         staff = employees.groupBy("tenant_id").agg(F.count("*").alias("staff"))
         uses = (
             employees.selectExpr("tenant_id", "inline(attributes) AS (attribute, json_type, value)")
@@ -166,40 +169,35 @@ class RosterDocuments:
         with_staff = lookup(uses, staff, ["tenant_id"])
         return with_staff.withColumn("share", F.expr("employees / staff")).drop("staff")
 
-    @cached_property
-    def _usable(self) -> DataFrame:
-        spoilt = self.unreadable().select("tenant_id").distinct()
-        return lookup(self._entries.where("emp_id IS NOT NULL"), spoilt, ["tenant_id"], "left_anti")
-
-    @cached_property
-    def _latest(self) -> DataFrame:
-        """Of an id's entries, the last one in the order of paths and then of the document."""
-        return first_rows(self._usable, EMPLOYEE, [F.desc("object_path"), F.desc("position")])
-
-    @cached_property
-    def _appearances(self) -> DataFrame:
-        return self._usable.groupBy(*EMPLOYEE).agg(
-            F.min(F.struct("object_path", "position")).alias("first_appearance"),
-            F.count("*").alias("appearances"),
-        )
+
+def _latest_entries(entries: DataFrame, groups: Groups) -> DataFrame:
+    """Of each id its last entry, by path and then position, for tenants that are all readable."""
+    judged = groups.aggregate(entries.drop("body"), ["tenant_id"], all_readable="bool_and(is_readable)")
+    place = "struct(object_path, position)"
+    placed = groups.aggregate(
+        judged.where("all_readable AND emp_id IS NOT NULL"),
+        EMPLOYEE,
+        first_place=f"min({place})",
+        last_place=f"max({place})",
+        appearances="count(*)",
+    )
+    return placed.where(f"{place} = last_place")
 
 
 def _employee_table(entries: DataFrame, *leading: str) -> DataFrame:
-    region_list = bind(
-        first_member(F.col("attributes"), F.lit(_REGION_LIST)),
-        lambda found: F.when(found["kind"] == "array", join_regions(found["value"])).otherwise(
-            found["value"]
-        ),
-    )
+    regions = first_member(F.col("attributes"), f"'{_REGION_LIST}'")
+    if_list = F.when(F.expr("regions.kind = 'array'"), join_regions("regions.value"))
     named = (*ATTRIBUTE_NAMES.values(), _REGION_LIST)
-    extra = bind(
-        F.filter("attributes", lambda attribute: ~attribute["name"].isin(*named)),
-        lambda others: F.when(F.size(others) > 0, json_object(others)),
-    )
-    return clean_roster(entries).select(
-        *EMPLOYEE,
-        *leading,
-        *EMPLOYEE_ATTRIBUTES,
-        region_list.alias("region_list"),
-        extra.alias("extra"),
+    others = json_object(F.expr(f"filter(attributes, one -> one.name NOT IN {named})"))
+    return (
+        clean_roster(entries)
+        .withColumn("regions", regions)
+        .select(
+            *EMPLOYEE,
+            *leading,
+            *EMPLOYEE_ATTRIBUTES,
+            F.coalesce(if_list, "regions.value").alias("region_list"),
+            apply(others, "text -> IF(text = '{}', NULL, text)").alias("extra"),
+            "policy",
+        )
     )

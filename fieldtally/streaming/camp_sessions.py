@@ -11,7 +11,7 @@ from fieldtally.operators.activity import valid_tests
 from fieldtally.operators.joins import lookup, matching, stack_rows
 from fieldtally.schemas import EMPLOYEE, text_columns
 from fieldtally.sinks.tables import KeyedTable, StoredTable
-from fieldtally.streaming.queries import start_batches
+from fieldtally.streaming.queries import TableUpdater
 from fieldtally.workspace import materialize
 
 # A longer pause ends a session. Being a full hour, it never falls within one hour of the clock.
@@ -24,10 +24,15 @@ _SESSION_SCHEMA = {
     "session_end": "timestamp_ntz",
     "tests": "bigint",
 }
-_READING_SCHEMA = {**text_columns(*EMPLOYEE, "test_id"), "hour_no": "int", "report_month": "date"}
+_READING_SCHEMA = {
+    **text_columns(*EMPLOYEE, "test_id"),
+    "camp_ts": "timestamp_ntz",
+    "hour_no": "int",
+    "report_month": "date",
+}
 
 
-class CampSessions:
+class CampSessions(TableUpdater):
     """The stored sessions, open ones included. A late row can extend one or join two.
 
     Rows are first reduced to one span per employee and clock hour, so that even a login that
@@ -42,17 +47,22 @@ class CampSessions:
     def start(self, tests: DataFrame, interval: str | None = None) -> StreamingQuery:
         has_time_of_day = "camp_ts != CAST(to_date(camp_ts) AS timestamp_ntz)"
         timed = valid_tests(tests).where(f"emp_id IS NOT NULL AND {has_time_of_day}")
-        readings = timed.select(*EMPLOYEE, "test_id", "camp_ts")
-        return start_batches(readings, self.root, self._apply, interval)
+        readings = timed.select("*", _hour_no("camp_ts").alias("hour_no"), report_month())
+        return self._start(readings.select(*_READING_SCHEMA), interval)
 
     def read(self) -> DataFrame:
         return self._sessions.read()
 
-    def _apply(self, load: str, readings: DataFrame) -> None:
+    def _has_begun(self, load: str) -> bool:
+        return self._readings.has_load(load)
+
+    def _take_in(self, load: str, batch: DataFrame) -> None:
+        self._readings.append(batch, load)
+
+    def _follow_up(self, load: str) -> None:
         if self._sessions.has_load(load):
             return
-        readings = readings.select("*", _hour_no("camp_ts").alias("hour_no"), report_month())
-        self._readings.append(readings, load)
+        readings = self._readings.read_load(load)
         new_spans = readings.groupBy(*EMPLOYEE, "hour_no").agg(
             F.min("camp_ts").alias("start"), F.max("camp_ts").alias("end")
         )

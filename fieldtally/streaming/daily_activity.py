@@ -11,7 +11,7 @@ from fieldtally.operators.activity import is_live, is_successful, valid_tests_by
 from fieldtally.operators.joins import stack_rows
 from fieldtally.schemas import count_columns
 from fieldtally.sinks.tables import KeyedTable
-from fieldtally.streaming.queries import start_batches
+from fieldtally.streaming.queries import TableUpdater
 
 _DAY = ("tenant_id", "camp_day")
 # What is counted once a day, and the columns that tell one from another.
@@ -23,7 +23,7 @@ _SCHEMA = {
 }
 
 
-class DailyActivity:
+class DailyActivity(TableUpdater):
     """The stored daily table.
 
     State is keyed by the things counted and not by the day, so a busy tenant's day is spread over
@@ -54,10 +54,13 @@ class DailyActivity:
                 *(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in ("rejected", *_DISTINCT)),
             )
         )
-        return start_batches(days, self.root, self._apply, interval)
+        return self._start(days, interval)
 
     def read(self) -> DataFrame:
         return self._days.read()
 
-    def _apply(self, load: str, changed_days: DataFrame) -> None:
-        self._days.merge(changed_days, load=load)
+    def _has_begun(self, load: str) -> bool:
+        return self._days.has_load(load)
+
+    def _take_in(self, load: str, batch: DataFrame) -> None:
+        self._days.merge(batch, load=load)

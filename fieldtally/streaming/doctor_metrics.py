@@ -9,11 +9,10 @@ from fieldtally.field_data import FieldData
 from fieldtally.jobs.live_metrics import LiveMetrics
 from fieldtally.operators.activity import counted_tests, product_entries
 from fieldtally.operators.increments import sightings
-from fieldtally.operators.joins import stack_rows
-from fieldtally.streaming.queries import start_batches
+from fieldtally.streaming.queries import TableUpdater
 
 
-class DoctorMetricsStream:
+class DoctorMetricsStream(TableUpdater):
     """Keeps `LiveMetrics` current. ``data`` supplies the period and the tenants.
 
     The streams are not joined to each other, which would hold every row of both for ever. Each
@@ -27,16 +26,18 @@ class DoctorMetricsStream:
 
     def start(self, tests: DataFrame, rx: DataFrame, interval: str | None = None) -> StreamingQuery:
         tenants, period = self.data.registered_tenants, self.data.period
-        events = stack_rows(
-            sightings(counted_tests(tests, tenants, period)).selectExpr("*", "true AS is_test"),
-            product_entries(rx, tenants, period).selectExpr(
-                "tenant_id", "o_id", "rx_count", "strips", "false AS is_test"
-            ),
-        )
-        return start_batches(events, self.root, self._apply, interval)
+        first_sightings = sightings(counted_tests(tests, tenants, period))
+        events = LiveMetrics.events(first_sightings, product_entries(rx, tenants, period))
+        return self._start(events, interval)
 
     def read(self) -> DataFrame:
         return self._metrics.read()
 
-    def _apply(self, load: str, events: DataFrame) -> None:
-        self._metrics.record(load, events.where("is_test"), events.where("NOT is_test"))
+    def _has_begun(self, load: str) -> bool:
+        return self._metrics.has_added(load)
+
+    def _take_in(self, load: str, batch: DataFrame) -> None:
+        self._metrics.add(load, batch)
+
+    def _follow_up(self, load: str) -> None:
+        self._metrics.refresh(load)

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.field_data import FieldData
-from fieldtally.functions.measures import MEASURES
+from fieldtally.functions.measures import MEASURES, sums
 from fieldtally.functions.roles import MANAGER_ROLES, has_role
 from fieldtally.operators import increments
 from fieldtally.operators.activity import counted_tests
+from fieldtally.operators.grouping import per_tenant
 from fieldtally.operators.hierarchy import MANAGER, repair_links
 from fieldtally.operators.joins import lookup, matching, stack_rows
 from fieldtally.operators.metrics import merge_visits
-from fieldtally.operators.rollups import rollup_from_reps, team_totals, with_execution_percent
+from fieldtally.operators.rollups import rollup_from_reps, with_execution_percent
 from fieldtally.policy import PER_REP
 from fieldtally.schemas import EMPLOYEE, PATH, count_columns, text_columns
 from fieldtally.sinks.tables import KeyedTable, StoredTable
-from fieldtally.streaming.queries import start_batches
+from fieldtally.streaming.queries import TableUpdater
 from fieldtally.workspace import materialize
 
 _BOARD_SCHEMA = {
@@ -27,7 +30,7 @@ _BOARD_SCHEMA = {
 }
 
 
-class ManagerBoard:
+class ManagerBoard(TableUpdater):
     """The stored board for the period of ``data``, on the hierarchy as it was at the first start.
 
     A batch works out by how much its reps' camps moved, which can be down when two bookings come
@@ -47,21 +50,32 @@ class ManagerBoard:
         if not self._board.exists():
             self._set_up()
         counted = counted_tests(tests, self.data.registered_tenants, self.data.period)
-        return start_batches(increments.sightings(counted), self.root, self._apply, interval)
+        return self._start(increments.sightings(counted), interval)
 
     def read(self) -> DataFrame:
         return self._board.read()
 
     def _set_up(self) -> None:
-        nodes = materialize(repair_links(self.data.org_chart))
+        rollup = partial(rollup_from_reps, quota=self.quota)
+        nodes = materialize(per_tenant(self.data.org_chart, repair_links, rollup))
         self._reps.replace(nodes.where(has_role("mr")))
-        managers = rollup_from_reps(nodes, self.quota).where(~has_role("mr"))
-        self._board.replace(with_execution_percent(managers))
+        self._board.replace(with_execution_percent(nodes.where(has_role(*MANAGER_ROLES))))
+
+    def _has_begun(self, load: str) -> bool:
+        return self._increments.has_load(load)
+
+    def _take_in(self, load: str, batch: DataFrame) -> None:
+        self._increments.append(increments.count_sightings(batch), load)
 
-    def _apply(self, load: str, first_sightings: DataFrame) -> None:
-        self._increments.append(increments.count_sightings(first_sightings), load)
-        moves = self._camp_moves(load).join(self._reps.read(), list(EMPLOYEE))
-        team_moves = team_totals(moves, MANAGER_ROLES, ["total_camps"]).toDF(*MANAGER, "move")
+    def _follow_up(self, load: str) -> None:
+        managers = [F.col(f"{role}_name").alias(role) for role in MANAGER_ROLES]
+        team_moves = (
+            self._camp_moves(load)
+            .join(self._reps.read(), list(EMPLOYEE))
+            .unpivot(["tenant_id", "move"], managers, "designation", "name")
+            .groupBy(*MANAGER)
+            .agg(*sums("move"))
+        )
         moved = lookup(self._board.read(), team_moves.where("move != 0"), MANAGER, "inner")
         updated = moved.withColumn("total_camps", F.expr("total_camps + move"))
         self._board.merge(with_execution_percent(updated), load=load)
@@ -75,7 +89,7 @@ class ManagerBoard:
 
         def camps(rows: DataFrame, sign: str) -> DataFrame:
             merged = merge_visits(increments.add_up_visits(rows))
-            return merged.selectExpr(*EMPLOYEE, f"{sign}doc_total_camps AS camps")
+            return merged.selectExpr(*EMPLOYEE, f"{sign}doc_total_camps AS move")
 
         signed = stack_rows(camps(with_load, "+"), camps(without_load, "-"))
-        return signed.groupBy(*EMPLOYEE).agg(F.sum("camps").alias("total_camps"))
+        return signed.groupBy(*EMPLOYEE).agg(*sums("move"))

@@ -6,6 +6,7 @@ Each keeps its checkpoint beside its tables, so starting it on the same root res
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -18,34 +19,45 @@ from fieldtally.sources.arrivals import arrived_between, spans
 from fieldtally.sources.source import Source
 from fieldtally.workspace import new_folder, run_concurrently
 
-# Applies one batch under a load name that stays the same when Spark runs the batch again.
-BatchHandler = Callable[[str, DataFrame], None]
 
+class TableUpdater(ABC):
+    """A streaming job that applies each batch to the stored tables below ``root``."""
 
-def start_batches(
-    stream: DataFrame, root: str, handle: BatchHandler, interval: str | None = None
-) -> StreamingQuery:
-    """Hand each batch's new and changed rows to ``handle``.
+    root: str
 
-    With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped. Without one it
-    works off what has arrived and ends.
-    """
+    @abstractmethod
+    def _has_begun(self, load: str) -> bool:
+        """Whether `_take_in` has finished for this load."""
+
+    @abstractmethod
+    def _take_in(self, load: str, batch: DataFrame) -> None:
+        """Store what the batch brings, reading it exactly once."""
+
+    def _follow_up(self, load: str) -> None:
+        """Update what depends on the stored load. Must be safe to repeat."""
+
+    def _start(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
+        """With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped.
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        # Spark commits a batch's state as the batch is computed, so that must happen exactly once,
-        # whether the handler reads the rows twice or skips a load it already holds.
-        folder = new_folder(stream.sparkSession, "batch")
-        batch.write.parquet(folder)
-        handle(f"batch-{batch_id}", stream.sparkSession.read.schema(batch.schema).parquet(folder))
+        Without one it works off what has arrived and ends.
+        """
+        writer = stream.writeStream.outputMode("update").foreachBatch(self._apply)
+        return _with_progress(writer, self.root, interval).start()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
-    return _with_progress(writer, root, interval).start()
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        load = f"batch-{batch_id}"
+        if self._has_begun(load):
+            # Spark commits a batch's state as the batch is computed, so a repeat must compute it.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._take_in(load, batch)
+        self._follow_up(load)
 
 
 def start_files(
     stream: DataFrame, root: str, partition_by: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each row to ``<root>/rows`` exactly once. ``interval`` is as in `start_batches`."""
+    """Append each row to ``<root>/rows`` exactly once. ``interval`` is as for `TableUpdater`."""
     writer = stream.writeStream.format("parquet").partitionBy(partition_by)
     return _with_progress(writer, root, interval).start(f"{root}/rows")
 

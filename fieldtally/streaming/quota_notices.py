@@ -8,65 +8,62 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.functions.dates import report_month
 from fieldtally.operators.activity import distinct_camps
-from fieldtally.operators.joins import matching, stack_rows
-from fieldtally.operators.ordering import first_rows
+from fieldtally.operators.joins import lookup
 from fieldtally.policy import PER_REP
 from fieldtally.schemas import EMPLOYEE, text_columns
-from fieldtally.sinks.tables import KeyedTable, StoredTable
-from fieldtally.streaming.queries import start_batches
-from fieldtally.workspace import materialize
+from fieldtally.sinks.tables import StoredTable
+from fieldtally.streaming.queries import TableUpdater
 
-_MONTH_SCHEMA = {**text_columns(*EMPLOYEE), "report_month": "date"}
-_MONTH = tuple(_MONTH_SCHEMA)
+_MONTH = (*EMPLOYEE, "report_month")
+_NOTICE_SCHEMA = {
+    **text_columns(*EMPLOYEE),
+    "report_month": "date",
+    "reached_day": "date",
+    **text_columns("kind", "load"),
+}
+_DAYS_OF_A_MONTH = range(1, 32)
 
 
-class QuotaNotices:
-    """The log of notices. Per employee and month only the days of the earliest camps are kept."""
+class QuotaNotices(TableUpdater):
+    """The log of notices.
+
+    An employee's month is a running count of camps for each of its days, so its state has the same
+    size however many camps there are.
+    """
 
     def __init__(self, spark: SparkSession, root: str, quota: int = PER_REP.quota):
         self.root = root
         self.quota = quota
-        self._earliest = KeyedTable(
-            spark, f"{root}/earliest", {**_MONTH_SCHEMA, "days": "array<date>"}, _MONTH
-        )
-        self._notices = StoredTable(
-            spark,
-            f"{root}/notices",
-            {**_MONTH_SCHEMA, "reached_day": "date", **text_columns("kind", "load")},
-        )
+        self._notices = StoredTable(spark, f"{root}/notices", _NOTICE_SCHEMA)
 
     def start(self, tests: DataFrame, interval: str | None = None) -> StreamingQuery:
-        camps = distinct_camps(tests.where("emp_id IS NOT NULL"))
-        new_camps = camps.select(*EMPLOYEE, report_month("camp_day"), "camp_day")
-        return start_batches(new_camps, self.root, self._apply, interval)
+        is_met_by = ", ".join(
+            f"count_if(day_no <= {day}) >= {self.quota:d}" for day in _DAYS_OF_A_MONTH
+        )
+        months = (
+            distinct_camps(tests.where("emp_id IS NOT NULL"))
+            .select(*EMPLOYEE, report_month("camp_day"), F.dayofmonth("camp_day").alias("day_no"))
+            .groupBy(*_MONTH)
+            .agg(F.expr(f"int(array_position(array({is_met_by}), true)) AS first_day_met"))
+        )
+        reached = months.where("first_day_met > 0").selectExpr(
+            *_MONTH, "date_add(report_month, first_day_met - 1) AS reached_day"
+        )
+        return self._start(reached, interval)
 
     def notices(self) -> DataFrame:
-        """Every notice with its ``kind``, ``reached`` or ``corrected``, and the ``load`` it is from."""
+        """Every notice with its ``kind``, ``reached`` or ``corrected``, and its batch as ``load``."""
         return self._notices.read()
 
     def read(self) -> DataFrame:
         """The day each quota was reached. Corrections only ever move it earlier."""
         return self.notices().groupBy(*_MONTH).agg(F.min("reached_day").alias("reached_day"))
 
-    def _apply(self, load: str, new_camps: DataFrame) -> None:
-        if self._earliest.has_load(load):
-            return
-        reached_day = f"get(days, {self.quota - 1:d})"
-        known = matching(self._earliest.read(), new_camps, _MONTH)
-        camps = stack_rows(new_camps, known.selectExpr(*_MONTH, "explode(days) AS camp_day"))
-        earliest = (
-            first_rows(camps, _MONTH, ["camp_day"], self.quota)
-            .groupBy(*_MONTH)
-            .agg(F.sort_array(F.collect_list("camp_day")).alias("days"))
-        )
-        announced = known.selectExpr(*_MONTH, f"{reached_day} AS announced_day")
-        months = materialize(earliest.join(announced, list(_MONTH), "left"))
-        notices = months.selectExpr(
-            "*",
-            f"{reached_day} AS reached_day",
-            "IF(announced_day IS NULL, 'reached', 'corrected') AS kind",
-            f"'{load}' AS load",
-        )
-        # Notices go first: a batch that is run again must still find the state they came from.
-        self._notices.append(notices.where("NOT reached_day <=> announced_day"), load)
-        self._earliest.merge(months, load=load)
+    def _has_begun(self, load: str) -> bool:
+        return self._notices.has_load(load)
+
+    def _take_in(self, load: str, batch: DataFrame) -> None:
+        announced = self.read().withColumnRenamed("reached_day", "announced_day")
+        news = lookup(batch, announced, _MONTH).where("NOT reached_day <=> announced_day")
+        kind = "IF(announced_day IS NULL, 'reached', 'corrected') AS kind"
+        self._notices.append(news.selectExpr("*", kind, f"'{load}' AS load"), load)
