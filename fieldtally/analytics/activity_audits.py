@@ -19,7 +19,7 @@ from fieldtally.operators.metrics import merge_visits, total_by_employee
 from fieldtally.operators.roster import is_training
 from fieldtally.operators.tenants import scope_to_tenants
 from fieldtally.period import Period
-from fieldtally.schemas import BOOKING, CAMP, EMPLOYEE, RX
+from fieldtally.schemas import BOOKING, CAMP, EMPLOYEE, RX, TEST
 from fieldtally.workspace import materialize
 
 # Verdicts on forms whose author meant to report the product, or may have.
@@ -125,11 +125,16 @@ def unreported_activity(totals: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def conflicting_filings(tests: DataFrame) -> DataFrame:
-    """Valid tests that are filed under more than one employee, doctor, booking or day."""
+    """Valid tests that are filed under more than one employee, doctor, booking or day.
+
+    Few tests have a second row at all, so a narrow count finds those before filings are compared.
+    """
     filings = valid_tests_by_day(tests).where("test_id IS NOT NULL").select("test_id", *CAMP)
+    repeated = filings.groupBy(*TEST).count().where("count > 1")
     return (
-        filings.distinct()
-        .groupBy("tenant_id", "test_id")
+        lookup(filings, repeated, TEST, "left_semi")
+        .distinct()
+        .groupBy(*TEST)
         .agg(
             F.count("*").alias("filings"),
             F.count_distinct("emp_id").alias("employees"),

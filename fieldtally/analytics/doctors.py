@@ -11,7 +11,7 @@ from fieldtally.operators.activity import valid_tests
 from fieldtally.operators.graphs import component_roots
 from fieldtally.operators.joins import lookup
 from fieldtally.schemas import CONTACT, DOCTOR, EMPLOYEE
-from fieldtally.workspace import materialize
+from fieldtally.workspace import materialize_as_table
 
 
 def retention_cohorts(tests: DataFrame) -> DataFrame:
@@ -45,11 +45,14 @@ def identity_clusters(tests: DataFrame) -> DataFrame:
     Ids are linked when one employee filed them under one name. Each is tied to the smallest id of
     such a group, which connects the group without pairing everyone in it.
     """
-    contacts = materialize(tests.where("doctor_id IS NOT NULL").select(*CONTACT).distinct())
-    known_as = [*EMPLOYEE, "doctor_name"]
-    aliases = contacts.withColumn("doctor_name", fold_doctor_name("doctor_name")).where(
-        "emp_id IS NOT NULL AND doctor_name != ''"
+    contacts = materialize_as_table(
+        tests.where("doctor_id IS NOT NULL")
+        .select(*CONTACT)
+        .distinct()
+        .withColumn("doctor_name", fold_doctor_name("doctor_name"))
     )
+    known_as = [*EMPLOYEE, "doctor_name"]
+    aliases = contacts.where("emp_id IS NOT NULL AND doctor_name != ''")
     shared = (
         aliases.groupBy(*known_as)
         .agg(F.min("doctor_id").alias("low"), F.max("doctor_id").alias("highest"))

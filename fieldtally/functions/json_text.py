@@ -5,6 +5,9 @@ So every string in the text gets a quote character as a tag before parsing, whic
 character of a parsed value reveal its JSON type. The text is then wrapped in a list that ends in an
 untagged marker: a document cannot forge it, so finding it in second place proves that the text was
 exactly one value.
+
+Most texts hold nothing but strings without escapes. A pattern proves those well-formed, and they
+are simply split at their quotes, which is several times faster than parsing.
 """
 
 from __future__ import annotations
@@ -13,6 +16,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_MEMBER = f"{_PLAIN_STRING}: ?{_PLAIN_STRING}"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
+_PLAIN_ARRAY = rf"\A\[{_PLAIN_STRING}(?:, ?{_PLAIN_STRING})*+\]\z"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -71,8 +79,32 @@ def json_members(text: Column | str) -> Column:
     content of a string, null for null, and compact JSON text for anything else. The result is
     null unless the whole text is one well-formed object.
     """
-    tagged = _parse_tagged(text, "map<string, string>", '{"end":"end"}', "'end'")
-    return apply(tagged, f"found -> transform(map_entries(found), pair -> {_UNTAGGED_MEMBER})")
+    split = apply(
+        F.split(text, '"'),
+        "parts -> transform(sequence(1, size(parts) - 2, 4), index ->"
+        " struct(parts[index] AS name, 'string' AS kind, parts[index + 2] AS value))",
+    )
+    parsed = apply(
+        _parse_tagged(text, "map<string, string>", marker='{"end":null}'),
+        f"found -> transform(map_entries(found), pair -> {_UNTAGGED_MEMBER})",
+    )
+    return F.when(F.rlike(text, F.lit(_PLAIN_OBJECT)), split).otherwise(parsed)
+
+
+def json_objects(text: Column | str) -> Column:
+    """An object of objects as ``array<struct<name, members>>``, each with its `json_members`.
+
+    The result is null unless the whole text is one well-formed object whose values are all objects.
+    """
+    return apply(
+        _parse_tagged(text, "map<string, map<string, string>>", marker='{"end":null}'),
+        f"""
+        found -> IF(exists(map_values(found), one -> one IS NULL), NULL,
+            transform(map_entries(found), one -> struct(
+                substr(one.key, 2) AS name,
+                transform(map_entries(one.value), pair -> {_UNTAGGED_MEMBER}) AS members)))
+        """,
+    )
 
 
 def json_strings(text: Column | str) -> Column:
@@ -80,10 +112,12 @@ def json_strings(text: Column | str) -> Column:
 
     The result is null unless the whole text is one well-formed array.
     """
-    tagged = _parse_tagged(text, "array<string>", '["end"]', "1")
-    return apply(
-        tagged, """found -> transform(found, item -> IF(item LIKE '"%', substr(item, 2), NULL))"""
+    split = apply(F.split(text, '"'), "parts -> filter(parts, (part, index) -> index % 2 = 1)")
+    parsed = apply(
+        _parse_tagged(text, "array<string>", marker='["end"]'),
+        """found -> transform(found, item -> IF(startswith(item, '"'), substr(item, 2), NULL))""",
     )
+    return F.when(F.rlike(text, F.lit(_PLAIN_ARRAY)), split).otherwise(parsed)
 
 
 def first_member(members: Column, name: str) -> Column:
@@ -92,25 +126,25 @@ def first_member(members: Column, name: str) -> Column:
 
 
 def first_of_each_name(members: Column) -> Column:
-    """`json_members` without the later repeats of a name."""
+    """`json_members` or `json_objects` without the later repeats of a name."""
     return apply(members, _FIRST_OF_EACH_NAME)
 
 
 def last_of_each_name(members: Column) -> Column:
-    """`json_members` without the earlier repeats of a name."""
+    """`json_members` or `json_objects` without the earlier repeats of a name."""
     return F.reverse(first_of_each_name(F.reverse(members)))
 
 
-def json_object(members: Column) -> Column:
+def object_text(members: Column) -> Column:
     """The inverse of `json_members`: compact text in which each value keeps its type."""
     return apply(members, _OBJECT_TEXT)
 
 
-def _parse_tagged(text: Column | str, sql_type: str, marker: str, marker_key: str) -> Column:
+def _parse_tagged(text: Column | str, sql_type: str, marker: str) -> Column:
     tagged = F.regexp_replace(text, f'"{_REST_OF_STRING}', r'"\\"$1')
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f",{marker}]}}"))
     parsed = F.from_json(wrapped, f"items array<{sql_type}>, corrupt string", _STRICT)
-    marker_is_second = f"try_element_at(get(parsed.items, 1), {marker_key}) = 'end'"
+    marker_is_second = f"to_json(get(parsed.items, 1)) = '{marker}'"
     return apply(
         parsed,
         f"parsed -> IF(parsed.corrupt IS NULL AND {marker_is_second}, parsed.items[0], NULL)",

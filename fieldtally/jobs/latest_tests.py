@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.operators.grouping import first_rows
-from fieldtally.schemas import USER_TESTS
+from fieldtally.schemas import TEST, USER_TESTS, text_columns
 from fieldtally.sinks.tables import KeyedTable, StoredTable
 from fieldtally.sources.arrivals import arrived_between, month_cuts, span_name, spans
 from fieldtally.workspace import run_concurrently
 
-_TEST = ("tenant_id", "test_id")
 # The greatest row in these columns is current. Those after the first only break ties.
 _RECENCY = (
     "synced_ts",
@@ -34,13 +33,13 @@ class LatestTests:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        schema = {**dict.fromkeys(_TEST, "string"), **USER_TESTS}
-        self.table = KeyedTable(spark, f"{root}/tests", schema, _TEST, _NEWEST_FIRST)
+        schema = {**text_columns(*TEST), **USER_TESTS}
+        self.table = KeyedTable(spark, f"{root}/tests", schema, TEST, _NEWEST_FIRST)
         self.quarantine = StoredTable(spark, f"{root}/quarantine", USER_TESTS)
 
     def apply(self, load: str, tests: DataFrame) -> None:
         """Upsert one load. A load that was applied before changes nothing."""
-        newest = first_rows(tests.where("test_id IS NOT NULL"), _TEST, _NEWEST_FIRST)
+        newest = first_rows(tests.where("test_id IS NOT NULL"), TEST, _NEWEST_FIRST)
         run_concurrently(
             self.spark,
             [

@@ -67,7 +67,7 @@ def prepare_run(
             inputs.spark,
             [
                 lambda: materialize(documents.status()),
-                lambda: materialize(documents.ordered_employees()),
+                lambda: materialize(documents.ordered_employees().drop("region_list")),
             ],
         )
 

@@ -18,7 +18,7 @@ from fieldtally.workspace import materialize
 # A track record counts for as much as its fallback once it covers this many tests.
 _PRIOR_TESTS = 10
 # The fallback of a tenant without any track record.
-_PRIOR_RX_PER_TEST = 0.3
+_PRIOR_RX_PER_TEST = 1.0
 
 _FEATURES = (
     "log1p(tests)",

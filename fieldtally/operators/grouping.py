@@ -22,7 +22,7 @@ from fieldtally.workspace import materialize_as_table
 
 # A key with more rows than this is never given to a single task.
 MAX_ROWS_PER_KEY_SETTING = "spark.fieldtally.maxRowsPerKey"
-DEFAULT_MAX_ROWS_PER_KEY = 100_000
+DEFAULT_MAX_ROWS_PER_KEY = 250_000
 
 Keys = Sequence[str]
 

@@ -13,12 +13,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     """Equi-join on keys that may be hot in ``rows``. Null matches null.
 
     Adaptive execution splits a hot partition only where both sides come straight from a shuffle,
-    and a ``table`` that was just grouped by the same keys does not. Comparing the keys as one
-    struct gives it a shuffle of its own. There is no broadcast hint: Spark broadcasts ``table``
-    when its size allows.
+    and a ``table`` that was just grouped by the same keys does not. A null-safe comparison hashes
+    nullable keys differently, which gives it a shuffle of its own. There is no broadcast hint:
+    Spark broadcasts ``table`` when its size allows.
     """
     table_keys = {key: f"_lookup_{key}" for key in on}
-    condition = F.expr(f"struct({', '.join(on)}) = struct({', '.join(table_keys.values())})")
+    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in table_keys.items()))
     joined = rows.join(table.withColumnsRenamed(table_keys), condition, how)
     return joined.drop(*table_keys.values())
 

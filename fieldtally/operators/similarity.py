@@ -26,7 +26,9 @@ _DELETIONS = """
 def near_matches(wanted: DataFrame, known: DataFrame, scope: list[str]) -> DataFrame:
     """Each wanted ``text`` with every known ``match`` of its scope within `MAX_EDITS`.
 
-    Both sides have the scope columns and ``text``, without repeats. The result adds ``distance``.
+    Both sides have the scope columns and ``text``, without repeats, and are read twice. The result
+    adds ``distance``. Signatures travel with a hash in place of their text; a collision could only
+    add a pair to compare.
     """
     length = F.length("text")
     probes = F.concat(
@@ -34,14 +36,23 @@ def near_matches(wanted: DataFrame, known: DataFrame, scope: list[str]) -> DataF
         _only_if(length > _LONGEST_SHORT_TEXT - MAX_EDITS, _thirds(slack=MAX_EDITS)),
     )
     signatures = F.when(length <= _LONGEST_SHORT_TEXT, F.expr(_DELETIONS)).otherwise(_thirds(slack=0))
-    asked = wanted.select(*scope, "text", F.explode(F.array_distinct(probes)).alias("signature"))
-    offered = known.select(
-        *scope,
-        F.col("text").alias("match"),
-        F.explode(F.array_distinct(signatures)).alias("signature"),
-    )
+    asked = wanted.select(*scope, "text", F.xxhash64(*scope, "text").alias("text_hash"))
+    offered = known.select(*scope, "text", F.xxhash64(*scope, "text").alias("match_hash"))
+
+    def signed(texts: DataFrame, identity: str, its_signatures: Column) -> DataFrame:
+        each = texts.select(*scope, identity, F.explode(F.array_distinct(its_signatures)).alias("one"))
+        return each.select(identity, F.xxhash64(*scope, "one").alias("signature"))
+
     # Spark's size estimate does not see an explode, so it must not pick a side to broadcast.
-    pairs = asked.join(offered.hint("merge"), [*scope, "signature"]).drop("signature").distinct()
+    pairs = (
+        signed(asked, "text_hash", probes)
+        .join(signed(offered, "match_hash", signatures).hint("merge"), "signature")
+        .select("text_hash", "match_hash")
+        .distinct()
+        .join(asked, "text_hash")
+        .join(offered.withColumnRenamed("text", "match"), [*scope, "match_hash"])
+        .select(*scope, "text", "match")
+    )
     measured = pairs.withColumn("distance", F.levenshtein("text", "match", MAX_EDITS))
     return measured.where("distance >= 0")
 

@@ -24,6 +24,7 @@ def count_columns(*names: str) -> dict[str, str]:
 EMPLOYEE = ("tenant_id", "emp_id")
 DOCTOR = ("tenant_id", "doctor_id")
 BOOKING = ("tenant_id", "o_id")
+TEST = ("tenant_id", "test_id")
 # An employee's dealings with one doctor, under one spelling of the doctor's name.
 CONTACT = (*EMPLOYEE, "doctor_id", "doctor_name")
 # The part of a contact that falls under one booking.

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from fieldtally.functions.json_text import (
     apply,
     first_member,
-    json_members,
-    json_object,
+    json_objects,
     last_of_each_name,
+    object_text,
 )
 from fieldtally.functions.regions import join_regions
 from fieldtally.operators.grouping import Groups, per_tenant
@@ -63,11 +63,7 @@ def split_documents(documents: DataFrame, keep_repeats: bool = False) -> DataFra
     that a document repeats, only the last entry comes out unless ``keep_repeats`` is set. The step
     has no state, so it serves streams as well.
     """
-    entries = apply(
-        json_members("body"), "found -> IF(forall(found, one -> one.kind = 'object'), found, NULL)"
-    )
-    if not keep_repeats:
-        entries = last_of_each_name(entries)
+    entries = json_objects("body") if keep_repeats else last_of_each_name(json_objects("body"))
     judged = documents.withColumn("entries", entries).withColumns(
         {"is_readable": F.isnotnull("entries"), "body": F.expr("IF(entries IS NULL, body, NULL)")}
     )
@@ -76,7 +72,7 @@ def split_documents(documents: DataFrame, keep_repeats: bool = False) -> DataFra
         *kept,
         "position",
         F.col("entry.name").alias("emp_id"),
-        last_of_each_name(json_members("entry.value")).alias("attributes"),
+        last_of_each_name(F.col("entry.members")).alias("attributes"),
     )
 
 
@@ -188,7 +184,7 @@ def _employee_table(entries: DataFrame, *leading: str) -> DataFrame:
     regions = first_member(F.col("attributes"), f"'{_REGION_LIST}'")
     if_list = F.when(F.expr("regions.kind = 'array'"), join_regions("regions.value"))
     named = (*ATTRIBUTE_NAMES.values(), _REGION_LIST)
-    others = json_object(F.expr(f"filter(attributes, one -> one.name NOT IN {named})"))
+    others = object_text(F.expr(f"filter(attributes, one -> one.name NOT IN {named})"))
     return (
         clean_roster(entries)
         .withColumn("regions", regions)

@@ -42,10 +42,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for loops.
+    """Like `materialize`, for loops and for large results whose readers need few columns.
 
     A checkpoint inherits the size estimate of its plan, and every self-join squares that
-    estimate. A written table starts again from its true size.
+    estimate. A written table starts again from its true size, and is read by column.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")

@@ -71,33 +71,60 @@ def test_a_product_entry_is_the_first_member_and_must_be_text(spark):
     check(spark, product_entry("x", "'a.b'"), cases)
 
 
-def test_json_members_agree_with_python_on_mutated_documents(spark):
+def mutations(*seeds: str) -> dict[str, object]:
+    """Texts a few edits away from the seeds, each with Python's reading of it or None."""
     dice = random.Random(3)
-    seed = r'{"a": "x\"y\\", "b": [1, {"c": "é", "c": null}], "a": true, "": -1.5, "d": {}, "e": "2"}'
-    documents = {seed}
-    for _ in range(4000):
+    readings = {}
+    for seed in seeds * 2000:
         characters = list(seed)
-        for _ in range(dice.randint(1, 2)):
+        for _ in range(dice.randint(0, 2)):
             start = dice.randrange(len(characters) + 1)
-            characters[start : start + dice.choice([0, 1, 1, 9])] = dice.choice([*'"\\{}[],: 1a\n', ""])
-        documents.add("".join(characters))
+            end = start + dice.choice([0, 1, 1, 9])
+            characters[start:end] = dice.choice([*'"\\{}[],: 1a\n', ""])
+        document = "".join(characters)
+        try:
+            readings[document] = parse(document)
+        except ValueError:
+            readings[document] = None
+    return readings
+
 
+def test_json_members_agree_with_python_on_mutated_documents(spark):
+    readings = mutations(
+        r'{"a": "x\"y\\", "b": [1, {"c": "é", "c": null}], "a": true, "": -1.5, "d": {}, "e": "2"}',
+        '{"a": "1|2", "b":"","a": "é"}',
+    )
     members = json_text.json_members("x")
-    found = results(spark, documents, F.struct(members, json_text.json_object(members)))
-    readable = 0
+    found = results(spark, readings, F.struct(members, json_text.object_text(members)))
     for document, (got, rendered) in found.items():
-        try:
-            expected = parse(document)
-        except ValueError:
-            expected = None
-        if not isinstance(expected, tuple):
+        expected = readings[document]
+        if isinstance(expected, tuple):
+            kinds = [(name, KINDS.get(type(value), "null")) for name, value in expected]
+            assert [(member.name, member.kind) for member in got] == kinds, document
+            assert parse(rendered) == expected, document
+        else:
             assert got is None, document
-            continue
-        readable += 1
-        kinds = [(name, KINDS.get(type(value), "null")) for name, value in expected]
-        assert [(member.name, member.kind) for member in got] == kinds, document
-        assert parse(rendered) == expected, document
-    assert readable > 100
+
+
+def test_json_objects_agree_with_python_on_mutated_documents(spark):
+    readings = mutations('{"1": {"a": "x", "a": [2]}, "2": {}, "1": {"b": {}}}', '{"1": null, "2": "", "3": {}}')
+    for document, got in results(spark, readings, json_text.json_objects("x")).items():
+        expected = readings[document]
+        if isinstance(expected, tuple) and all(isinstance(value, tuple) for _, value in expected):
+            names = [(name, [inner for inner, _ in members]) for name, members in expected]
+            assert [(one.name, [inner.name for inner in one.members]) for one in got] == names
+        else:
+            assert got is None, document
+
+
+def test_json_strings_agree_with_python_on_mutated_documents(spark):
+    expected = {
+        document: [item if isinstance(item, str) else None for item in reading]
+        if isinstance(reading, list)
+        else None
+        for document, reading in mutations('["a", "b,c",""]', r'["\u00e9", 1, null, ["x"]]').items()
+    }
+    check(spark, json_text.json_strings("x"), expected)
 
 
 def test_a_long_string_with_many_escapes_is_read_whole(spark):
@@ -109,8 +136,8 @@ def test_a_long_string_with_many_escapes_is_read_whole(spark):
 def test_repeated_names_keep_their_first_or_last_member(spark):
     members = json_text.json_members("x")
     document = '{"b": 1, "a": 2, "b": 3, "c": 4, "a": 5}'
-    first = json_text.json_object(json_text.first_of_each_name(members))
-    last = json_text.json_object(json_text.last_of_each_name(members))
+    first = json_text.object_text(json_text.first_of_each_name(members))
+    last = json_text.object_text(json_text.last_of_each_name(members))
     check(spark, F.array(first, last), {document: ['{"b":1,"a":2,"c":4}', '{"b":3,"c":4,"a":5}']})
 
 

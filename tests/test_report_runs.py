@@ -13,7 +13,7 @@ import pytest
 from fieldtally import PER_REP, POLICIES, Inputs, Period, ReportStore, run_reports
 from fieldtally.jobs.report_run import prepare_run, run_reports_in_waves
 from fieldtally.plans import publishing
-from fieldtally.sinks.report_store import REPORT_TABLES
+from fieldtally.sinks.report_store import REPORT_TABLES, published_schema
 from fieldtally.sinks.tables import StoredTable
 from tests.support import (
     assert_same_rows,
@@ -110,8 +110,8 @@ def test_every_file_format_keeps_awkward_text_and_sizes_are_logged(spark, tmp_pa
         store = ReportStore(spark, str(tmp_path / file_format), file_format)
         store.publish(report, run.tenants, AS_OF)
         for table in ("employee_doctor", "sections"):
-            found = store.read(table).drop("policy", "as_of")
-            assert_same_rows(found, report.tables[table].select(*found.columns))
+            columns = list(published_schema(table, PER_REP.name, report.slot_count))
+            assert_same_rows(store.read(table).select(columns), report.tables[table].select(columns))
     assert "per_rep, waterfall: 4 rows, 13 columns" in caplog.text
 
 

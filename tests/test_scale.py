@@ -7,9 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from fieldtally import FieldData, Inputs, Period, Source
 from fieldtally.operators.grouping import MAX_ROWS_PER_KEY_SETTING, first_rows, per_tenant
 from fieldtally.operators.joins import lookup
 from fieldtally.plans.catalog import NAMED_QUERIES
+from fieldtally.plans.common import AS_OF
 from fieldtally.workspace import shared_folder
 from tests.support import assert_same_rows, settings, stated
 
@@ -30,7 +32,7 @@ def plan_of(capsys):
 def skewed(spark):
     """Rows of which a third belong to one tenant, and to one team within it."""
     return spark.range(30_000, numPartitions=6).selectExpr(
-        "IF(id % 3 = 0, 'hot', string(id % 500)) AS tenant_id",
+        "IF(id % 3 = 0, 'hot', string(nullif(id % 500, 1))) AS tenant_id",
         "IF(id % 3 = 0, NULL, id % 7) AS team",
         "id",
     )
@@ -99,6 +101,14 @@ def test_activity_scans_are_filtered_and_pruned(spark, sample, plan_of):
     assert "prescriptions" not in plan_of(NAMED_QUERIES["employee_totals"](spark, sample))
 
 
+def test_only_the_listed_tenants_folders_of_a_partitioned_table_are_read(spark, messy, tmp_path, plan_of):
+    inputs = Inputs.from_folder(spark, messy)
+    inputs.read("rx").write.partitionBy("tenant_id").parquet(str(tmp_path / "rx"))
+    data = FieldData(inputs.with_tables(rx=Source(str(tmp_path / "rx"))), Period.month_to_date(AS_OF))
+    assert "dynamicpruning" in plan_of(data.product_entries)
+    assert_same_rows(data.product_entries, stated(messy, "rx_entries"))
+
+
 def test_a_form_is_parsed_once(spark, sample, plan_of):
     assert plan_of(NAMED_QUERIES["doctor_metrics"](spark, sample)).count("from_json") == 1
 

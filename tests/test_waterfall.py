@@ -9,7 +9,7 @@ import pytest
 from fieldtally import AREA_WORKER, PER_AREA, PER_REP, POLICIES
 from fieldtally.operators.hierarchy import to_nodes
 from fieldtally.operators.waterfall import Waterfall
-from tests.support import frame
+from tests.support import frame, values
 
 # Name, title, area, region, zone and own camps.
 STAFF = [
@@ -115,6 +115,7 @@ def test_three_levels_pool_namesakes_and_know_no_vacancies(spark):
 
 
 def test_a_doubled_post_shows_its_smallest_id_under_any_quota(spark):
-    staff = [("First", "ABM", "A", "", "", 0), ("Second", "ABM", "A", "", "", 0), ("M", None, "A", "", "", 3)]
-    waterfall = Waterfall.under(replace(PER_REP, quota=6), nodes_of(spark, staff))
-    assert lines(waterfall.ordered()) == ["M mr 3/6/50", "First abm 3/6/50"]
+    staff = [("A", "ABM", "A", "", "", 0), ("A", "ABM", "A", "", "", 0), ("M", None, "A", "", "", 3)]
+    waterfall = Waterfall.under(replace(PER_REP, quota=6), nodes_of(spark, staff)).ordered()
+    assert lines(waterfall) == ["M mr 3/6/50", "A abm 3/6/50"]
+    assert values(waterfall, "emp_id") == [("00",), ("02",)]
