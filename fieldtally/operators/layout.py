@@ -12,8 +12,6 @@ from fieldtally.functions.roles import ROLE_RANK, ROLES, policy_setting
 # Background of a row by role, as RGB: white, light yellow, light red, light purple.
 ROLE_FILLS = {"mr": "FFFFFF", "abm": "FFF7CE", "rbm": "F8CBAD", "sm": "E4DFEC"}
 
-STYLE_SCHEMA = {"fill": "string", "bold": "boolean"}
-
 MIN_WIDTH = 10
 PADDING = 2
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -76,18 +77,25 @@ class _FolderLog:
         return self.spark.read.schema(ddl(schema)).parquet(*map(self._folder, writes))
 
 
-class _ChangingTable(_FolderLog):
+class _ChangingTable(_FolderLog, ABC):
     """A table whose content is its last whole write and the changes since."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        raise NotImplementedError
+        """The table as it is now. Later writes do not change the returned rows."""
 
+    @abstractmethod
     def replace(self, rows: DataFrame) -> None:
-        raise NotImplementedError
+        """Make these rows the whole table."""
 
     def has_load(self, load: str) -> bool:
         return any(write.load == load for write in self._writes())
 
+    def superseded_folders(self) -> list[str]:
+        """Folders that no read opens any more. Removing them also forgets their load names."""
+        live = self._live_writes()
+        return [self._folder(write) for write in self._writes() if write not in live]
+
     def _live_writes(self) -> list[_Write]:
         writes = self._writes()
         wholes = [index for index, write in enumerate(writes) if write.kind == _WHOLE]

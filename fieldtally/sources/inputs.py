@@ -56,8 +56,7 @@ class Inputs:
         """A table in its declared schema. ``period`` only spreads a database read over tasks."""
         rows = self._table(name)
         if isinstance(rows, Source):
-            source = rows.split_by_day(period) if period else rows
-            rows = source.read(self.spark, INPUT_TABLES[name])
+            rows = rows.read(self.spark, INPUT_TABLES[name], period)
         return self._narrowed(name, rows)
 
     def stream(self, name: str) -> DataFrame:

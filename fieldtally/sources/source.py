@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fieldtally.filesystem import qualified_path
 from fieldtally.period import Period
@@ -49,11 +51,14 @@ class Source:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     columns: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
-        """The table with exactly the declared columns and types."""
+    def read(self, spark: SparkSession, schema: Schema, period: Period | None = None) -> DataFrame:
+        """The table with exactly the declared columns and types.
+
+        ``period`` filters nothing. It spreads the read of a database over one task per day.
+        """
         if self.format in _SCHEMA_ON_READ:
             return self._load_declared(spark.read, schema)
-        found = self._load_as_is(spark)
+        found = self._load_as_is(spark, period)
         types = self._types_in(found, schema)
         self._raise_on(_missing_columns(types))
         return found.select(
@@ -81,28 +86,19 @@ class Source:
         ]
         self._raise_on(_missing_columns(types) + wrong_types)
 
-    def split_by_day(self, period: Period) -> Source:
-        """A database table read over one connection per day, unless it is already split."""
-        if self.format != "jdbc" or "partitionColumn" in self.options:
-            return self
-        days = (period.last_day - period.first_day).days + 1
-        split = {
-            "partitionColumn": self.columns.get("camp_ts", "camp_ts"),
-            "lowerBound": f"{period.first_day} 00:00:00",
-            "upperBound": f"{period.first_day + timedelta(days)} 00:00:00",
-            "numPartitions": str(days),
-        }
-        return replace(self, options={**split, **self.options})
-
-    def _load_declared(self, reader, schema: Schema) -> DataFrame:
+    def _load_declared(self, reader: DataFrameReader | DataStreamReader, schema: Schema) -> DataFrame:
         own_names = {self._quoted(name): sql_type for name, sql_type in schema.items()}
         rows = reader.load(self.location, self.format, ddl(own_names), **self.options)
         return rows.toDF(*schema) if self.columns else rows
 
-    def _load_as_is(self, spark: SparkSession) -> DataFrame:
+    def _load_as_is(self, spark: SparkSession, period: Period | None = None) -> DataFrame:
         if self.format == "jdbc":
-            options = {"dbtable": self.location, "preferTimestampNTZ": "true", **self.options}
-            return spark.read.load(format="jdbc", **options)
+            properties = {"preferTimestampNTZ": "true", **self.options}
+            parts = None
+            if period and "partitionColumn" not in properties:
+                parts = day_predicates(self.columns.get("camp_ts", "camp_ts"), period)
+            url = properties.pop("url")
+            return spark.read.jdbc(url, self.location, predicates=parts, properties=properties)
         if self.format == OBJECT_STORE:
             return _read_objects(spark, self.location, self.options)
         defaults = {"header": "true", "escape": '"'} if self.format == "csv" else {}
@@ -120,6 +116,21 @@ class Source:
             raise SourceMismatch(f"{self.location}: {'; '.join(problems)}")
 
 
+def day_predicates(column: str, period: Period) -> list[str]:
+    """Conditions of which every row of a database table meets exactly one, cut at the period's days.
+
+    Spark's own range partitioning does not take timestamps without a zone. The JDBC escape for
+    literals is understood by every database.
+    """
+    days = range(1, (period.last_day - period.first_day).days + 2)
+    ends = [f"{{ts '{period.first_day + timedelta(number)} 00:00:00'}}" for number in days]
+    return [
+        f"{column} < {ends[0]} OR {column} IS NULL",
+        *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(ends)),
+        f"{column} >= {ends[-1]}",
+    ]
+
+
 def _missing_columns(types: Mapping[str, str | None]) -> list[str]:
     return [
         f"{name} is missing"

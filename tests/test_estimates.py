@@ -48,7 +48,8 @@ def test_reach_is_within_five_percent(spark, folder):
 
 def test_reach_can_be_asked_for_any_days(spark, tmp_path):
     tests = [upload(test_id, day, doctor_id=None) for test_id, day in zip(["", "a", "a", "b"], range(1, 5))]
-    daily = sketches.daily_reach_sketches(read_table(spark, write_inputs(tmp_path, user_tests=tests), "user_tests"))
+    folder = write_inputs(tmp_path, user_tests=tests)
+    daily = sketches.daily_reach_sketches(read_table(spark, folder, "user_tests"))
     assert values(sketches.reach_in(daily, Period.month_to_date(date(2025, 6, 3)))) == [("t", 2, 0, 1)]
 
 
@@ -96,7 +97,8 @@ def test_rx_yield_beats_the_median_without_seeing_the_outcomes(spark, sample, tm
     falsified = product_entries(data.inputs.read("rx"), data.registered_tenants).withColumn(
         "rx_count", F.col("rx_count") + F.when(is_scored, 50).otherwise(0)
     )
-    blind = predict_yield(data.inputs.read("user_tests"), falsified, date(2025, 6, 1), str(tmp_path / "model"))
+    tests = data.inputs.read("user_tests")
+    blind = predict_yield(tests, falsified, date(2025, 6, 1), str(tmp_path / "model"))
     assert np.allclose(table(blind, "tenant_id", "o_id").predicted_rx, scores.predicted_rx)
 
 

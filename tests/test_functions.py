@@ -107,7 +107,9 @@ def test_json_members_agree_with_python_on_mutated_documents(spark):
 
 
 def test_json_objects_agree_with_python_on_mutated_documents(spark):
-    readings = mutations('{"1": {"a": "x", "a": [2]}, "2": {}, "1": {"b": {}}}', '{"1": null, "2": "", "3": {}}')
+    readings = mutations(
+        '{"1": {"a": "x", "a": [2]}, "2": {}, "1": {"b": {}}}', '{"1": null, "2": "", "3": {}}'
+    )
     for document, got in results(spark, readings, json_text.json_objects("x")).items():
         expected = readings[document]
         if isinstance(expected, tuple) and all(isinstance(value, tuple) for _, value in expected):

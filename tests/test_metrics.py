@@ -8,18 +8,28 @@ from fieldtally import FieldData, Inputs, Period
 from fieldtally.operators import employee_report
 from fieldtally.plans import activity
 from fieldtally.plans.common import month_to_date
-from tests.support import assert_same_rows, form, person, records, stated, tenant, upload, values, write_inputs
+from tests.support import (
+    assert_same_rows,
+    form,
+    person,
+    records,
+    stated,
+    tenant,
+    upload,
+    values,
+    write_inputs,
+)
 
 COUNTS = ("doc_total_camps", "total_tests", "total_rx", "total_strips")
 
 
 def test_bookings_with_equal_counts_merge_only_where_a_product_is_tracked(spark, tmp_path):
-    tenants = ("with", "without")
+    tenants, entries = ("with", "without"), {"a": "3|30", "b": "4|40"}
     folder = write_inputs(
         tmp_path,
         tenant_config=[tenant("with"), tenant("without", product_key=" ")],
         user_tests=[upload(o + n, o_id=o, tenant_id=t) for t in tenants for o in "ab" for n in "12"],
-        rx=[form(entry, o_id=o, tenant_id=t) for t in tenants for o, entry in ("a 3|30".split(), "b 4|40".split())],
+        rx=[form(entry, o_id=o, tenant_id=t) for t in tenants for o, entry in entries.items()],
     )
     assert values(activity.doctor_metrics(spark, folder), "tenant_id", *COUNTS) == [
         ("with", 1, 2, 7, 70),
@@ -32,7 +42,11 @@ def test_a_shared_booking_credits_each_doctor_and_unmatched_rx_is_lost(spark, tm
     folder = write_inputs(
         tmp_path,
         registry=[{"tenant_id": "t"}] * 2,
-        user_tests=[upload("1", doctor_id="a"), upload("2", doctor_id="b"), upload("3", doctor_id="c", o_id=None)],
+        user_tests=[
+            upload("1", doctor_id="a"),
+            upload("2", doctor_id="b"),
+            upload("3", doctor_id="c", o_id=None),
+        ],
         rx=[form("5|1"), form("9|9", o_id="other"), form("9|9", o_id=None)],
     )
     data = month_to_date(spark, folder)

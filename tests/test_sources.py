@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date
 
 import pyarrow as pa
@@ -15,8 +16,17 @@ from fieldtally.plans import loading
 from fieldtally.plans.common import month_to_date
 from fieldtally.schemas import RX, TENANT_CONFIG
 from fieldtally.sources.roster_documents import list_documents
-from fieldtally.sources.source import SourceMismatch
-from tests.support import assert_same_rows, stated, stored_object, tenant, values, write_inputs
+from fieldtally.sources.source import SourceMismatch, day_predicates
+from tests.support import (
+    assert_same_rows,
+    records,
+    run_sql,
+    stated,
+    stored_object,
+    tenant,
+    values,
+    write_inputs,
+)
 
 JUNE = Period.month_to_date(date(2025, 6, 24))
 
@@ -26,8 +36,10 @@ def test_a_tenant_list_may_lack_the_product_key_and_use_its_own_names(spark, tmp
     row, path = {"roster_path": "a, b.json", "client id": "007"}, tmp_path / "tenants"
     if file_format == "parquet":
         pq.write_table(pa.Table.from_pylist([row]), path)
+    elif file_format == "json":
+        path.write_text(json.dumps(row))
     else:
-        path.write_text(json.dumps(row) if file_format == "json" else 'roster_path,client id\n"a, b.json",007')
+        path.write_text('roster_path,client id\n"a, b.json",007')
     tenants = Source(str(path), file_format, columns={"tenant_id": "client id"}).read(spark, TENANT_CONFIG)
     assert dict(tenants.dtypes) == TENANT_CONFIG
     assert values(tenants) == [("007", None, "a, b.json", None, None)]
@@ -41,18 +53,17 @@ def test_a_check_names_every_missing_and_mistyped_column(spark, tmp_path):
         Source(str(tmp_path / "rx")).check(spark, RX)
 
 
-def test_a_database_is_read_by_day_and_its_options_are_not_printed():
-    # The address and the password are made up, and nothing connects to them.
-    options = {"url": "jdbc:example://db.invalid/activity", "password": "made-up"}
-    source = Source("forms", "jdbc", options, {"camp_ts": "taken_at"}).split_by_day(JUNE)
-    assert source.options == {
-        **options,
-        "partitionColumn": "taken_at",
-        "lowerBound": "2025-06-01 00:00:00",
-        "upperBound": "2025-06-25 00:00:00",
-        "numPartitions": "24",
-    }
-    assert "made-up" not in repr(source)
+def test_the_parts_of_a_database_read_hold_every_row_once(messy):
+    predicates = day_predicates("camp_ts", JUNE)
+    assert len(predicates) == 25
+    plain_sql = [re.sub(r"\{ts ('[^']*')\}", r"TIMESTAMP \1", predicate) for predicate in predicates]
+    matches = " + ".join(f"IF({predicate}, 1, 0)" for predicate in plain_sql)
+    assert records(run_sql(messy, f"SELECT DISTINCT {matches} AS parts FROM rx")) == [{"parts": 1}]
+
+
+def test_connection_options_are_not_printed():
+    # The password is made up for the test.
+    assert "made-up" not in repr(Source("forms", "jdbc", {"password": "made-up"}))
 
 
 def test_rosters_can_be_plain_files_in_a_folder(spark, tmp_path):

@@ -99,8 +99,8 @@ def test_a_late_camp_corrects_the_notice(spark, root, deliver, deliver_and_die):
 
 
 def test_a_late_test_joins_two_sessions_across_a_month_end(spark, root, deliver, deliver_and_die):
-    first, bridge, last = datetime(2025, 5, 31, 22, 30), datetime(2025, 5, 31, 23, 30), datetime(2025, 6, 1, 0, 30)
-    apart = datetime(2025, 6, 1, 1, 30, 0, 1)
+    first, bridge = datetime(2025, 5, 31, 22, 30), datetime(2025, 5, 31, 23, 30)
+    last, apart = datetime(2025, 6, 1, 0, 30), datetime(2025, 6, 1, 1, 30, 0, 1)
     job = CampSessions(spark, root)
     deliver(job, user_tests=[upload("1", camp_ts=moment) for moment in (first, last, apart)])
     assert job.read().count() == 3

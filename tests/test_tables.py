@@ -50,6 +50,7 @@ def test_merges_survive_compaction(spark, tmp_path, monkeypatch):
     table.merge(amounts(spark, a=9), load="one")
     assert values(table.read()) == [("b", 2), ("c", 4), ("d", 3)]
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
+    assert len(table.superseded_folders()) == 3
 
 
 def test_replacing_a_period_also_clears_its_dates_that_have_no_rows(spark, tmp_path):
