@@ -7,69 +7,71 @@ the square of the length. Long texts therefore use thirds instead: two edits lea
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.operators.joins import stack_rows
+from fieldtally.workspace import shuffle_partitions
+
 MAX_EDITS = 2
 
 _LONGEST_SHORT_TEXT = 64
 
-# A position past the end deletes nothing, which yields the single deletions and the text itself.
-_DELETIONS = """
-    flatten(transform(sequence(1, length(text) + 1), one ->
-        transform(sequence(one + 1, greatest(length(text), one) + 1), other ->
-            xxhash64(left(text, one - 1) || substr(text, one + 1, other - one - 1)
-                     || substr(text, other + 1)))))
-"""
-
 
 def near_matches(wanted: DataFrame, known: DataFrame, scope: list[str]) -> DataFrame:
     """Each wanted ``text`` with every known ``match`` of its scope within `MAX_EDITS`.
 
-    Both sides have the scope columns and ``text``, without repeats, and are read twice. The result
-    adds ``distance``. Signatures travel with a hash in place of their text; a collision could only
-    add a pair to compare.
+    Both sides have the scope columns and ``text``, without repeats, and are read more than once.
+    The result adds ``distance``. Signatures travel with a hash in place of their text; a collision
+    could only add a pair to compare.
     """
-    length = F.length("text")
-    probes = F.concat(
-        _only_if(length <= _LONGEST_SHORT_TEXT + MAX_EDITS, F.expr(_DELETIONS)),
-        _only_if(length > _LONGEST_SHORT_TEXT - MAX_EDITS, _thirds(slack=MAX_EDITS)),
+    hashes = {"scope_hash": F.xxhash64(*scope), "text_hash": F.xxhash64(*scope, "text")}
+    wanted, known = (side.select(*scope, "text").withColumns(hashes) for side in (wanted, known))
+    offers = _signatures(known, slack=0).withColumnRenamed("text_hash", "match_hash")
+    # Spark's size estimate does not see an explode, so it must not pick a side to broadcast.
+    candidates = _signatures(wanted, slack=MAX_EDITS).join(offers.hint("merge"), "signature")
+    return (
+        candidates.select("text_hash", "match_hash")
+        .distinct()
+        .join(wanted, "text_hash")
+        .join(known.selectExpr(*scope, "text AS match", "text_hash AS match_hash"), [*scope, "match_hash"])
+        .select(*scope, "text", "match", F.levenshtein("text", "match", MAX_EDITS).alias("distance"))
+        .where("distance >= 0")
     )
-    signatures = F.when(length <= _LONGEST_SHORT_TEXT, F.expr(_DELETIONS)).otherwise(_thirds(slack=0))
-    asked = wanted.select(*scope, "text", F.xxhash64(*scope, "text").alias("text_hash"))
-    offered = known.select(*scope, "text", F.xxhash64(*scope, "text").alias("match_hash"))
 
-    def signed(texts: DataFrame, identity: str, its_signatures: Column) -> DataFrame:
-        each = texts.select(*scope, identity, F.explode(F.array_distinct(its_signatures)).alias("one"))
-        return each.select(identity, F.xxhash64(*scope, "one").alias("signature"))
 
-    # Spark's size estimate does not see an explode, so it must not pick a side to broadcast.
-    pairs = (
-        signed(asked, "text_hash", probes)
-        .join(signed(offered, "match_hash", signatures).hint("merge"), "signature")
-        .select("text_hash", "match_hash")
-        .distinct()
-        .join(asked, "text_hash")
-        .join(offered.withColumnRenamed("text", "match"), [*scope, "match_hash"])
-        .select(*scope, "text", "match")
+def _signatures(texts: DataFrame, slack: int) -> DataFrame:
+    """The signatures to look under for texts up to ``slack`` characters longer or shorter."""
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "text_hash")
+    return stack_rows(
+        _deletions(spread.where(f"length(text) <= {_LONGEST_SHORT_TEXT + slack}")),
+        _thirds(spread.where(f"length(text) > {_LONGEST_SHORT_TEXT - slack}"), slack),
     )
-    measured = pairs.withColumn("distance", F.levenshtein("text", "match", MAX_EDITS))
-    return measured.where("distance >= 0")
-
-
-def _thirds(slack: int) -> Column:
-    """The thirds of any text whose length and alignment differ from this one's by ``slack``."""
-    return F.expr(
-        f"""
-        flatten(transform(sequence(length(text) - {slack}, length(text) + {slack}), whole ->
-            flatten(transform(sequence(0, 2), third ->
-                transform(sequence(-{slack}, {slack}), shift ->
-                    xxhash64(whole, third, substr(
-                        text, int(greatest(third * (whole DIV 3) + shift, 0)) + 1, int(whole DIV 3)
-                    )))))))
-        """
+
+
+def _deletions(texts: DataFrame) -> DataFrame:
+    """A position past the end deletes nothing, which yields single deletions and the text itself."""
+
+    def starts_a_run(position: str) -> str:
+        # Deleting any other of several equal characters would give the same text again.
+        return f"substr(text, {position}, 1) != substr(text, {position} - 1, 1)"
+
+    rest = "left(text, one - 1) || substr(text, one + 1, other - one - 1) || substr(text, other + 1)"
+    return (
+        texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS one")
+        .where(f"one = 1 OR {starts_a_run('one')}")
+        .selectExpr("*", "explode(sequence(one + 1, greatest(length(text), one) + 1)) AS other")
+        .where(f"other = one + 1 OR {starts_a_run('other')}")
+        .selectExpr("text_hash", f"xxhash64(scope_hash, {rest}) AS signature")
     )
 
 
-def _only_if(condition: Column, signatures: Column) -> Column:
-    return F.when(condition, signatures).otherwise(F.array())
+def _thirds(texts: DataFrame, slack: int) -> DataFrame:
+    """Each third, cut as for every length within the slack and moved by as much either way."""
+    piece = "substr(text, int(greatest(third * (whole DIV 3) + shift, 0)) + 1, int(whole DIV 3))"
+    return (
+        texts.selectExpr("*", f"explode(sequence(length(text) - {slack}, length(text) + {slack})) AS whole")
+        .selectExpr("*", "explode(sequence(0, 2)) AS third")
+        .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS shift")
+        .selectExpr("text_hash", f"xxhash64(scope_hash, whole, third, {piece}) AS signature")
+    )
