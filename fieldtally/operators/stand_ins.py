@@ -69,15 +69,17 @@ def backfill_level_by_level(rows: DataFrame, groups: Groups) -> DataFrame:
     """
     is_kept = f"designation = 'mr' OR name <=> {name_at_level()}"
     rows = rows.where("is_shown").selectExpr("*", f"IF({is_kept}, designation, 'dropped') AS role")
-    rows = groups.aggregate(rows, ZONE, has_sm="bool_or(role = 'sm')", last_of_zone=_LAST_ROW)
-    rows = groups.aggregate(rows, REGION, has_rbm="bool_or(role = 'rbm')", last_of_region=_LAST_ROW)
+    # Going from the smallest block to the largest lets all three share one sort.
     rows = groups.aggregate(
         rows,
         TEAM,
         has_abm="bool_or(role = 'abm')",
         last_of_team=_LAST_ROW,
         abm_camps="sum(IF(role = 'mr', total_camps, 0))",
-    ).selectExpr(
+    )
+    rows = groups.aggregate(rows, REGION, has_rbm="bool_or(role = 'rbm')", last_of_region=_LAST_ROW)
+    rows = groups.aggregate(rows, ZONE, has_sm="bool_or(role = 'sm')", last_of_zone=_LAST_ROW)
+    rows = rows.selectExpr(
         "*",
         f"{_ROW_KEY} = last_of_team AND abm_name != ''"
         " AND NOT (has_abm OR has_rbm OR has_sm) AS adds_abm",

@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A hierarchy stage has more generated classes than the default cache keeps between tasks.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site costs several JVM calls for every Column that is built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -19,7 +19,6 @@ def spark():
             "spark.sql.session.timeZone": "America/New_York",
             # On tiny inputs, compiling takes longer than running.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )
     session.sparkContext.setLogLevel("OFF")
