@@ -36,7 +36,7 @@ def rejection_funnel(tests: DataFrame, settings: DataFrame, period: Period) -> D
         F.when(F.isnull("is_registered"), "unconfigured")
         .when(~F.col("is_registered"), "unregistered")
         .when(F.isnull("camp_ts"), "no_date")
-        .when(~F.to_date("camp_ts").between(period.first_day, period.last_day), "out_of_period")
+        .when(~period.touches(F.to_date("camp_ts")), "out_of_period")
         .when(~period.contains("camp_ts"), "last_day_cutoff")
         .when(~is_successful().eqNullSafe(True), "bad_status")
         .when(~is_live().eqNullSafe(True), "deleted")

@@ -37,8 +37,7 @@ def daily_reach_sketches(tests: DataFrame, period: Period | None = None) -> Data
 
 def reach_in(sketches: DataFrame, period: Period) -> DataFrame:
     """Each tenant's distinct tests, doctors and employees over the days of any period."""
-    days = sketches.where(F.col("camp_day").between(period.first_day, period.last_day))
-    return days.groupBy("tenant_id").agg(*_estimates())
+    return sketches.where(period.touches()).groupBy("tenant_id").agg(*_estimates())
 
 
 def reach_by_month(sketches: DataFrame) -> DataFrame:

@@ -71,10 +71,5 @@ class ActivityExtract:
 
     def feed(self, inputs: Inputs, period: Period) -> Inputs:
         """``inputs`` with the period's days of the extract in place of their activity tables."""
-        in_period = F.col("camp_day").between(period.first_day, period.last_day)
-        return inputs.with_tables(
-            **{
-                name: table.read().where(in_period).drop("camp_day")
-                for name, table in self.tables.items()
-            }
-        )
+        days = {name: table.read().where(period.touches()) for name, table in self.tables.items()}
+        return inputs.with_tables(**{name: rows.drop("camp_day") for name, rows in days.items()})

@@ -57,6 +57,11 @@ class Period:
         """A range test on the bare column, which file and database scans can push down."""
         return F.col(column).between(clock_time(self.start), clock_time(self.end))
 
+    def touches(self, day_column: Column | str = "camp_day") -> Column:
+        """Whether any part of a calendar day lies in the period."""
+        day = F.col(day_column) if isinstance(day_column, str) else day_column
+        return day.between(self.first_day, self.last_day)
+
     def days(self) -> Column:
         """An array of the calendar days the period touches."""
         return F.sequence(F.lit(self.first_day), F.lit(self.last_day))

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.analytics import doctors, execution, prescriptions, sketches
+from fieldtally.period import Period
 from fieldtally.plans.common import AS_OF, history_period, month_to_date, read_table
 from fieldtally.policy import PER_REP
 from fieldtally.sinks.tables import StoredTable
@@ -23,14 +24,16 @@ def daily_execution_progress(spark: SparkSession, folder: str, as_of: date = AS_
     """Each region's camps day by day through the whole month, against an even pace."""
     data = month_to_date(spark, folder, as_of)
     repaired = materialize(data.repaired_org_chart)
-    return execution.daily_progress(repaired, data.inputs.read("user_tests"), as_of, PER_REP.quota)
+    tests = data.inputs.read("user_tests", Period.whole_months(as_of))
+    return execution.daily_progress(repaired, tests, as_of, PER_REP.quota)
 
 
 def monthly_quota_streaks(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Each rep's camps from month to month, and how long they have kept missing the quota."""
     data = month_to_date(spark, folder, as_of)
-    tests = data.inputs.read("user_tests")
-    return execution.quota_streaks(data.org_chart, tests, history_period(as_of), PER_REP.quota)
+    months = history_period(as_of)
+    tests = data.inputs.read("user_tests", months)
+    return execution.quota_streaks(data.org_chart, tests, months, PER_REP.quota)
 
 
 def rep_leaderboard(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

@@ -53,7 +53,7 @@ class Inputs:
         return replace(self, tables={**self.tables, **tables})
 
     def read(self, name: str, period: Period | None = None) -> DataFrame:
-        """A table in its declared schema. ``period`` only spreads a database read over tasks."""
+        """A table in its declared schema. ``period`` is the hint that `Source.read` describes."""
         rows = self._table(name)
         if isinstance(rows, Source):
             rows = rows.read(self.spark, INPUT_TABLES[name], period)

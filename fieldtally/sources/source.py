@@ -44,20 +44,26 @@ class Source:
         format: ``parquet``, ``orc``, ``json``, ``csv`` (with a header), ``jdbc`` or ``objects``.
         options: Passed to Spark's reader. They can hold credentials and are never printed.
         columns: The source's own names for those declared columns that it calls differently.
+        day_column: If the files are partitioned by the day of ``camp_ts``, that date column.
     """
 
     location: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     columns: Mapping[str, str] = field(default_factory=dict)
+    day_column: str | None = None
 
     def read(self, spark: SparkSession, schema: Schema, period: Period | None = None) -> DataFrame:
         """The table with exactly the declared columns and types.
 
-        ``period`` filters nothing. It spreads the read of a database over one task per day.
+        ``period`` says that only its rows are needed. That skips the other days' folders, or spreads
+        the read of a database over one task per day. The caller must still filter.
         """
         if self.format in _SCHEMA_ON_READ:
-            return self._load_declared(spark.read, schema)
+            if not self.day_column:
+                return self._load_declared(spark.read, schema)
+            rows = self._load_declared(spark.read, {**schema, self.day_column: "date"})
+            return (rows.where(period.touches(self.day_column)) if period else rows).drop(self.day_column)
         found = self._load_as_is(spark, period)
         types = self._types_in(found, schema)
         self._raise_on(_missing_columns(types))
@@ -89,7 +95,8 @@ class Source:
     def _load_declared(self, reader: DataFrameReader | DataStreamReader, schema: Schema) -> DataFrame:
         own_names = {self._quoted(name): sql_type for name, sql_type in schema.items()}
         rows = reader.load(self.location, self.format, ddl(own_names), **self.options)
-        return rows.toDF(*schema) if self.columns else rows
+        # Spark appends partition columns, declared or not.
+        return rows.selectExpr(*(f"{self._quoted(name)} AS {name}" for name in schema))
 
     def _load_as_is(self, spark: SparkSession, period: Period | None = None) -> DataFrame:
         if self.format == "jdbc":

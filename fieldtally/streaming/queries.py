@@ -11,13 +11,13 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fieldtally.schemas import INPUT_TABLES
 from fieldtally.sources.arrivals import arrived_between, spans
 from fieldtally.sources.source import Source
-from fieldtally.workspace import new_folder, run_concurrently
+from fieldtally.workspace import SHUFFLE_PARTITIONS_SETTING, new_folder, run_concurrently, shuffle_partitions
 
 
 class TableUpdater(ABC):
@@ -42,7 +42,7 @@ class TableUpdater(ABC):
         Without one it works off what has arrived and ends.
         """
         writer = stream.writeStream.outputMode("update").foreachBatch(self._apply)
-        return _with_progress(writer, self.root, interval).start()
+        return _launch(stream.sparkSession, writer, self.root, interval)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         load = f"batch-{batch_id}"
@@ -58,8 +58,8 @@ def start_files(
     stream: DataFrame, root: str, partition_by: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each row to ``<root>/rows`` exactly once. ``interval`` is as for `TableUpdater`."""
-    writer = stream.writeStream.format("parquet").partitionBy(partition_by)
-    return _with_progress(writer, root, interval).start(f"{root}/rows")
+    writer = stream.writeStream.format("parquet").option("path", f"{root}/rows").partitionBy(partition_by)
+    return _launch(stream.sparkSession, writer, root, interval)
 
 
 def replay(
@@ -68,7 +68,7 @@ def replay(
     cuts: Sequence[date],
     start: Callable[..., StreamingQuery],
 ) -> None:
-    """Feed stored input tables to a streaming job in the order they arrived, to build its state.
+    """Feed stored input tables to a streaming job in the order in which their rows arrived.
 
     ``start`` takes one stream per table. It is started anew after each delivery and resumes from
     its checkpoint, as it would on a schedule.
@@ -86,6 +86,14 @@ def replay(
         start(*streams).awaitTermination()
 
 
-def _with_progress(writer: DataStreamWriter, root: str, interval: str | None) -> DataStreamWriter:
+def _launch(spark: SparkSession, writer: DataStreamWriter, root: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger)
+    writer = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger)
+    # A query takes its number of state partitions from the session as it starts, and each of them
+    # writes files in every batch.
+    configured = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, shuffle_partitions(spark))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)

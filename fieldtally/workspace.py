@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 Result = TypeVar("Result")
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
         folder = tempfile.mkdtemp(prefix="fieldtally-")
     if not in_use:
@@ -54,8 +55,12 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's task count for a shuffle, for steps whose cost is not in the bytes moved."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """A task count for the steps that adaptive execution must not or cannot size by their bytes.
+
+    It is the session's setting, except that one machine gains nothing from more tasks than cores.
+    """
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+    return min(configured, spark.sparkContext.defaultParallelism) if _is_local(spark) else configured
 
 
 def run_concurrently(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) -> list[Result]:
@@ -65,3 +70,7 @@ def run_concurrently(spark: SparkSession, tasks: Sequence[Callable[[], Result]])
     with ThreadPoolExecutor(len(tasks)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

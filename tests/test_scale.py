@@ -109,6 +109,16 @@ def test_only_the_listed_tenants_folders_of_a_partitioned_table_are_read(spark,
     assert_same_rows(data.product_entries, stated(messy, "rx_entries"))
 
 
+def test_only_the_periods_folders_of_a_table_stored_by_day_are_read(spark, messy, tmp_path, plan_of):
+    inputs = Inputs.from_folder(spark, messy)
+    by_day = inputs.read("user_tests").selectExpr("*", "to_date(camp_ts) AS taken_on")
+    by_day.write.partitionBy("taken_on").parquet(str(tmp_path / "tests"))
+    source = Source(str(tmp_path / "tests"), day_column="taken_on")
+    data = FieldData(inputs.with_tables(user_tests=source), Period.month_to_date(AS_OF))
+    assert re.search(r"PartitionFilters: .*taken_on#\d+ >= 2025-06-01", plan_of(data.employee_totals))
+    assert_same_rows(data.employee_totals, stated(messy, "employee_totals"))
+
+
 def test_a_form_is_parsed_once(spark, sample, plan_of):
     assert plan_of(NAMED_QUERIES["doctor_metrics"](spark, sample)).count("from_json") == 1
 
