@@ -58,6 +58,9 @@ def report(data: FieldData, args: argparse.Namespace) -> None:
         inputs = inputs.for_policy(POLICIES[args.only_policy])
     if args.from_extract:
         inputs = ActivityExtract(inputs.spark, args.from_extract).feed(inputs, data.period)
+    # A missing column would read as null, and an empty report would replace a good one.
+    inputs.check("tenant_config", "registry", "roster" if args.stored_roster else "roster_files")
+    inputs.check(*ACTIVITY_TABLES)
     options = {
         "policy": POLICIES.get(args.as_policy),
         "file_format": args.format,

@@ -43,7 +43,8 @@ def first_free_variants(wanted: Column) -> Column:
     def take_next(taken: Column, label: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.size(taken) + 1)
         variants = F.transform(numbers, lambda number: label_variant(label, number))
-        return F.array_append(taken, F.get(F.array_except(variants, taken), 0))
+        if_taken = F.when(F.array_contains(taken, label), F.get(F.array_except(variants, taken), 0))
+        return F.array_append(taken, F.coalesce(if_taken, label))
 
     reserved = F.lit(list(RESERVED_LABELS)).cast("array<string>")
     taken = F.aggregate(wanted, reserved, take_next)

@@ -37,9 +37,13 @@ def tenant_settings(tenants: DataFrame, registry: DataFrame) -> DataFrame:
 
 def registered_tenants(tenants: DataFrame, registry: DataFrame) -> DataFrame:
     """The tenants whose activity counts. Repeats in the registry multiply nothing."""
-    return tenants.join(registry, "tenant_id", "left_semi")
+    return lookup(tenants, registry, ["tenant_id"], "left_semi")
 
 
 def scope_to_tenants(rows: DataFrame, tenants: DataFrame, *settings: Column | str) -> DataFrame:
-    """Keep the rows of the given tenants and put the named tenant settings beside them."""
-    return lookup(rows, tenants.select("tenant_id", *settings), ["tenant_id"], "inner")
+    """Keep the rows of the given tenants and put the named tenant settings beside them.
+
+    Only a plain equality lets Spark skip the other tenants' folders of a partitioned table. For it
+    to split a hot tenant too, any join that made ``tenants`` should be a `lookup`.
+    """
+    return rows.join(tenants.select("tenant_id", *settings), "tenant_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators.tenants import applied_policy
 from fieldtally.period import Period
-from fieldtally.policy import Policy
+from fieldtally.policy import DEFAULT_POLICY, Policy
 from fieldtally.schemas import INPUT_TABLES
 from fieldtally.sources.arrivals import arrived_between
 from fieldtally.sources.source import Source
@@ -86,7 +86,9 @@ class Inputs:
 
     def for_policy(self, policy: Policy) -> Inputs:
         """Only the tenants that follow this policy."""
-        follows = applied_policy() == policy.name
+        # Spark prunes other tables by this filter only if it is a plain comparison.
+        named = applied_policy() if policy.name == DEFAULT_POLICY.name else F.col("policy")
+        follows = named == policy.name
         return self._then(["tenant_config"], lambda rows: rows.where(follows))
 
     def under_policy(self, policy: Policy) -> Inputs:

@@ -107,7 +107,7 @@ class RosterDocuments:
             f"ELSE '{MISSING}' END"
         )
         return (
-            self._tenants.join(found, "tenant_id", "left")
+            lookup(self._tenants, found, ["tenant_id"])
             .withColumns({"status": status, "documents": F.coalesce("documents", F.lit(0))})
             .drop("all_readable")
         )

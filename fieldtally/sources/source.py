@@ -126,8 +126,8 @@ class Source:
 def day_predicates(column: str, period: Period) -> list[str]:
     """Conditions of which every row of a database table meets exactly one, cut at the period's days.
 
-    Spark's own range partitioning does not take timestamps without a zone. The JDBC escape for
-    literals is understood by every database.
+    Spark's own range partitioning does not take timestamps without a zone. The literals use the
+    JDBC escape syntax, so they do not depend on the database's dialect.
     """
     days = range(1, (period.last_day - period.first_day).days + 2)
     ends = [f"{{ts '{period.first_day + timedelta(number)} 00:00:00'}}" for number in days]

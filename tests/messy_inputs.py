@@ -44,7 +44,8 @@ def messy_tables(seed: int, tenants: int = 40) -> dict[str, list[dict]]:
         tables["roster"] += _stored_roster(dice, tenant_id, names)
         tests = [_test(dice, tenant_id) for _ in range(dice.choice([0, 80, 160, 240]))]
         forms = [_form(dice, tenant_id) for _ in range(40)]
-        tables["user_tests"] += tests + tests[:10]
+        padding = [{**test, "test_id": f"p{n}"} for test in tests[:3] for n in range(dice.randint(2, 6))]
+        tables["user_tests"] += tests + tests[:10] + padding
         tables["rx"] += forms + forms[:4]
     for rows in tables.values():
         dice.shuffle(rows)

@@ -10,6 +10,7 @@ from fieldtally import ReportStore
 from fieldtally.cli import main
 from fieldtally.jobs.live_metrics import LiveMetrics
 from fieldtally.session import STREAMING_SETTINGS
+from fieldtally.sources.source import SourceMismatch
 from fieldtally.streaming.daily_activity import DailyActivity
 from tests.support import document, person, settings, tenant, upload, values, write_inputs
 
@@ -40,6 +41,14 @@ def test_extract_then_report_on_some_tenants(spark, run, tmp_path, capsys):
     assert "missing" in capsys.readouterr().out
 
 
+def test_no_report_is_published_from_a_source_that_lacks_a_column(run, tmp_path):
+    sources = tmp_path / "sources.json"
+    sources.write_text(json.dumps({"user_tests": {"location": str(tmp_path / "in" / "rx.parquet")}}))
+    with pytest.raises(SourceMismatch, match="status_code is missing"):
+        run("report", "--output", tmp_path / "reports", "--sources", sources)
+    assert not (tmp_path / "reports").exists()
+
+
 def test_queries_and_listings_are_shown_or_written(spark, run, tmp_path, capsys):
     run("list-rosters")
     assert "t.json" in capsys.readouterr().out

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
 from fieldtally.plans.catalog import NAMED_QUERIES
-from tests.support import assert_same_rows, stated, write_inputs
+from tests.support import assert_same_rows, records, stated, write_inputs
 
 SAME_AS = {"doctor_metrics_incremental": "doctor_metrics", "stream_doctor_metrics": "doctor_metrics"}
 STATED = [
@@ -17,11 +18,28 @@ STATED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, messy):
+    """The selected queries, running side by side: on inputs this small, one leaves most cores idle."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.originalname == test_on_messy_inputs.__name__
+    ]
+
+    def run(name: str) -> list[dict]:
+        return records(NAMED_QUERIES[name](spark, messy))
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_messy_inputs(spark, messy, name):
+def test_on_messy_inputs(runs, messy, name):
     expected = stated(messy, SAME_AS.get(name, name))
     assert expected.num_rows > 0
-    assert_same_rows(NAMED_QUERIES[name](spark, messy), expected)
+    assert_same_rows(runs[name].result(), expected)
 
 
 @pytest.mark.parametrize(

@@ -7,15 +7,23 @@ from types import SimpleNamespace
 
 import pytest
 
-from fieldtally import FieldData, Inputs, Period, Source
+from fieldtally import PER_AREA, FieldData, Inputs, Period, Source
 from fieldtally.operators.grouping import MAX_ROWS_PER_KEY_SETTING, first_rows, per_tenant
 from fieldtally.operators.joins import lookup
+from fieldtally.operators.tenants import registered_tenants, scope_to_tenants
 from fieldtally.plans.catalog import NAMED_QUERIES
 from fieldtally.plans.common import AS_OF
 from fieldtally.workspace import shared_folder
-from tests.support import assert_same_rows, settings, stated
+from tests.support import assert_same_rows, frame, settings, stated
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SPLIT_SMALL_PARTITIONS = {
+    **NO_BROADCAST,
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 @pytest.fixture
@@ -59,18 +67,20 @@ def test_an_oversized_tenant_is_numbered_by_many_tasks(spark, skewed):
 
 
 def test_a_lookup_lets_spark_split_a_hot_key(spark, skewed, plan_of):
-    tuning = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, {**NO_BROADCAST, **tuning}):
+    with settings(spark, SPLIT_SMALL_PARTITIONS):
         joined = lookup(skewed, skewed.groupBy("tenant_id").count(), ["tenant_id"])
         assert len(joined.collect()) == 30_000
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_tenant_is_split_when_the_tenant_list_is_too_large_to_broadcast(spark, skewed, plan_of):
+    listed = frame(spark, tenant_id=["hot", *map(str, range(500))])
+    with settings(spark, SPLIT_SMALL_PARTITIONS):
+        scoped = scope_to_tenants(skewed, registered_tenants(listed, listed))
+        assert len(scoped.collect()) == skewed.dropna(subset="tenant_id").count()
+        assert "skew=true" in plan_of(scoped)
+
+
 def test_first_rows_are_limited_before_the_shuffle(skewed, plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(first_rows(skewed, ["tenant_id"], ["id"], 3)))
 
@@ -101,12 +111,17 @@ def test_activity_scans_are_filtered_and_pruned(spark, sample, plan_of):
     assert "prescriptions" not in plan_of(NAMED_QUERIES["employee_totals"](spark, sample))
 
 
-def test_only_the_listed_tenants_folders_of_a_partitioned_table_are_read(spark, messy, tmp_path, plan_of):
-    inputs = Inputs.from_folder(spark, messy)
-    inputs.read("rx").write.partitionBy("tenant_id").parquet(str(tmp_path / "rx"))
-    data = FieldData(inputs.with_tables(rx=Source(str(tmp_path / "rx"))), Period.month_to_date(AS_OF))
-    assert "dynamicpruning" in plan_of(data.product_entries)
-    assert_same_rows(data.product_entries, stated(messy, "rx_entries"))
+def test_a_run_for_one_policy_reads_only_its_tenants_folders(spark, messy, tmp_path, plan_of):
+    stored = Inputs.from_folder(spark, messy)
+    stored.read("rx").write.partitionBy("tenant_id").parquet(str(tmp_path / "rx"))
+    by_tenant = stored.with_tables(rx=Source(str(tmp_path / "rx")))
+
+    def entries(inputs: Inputs):
+        return FieldData(inputs, Period.month_to_date(AS_OF)).product_entries
+
+    assert_same_rows(entries(by_tenant), stated(messy, "rx_entries"))
+    assert "dynamicpruning" in plan_of(entries(by_tenant.for_policy(PER_AREA)))
+    assert_same_rows(entries(by_tenant.for_policy(PER_AREA)), entries(stored.for_policy(PER_AREA)))
 
 
 def test_only_the_periods_folders_of_a_table_stored_by_day_are_read(spark, messy, tmp_path, plan_of):

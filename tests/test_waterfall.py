@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 
 import pytest
 
 from fieldtally import AREA_WORKER, PER_AREA, PER_REP, POLICIES
+from fieldtally.functions.roles import ROLES
 from fieldtally.operators.hierarchy import to_nodes
 from fieldtally.operators.waterfall import Waterfall
 from tests.support import frame, values
@@ -91,6 +93,32 @@ def test_waterfall_and_summary(spark, policy):
     assert [line.split(" rbm ")[0] for line in lines(summary)] == SUMMARIES[policy]
 
 
+@pytest.mark.parametrize("policy", POLICIES.values(), ids=POLICIES)
+def test_in_a_clean_hierarchy_each_manager_sums_the_workers_listed_before_them(spark, policy):
+    dice = random.Random(1)
+    staff = []
+
+    def hire(level: int, above: tuple[str, ...]) -> None:
+        name = f"P{len(staff)}"
+        path = (*[""] * 3, *([name] if level else []), *above)[-3:]
+        staff.append((name, ROLES[level], *path, dice.randint(0, 9)))
+        for _ in range(dice.randint(1, 3) if level else 0):
+            hire(level - 1, (name, *above))
+
+    for _ in range(3):
+        hire(ROLES.index("sm"), ())
+    dice.shuffle(staff)
+
+    rows = sorted(Waterfall.under(policy, nodes_of(spark, staff)).ordered().collect())
+    shown_roles = ROLES[ROLES.index(policy.worker_role) :]
+    assert sorted(row.name for row in rows) == sorted(one[0] for one in staff if one[1] in shown_roles)
+    camps_so_far, at_last_head = 0, dict.fromkeys(ROLES, 0)
+    for row in rows:
+        camps_so_far += row.total_camps if row.designation == policy.worker_role else 0
+        assert row.total_camps == camps_so_far - at_last_head[row.designation]
+        at_last_head[row.designation] = camps_so_far
+
+
 def test_a_filled_in_region_counts_its_orphans_twice(spark):
     nodes = nodes_of(spark, [("M", "MR", "A", "R", "S", 3)])
     assert lines(Waterfall.under(PER_AREA, nodes).ordered()) == [
