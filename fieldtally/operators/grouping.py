@@ -70,7 +70,7 @@ def per_key(
     oversized, rows = materialize_as_table(oversized), materialize_as_table(rows)
     return stack_rows(
         _InOneTask().run(lookup(rows, oversized, key, "left_anti").repartition(*key), steps),
-        _AcrossTasks().run(lookup(rows, oversized, key, "left_semi"), steps),
+        AcrossTasks().run(lookup(rows, oversized, key, "left_semi"), steps),
     )
 
 
@@ -106,7 +106,7 @@ class _InOneTask(Groups):
         return rows.selectExpr("*", f"sum({value}) OVER ({so_far}) AS {name}")
 
 
-class _AcrossTasks(Groups):
+class AcrossTasks(Groups):
     """The same results without ever bringing a group together.
 
     Aggregates are combined map-side and looked up. For anything ordered, the rows are range-sorted
