@@ -153,17 +153,19 @@ def _convert(
     """Swap one column for those that ``convert`` makes of it, handing them on part by part."""
     new = StructType.fromDDL(added)
     given = rows.withColumn(name, value).drop(*new.names)
-    schema = StructType([*given.drop(name).schema, *new])
-    names, position = schema.names, given.columns.index(name)
+    position = given.columns.index(name)
+    # Arrow functions cannot take every name, so the columns travel by number.
+    numbered = given.toDF(*(f"_{number}" for number in range(len(given.columns))))
+    schema = StructType([*numbered.drop(f"_{position}").schema, *new])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch[position], _PART_BYTES):
                 columns = batch[part].columns
                 made = convert(columns.pop(position))
-                yield pa.record_batch([*columns, *made], names)
+                yield pa.record_batch([*columns, *made], schema.names)
 
-    return given.mapInArrow(run, schema)
+    return numbered.mapInArrow(run, schema).toDF(*given.drop(name).columns, *new.names)
 
 
 def _spelling(piece: str, kind: int) -> bytes:
