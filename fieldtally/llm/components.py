@@ -29,6 +29,7 @@ def node_of(smallest_id: Column, key: Column) -> Column:
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` the smallest id that it reaches, its own included, as ``component_id``.
 
+    ``component_key`` is the key of that id's node, and tells groups apart where ids do not.
     ``links`` is a stored table that joins a ``high`` node to a smaller ``low`` one. Tasks first
     boil a million links at a time down to stars, which saves most passes of `component_roots`.
     """
@@ -36,8 +37,9 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     stars = links.select("high", "low").coalesce(n_tasks)
     stars = stars.mapInArrow(_contract, f"high {NODE_TYPE}, low {NODE_TYPE}")
     roots = component_roots(stars.withColumn("tenant_id", F.lit(0))).drop("tenant_id")
-    component_id = F.nullif(F.coalesce("root.id", "node.id"), F.lit(_NO_ID))
-    return nodes.join(roots, "node", "left").withColumn("component_id", component_id).drop("root")
+    root = F.coalesce("root", "node")
+    component = {"component_id": F.nullif(root["id"], F.lit(_NO_ID)), "component_key": root["key"]}
+    return nodes.join(roots, "node", "left").withColumns(component).drop("root")
 
 
 def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -54,10 +54,11 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """One row per document: ``doc_id``, ``row_key``, ``fingerprint`` and ``component_id``.
+    """One row per document: ``doc_id``, ``row_key``, ``fingerprint`` and its component.
 
     Documents link if their fingerprints differ in at most ``max_bits`` bits, and ``component_id``
-    is the smallest id that a document reaches. Texts are read whole, once, and never shuffled.
+    is the smallest id that a document reaches. ``component_key`` is that one's fingerprint. Texts
+    are read whole, once, and never shuffled.
 
     Null and empty texts share fingerprint 0 and link like any other. Repeated rows each get their
     row. Null ids take part, and name a group only if it has no other. Other columns are not read.
@@ -69,14 +70,16 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
 
 
 def group_fingerprints(prints: DataFrame, max_bits: int, block_size: int = 256) -> DataFrame:
-    """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``.
+    """Add the component to a stored table of ``doc_id`` and ``fingerprint``.
 
     Equal fingerprints enter the join once, and cells fuller than ``block_size`` are tiled.
     """
     distinct = prints.groupBy("fingerprint").agg(node_of(F.min("doc_id"), F.col("fingerprint")).alias("node"))
     points = materialize_as_table(distinct.select("node", _point(F.col("fingerprint")).alias("point")))
     links = materialize_as_table(_links(points, max_bits, block_size))
-    components = with_component_ids(points, links).selectExpr("node.key AS fingerprint", "component_id")
+    components = with_component_ids(points, links).selectExpr(
+        "node.key AS fingerprint", "component_id", "component_key"
+    )
     return lookup(prints, components, ["fingerprint"])
 
 
@@ -86,9 +89,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     Exactly one row stays even if that id, or the whole row, is repeated.
     """
     groups = simhash_groups(docs, shingle_words, max_bits).where("doc_id <=> component_id")
-    # Without any id, groups can only be told apart by their fingerprints.
-    unnamed = F.when(F.isnull("component_id"), F.col("fingerprint"))
-    winners = groups.groupBy("component_id", unnamed).agg(F.min("row_key").alias("row_key"))
+    winners = groups.groupBy("component_key").agg(F.min("row_key").alias("row_key"))
     packed = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("document"))
     once = first_rows(packed, ["row_key"], ["xxhash64(string(document))"])
     keys = materialize_as_table(winners.select("row_key"))
