@@ -28,6 +28,8 @@ ROW_OVERHEAD = 8
 
 _DIMENSIONS = ("size", "n_tokens", "n_rows")
 _TIER_RATIO = 256
+# What a shard holds back for a row that it lacks, as a part of the mean row still to be placed.
+_HELD_BACK = 1 / 3
 
 
 def assign_shards(
@@ -79,11 +81,15 @@ def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
 def pack(demands: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     """The bin for each row of ``demands`` in turn, given a row of ``capacity`` for each bin.
 
-    Only bins with room in the first dimension compete. If none has, the roomiest takes the item.
+    Only bins with room for the item's bytes compete. If none has, the roomiest takes it. A bin
+    holds some bytes back for each row that it lacks, or it could fill up with a few large items.
     """
     residual, bins = capacity.copy(), np.empty(len(demands), np.int32)
-    room = residual[:, 0]
+    free_bytes, _, free_rows = residual.T
+    bytes_to_come, _, rows_to_come = demands[::-1].cumsum(axis=0)[::-1].T
+    held_per_row = _HELD_BACK * bytes_to_come / rows_to_come
     for item, demand in enumerate(demands):
+        room = free_bytes - held_per_row[item] * np.maximum(free_rows - demand[2], 0)
         fits = room >= min(demand[0], room.max())
         bins[item] = best = np.where(fits, residual @ demand, -np.inf).argmax()
         residual[best] -= demand
