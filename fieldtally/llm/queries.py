@@ -13,6 +13,25 @@ from fieldtally.llm.token_shards import write_token_shards
 from fieldtally.llm.warc import read_warc, resolve_revisits, write_warc
 from fieldtally.workspace import new_folder
 
+# What `warc_round_trip` returns, in DuckDB's SQL. Five hex digits are four base32 digits.
+WARC_RECORDS_SQL = """
+    WITH payloads AS (
+        SELECT page_id, coalesce(html, '') AS payload,
+               max(page_id) OVER (PARTITION BY coalesce(html, '')) AS response_id
+        FROM pages
+    )
+    SELECT page_id,
+           strlen(payload) AS payload_bytes,
+           array_to_string([
+               'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+                   1 + (('0x' || substr(sha1(payload), 1 + 5 * (n // 4), 5))::BIGINT >> (15 - 5 * (n % 4))) % 32
+               ] FOR n IN range(32)
+           ], '') AS payload_digest,
+           IF(page_id = response_id, 'response', 'revisit') AS record_type,
+           nullif(response_id, page_id) AS refers_to
+    FROM payloads
+"""
+
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document, repeats counted."""
@@ -60,7 +79,7 @@ def warc_round_trip(spark: SparkSession, folder: str, output: str | None = None)
     output = output or new_folder(spark, "archives")
     write_warc(Corpus(spark, folder).table("pages"), output, min_revisit_bytes=0)
     records = resolve_revisits(read_warc(spark, output))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def piece_encoding(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
