@@ -1,7 +1,9 @@
-"""Read-only questions to whichever file system a path is on."""
+"""Listings and marker files, on whichever file system a path is on."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 # Makes a Spark write end with a marker file even where the cluster has turned that off.
@@ -27,6 +29,31 @@ def finished_subfolders(spark: SparkSession, root: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def files_below(spark: SparkSession, root: str) -> Iterator[tuple[str, int, int]]:
+    """The relative path, size and modification time in milliseconds of every file at any depth."""
+    path, file_system = _resolve(spark, root)
+    folders = [(path, "")]
+    while folders:
+        folder, prefix = folders.pop()
+        for found in file_system.listStatus(folder):
+            name = prefix + found.getPath().getName()
+            if found.isDirectory():
+                folders.append((found.getPath(), f"{name}/"))
+            else:
+                yield name, found.getLen(), found.getModificationTime()
+
+
+def path_exists(spark: SparkSession, location: str) -> bool:
+    path, file_system = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def leave_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file, unless there is one."""
+    path, file_system = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

@@ -2,9 +2,10 @@
 
 `from_json` alone cannot tell ``"2"`` from ``2`` and overlooks whatever follows the first value.
 So every string in the text gets a quote character as a tag before parsing, which makes the first
-character of a parsed value reveal its JSON type. The text is then wrapped in a list that ends in an
-untagged marker: a document cannot forge it, so finding it in second place proves that the text was
-exactly one value.
+character of a parsed value reveal its JSON type. Numbers become strings with a tag of their own, so
+that they keep their digits and do not pass through a double. The text is then wrapped in a list that
+ends in an untagged marker: a document cannot forge it, so finding it in second place proves that the
+text was exactly one value.
 
 Most texts hold nothing but strings without escapes. A pattern proves those well-formed, and they
 are simply split at their quotes, which is several times faster than parsing.
@@ -16,6 +17,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# All up to the next number that stands outside strings and where a value ends, and that number.
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?=\s*+[,\]}}])'
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _PLAIN_MEMBER = f"{_PLAIN_STRING}: ?{_PLAIN_STRING}"
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
@@ -34,9 +38,9 @@ _UNTAGGED_MEMBER = rf"""
             WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
             WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number'
         END AS kind,
-        IF(startswith(pair.value, '"'),
+        IF(left(pair.value, 1) IN ('"', '#'),
            substr(pair.value, 2),
-           regexp_replace(pair.value, r'"\\"{_REST_OF_STRING}', '"$1')) AS value
+           regexp_replace(pair.value, r'"#([^"]*+)"|(")\\"{_REST_OF_STRING}', '$1$2$3')) AS value
     )
 """
 
@@ -142,6 +146,7 @@ def object_text(members: Column) -> Column:
 
 def _parse_tagged(text: Column | str, sql_type: str, marker: str) -> Column:
     tagged = F.regexp_replace(text, f'"{_REST_OF_STRING}', r'"\\"$1')
+    tagged = F.regexp_replace(tagged, _NEXT_NUMBER, '$1"#$2"')
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(f",{marker}]}}"))
     parsed = F.from_json(wrapped, f"items array<{sql_type}>, corrupt string", _STRICT)
     marker_is_second = f"to_json(get(parsed.items, 1)) = '{marker}'"

@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,12 @@ from fieldtally.period import Period
 from fieldtally.policy import DEFAULT_POLICY, Policy
 from fieldtally.schemas import INPUT_TABLES
 from fieldtally.sources.arrivals import arrived_between
-from fieldtally.sources.source import Source
+from fieldtally.sources.source import OBJECT_STORE, Source, list_objects
+from fieldtally.workspace import run_concurrently
 
 ACTIVITY_TABLES = ("user_tests", "rx")
+# What a waterfall over the stored roster is made of.
+WATERFALL_TABLES = ("tenant_config", "registry", "roster", "user_tests")
 _TENANT_TABLES = tuple(name for name, schema in INPUT_TABLES.items() if "tenant_id" in schema)
 
 Step = Callable[[DataFrame], DataFrame]
@@ -67,11 +71,21 @@ class Inputs:
         return self._narrowed(name, rows)
 
     def check(self, *names: str) -> None:
-        """Raise `SourceMismatch` unless these sources have the required columns and types."""
-        for name in names:
-            source = self._table(name)
-            if isinstance(source, Source):
-                source.check(self.spark, INPUT_TABLES[name])
+        """Raise `SourceMismatch` unless these sources have the required columns and types.
+
+        Jobs that replace their output call this first: a missing column would read as null, and an
+        empty result would replace a good one.
+        """
+        sources = {name: table for name in names if isinstance(table := self._table(name), Source)}
+        checks = [partial(source.check, self.spark, INPUT_TABLES[name]) for name, source in sources.items()]
+        run_concurrently(self.spark, checks)
+
+    def roster_objects(self) -> DataFrame:
+        """``roster_files`` as `list_documents` needs it. Real files are listed without reading them."""
+        source = self._table("roster_files")
+        if isinstance(source, Source) and source.format == OBJECT_STORE:
+            return list_objects(self.spark, source.location)
+        return self.read("roster_files")
 
     def for_tenants(self, tenant_ids: Collection[str]) -> Inputs:
         """Only these tenants. Unlike a join, the filter reaches files and databases."""

@@ -33,8 +33,11 @@ def is_document(suffix: str = DOCUMENT_SUFFIX) -> Column:
 
 
 def list_documents(files: DataFrame, suffix: str = DOCUMENT_SUFFIX) -> DataFrame:
-    """Path and size of every object with the suffix, whatever it holds."""
-    size = F.octet_length("body").cast("bigint")
+    """Path and size of every object with the suffix, whatever it holds.
+
+    ``files`` has either the objects' ``size_bytes`` or their ``body``.
+    """
+    size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("body").cast("bigint")
     return files.where(is_document(suffix)).select("object_path", size.alias("size_bytes"))
 
 

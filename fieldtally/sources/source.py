@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fieldtally.filesystem import qualified_path
+from fieldtally.filesystem import files_below, qualified_path
 from fieldtally.period import Period
 from fieldtally.schemas import OPTIONAL_COLUMNS, Schema, ddl
 
@@ -23,6 +24,9 @@ _SCHEMA_ON_READ = ("parquet", "orc", "json")
 # Formats that hold only text, so that there are no column types to check.
 _UNTYPED = ("csv", "json")
 
+# Unless a source sets a limit of its own, a backlog is worked off in batches of this size.
+_BATCH_LIMIT = {"maxBytesPerTrigger": str(16 << 30)}
+
 # For each declared type, the database types that convert to it without loss.
 _CONVERTIBLE = {
     "string": ("tinyint", "smallint", "int", "bigint"),
@@ -78,7 +82,8 @@ class Source:
         """The files that arrive at the location, as a stream with the declared schema."""
         if self.format not in _SCHEMA_ON_READ:
             raise ValueError(f"a {self.format} source cannot be read as a stream")
-        return self._load_declared(spark.readStream, schema)
+        is_limited = any(name.lower().endswith("pertrigger") for name in self.options)
+        return self._load_declared(spark.readStream.options(**{} if is_limited else _BATCH_LIMIT), schema)
 
     def check(self, spark: SparkSession, schema: Schema) -> None:
         """Raise `SourceMismatch`, naming every problem, unless the source fits the schema."""
@@ -123,6 +128,15 @@ class Source:
             raise SourceMismatch(f"{self.location}: {'; '.join(problems)}")
 
 
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Path, size and time of every file below ``root``. Spark's own listing skips empty and hidden ones."""
+    fields = {"object_path": "string", "size_bytes": "bigint", "millis": "bigint"}
+    listing = json.dumps([dict(zip(fields, file)) for file in files_below(spark, root)])
+    objects = F.inline(F.from_json(F.lit(listing), f"array<struct<{ddl(fields)}>>"))
+    updated = F.timestamp_millis("millis").cast("timestamp_ntz").alias("updated_ts")
+    return spark.range(1, numPartitions=1).select(objects).select("object_path", "size_bytes", updated)
+
+
 def day_predicates(column: str, period: Period) -> list[str]:
     """Conditions of which every row of a database table meets exactly one, cut at the period's days.
 
@@ -147,11 +161,16 @@ def _missing_columns(types: Mapping[str, str | None]) -> list[str]:
 
 
 def _read_objects(spark: SparkSession, root: str, options: Mapping[str, str]) -> DataFrame:
-    """Every file below ``root``, except the empty and hidden ones that Spark's listing skips."""
+    """Every file below ``root`` with its text.
+
+    Spark reads no file with ``_`` or ``.`` in front of its name or a folder's. Those have a null
+    body, like binary ones, so a roster with such a part is unreadable and not silently smaller.
+    """
     files = spark.read.load(root, "binaryFile", recursiveFileLookup="true", **options)
     prefix = qualified_path(spark, root).rstrip("/") + "/"
-    return files.select(
+    texts = files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("object_path"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("updated_ts"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("text"),
     )
+    objects = list_objects(spark, root).join(texts, "object_path", "left")
+    return objects.selectExpr("object_path", "IF(size_bytes = 0, '', text) AS body", "updated_ts")

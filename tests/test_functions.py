@@ -106,6 +106,11 @@ def test_json_members_agree_with_python_on_mutated_documents(spark):
             assert got is None, document
 
 
+def test_numbers_keep_their_digits(spark):
+    document = '{"a":12345678901234567890.12,"b":1e999,"c":[-0,1.50,{"d":2E+3,"#1":"#2"}],"e":"#3","4,":"5]"}'
+    check(spark, json_text.object_text(json_text.json_members("x")), {document: document, '{"a":01}': None})
+
+
 def test_json_objects_agree_with_python_on_mutated_documents(spark):
     readings = mutations(
         '{"1": {"a": "x", "a": [2]}, "2": {}, "1": {"b": {}}}', '{"1": null, "2": "", "3": {}}'

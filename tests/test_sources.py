@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fieldtally import FieldData, Inputs, Period, Source
-from fieldtally.jobs.rosters import RosterSnapshot
+from fieldtally.jobs.rosters import RosterSnapshot, SyncedRoster
 from fieldtally.plans import loading
 from fieldtally.plans.common import month_to_date
 from fieldtally.schemas import RX, TENANT_CONFIG
@@ -19,6 +19,7 @@ from fieldtally.sources.roster_documents import list_documents
 from fieldtally.sources.source import SourceMismatch, day_predicates
 from tests.support import (
     assert_same_rows,
+    person,
     records,
     run_sql,
     stated,
@@ -81,6 +82,29 @@ def test_rosters_can_be_plain_files_in_a_folder(spark, tmp_path):
     assert values(FieldData(inputs, JUNE).roster_documents.employees(), "mr_name") == [("Änn",)]
 
 
+def test_an_empty_or_hidden_file_is_listed_and_makes_its_roster_unreadable(spark, tmp_path):
+    bodies = {"t/n.json": '{"1": {}}', "t/s.json": "", "u/n.json": '{"1": {}}', "u/.old/_w.json": '{"2": {}}'}
+    for path, body in bodies.items():
+        (tmp_path / "store" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "store" / path).write_text(body)
+    stored = [person(emp_id, "M", "MR", tenant_id=name) for name in "tu" for emp_id in "12"]
+    tenants = [tenant(name, roster_path=f"{name}/") for name in "tu"]
+    folder = write_inputs(tmp_path / "tables", tenant_config=tenants, roster=stored)
+    inputs = Inputs.from_folder(spark, folder).with_tables(
+        roster_files=Source(str(tmp_path / "store"), "objects")
+    )
+
+    assert values(list_documents(inputs.roster_objects())) == sorted(
+        (path, len(body)) for path, body in bodies.items()
+    )
+    documents = FieldData(inputs, JUNE).roster_documents
+    assert values(documents.status(), "status", "documents") == [("unreadable", 2)] * 2
+    roster = SyncedRoster(spark, str(tmp_path / "roster"))
+    roster.start_from(inputs.read("roster"))
+    roster.merge(documents)
+    assert values(roster.table.read(), "last_action") == [("kept",)] * 4
+
+
 def test_documents_become_employees_in_order_of_first_appearance(spark, tmp_path):
     first = """{"09": {"mr_name": "Old", "city": "Gone"}, "demo": {"mr_name": "Training"},
                 "1": {"mr_name": "training", "mr_region": " HQ ", "state": {"code": [1, "x"]},
