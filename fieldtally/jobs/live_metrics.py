@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldtally.field_data import FieldData
 from fieldtally.functions.measures import sums
@@ -14,26 +15,33 @@ from fieldtally.sinks.tables import KeyedTable, StoredTable
 from fieldtally.workspace import materialize
 
 _RX_SUMS = ("total_rx", "total_strips")
+# A row of the metrics is a sum over the visits that merge in it, and lasts as long as it has any.
+_ROW_SUMS = ("visits", *_RX_SUMS)
 _METRICS_SCHEMA = {
     **text_columns(*CONTACT, "unmerged_o_id"),
-    **count_columns("doc_total_camps", "total_tests", *_RX_SUMS),
+    **count_columns("doc_total_camps", "total_tests", *_ROW_SUMS),
 }
 
 
 class LiveMetrics:
     """One period's doctor metrics and the state behind them.
 
-    Each load leaves increments per visit and booking, and only the contacts it touches are worked
-    out again. Every table records the loads it holds, so a load can be applied again at any
-    time, also after a stop halfway, and adds only what is missing.
+    A load reads only the state of the bookings that it touches. It takes what they contributed
+    before out of the metrics, and puts what they contribute now in. Every table records the loads
+    it holds, so a load can be applied again at any time, also after a stop halfway, and adds only
+    what is missing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._seen = StoredTable(spark, f"{root}/seen", increments.SIGHTING_SCHEMA)
+        self._seen = StoredTable(spark, f"{root}/seen", increments.SIGHTING_SCHEMA, cluster_by=BOOKING)
         self._increments = StoredTable(
-            spark, f"{root}/increments", {**increments.INCREMENT_SCHEMA, **count_columns(*_RX_SUMS)}
+            spark,
+            f"{root}/increments",
+            {**increments.INCREMENT_SCHEMA, **count_columns(*_RX_SUMS)},
+            cluster_by=BOOKING,
+            combine=increments.add_up_visits,
         )
-        self._metrics = KeyedTable(spark, f"{root}/metrics", _METRICS_SCHEMA, METRIC_KEY)
+        self._metrics = KeyedTable(spark, f"{root}/metrics", _METRICS_SCHEMA, METRIC_KEY, cluster_by=CONTACT)
 
     def read(self) -> DataFrame:
         """The doctor metrics over all loads so far."""
@@ -43,8 +51,8 @@ class LiveMetrics:
         """Apply newly arrived activity, which may repeat tests of earlier loads."""
         if self._metrics.has_load(load):
             return
-        sighted = increments.sightings(arrived.counted_tests)
-        self._seen.append(lookup(sighted, self._seen.read(), sighted.columns, "left_anti"), load)
+        sighted = materialize(increments.sightings(arrived.counted_tests))
+        self._seen.append(lookup(sighted, self._seen.read(sighted), sighted.columns, "left_anti"), load)
         self.add(load, self.events(self._seen.read_load(load), arrived.product_entries))
         self.refresh(load)
 
@@ -60,25 +68,31 @@ class LiveMetrics:
         return self._increments.has_load(load)
 
     def add(self, load: str, events: DataFrame) -> None:
-        """Store by how much a load's `events` raise each visit and booking."""
+        """Store by how much a load's `events` raise each visit and booking.
+
+        The metrics move by differences, so a load that stopped before its `refresh` gets it first.
+        """
+        if previous := self._increments.last_load():
+            self.refresh(previous)
         self._increments.append(increments.count_sightings(events, *sums(*_RX_SUMS)), load)
 
     def refresh(self, load: str) -> None:
-        """Replace the metrics of the contacts that an added load touches."""
+        """Bring the rows of the metrics up to date that the load added last has changed."""
         if self._metrics.has_load(load):
             return
-        all_visits, all_rx = _split(self._increments.read())
-        new_visits, new_rx = _split(self._increments.read_load(load))
-        touched = stack_rows(new_visits, matching(all_visits, new_rx, BOOKING))
-        visits = materialize(increments.add_up_visits(matching(all_visits, touched, CONTACT)))
-        booking_rx = matching(all_rx, visits, BOOKING).groupBy(*BOOKING).agg(*sums(*_RX_SUMS))
-        self._metrics.merge(
-            credit_prescriptions(visits, booking_rx),
-            deletes=matching(self._metrics.read(), visits, CONTACT),
-            load=load,
-        )
-
-
-def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stored increments as those of visits and those of prescriptions."""
-    return rows.where("has_product IS NOT NULL"), rows.where("has_product IS NULL")
+        added = self._increments.read_load(load)
+        now = materialize(matching(self._increments.read(added), added, BOOKING))
+        taken_out = {name: F.negative(name) for name in _ROW_SUMS}
+        before = _contribution(increments.without_load(now, added)).withColumns(taken_out)
+        moves = materialize(stack_rows(_contribution(now), before))
+        rows = stack_rows(matching(self._metrics.read(moves), moves, METRIC_KEY), moves)
+        changed = materialize(rows.groupBy(*METRIC_KEY).agg(*sums(*_ROW_SUMS)))
+        self._metrics.merge(changed.where("visits > 0"), deletes=changed.where("visits = 0"), load=load)
+
+
+def _contribution(of_bookings: DataFrame) -> DataFrame:
+    """What the bookings add to each row of the metrics, given all their increments."""
+    totals = increments.add_up_visits(of_bookings)
+    visits = totals.where("total_camps > 0").drop(*_RX_SUMS)
+    booking_rx = totals.where("has_product IS NULL").select(*BOOKING, *_RX_SUMS)
+    return credit_prescriptions(visits, booking_rx, F.count("*").alias("visits"))

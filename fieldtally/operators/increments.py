@@ -35,4 +35,13 @@ def count_sightings(first_sightings: DataFrame, *further: Column) -> DataFrame:
 
 def add_up_visits(increments: DataFrame) -> DataFrame:
     """The visits' counts so far."""
-    return increments.groupBy(*_VISIT_SCHEMA).agg(*sums("total_tests", "total_camps"))
+    return increments.groupBy(*_VISIT_SCHEMA).agg(*sums(*_amounts(increments)))
+
+
+def without_load(increments: DataFrame, added: DataFrame) -> DataFrame:
+    """Increments that add up to what these did before the ``added`` ones among them came."""
+    return increments.unionByName(added.withColumns({name: F.negative(name) for name in _amounts(added)}))
+
+
+def _amounts(increments: DataFrame) -> list[str]:
+    return [name for name in increments.columns if name not in _VISIT_SCHEMA]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.measures import sum_or_zero
@@ -29,14 +29,14 @@ def merge_visits(visits: DataFrame) -> DataFrame:
     return _with_metric_key(visits).select(*METRIC_KEY).distinct()
 
 
-def credit_prescriptions(visits: DataFrame, booking_rx: DataFrame) -> DataFrame:
+def credit_prescriptions(visits: DataFrame, booking_rx: DataFrame, *further: Column) -> DataFrame:
     """The doctor metrics: every visit takes the whole Rx of its booking, then equal visits merge.
 
     ``booking_rx`` has one row per booking, so a heavily reused booking id multiplies nothing.
     """
     credited = lookup(_with_metric_key(visits), booking_rx.where("o_id IS NOT NULL"), BOOKING)
     return credited.groupBy(*METRIC_KEY).agg(
-        sum_or_zero("total_rx").alias("total_rx"), sum_or_zero("total_strips").alias("total_strips")
+        sum_or_zero("total_rx").alias("total_rx"), sum_or_zero("total_strips").alias("total_strips"), *further
     )
 
 

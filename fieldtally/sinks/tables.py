@@ -11,17 +11,18 @@ from __future__ import annotations
 import re
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtally.filesystem import MARK_SUCCESS, finished_subfolders
+from fieldtally.filesystem import MARK_SUCCESS, finished_subfolders, leave_marker, path_exists, subfolders
 from fieldtally.operators.grouping import first_rows
 from fieldtally.operators.joins import stack_rows
 from fieldtally.period import Period
 from fieldtally.schemas import Schema, ddl
+from fieldtally.sinks.clustering import BUCKET_SCHEMA, SMALL_PAGES, in_bucket_order, near
 from fieldtally.workspace import shuffle_partitions
 
 # When a read would have to open more folders than this, the table is rewritten into one.
@@ -65,11 +66,13 @@ class _FolderLog:
     def _folder(self, write: _Write) -> str:
         return f"{self.root}/{'-'.join(write)}"
 
-    def _write(self, rows: DataFrame, kind: str, load: str, partition_by: Sequence[str]) -> None:
+    def _write(
+        self, rows: DataFrame, kind: str, load: str, partition_by: Sequence[str], **options: str
+    ) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_.-]*", load):
             raise ValueError(f"a load name may hold only letters, digits and _.-, not {load!r}")
         write = _Write(f"{self.next_version():010d}", kind, uuid.uuid4().hex[:8], load)
-        rows.write.options(**MARK_SUCCESS).partitionBy(*partition_by).parquet(self._folder(write))
+        rows.write.options(**MARK_SUCCESS, **options).partitionBy(*partition_by).parquet(self._folder(write))
 
     def _load(self, writes: Sequence[_Write], schema: Schema) -> DataFrame:
         if not writes:
@@ -78,71 +81,124 @@ class _FolderLog:
 
 
 class _ChangingTable(_FolderLog, ABC):
-    """A table whose content is its last whole write and the changes since."""
+    """A table whose content is its last whole write and the changes since.
+
+    With ``cluster_by``, the tenant and further key columns, files are sorted so that the rows of a
+    few keys can be read without the rest.
+    """
+
+    partition_by: Sequence[str] = ()
+
+    def __init__(self, spark: SparkSession, root: str, schema: Schema, cluster_by: Sequence[str]):
+        super().__init__(spark, root, schema)
+        self.cluster_by = cluster_by
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned rows.
+
+        ``around`` asks only for the rows whose ``cluster_by`` key it has. Some others come with them.
+        """
 
     @abstractmethod
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
 
     def has_load(self, load: str) -> bool:
-        return any(write.load == load for write in self._writes())
+        has_folder = any(write.load == load for write in self._writes())
+        return has_folder or path_exists(self.spark, self._marker(load))
+
+    def last_load(self) -> str | None:
+        return next((write.load for write in reversed(self._writes()) if write.load), None)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that no read opens any more. Removing them also forgets their load names."""
-        live = self._live_writes()
-        return [self._folder(write) for write in self._writes() if write not in live]
+        """Folders that no read opens any more. The table remembers their loads without them.
+
+        The latest change is never among them, as a job that stopped halfway reads it again.
+        """
+        writes = self._writes()
+        needed = self._live_writes() + [write for write in writes if write.kind == _CHANGE][-1:]
+        return [self._folder(write) for write in writes if write not in needed]
+
+    def _marker(self, load: str) -> str:
+        return f"{self.root}/_loads/{load}.applied"
 
     def _live_writes(self) -> list[_Write]:
         writes = self._writes()
         wholes = [index for index, write in enumerate(writes) if write.kind == _WHOLE]
         return writes[max(wholes, default=0) :]
 
-    def _change(self, rows: DataFrame, load: str, partition_by: Sequence[str] = ()) -> None:
+    def _compacted(self) -> DataFrame:
+        return self.read()
+
+    def _change(self, rows: DataFrame, load: str) -> None:
         if load and self.has_load(load):
             return
-        self._write(rows, _CHANGE, load, partition_by)
+        self._store(rows, _CHANGE, load)
         if len(self._live_writes()) > MAX_LIVE_FOLDERS:
-            self.replace(self.read())
+            self.replace(self._compacted())
+
+    def _supersede(self, rows: DataFrame) -> None:
+        for load in filter(None, (write.load for write in self._live_writes())):
+            leave_marker(self.spark, self._marker(load))
+        self._store(rows, _WHOLE, "")
+
+    def _store(self, rows: DataFrame, kind: str, load: str) -> None:
+        if self.cluster_by:
+            rows = in_bucket_order(rows, self.cluster_by, within=self.partition_by)
+        self._write(rows, kind, load, self.partition_by, **SMALL_PAGES if self.cluster_by else {})
+
+    def _rows_of(self, writes: list[_Write], schema: Schema, around: DataFrame | None = None) -> DataFrame:
+        stored = {**schema, **BUCKET_SCHEMA} if self.cluster_by else schema
+        # Spark finds partition columns below one root at a time.
+        roots = [[write] for write in writes] if self.partition_by and writes else [writes]
+        rows = stack_rows(*(self._load(root, stored) for root in roots))
+        if writes and around is not None:
+            rows = rows.where(near(around, self.cluster_by))
+        return rows.selectExpr(*schema)
 
 
 class StoredTable(_ChangingTable):
-    """A table that is appended to, or replaced whole."""
+    """A table that is appended to, or replaced whole.
+
+    ``combine`` can boil its rows down, to sums for instance, whenever its folders are merged.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: Schema, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: Schema,
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, cluster_by)
         self.partition_by = partition_by
+        self.combine = combine
 
     def append(self, rows: DataFrame, load: str = "") -> None:
-        self._change(rows.select(*self.schema), load, self.partition_by)
+        self._change(rows.selectExpr(*self.schema), load)
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows.select(*self.schema), _WHOLE, "", self.partition_by)
+        self._supersede(rows.selectExpr(*self.schema))
 
-    def read(self) -> DataFrame:
-        return self._rows_of(self._live_writes())
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        return self._rows_of(self._live_writes(), self.schema, around)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load appended."""
-        return self._rows_of([write for write in self._writes() if write.load == load])
+        return self._rows_of([write for write in self._writes() if write.load == load], self.schema)
 
-    def _rows_of(self, writes: list[_Write]) -> DataFrame:
-        if not (self.partition_by and writes):
-            return self._load(writes, self.schema)
-        # Spark finds partition columns below one root at a time.
-        parts = (self._load([write], self.schema) for write in writes)
-        return stack_rows(*parts).select(*self.schema)
+    def _compacted(self) -> DataFrame:
+        return self.combine(self.read())
 
 
 class KeyedTable(_ChangingTable):
     """A table with one row per key. A merge writes only its own rows; reading picks the winners.
 
     The row of the latest merge wins, unless ``precedence`` orders the rows of a key otherwise.
+    ``cluster_by`` must be a part of the key.
     """
 
     def __init__(
@@ -152,8 +208,9 @@ class KeyedTable(_ChangingTable):
         schema: Schema,
         key: Sequence[str],
         precedence: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
     ):
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, cluster_by)
         self.key = key
         self.precedence = precedence
 
@@ -165,12 +222,11 @@ class KeyedTable(_ChangingTable):
         self._change(self._stamped(stack_rows(*changes)), load)
 
     def replace(self, rows: DataFrame) -> None:
-        live = rows.selectExpr(*self.schema, "false AS _deleted")
-        self._write(self._stamped(live), _WHOLE, "", ())
+        self._supersede(self._stamped(rows.selectExpr(*self.schema, "false AS _deleted")))
 
-    def read(self) -> DataFrame:
+    def read(self, around: DataFrame | None = None) -> DataFrame:
         writes = self._live_writes()
-        rows = self._load(writes, {**self.schema, "_deleted": "boolean", "_version": "bigint"})
+        rows = self._rows_of(writes, {**self.schema, "_deleted": "boolean", "_version": "bigint"}, around)
         if any(write.kind == _CHANGE for write in writes):
             rows = first_rows(rows, self.key, [*self.precedence, "_version DESC", "_deleted"])
         return rows.where("NOT _deleted").select(*self.schema)
@@ -204,19 +260,33 @@ class DatedTable(_FolderLog):
     def read(self) -> DataFrame:
         """The table. A filter on the date column opens only those dates' files."""
         parts = []
-        covered: set[date] = set()
-        for write in reversed(self._writes()):
-            first, last = map(date.fromisoformat, write.load.split("_"))
-            days = {first + timedelta(n) for n in range((last - first).days + 1)} - covered
+        for write, days in self._current_days():
             if days:
                 listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-                rows = self._load([write], self.schema)
-                parts.append(rows.where(f"{self.date_column} IN ({listed})"))
-                covered |= days
+                parts.append(self._load([write], self.schema).where(f"{self.date_column} IN ({listed})"))
         if not parts:
             return empty_table(self.spark, self.schema)
         return stack_rows(*parts).select(*self.schema)
 
+    def superseded_folders(self) -> list[str]:
+        """Folders that no read opens any more: whole writes, and the replaced days of the others."""
+        folders = []
+        for write, days in self._current_days():
+            folder, prefix = self._folder(write), f"{self.date_column}="
+            written = {name for name in subfolders(self.spark, folder) if name.startswith(prefix)}
+            replaced = written - {f"{prefix}{day}" for day in days}
+            folders += [f"{folder}/{name}" for name in replaced] if days else [folder]
+        return sorted(folders)
+
+    def _current_days(self) -> Iterator[tuple[_Write, set[date]]]:
+        """Each write with those of its days that no later one has replaced."""
+        covered: set[date] = set()
+        for write in reversed(self._writes()):
+            first, last = map(date.fromisoformat, write.load.split("_"))
+            days = {first + timedelta(n) for n in range((last - first).days + 1)} - covered
+            covered |= days
+            yield write, days
+
 
 def in_sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Rows sorted into files of even size, so that a large tenant spans several, in order."""

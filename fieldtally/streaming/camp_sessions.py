@@ -41,8 +41,10 @@ class CampSessions(TableUpdater):
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self._readings = StoredTable(spark, f"{root}/readings", _READING_SCHEMA, ["report_month"])
-        self._sessions = KeyedTable(spark, f"{root}/sessions", _SESSION_SCHEMA, _SESSION)
+        self._readings = StoredTable(
+            spark, f"{root}/readings", _READING_SCHEMA, partition_by=["report_month"], cluster_by=EMPLOYEE
+        )
+        self._sessions = KeyedTable(spark, f"{root}/sessions", _SESSION_SCHEMA, _SESSION, cluster_by=EMPLOYEE)
 
     def start(self, tests: DataFrame, interval: str | None = None) -> StreamingQuery:
         has_time_of_day = "camp_ts != CAST(to_date(camp_ts) AS timestamp_ntz)"
@@ -66,7 +68,7 @@ class CampSessions(TableUpdater):
         new_spans = readings.groupBy(*EMPLOYEE, "hour_no").agg(
             F.min("camp_ts").alias("start"), F.max("camp_ts").alias("end")
         )
-        old_spans = matching(self._sessions.read(), readings, EMPLOYEE).selectExpr(
+        old_spans = matching(self._sessions.read(readings), readings, EMPLOYEE).selectExpr(
             *EMPLOYEE, "session_start AS start", "session_end AS end"
         )
         spans = _with_session(stack_rows(new_spans, old_spans))
@@ -78,12 +80,12 @@ class CampSessions(TableUpdater):
         )
 
     def _with_tests(self, sessions: DataFrame) -> DataFrame:
-        """Count the sessions' distinct tests, opening only the months they lie in."""
+        """Count the sessions' distinct tests, reading only their months and employees."""
         months = F.sequence(
             report_month("session_start"), report_month("session_end"), F.expr("INTERVAL 1 MONTH")
         )
         wanted = sessions.select(F.explode(months).alias("month")).agg(F.collect_set("month"))
-        readings = self._readings.read().where(F.col("report_month").isin(wanted.first()[0]))
+        readings = self._readings.read(sessions).where(F.col("report_month").isin(wanted.first()[0]))
         hours = sessions.withColumn(
             "hour_no", F.explode(F.sequence(_hour_no("session_start"), _hour_no("session_end")))
         )

@@ -43,7 +43,13 @@ class ManagerBoard(TableUpdater):
         self.root = root
         self.quota = quota
         self._reps = StoredTable(spark, f"{root}/reps", text_columns(*EMPLOYEE, *PATH))
-        self._increments = StoredTable(spark, f"{root}/increments", increments.INCREMENT_SCHEMA)
+        self._increments = StoredTable(
+            spark,
+            f"{root}/increments",
+            increments.INCREMENT_SCHEMA,
+            cluster_by=EMPLOYEE,
+            combine=increments.add_up_visits,
+        )
         self._board = KeyedTable(spark, f"{root}/board", _BOARD_SCHEMA, (*MANAGER, "emp_id"))
 
     def start(self, tests: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -83,9 +89,8 @@ class ManagerBoard(TableUpdater):
     def _camp_moves(self, load: str) -> DataFrame:
         """Each touched employee's camps with the load, less their camps without it."""
         added = self._increments.read_load(load)
-        with_load = matching(self._increments.read(), added, EMPLOYEE)
-        taken_back = {name: F.negative(name) for name in ("total_tests", "total_camps")}
-        without_load = stack_rows(with_load, added.withColumns(taken_back))
+        with_load = matching(self._increments.read(added), added, EMPLOYEE)
+        without_load = increments.without_load(with_load, added)
 
         def camps(rows: DataFrame, sign: str) -> DataFrame:
             merged = merge_visits(increments.add_up_visits(rows))

@@ -6,6 +6,7 @@ Each keeps its checkpoint beside its tables, so starting it on the same root res
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
@@ -15,10 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fieldtally.schemas import INPUT_TABLES
+from fieldtally.session import changed_settings
 from fieldtally.sources.arrivals import arrived_between, spans
 from fieldtally.sources.source import Source
 from fieldtally.workspace import SHUFFLE_PARTITIONS_SETTING, new_folder, run_concurrently, shuffle_partitions
 
+# Streams remember every record they have seen, which outgrows the default on-heap state store.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 
 class TableUpdater(ABC):
     """A streaming job that applies each batch to the stored tables below ``root``."""
@@ -89,11 +100,10 @@ def replay(
 def _launch(spark: SparkSession, writer: DataStreamWriter, root: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger)
-    # A query takes its number of state partitions from the session as it starts, and each of them
-    # writes files in every batch.
-    configured = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
-    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, shuffle_partitions(spark))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)
+    # A query takes its state store and its number of state partitions from the session as it
+    # starts, and each of those partitions writes files in every batch.
+    with _starting:
+        settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()}
+        settings[SHUFFLE_PARTITIONS_SETTING] = str(shuffle_partitions(spark))
+        with changed_settings(spark, settings):
+            return writer.start()

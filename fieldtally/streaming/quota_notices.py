@@ -13,6 +13,7 @@ from fieldtally.policy import PER_REP
 from fieldtally.schemas import EMPLOYEE, text_columns
 from fieldtally.sinks.tables import StoredTable
 from fieldtally.streaming.queries import TableUpdater
+from fieldtally.workspace import materialize
 
 _MONTH = (*EMPLOYEE, "report_month")
 _NOTICE_SCHEMA = {
@@ -34,7 +35,7 @@ class QuotaNotices(TableUpdater):
     def __init__(self, spark: SparkSession, root: str, quota: int = PER_REP.quota):
         self.root = root
         self.quota = quota
-        self._notices = StoredTable(spark, f"{root}/notices", _NOTICE_SCHEMA)
+        self._notices = StoredTable(spark, f"{root}/notices", _NOTICE_SCHEMA, cluster_by=EMPLOYEE)
 
     def start(self, tests: DataFrame, interval: str | None = None) -> StreamingQuery:
         is_met_by = ", ".join(
@@ -57,13 +58,18 @@ class QuotaNotices(TableUpdater):
 
     def read(self) -> DataFrame:
         """The day each quota was reached. Corrections only ever move it earlier."""
-        return self.notices().groupBy(*_MONTH).agg(F.min("reached_day").alias("reached_day"))
+        return _earliest(self.notices(), "reached_day")
 
     def _has_begun(self, load: str) -> bool:
         return self._notices.has_load(load)
 
     def _take_in(self, load: str, batch: DataFrame) -> None:
-        announced = self.read().withColumnRenamed("reached_day", "announced_day")
+        batch = materialize(batch)
+        announced = _earliest(self._notices.read(batch), "announced_day")
         news = lookup(batch, announced, _MONTH).where("NOT reached_day <=> announced_day")
         kind = "IF(announced_day IS NULL, 'reached', 'corrected') AS kind"
         self._notices.append(news.selectExpr("*", kind, f"'{load}' AS load"), load)
+
+
+def _earliest(notices: DataFrame, name: str) -> DataFrame:
+    return notices.groupBy(*_MONTH).agg(F.min("reached_day").alias(name))

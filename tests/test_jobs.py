@@ -109,3 +109,9 @@ def test_live_metrics_part_merged_rows_and_recover_from_a_stop(spark, tmp_path,
         rows_after("late", late)
     assert rows_after("late", late) == [(1, 3), (2, 8)]
     assert rows_after("forms", forms) == [(1, 3), (2, 8)]
+
+    merges_again = load("again", user_tests=[upload("4", o_id="a")])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(KeyedTable, "merge", die)
+        rows_after("again", merges_again)
+    assert rows_after("overtakes", forms) == [(2, 18)] == rows_after("again", merges_again)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,14 +13,14 @@ from pyspark.errors import StreamingQueryException
 from fieldtally import Source
 from fieldtally.plans.common import month_to_date
 from fieldtally.schemas import INPUT_TABLES
-from fieldtally.session import STREAMING_SETTINGS
+from fieldtally.session import changed_settings
 from fieldtally.streaming.camp_sessions import CampSessions
 from fieldtally.streaming.daily_activity import DailyActivity
 from fieldtally.streaming.doctor_metrics import DoctorMetricsStream
 from fieldtally.streaming.ingest import DeviceUploads, RosterUploads
 from fieldtally.streaming.manager_board import ManagerBoard
 from fieldtally.streaming.quota_notices import QuotaNotices
-from tests.support import arrow_table, form, person, settings, stored_object, upload, values, write_inputs
+from tests.support import arrow_table, form, person, stored_object, upload, values, write_inputs
 
 
 @pytest.fixture
@@ -60,14 +61,26 @@ def deliver_and_die(deliver, monkeypatch):
 
 def test_a_record_lands_once_however_late_it_is_sent_again(spark, root, deliver):
     job = DeviceUploads(spark, root)
-    with settings(spark, STREAMING_SETTINGS):
-        deliver(job, user_tests=[upload("1"), upload("2", status_code=None), upload("3", camp_ts=None)])
-        deliver(job, user_tests=[upload("1", synced_ts=datetime(2030, 1, 1)), upload("1", is_deleted=1)])
+    deliver(job, user_tests=[upload("1"), upload("2", status_code=None), upload("3", camp_ts=None)])
+    deliver(job, user_tests=[upload("1", synced_ts=datetime(2030, 1, 1)), upload("1", is_deleted=1)])
     assert values(job.read(), "test_id") == [("1",)]
     reasons = [("1", "deleted"), ("2", "bad_status"), ("3", "no_date")]
     assert values(job.quarantine(), "test_id", "reason") == reasons
 
 
+def test_state_is_kept_in_rocksdb_unless_the_session_names_a_store(spark, root, deliver):
+    def recorded_settings(job) -> str:
+        deliver(job, user_tests=[upload("1")])
+        return Path(job.root, "checkpoint", "offsets", "0").read_text()
+
+    store = "spark.sql.streaming.stateStore.providerClass"
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    assert "RocksDBStateStoreProvider" in recorded_settings(DailyActivity(spark, f"{root}/default"))
+    assert spark.conf.get(store, None) is None
+    with changed_settings(spark, {store: on_heap}):
+        assert on_heap in recorded_settings(DailyActivity(spark, f"{root}/chosen"))
+
+
 def test_an_unreadable_roster_is_quarantined_and_the_stream_goes_on(spark, root, deliver):
     job = RosterUploads(spark, root)
     # The first bodies are broken on purpose.
@@ -106,7 +119,9 @@ def test_a_late_test_joins_two_sessions_across_a_month_end(spark, root, deliver,
     assert job.read().count() == 3
     deliver_and_die(job, user_tests=[upload("2", camp_ts=bridge), upload("3", camp_ts=datetime(2025, 6, 1))])
     deliver(job, user_tests=[])
-    assert values(job.read(), "session_start", "session_end", "tests") == [(first, last, 2), (apart, apart, 1)]
+    assert values(job.read(), "session_start", "session_end", "tests") == [
+        (first, last, 2), (apart, apart, 1)
+    ]
 
 
 def test_the_board_falls_when_two_bookings_merge(spark, tmp_path, root, deliver, deliver_and_die):

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import shutil
+from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from fieldtally import Period
+from fieldtally.functions.measures import sums
 from fieldtally.sinks import tables
 from fieldtally.sinks.tables import DatedTable, KeyedTable, StoredTable
 from tests.support import frame, values
@@ -19,6 +23,15 @@ def amounts(spark, **rows: int):
     return frame(spark, name=list(rows), amount=list(rows.values()))
 
 
+def after_retention(table, copy: Path) -> str:
+    """A copy of the table without the folders that it calls superseded."""
+    stale = table.superseded_folders()
+    shutil.copytree(
+        table.root, copy, ignore=lambda parent, names: [n for n in names if f"{parent}/{n}" in stale]
+    )
+    return str(copy)
+
+
 def test_a_load_is_appended_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA)
     assert values(table.read()) == []
@@ -42,7 +55,7 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
 
 def test_merges_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_LIVE_FOLDERS", 2)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["name"])
     table.replace(amounts(spark, a=1, b=1, c=1))
     table.merge(amounts(spark, b=2), deletes=amounts(spark, a=0, b=0), load="one")
     table.merge(amounts(spark, d=3), load="two")
@@ -52,11 +65,48 @@ def test_merges_survive_compaction(spark, tmp_path, monkeypatch):
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
     assert len(table.superseded_folders()) == 3
 
+    retained = KeyedTable(spark, after_retention(table, tmp_path / "retained"), SCHEMA, ["name"])
+    retained.merge(amounts(spark, a=9), load="one")
+    assert values(retained.read()) == values(table.read())
+
+
+def test_compaction_can_add_rows_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_FOLDERS", 2)
+    table = StoredTable(
+        spark, str(tmp_path), SCHEMA, combine=lambda rows: rows.groupBy("name").agg(*sums("amount"))
+    )
+    for load in "123":
+        table.append(amounts(spark, a=int(load)), load)
+    assert values(table.read()) == [("a", 6)]
+    assert values(table.read_load("3")) == [("a", 3)] and len(table.superseded_folders()) == 2
+
+
+def test_a_few_keys_are_read_without_the_rest(spark, tmp_path):
+    schema = {"tenant_id": "string", "name": "string"}
+    table = StoredTable(spark, str(tmp_path), schema, cluster_by=list(schema))
+    rows = spark.range(300_000, numPartitions=2).selectExpr(
+        "string(id % 3) AS tenant_id", "string(id % 9000) AS name"
+    )
+    table.append(rows)
+    found = table.read(frame(spark, tenant_id=["0", "1", "2"], name=["3", "7", "8000"]))
+    assert Counter(row.name for row in found.collect()) >= Counter({"3": 34, "7": 34, "8000": 33})
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 30_000
+    assert table.read(rows).count() == 300_000
+
 
 def test_replacing_a_period_also_clears_its_dates_that_have_no_rows(spark, tmp_path):
     march, april, may = (date(2025, month, 1) for month in (3, 4, 5))
-    table = DatedTable(spark, str(tmp_path), {"month": "date", "amount": "bigint"}, "month", ["amount"])
+    table = DatedTable(
+        spark, str(tmp_path / "table"), {"month": "date", "amount": "bigint"}, "month", ["amount"]
+    )
     first = frame(spark, month=[march, april, may], amount=[1, 1, 1])
     table.replace_period(first, Period.whole_months(march, may))
     table.replace_period(frame(spark, month=[may], amount=[2]), Period.whole_months(april, may))
     assert values(table.read()) == [(march, 1), (may, 2)]
+    assert [Path(folder).name for folder in table.superseded_folders()] == [f"month={april}", f"month={may}"]
+
+    table.replace_period(frame(spark, month=[march], amount=[3]), Period.whole_months(march))
+    assert len(table.superseded_folders()) == 1
+    table.root = after_retention(table, tmp_path / "retained")
+    assert values(table.read()) == [(march, 3), (may, 2)]
