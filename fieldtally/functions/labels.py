@@ -35,17 +35,3 @@ def label_variant(label: Column, number: Column) -> Column:
 def label_family(label: Column | str) -> Column:
     """A key that a label shares with all its variants, so different families never clash."""
     return F.regexp_replace(F.substring(label, 1, _NEVER_CUT), r"(_[0-9]*)+\z", "")
-
-
-def first_free_variants(wanted: Column) -> Column:
-    """For an array of labels, the first variant of each that is neither reserved nor taken."""
-
-    def take_next(taken: Column, label: Column) -> Column:
-        numbers = F.sequence(F.lit(0), F.size(taken) + 1)
-        variants = F.transform(numbers, lambda number: label_variant(label, number))
-        if_taken = F.when(F.array_contains(taken, label), F.get(F.array_except(variants, taken), 0))
-        return F.array_append(taken, F.coalesce(if_taken, label))
-
-    reserved = F.lit(list(RESERVED_LABELS)).cast("array<string>")
-    taken = F.aggregate(wanted, reserved, take_next)
-    return F.slice(taken, len(RESERVED_LABELS) + 1, F.size(wanted))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.labels import (
+    MAX_LABEL_LENGTH,
     RESERVED_LABELS,
-    first_free_variants,
     label_family,
     label_variant,
     safe_label,
@@ -33,10 +33,10 @@ def list_sections(waterfall: DataFrame) -> DataFrame:
         .where("has_rows")
     )
     proposals = materialize(per_tenant(names, _propose_labels, _flag_clashes))
-    return stack_rows(
-        proposals.where("NOT family_clashes").select("tenant_id", *_LABELLED),
-        _label_one_by_one(proposals.where("family_clashes")),
-    )
+    settled, clashing = proposals.where("NOT family_clashes"), proposals.where("family_clashes")
+    if not clashing.isEmpty():
+        settled = stack_rows(settled, materialize(_label_one_by_one(clashing)))
+    return settled.select("tenant_id", *_LABELLED)
 
 
 def split_into_sections(waterfall: DataFrame, sections: DataFrame) -> DataFrame:
@@ -71,9 +71,34 @@ def _flag_clashes(proposals: DataFrame, groups: Groups) -> DataFrame:
 
 
 def _label_one_by_one(clashing: DataFrame) -> DataFrame:
-    families = clashing.groupBy(*_FAMILY).agg(
-        F.expr("sort_array(collect_list(struct(section_no, rbm_name, wanted))) AS members")
-    )
-    labels = first_free_variants(F.col("members.wanted"))
-    members = F.arrays_zip("members.section_no", "members.rbm_name", labels)
-    return families.select("tenant_id", F.inline(members).alias(*_LABELLED))
+    """Here a label depends on all labels before it, so a family streams through one task in order.
+
+    Wishes that are cut to the same stem share a counter, and no variant is tried twice.
+    """
+
+    def label_families(batches):
+        family, taken, counters = None, set(), {}
+
+        def first_free(wanted: str) -> str:
+            label, digits = wanted, 1
+            while label in taken:
+                stem = wanted[: MAX_LABEL_LENGTH - 1 - digits]
+                number = counters.get((stem, digits), 10 ** (digits - 1))
+                if number < 10**digits:
+                    label, counters[stem, digits] = f"{stem}_{number}", number + 1
+                else:
+                    digits += 1
+            taken.add(label)
+            return label
+
+        for rows in batches:
+            labels = []
+            for *own_family, wanted in zip(rows.tenant_id, rows.family, rows.wanted):
+                if own_family != family:
+                    family, taken, counters = own_family, set(RESERVED_LABELS), {}
+                labels.append(first_free(wanted))
+            yield rows.assign(section_label=labels)
+
+    members = clashing.select(*_FAMILY, "wanted", *_LABELLED)
+    in_order = members.repartition(*_FAMILY).sortWithinPartitions(*_FAMILY, "section_no")
+    return in_order.mapInPandas(label_families, members.schema)

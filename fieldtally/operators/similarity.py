@@ -2,7 +2,9 @@
 
 Two texts within two edits of each other become equal when at most two characters are deleted from
 each, so those deletions serve as signatures, and few other texts share one. Their number grows with
-the square of the length. Long texts therefore use thirds instead: two edits leave one third intact.
+the square of the length. A long text is therefore cut into short pieces instead. Two edits leave
+one of any three pieces intact, so it is filed under its three rarest, and a title or address that
+many texts share brings none of them together.
 """
 
 from __future__ import annotations
@@ -10,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.operators.joins import stack_rows
+from fieldtally.operators.grouping import first_rows
+from fieldtally.operators.joins import lookup, stack_rows
 from fieldtally.workspace import shuffle_partitions
 
 MAX_EDITS = 2
 
-_LONGEST_SHORT_TEXT = 64
+_LONGEST_SHORT_TEXT = 32
+_PIECE_LENGTH = 4
 
 
 def near_matches(wanted: DataFrame, known: DataFrame, scope: list[str]) -> DataFrame:
@@ -25,14 +29,9 @@ def near_matches(wanted: DataFrame, known: DataFrame, scope: list[str]) -> DataF
     The result adds ``distance``. Signatures travel with a hash in place of their text; a collision
     could only add a pair to compare.
     """
-    hashes = {"scope_hash": F.xxhash64(*scope), "text_hash": F.xxhash64(*scope, "text")}
-    wanted, known = (side.select(*scope, "text").withColumns(hashes) for side in (wanted, known))
-    offers = _signatures(known, slack=0).withColumnRenamed("text_hash", "match_hash")
-    # Spark's size estimate does not see an explode, so it must not pick a side to broadcast.
-    candidates = _signatures(wanted, slack=MAX_EDITS).join(offers.hint("merge"), "signature")
+    wanted, known = _with_hashes(wanted, scope), _with_hashes(known, scope)
     return (
-        candidates.select("text_hash", "match_hash")
-        .distinct()
+        candidate_pairs(wanted, known, scope)
         .join(wanted, "text_hash")
         .join(known.selectExpr(*scope, "text AS match", "text_hash AS match_hash"), [*scope, "match_hash"])
         .select(*scope, "text", "match", F.levenshtein("text", "match", MAX_EDITS).alias("distance"))
@@ -40,13 +39,26 @@ def near_matches(wanted: DataFrame, known: DataFrame, scope: list[str]) -> DataF
     )
 
 
-def _signatures(texts: DataFrame, slack: int) -> DataFrame:
-    """The signatures to look under for texts up to ``slack`` characters longer or shorter."""
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "text_hash")
-    return stack_rows(
-        _deletions(spread.where(f"length(text) <= {_LONGEST_SHORT_TEXT + slack}")),
-        _thirds(spread.where(f"length(text) > {_LONGEST_SHORT_TEXT - slack}"), slack),
+def candidate_pairs(wanted: DataFrame, known: DataFrame, scope: list[str]) -> DataFrame:
+    """The pairs that `near_matches` compares, as ``text_hash`` and ``match_hash``."""
+    tasks = shuffle_partitions(wanted.sparkSession)
+    wanted, known = (_with_hashes(side, scope).repartition(tasks, "text_hash") for side in (wanted, known))
+    offers = stack_rows(
+        _deletions(known.where(f"length(text) <= {_LONGEST_SHORT_TEXT}")),
+        _rarest(_pieces(known.where(f"length(text) > {_LONGEST_SHORT_TEXT}"), slack=0)),
+    )
+    probes = stack_rows(
+        _deletions(wanted.where(f"length(text) <= {_LONGEST_SHORT_TEXT + MAX_EDITS}")),
+        _pieces(wanted.where(f"length(text) > {_LONGEST_SHORT_TEXT - MAX_EDITS}"), slack=MAX_EDITS),
     )
+    # Spark's size estimate does not see an explode, so it must not pick a side to broadcast.
+    pairs = probes.join(offers.withColumnRenamed("text_hash", "match_hash").hint("merge"), "signature")
+    return pairs.select("text_hash", "match_hash").distinct()
+
+
+def _with_hashes(texts: DataFrame, scope: list[str]) -> DataFrame:
+    hashes = {"scope_hash": F.xxhash64(*scope), "text_hash": F.xxhash64(*scope, "text")}
+    return texts.select(*scope, "text").withColumns(hashes)
 
 
 def _deletions(texts: DataFrame) -> DataFrame:
@@ -66,12 +78,16 @@ def _deletions(texts: DataFrame) -> DataFrame:
     )
 
 
-def _thirds(texts: DataFrame, slack: int) -> DataFrame:
-    """Each third, cut as for every length within the slack and moved by as much either way."""
-    piece = "substr(text, int(greatest(third * (whole DIV 3) + shift, 0)) + 1, int(whole DIV 3))"
+def _pieces(texts: DataFrame, slack: int) -> DataFrame:
+    """Each piece with its place, also as cut up to ``slack`` characters earlier or later."""
+    piece = f"rpad(substr(text, start + shift, {_PIECE_LENGTH}), {_PIECE_LENGTH})"
     return (
-        texts.selectExpr("*", f"explode(sequence(length(text) - {slack}, length(text) + {slack})) AS whole")
-        .selectExpr("*", "explode(sequence(0, 2)) AS third")
-        .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS shift")
-        .selectExpr("text_hash", f"xxhash64(scope_hash, whole, third, {piece}) AS signature")
+        texts.selectExpr("*", f"explode(sequence(1, length(text) + {slack}, {_PIECE_LENGTH})) AS start")
+        .selectExpr("*", f"explode(sequence(greatest(-{slack}, 1 - start), {slack})) AS shift")
+        .selectExpr("text_hash", f"xxhash64(scope_hash, start, {piece}) AS signature")
     )
+
+
+def _rarest(pieces: DataFrame) -> DataFrame:
+    counted = lookup(pieces, pieces.groupBy("signature").count().hint("merge"), ["signature"])
+    return first_rows(counted, ["text_hash"], ["count", "signature"], MAX_EDITS + 1).drop("count")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import random
+import string
 
 from fieldtally.operators.graphs import ancestors, component_roots
-from fieldtally.operators.similarity import near_matches
+from fieldtally.operators.similarity import candidate_pairs, near_matches
 from tests.support import frame, values
 
 
@@ -50,7 +51,7 @@ def test_no_text_within_two_edits_is_missed_at_any_length(spark):
             characters[start : start + dice.randint(0, 1)] = dice.choice(["", "a", "😀"])
         return "".join(characters)
 
-    lengths = [0, 1, 2, 3, 5, 9, 62, 63, 64, 65, 66, 67, 68, 150]
+    lengths = [0, 1, 2, 3, 5, 9, 30, 31, 32, 33, 34, 35, 36, 62, 63, 64, 65, 66, 67, 68, 150]
     known = sorted({"".join(dice.choices("ab😀 ", k=length)) for length in lengths * 2})
     wanted = sorted({edited(text) for text in known * 8})
     distances = {
@@ -66,3 +67,13 @@ def test_no_text_within_two_edits_is_missed_at_any_length(spark):
     )
     expected = sorted((*pair, distance) for pair, distance in distances.items() if distance <= 2)
     assert values(found, "text", "match", "distance") == expected
+
+
+def test_a_title_that_all_names_share_pairs_none_of_them(spark):
+    dice = random.Random(6)
+    title = "Senior Regional Business Manager for the Greater Metropolitan Area, "
+    names = [title + "".join(dice.choices(string.ascii_lowercase, k=12)) for _ in range(1000)]
+    wanted = frame(spark, scope=["t"] * 1000, text=[name.replace("Regional", "Regionel") for name in names])
+    assert 1000 <= candidate_pairs(
+        wanted, frame(spark, scope=["t"] * 1000, text=names), ["scope"]
+    ).count() < 1200

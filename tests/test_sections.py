@@ -10,7 +10,8 @@ import pytest
 from fieldtally.functions.labels import RESERVED_LABELS
 from fieldtally.operators.grouping import MAX_ROWS_PER_KEY_SETTING
 from fieldtally.operators.sections import list_sections
-from tests.support import frame, settings
+from fieldtally.session import changed_settings
+from tests.support import frame
 
 
 def labels_of(spark, names_by_tenant: dict[str, list[str]]) -> dict[str, list[str]]:
@@ -62,5 +63,11 @@ def test_each_section_takes_its_first_free_variant(spark, max_rows):
         tenant: [name + " " * place for place, name in enumerate(names)]
         for tenant, names in wishes.items()
     }
-    with settings(spark, {MAX_ROWS_PER_KEY_SETTING: str(max_rows)}):
+    with changed_settings(spark, {MAX_ROWS_PER_KEY_SETTING: str(max_rows)}):
         assert labels_of(spark, padded) == expected
+
+
+def test_twenty_thousand_clashing_names_are_labelled(spark):
+    stem = "x" * 31
+    labels = labels_of(spark, {"t": [f"{stem}{n}" for n in range(20_000)] + [f"{stem[:29]}_1"]})["t"]
+    assert labels == [stem, *(f"{stem[: 30 - len(str(n))]}_{n}" for n in range(1, 20_001))]
