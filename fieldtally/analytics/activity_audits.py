@@ -71,11 +71,17 @@ def judge_forms(rx: DataFrame, tenants: DataFrame) -> DataFrame:
     return parsed.selectExpr(*RX, verdict)
 
 
-def verdict_shares(judged: DataFrame) -> DataFrame:
-    """How many of each tenant's forms got each verdict, as a count and as a share."""
-    counts = judged.groupBy("tenant_id", "verdict").agg(F.count("*").alias("row_count"))
+def screen_forms(rx: DataFrame, tenants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The faulty ones of `judge_forms`, and each tenant's count and share of forms by verdict.
+
+    Forms are parsed once. All but the faulty ones are reduced to counts before anything is stored.
+    """
+    kept = F.when(F.col("verdict").isin(*FAULTY_VERDICTS), F.struct(*RX)).alias("form")
+    screened = materialize(judge_forms(rx, tenants).groupBy("tenant_id", "verdict", kept).count())
+    faulty = screened.where("form IS NOT NULL").selectExpr("form.*", "verdict", "explode(sequence(1, count))")
+    counts = screened.groupBy("tenant_id", "verdict").agg(F.sum("count").alias("row_count"))
     all_forms = F.sum("row_count").over(Window.partitionBy("tenant_id"))
-    return counts.withColumn("share", F.col("row_count") / all_forms)
+    return faulty.select(*JUDGED_FORM_SCHEMA), counts.withColumn("share", F.col("row_count") / all_forms)
 
 
 def miscredited_bookings(visits: DataFrame, entries: DataFrame) -> DataFrame:

@@ -15,17 +15,19 @@ from fieldtally.operators.joins import lookup
 from fieldtally.schemas import BOOKING
 from fieldtally.workspace import materialize
 
-# A track record counts for as much as its fallback once it covers this many tests.
-_PRIOR_TESTS = 10
-# The fallback of a tenant without any track record.
+# A track record counts for as much as its fallback once it covers this many bookings.
+_PRIOR_BOOKINGS = 3
+# What is predicted when there is no past at all.
 _PRIOR_RX_PER_TEST = 1.0
+# A booking counts half if the logarithm of its yield is this far from the usual one.
+_HALF_WEIGHT_DISTANCE = 1.5
 
 _FEATURES = (
     "log1p(tests)",
     "log1p(datediff(last_day, first_day))",
-    "log1p(tests * tenant_rate)",
-    "log1p(tests * employee_rate)",
-    "log1p(tests * doctor_rate)",
+    "tenant_yield",
+    "employee_yield",
+    "doctor_yield",
 )
 
 
@@ -52,7 +54,9 @@ def booking_outcomes(tests: DataFrame, entries: DataFrame) -> DataFrame:
 def predict_yield(tests: DataFrame, entries: DataFrame, since: date, model_path: str) -> DataFrame:
     """Score the bookings that began on or after ``since`` with a model of the earlier ones.
 
-    The model is linear in logarithms, so a few huge or mistyped counts cannot pull it far.
+    The model is linear in logarithms. No count is cut off or left out, but a booking weighs less the
+    further its yield lies from the median, as under a Cauchy loss. So a few huge or mistyped counts
+    pull neither the model nor anybody's track record.
     """
     bookings = materialize(
         booking_outcomes(tests, entries).withColumn("is_past", F.col("first_day") < since)
@@ -61,35 +65,37 @@ def predict_yield(tests: DataFrame, entries: DataFrame, since: date, model_path:
     if bookings.where("is_past").isEmpty():
         return bookings.select(*result, (F.col("tests") * _PRIOR_RX_PER_TEST).alias("predicted_rx"))
 
-    rated = bookings.selectExpr(
-        "*",
-        "IF(is_past, tests, 0) AS past_tests",
-        "IF(is_past, least(greatest(actual_rx, 0), 10 * (tests + 1)), 0) AS past_rx",
-    )
+    rated = bookings.withColumn("label", F.expr("IF(is_past, log1p(greatest(actual_rx, 0)), 0)"))
+    rated = rated.withColumn("own_yield", F.expr("label - log1p(tests)"))
+    usual = rated.where("is_past").agg(F.round(F.approx_percentile("own_yield", 0.5), 1)).first()[0]
+    distance = (F.col("own_yield") - usual) / _HALF_WEIGHT_DISTANCE
+    rated = rated.withColumn("weight", F.when(F.col("is_past"), 1 / (1 + distance**2)).otherwise(0.0))
     history = rated.where("is_past")
-    for rate, key, fallback in (
-        ("tenant_rate", ["tenant_id"], f"double({_PRIOR_RX_PER_TEST})"),
-        ("employee_rate", ["tenant_id", "employee"], "tenant_rate"),
-        ("doctor_rate", ["tenant_id", "doctor"], "tenant_rate"),
+    for name, key, fallback in (
+        ("tenant_yield", ["tenant_id"], f"double({usual})"),
+        ("employee_yield", ["tenant_id", "employee"], "tenant_yield"),
+        ("doctor_yield", ["tenant_id", "doctor"], "tenant_yield"),
     ):
-        rated = _with_rate(rated, history, key, rate, fallback)
-    examples = with_features(materialize(rated), _FEATURES).withColumn("label", F.log1p("past_rx"))
+        rated = _with_track_record(rated, history, key, name, fallback)
+    examples = with_features(materialize(rated), _FEATURES)
 
-    model = fit_and_save(LinearRegression(regParam=0.001), examples.where("is_past"), model_path)
+    # Unscaled, a track record that differs only by leaving its own booking out cannot gain weight.
+    learner = LinearRegression(regParam=0.01, standardization=False, weightCol="weight")
+    model = fit_and_save(learner, examples.where("is_past"), model_path)
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_rx")
     return model.transform(examples.where("NOT is_past")).select(*result, predicted)
 
 
-def _with_rate(
+def _with_track_record(
     bookings: DataFrame, history: DataFrame, key: Sequence[str], name: str, fallback: str
 ) -> DataFrame:
-    """Add the Rx per test of the key's other past bookings, so no booking sees its own outcome."""
+    """Add the mean yield of the key's other past bookings, so no booking sees its own outcome."""
     record = history.groupBy(*key).agg(
-        F.sum("past_rx").alias("key_rx"), F.sum("past_tests").alias("key_tests")
+        F.expr("sum(weight * own_yield) AS key_yield"), F.sum("weight").alias("key_weight")
     )
-    rate = F.expr(
-        f"(key_rx - past_rx + {_PRIOR_TESTS} * {fallback})"
-        f" / (key_tests - past_tests + {_PRIOR_TESTS})"
+    mean = F.expr(
+        f"(key_yield - weight * own_yield + {_PRIOR_BOOKINGS} * {fallback})"
+        f" / (key_weight - weight + {_PRIOR_BOOKINGS})"
     )
     with_record = lookup(bookings, record, key)
-    return with_record.withColumn(name, F.coalesce(rate, F.expr(fallback))).drop("key_rx", "key_tests")
+    return with_record.withColumn(name, F.coalesce(mean, F.expr(fallback))).drop("key_yield", "key_weight")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldtally.analytics import activity_audits, hierarchy_audits
 from fieldtally.operators.tenants import tenant_settings
@@ -23,15 +22,13 @@ def test_rejection_funnel(spark: SparkSession, folder: str, as_of: date = AS_OF)
     return activity_audits.rejection_funnel(data.inputs.read("user_tests"), settings, data.period)
 
 
-def rx_entry_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine the forms whose product entry cannot be read, and count all by verdict."""
+def rx_entry_quality(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Count the forms by verdict, and quarantine those whose entry cannot be read in ``output``."""
     data = month_to_date(spark, folder)
-    judged = materialize(activity_audits.judge_forms(data.inputs.read("rx"), data.tenants))
-    quarantine = StoredTable(
-        spark, new_folder(spark, "rx-quarantine"), activity_audits.JUDGED_FORM_SCHEMA
-    )
-    quarantine.replace(judged.where(F.col("verdict").isin(*activity_audits.FAULTY_VERDICTS)))
-    return activity_audits.verdict_shares(judged)
+    faulty, shares = activity_audits.screen_forms(data.inputs.read("rx"), data.tenants)
+    quarantine = output or new_folder(spark, "rx-quarantine")
+    StoredTable(spark, quarantine, activity_audits.JUDGED_FORM_SCHEMA).replace(faulty)
+    return shares
 
 
 def rx_credit_audit(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

@@ -21,8 +21,8 @@ def month_to_date(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Fiel
     return FieldData(Inputs.from_folder(spark, folder), Period.month_to_date(as_of))
 
 
-def history_period(as_of: date) -> Period:
-    year, month = divmod(as_of.year * 12 + as_of.month - HISTORY_MONTHS, 12)
+def history_period(as_of: date, months: int = HISTORY_MONTHS) -> Period:
+    year, month = divmod(as_of.year * 12 + as_of.month - months, 12)
     return Period.whole_months(date(year, month + 1, 1), as_of)
 
 

@@ -85,9 +85,9 @@ def doctor_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return doctors.identity_clusters(read_table(spark, folder, "user_tests"))
 
 
-def approx_monthly_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Store daily sketches, then estimate distinct tests, doctors and employees from them."""
-    daily = StoredTable(spark, new_folder(spark, "reach"), sketches.REACH_SKETCH_SCHEMA)
+def approx_monthly_reach(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store daily sketches in ``output``, and estimate distinct tests, doctors and employees from them."""
+    daily = StoredTable(spark, output or new_folder(spark, "reach"), sketches.REACH_SKETCH_SCHEMA)
     daily.replace(sketches.daily_reach_sketches(read_table(spark, folder, "user_tests")))
     return sketches.reach_by_month(daily.read())
 

@@ -9,15 +9,19 @@ from datetime import date, datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from fieldtally import Period
 from fieldtally.analytics import sketches
 from fieldtally.models.quota_miss import predict_misses
 from fieldtally.models.rx_yield import predict_yield
+from fieldtally.models.segments import SEGMENT_SCHEMA
 from fieldtally.operators.activity import product_entries
 from fieldtally.plans import insights, predictions
-from fieldtally.plans.common import AS_OF, history_period, month_to_date, read_table
+from fieldtally.plans.common import AS_OF, history_period, month_to_date
+from fieldtally.sinks.tables import StoredTable
 from tests.support import form, person, records, run_sql, stated, upload, values, write_inputs
 
 REACH = {"tests": "test_id", "doctors": "doctor_id", "employees": "emp_id"}
@@ -49,7 +53,8 @@ def test_reach_is_within_five_percent(spark, folder):
 def test_reach_can_be_asked_for_any_days(spark, tmp_path):
     tests = [upload(test_id, day, doctor_id=None) for test_id, day in zip(["", "a", "a", "b"], range(1, 5))]
     folder = write_inputs(tmp_path, user_tests=tests)
-    daily = sketches.daily_reach_sketches(read_table(spark, folder, "user_tests"))
+    insights.approx_monthly_reach(spark, folder, output=f"{folder}/sketches")
+    daily = StoredTable(spark, f"{folder}/sketches", sketches.REACH_SKETCH_SCHEMA).read()
     assert values(sketches.reach_in(daily, Period.month_to_date(date(2025, 6, 3)))) == [("t", 2, 0, 1)]
 
 
@@ -118,15 +123,36 @@ def test_segments_explain_most_of_the_spread_between_doctors(spark, folder):
     assert doctors.groupby(traits).segment.nunique().max() == 1
 
 
-def test_models_cope_with_a_single_example(spark, tmp_path):
+def test_models_cope_with_a_single_example_and_are_kept_where_asked(spark, tmp_path):
     folder = write_inputs(
         tmp_path,
         roster=[person("e", "M", "MR")],
         user_tests=[upload("1"), upload("2", o_id="past", camp_ts=datetime(2025, 5, 2))],
         rx=[form("3|1"), form("-4|1", o_id="past")],
     )
-    misses = predictions.quota_miss_prediction(spark, folder)
+    misses = predictions.quota_miss_prediction(spark, folder, output=f"{folder}/misses", training_months=12)
     assert values(misses, "camps_so_far", "missed", "miss_probability") == [(1, True, 1.0)]
-    yields = predictions.rx_yield_model(spark, folder)
+    assert LogisticRegressionModel.load(f"{folder}/misses").numFeatures == 5
+
+    yields = predictions.rx_yield_model(spark, folder, output=f"{folder}/yields")
     assert values(yields, "o_id", "tests", "actual_rx", "predicted_rx") == [("o", 1, 3, 0.0)]
-    assert values(predictions.doctor_segments(spark, folder), "camp_days", "segment") == [(2, 0)]
+    assert LinearRegressionModel.load(f"{folder}/yields").intercept == 0
+
+    segments = predictions.doctor_segments(spark, folder, output=f"{folder}/segments")
+    assert values(segments, "camp_days", "segment") == [(2, 0)]
+    assert values(
+        StoredTable(spark, f"{folder}/segments", SEGMENT_SCHEMA).read(), "segment", "doctors"
+    ) == [(0, 1)]
+
+
+def test_high_yields_are_learnt_and_a_mistyped_one_is_not(spark, tmp_path):
+    past = {f"past-{n}": 95 + n % 10 for n in range(40)} | {"mistyped": 2_000_000_000}
+    tests = [
+        upload("1", o_id=o_id, doctor_id=o_id[-1], emp_id=o_id[-2], camp_ts=datetime(2025, 5, 2))
+        for o_id in past
+    ]
+    forms = [form(f"{count}|1", o_id=o_id) for o_id, count in past.items()]
+    folder = write_inputs(tmp_path, user_tests=[*tests, upload("1")], rx=[*forms, form("1|1")])
+    assert values(predictions.rx_yield_model(spark, folder), "predicted_rx") == [
+        (pytest.approx(100, rel=0.2),)
+    ]
