@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from fieldtally.field_data import FieldData
 from fieldtally.jobs.extract import ActivityExtract
-from fieldtally.jobs.handouts import export_flat_report, publish_sections
+from fieldtally.jobs.handouts import export_flat_report, export_tenant_sheets, publish_sections
 from fieldtally.jobs.history import backfill_history
 from fieldtally.jobs.latest_tests import LatestTests
 from fieldtally.jobs.live_metrics import LiveMetrics
@@ -21,8 +23,8 @@ from fieldtally.jobs.rosters import RosterSnapshot, SyncedRoster
 from fieldtally.period import Period
 from fieldtally.plans.catalog import NAMED_QUERIES
 from fieldtally.policy import POLICIES
-from fieldtally.session import STREAMING_SETTINGS, build_session
-from fieldtally.sinks.report_store import FILE_FORMATS
+from fieldtally.session import build_session
+from fieldtally.sinks.report_store import FILE_FORMATS, ReportStore
 from fieldtally.sources.inputs import ACTIVITY_TABLES, Inputs
 from fieldtally.sources.roster_documents import DOCUMENT_SUFFIX, list_documents
 from fieldtally.streaming.camp_sessions import CampSessions
@@ -34,8 +36,6 @@ from fieldtally.streaming.quota_notices import QuotaNotices
 
 Command = Callable[[FieldData, argparse.Namespace], None]
 
-_PREVIEW_ROWS = 50
-
 # Each streaming job with the input tables it reads as streams.
 _STREAMS = {
     "test-ingest": (DeviceUploads, ["user_tests"]),
@@ -58,9 +58,6 @@ def report(data: FieldData, args: argparse.Namespace) -> None:
         inputs = inputs.for_policy(POLICIES[args.only_policy])
     if args.from_extract:
         inputs = ActivityExtract(inputs.spark, args.from_extract).feed(inputs, data.period)
-    # A missing column would read as null, and an empty report would replace a good one.
-    inputs.check("tenant_config", "registry", "roster" if args.stored_roster else "roster_files")
-    inputs.check(*ACTIVITY_TABLES)
     options = {
         "policy": POLICIES.get(args.as_policy),
         "file_format": args.format,
@@ -71,7 +68,16 @@ def report(data: FieldData, args: argparse.Namespace) -> None:
         store = run_reports_in_waves(inputs, args.output, args.as_of, **waves, **options)
     else:
         store = run_reports(inputs, args.output, args.as_of, **options)
-    _preview(store.failures())
+    _print(store.failures().orderBy("tenant_id"))
+
+
+def locate(data: FieldData, args: argparse.Namespace) -> None:
+    """List each tenant's name and the folders of its current report."""
+    store = ReportStore(data.inputs.spark, args.output)
+    if args.superseded:
+        sys.stdout.writelines(f"{folder}\n" for folder in store.superseded_folders())
+    else:
+        _print(store.locations(args.tenant).orderBy("tenant_id", "table_name"))
 
 
 def sections(data: FieldData, args: argparse.Namespace) -> None:
@@ -80,8 +86,8 @@ def sections(data: FieldData, args: argparse.Namespace) -> None:
 
 
 def flat_report(data: FieldData, args: argparse.Namespace) -> None:
-    """Write all employees with their doctor slots as one flat table."""
-    export_flat_report(data, args.output)
+    """Write all employees with their doctor slots as one flat table, or as one for each tenant."""
+    (export_tenant_sheets if args.per_tenant else export_flat_report)(data, args.output)
 
 
 def history(data: FieldData, args: argparse.Namespace) -> None:
@@ -96,7 +102,7 @@ def extract(data: FieldData, args: argparse.Namespace) -> None:
 
 def list_rosters(data: FieldData, args: argparse.Namespace) -> None:
     """List the documents in the roster store."""
-    _deliver(list_documents(data.inputs.read("roster_files"), args.suffix), args.output)
+    _deliver(list_documents(data.inputs.roster_objects(), args.suffix), args.output)
 
 
 def load_rosters(data: FieldData, args: argparse.Namespace) -> None:
@@ -137,8 +143,12 @@ def query(data: FieldData, args: argparse.Namespace) -> None:
     if not args.data or args.sources:
         raise SystemExit("a named query reads its tables from --data, not from --sources")
     run = NAMED_QUERIES[args.name]
-    dated = {"as_of": data.period.last_day} if "as_of" in inspect.signature(run).parameters else {}
-    _deliver(run(data.inputs.spark, args.data, **dated), args.output)
+    accepted = inspect.signature(run).parameters
+    if args.side_output and "output" not in accepted:
+        raise SystemExit(f"{args.name} keeps nothing beside its result")
+    options = {"as_of": data.period.last_day, "output": args.side_output}
+    given = {name: value for name, value in options.items() if name in accepted}
+    _deliver(run(data.inputs.spark, args.data, **given), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -171,7 +181,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--stop-after", type=int, help="with --job: stop after this many waves")
 
     add(sections, by_tenant=True)("--format", choices=FILE_FORMATS, default="parquet")
-    add(flat_report)
+    add(locate, by_tenant=True)("--superseded", action="store_true", help="list what can be removed instead")
+    add(flat_report)("--per-tenant", action="store_true", help="CSV, with each tenant's own columns")
 
     option = add(history)
     option("--first-month", type=_month, required=True, metavar="YYYY-MM")
@@ -188,19 +199,21 @@ def build_parser() -> argparse.ArgumentParser:
     option("name", choices=[*_STREAMS, *_PERIOD_STREAMS])
     option("--interval", help="keep running with a batch this often, such as '1 minute'")
 
-    add(query, needs_output=False)("name", choices=sorted(NAMED_QUERIES), metavar="NAME")
+    option = add(query, needs_output=False)
+    option("name", choices=sorted(NAMED_QUERIES), metavar="NAME")
+    option("--side-output", help="folder for the query's model, sketches, profiles or quarantine")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
-    if not args.data and not args.sources:
+    if not (args.data or args.sources or args.command is locate):
         parser.error("say where the input tables are with --data, --sources or both")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fieldtally").setLevel(logging.INFO)
 
-    spark = build_session(args.master, STREAMING_SETTINGS if args.command is stream else None)
+    spark = build_session(args.master)
     inputs = Inputs.from_folder(spark, args.data) if args.data else Inputs(spark, {})
     if args.sources:
         inputs = inputs.with_settings(args.sources)
@@ -222,12 +235,15 @@ def _whole_month(data: FieldData) -> FieldData:
     return FieldData(data.inputs, Period.whole_months(data.period.first_day))
 
 
-def _preview(rows: DataFrame) -> None:
-    rows.show(_PREVIEW_ROWS, truncate=False)
+def _print(rows: DataFrame) -> None:
+    """All rows as CSV, fetched one partition at a time."""
+    out = csv.writer(sys.stdout, lineterminator="\n")
+    out.writerow(rows.columns)
+    out.writerows(rows.toLocalIterator())
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        _preview(rows)
+        _print(rows)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.field_data import FieldData
 from fieldtally.operators import employee_report
-from fieldtally.operators.metrics import attach_totals, total_by_employee
 from fieldtally.operators.report import build_sections
 from fieldtally.policy import POLICIES
 from fieldtally.schemas import EMPLOYEE
 from fieldtally.sinks.report_store import ReportStore
+from fieldtally.sinks.sheets import write_sheets
 from fieldtally.sinks.tables import StoredTable
+from fieldtally.sources.inputs import WATERFALL_TABLES
 from fieldtally.sources.roster_documents import OK
 from fieldtally.workspace import materialize
 
@@ -19,8 +21,9 @@ from fieldtally.workspace import materialize
 def publish_sections(data: FieldData, output: str, file_format: str = "parquet") -> ReportStore:
     """Replace each tenant's extracts with one per region of its waterfall under its own policy.
 
-    ``output`` must be a folder of its own, since what is published there has no other tables.
+    Raises ValueError if ``output`` holds whole reports, whose other tables this would hide.
     """
+    data.inputs.check(*WATERFALL_TABLES)
     store = ReportStore(data.inputs.spark, output, file_format)
     store.publish(
         build_sections(data.nodes, list(POLICIES.values())),
@@ -32,11 +35,18 @@ def publish_sections(data: FieldData, output: str, file_format: str = "parquet")
 
 def export_flat_report(data: FieldData, output: str) -> StoredTable:
     """Write all tenants' employees with their doctor slots as one flat table, ordered by id."""
-    metrics = materialize(data.doctor_metrics)
-    staff = materialize(attach_totals(data.employees, total_by_employee(metrics)))
-    width = employee_report.slots_per_line(staff)
-    schema = dict(employee_report.wide_schema(width))
-    del schema["roster_order"]
-    export = StoredTable(data.inputs.spark, output, schema)
-    export.replace(employee_report.spread_doctors(staff, metrics, width).orderBy(*EMPLOYEE, "line_no"))
+    nested = _nested_report(data)
+    slot_count = nested.agg(F.max(F.size("doctors"))).first()[0] or 0
+    export = StoredTable(data.inputs.spark, output, employee_report.wide_schema(slot_count))
+    export.replace(employee_report.spread_doctors(nested.orderBy(*EMPLOYEE), slot_count))
     return export
+
+
+def export_tenant_sheets(data: FieldData, output: str) -> None:
+    """Write the flat report as a CSV table per tenant, with its own roster attributes as columns."""
+    write_sheets(*employee_report.tenant_sheets(_nested_report(data)), ["emp_id"], output)
+
+
+def _nested_report(data: FieldData) -> DataFrame:
+    data.inputs.check(*WATERFALL_TABLES, "rx")
+    return materialize(employee_report.nest_doctors(data.employees, data.doctor_metrics))

@@ -17,7 +17,7 @@ from fieldtally.operators.tenants import scope_to_tenants
 from fieldtally.period import Period
 from fieldtally.policy import DEFAULT_POLICY, POLICIES, Policy
 from fieldtally.sinks.report_store import ReportStore
-from fieldtally.sources.inputs import Inputs
+from fieldtally.sources.inputs import ACTIVITY_TABLES, Inputs
 from fieldtally.sources.roster_documents import OK
 from fieldtally.workspace import materialize, run_concurrently
 
@@ -57,6 +57,7 @@ def prepare_run(
     inputs: Inputs, period: Period, policy: Policy | None = None, stored_roster: bool = False
 ) -> PreparedRun:
     """Load the rosters and aggregate the activity. `run_reports` describes the arguments."""
+    inputs.check("tenant_config", "registry", "roster" if stored_roster else "roster_files", *ACTIVITY_TABLES)
     data = FieldData(inputs.under_policy(policy) if policy else inputs, period)
 
     def load_rosters() -> list[DataFrame]:
@@ -96,7 +97,8 @@ def run_reports(
     """Publish the month-to-date report of every tenant in ``inputs``.
 
     A tenant whose roster is missing or unreadable stops no other: it keeps its earlier report and
-    is listed by `ReportStore.failures`. Tenants outside the run are left alone.
+    is listed by `ReportStore.failures`. Tenants outside the run are left alone. A source that lacks
+    a column raises `SourceMismatch` before anything is written.
 
     Args:
         inputs: The input tables. Narrow them to run for one tenant or one policy's tenants.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldtally.functions.json_text import json_members, last_of_each_name
 from fieldtally.functions.roles import policy_setting, title_is
 from fieldtally.operators.grouping import Groups, per_key
 from fieldtally.operators.joins import lookup
@@ -21,8 +22,7 @@ SLOT_FIELDS = {
 }
 _TEXT_FIELDS = ("doctor_name", "doctor_id")
 
-# An employee with more doctors than this continues on further lines of the flat report.
-MAX_SLOTS_PER_LINE = 128
+_FEWEST_SLOTS = 8
 
 OFF_ROLE_SCHEMA = {
     **text_columns(*EMPLOYEE, "mr_name", "mr_designation", "hq"),
@@ -53,64 +53,83 @@ def assign_doctor_slots(metrics: DataFrame) -> DataFrame:
     return slots.select(*EMPLOYEE, "doctor_index", *SLOT_FIELDS)
 
 
-def nest_doctors(employees: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Every employee with total camps and the list of their doctor slots, idle ones included.
-
-    One value holds all of an employee's doctors. `spread_doctors` has no such limit.
-    """
+def nest_doctors(employees: DataFrame, metrics: DataFrame, *further: str) -> DataFrame:
+    """Every employee with total camps and the list of their doctor slots, idle ones included."""
     slot = F.expr(
         f"struct(struct({', '.join(_SLOT_ORDER)}), struct({', '.join(SLOT_FIELDS)}) AS fields)"
     )
-    activity = metrics.groupBy(*EMPLOYEE).agg(
+    activity = metrics.where("emp_id IS NOT NULL").groupBy(*EMPLOYEE).agg(
         F.sum("doc_total_camps").alias("total_camps"),
         F.sort_array(F.collect_list(slot)).alias("slots"),
     )
-    return employees.join(activity, list(EMPLOYEE), "left").selectExpr(
-        *_ROSTER_COLUMNS, "total_camps", "coalesce(slots.fields, array()) AS doctors"
+    return (
+        employees.select(*_ROSTER_COLUMNS, *further)
+        .join(activity, list(EMPLOYEE), "left")
+        .selectExpr(*_ROSTER_COLUMNS, "total_camps", "coalesce(slots.fields, array()) AS doctors", *further)
     )
 
 
-def slots_per_line(staff: DataFrame) -> int:
-    """How many slots the flat report needs for these employees with their totals."""
-    return min(staff.agg(F.max("slots")).first()[0] or 0, MAX_SLOTS_PER_LINE)
+def slot_counts(staff: DataFrame) -> DataFrame:
+    """Each tenant's number of ``employees``, and the ``slot_count`` of its flat report.
+
+    That is what its busiest employee needs, rounded up to a power of two. So it depends on the
+    tenant alone, and yet any number of tenants is written with a handful of schemas.
+    """
+    needed = f"greatest(max(slots), {_FEWEST_SLOTS})"
+    return staff.groupBy("tenant_id").agg(
+        F.count("*").alias("employees"), F.expr(f"shiftleft(1, length(bin({needed} - 1))) AS slot_count")
+    )
 
 
-def wide_schema(width: int) -> Schema:
-    """The columns of the flat report with ``width`` slots."""
+def wide_schema(slot_count: int) -> Schema:
+    """The columns of the flat report with this many slots."""
     slots = {
         f"{stem}_{number}": "string" if field in _TEXT_FIELDS else "bigint"
-        for number in range(1, width + 1)
+        for number in range(1, slot_count + 1)
         for field, stem in SLOT_FIELDS.items()
     }
-    return {
-        **text_columns(*_ROSTER_COLUMNS),
-        "total_camps": "bigint",
-        **slots,
-        **count_columns("roster_order", "line_no"),
-    }
-
+    return {**text_columns(*_ROSTER_COLUMNS), "total_camps": "bigint", **slots}
 
-def spread_doctors(staff: DataFrame, metrics: DataFrame, width: int) -> DataFrame:
-    """The flat report: roster attributes, total camps and six columns for each doctor slot.
 
-    Slots beyond ``width`` continue on further lines, so none is lost and no row outgrows a task.
-    ``total_camps`` stands on line 1, and is null for an idle employee.
-    """
-    line_no = F.expr(f"(doctor_index - 1) DIV {max(width, 1)} + 1 AS line_no")
-    doctors = F.sort_array(F.collect_list(F.struct("doctor_index", *SLOT_FIELDS)))
-    lines = assign_doctor_slots(metrics).groupBy(*EMPLOYEE, line_no).agg(doctors.alias("doctors"))
-    slot_columns = [
+def spread_doctors(nested: DataFrame, slot_count: int) -> DataFrame:
+    """The flat report: rows of `nest_doctors` with six columns per slot in place of their list."""
+    slots = (
         f"get(doctors, {number - 1}).{field} AS {stem}_{number}"
-        for number in range(1, width + 1)
+        for number in range(1, slot_count + 1)
         for field, stem in SLOT_FIELDS.items()
-    ]
-    return lookup(staff, lines, EMPLOYEE).selectExpr(
-        *_ROSTER_COLUMNS,
-        "IF(line_no = 1, total_camps, NULL) AS total_camps",
-        *slot_columns,
-        "roster_order",
-        "coalesce(line_no, 1) AS line_no",
     )
+    return nested.selectExpr("*", *slots).drop("doctors")
+
+
+def tenant_sheets(nested: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The flat report as text ``cells``: a header for each tenant, and a row for each employee.
+
+    As lists, the cells need no common schema. Each tenant gets exactly the slots that it uses, and
+    a column for every further attribute that any of its employees has, in the order of their names.
+    """
+    own_columns = ("emp_id", *EMPLOYEE_ATTRIBUTES)
+    parsed = nested.withColumn("attributes", last_of_each_name(json_members("extra")))
+    shapes = (
+        parsed.selectExpr("tenant_id", "size(doctors) AS slots", "explode_outer(attributes.name) AS name")
+        .groupBy("tenant_id")
+        .agg(F.max("slots").alias("slots"), F.sort_array(F.collect_set("name")).alias("names"))
+    )
+
+    def each_slot(cells: list[str]) -> str:
+        return f"flatten(transform(array_repeat(0, slots), (unused, slot) -> array({', '.join(cells)})))"
+
+    titles = each_slot([f"'{stem}_' || (slot + 1)" for stem in SLOT_FIELDS.values()])
+    headers = shapes.selectExpr(
+        "tenant_id", f"concat(array{own_columns}, names, array('total_camps'), {titles}) AS cells"
+    )
+    cells = (
+        f"array({', '.join(own_columns)})",
+        "transform(names, wanted -> get(filter(attributes, one -> one.name = wanted), 0).value)",
+        "array(string(total_camps))",
+        each_slot([f"string(get(doctors, slot).{field})" for field in SLOT_FIELDS]),
+    )
+    rows = lookup(parsed, shapes, ["tenant_id"]).selectExpr(*EMPLOYEE, f"concat({', '.join(cells)}) AS cells")
+    return headers, rows
 
 
 def off_role_employees(staff: DataFrame) -> DataFrame:

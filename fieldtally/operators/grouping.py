@@ -14,7 +14,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.operators.joins import lookup, stack_rows
@@ -53,6 +53,10 @@ class Groups(ABC):
 Step = Callable[[DataFrame, Groups], DataFrame]
 
 
+def max_rows_per_key(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_ROWS_PER_KEY_SETTING, str(DEFAULT_MAX_ROWS_PER_KEY)))
+
+
 def per_key(
     rows: DataFrame, key: Keys, *steps: Step, sized_by: DataFrame | None = None
 ) -> DataFrame:
@@ -61,9 +65,8 @@ def per_key(
     The rows are counted first. ``sized_by`` can name a cheaper table to count instead, which must
     have about as many rows per key or more.
     """
-    limit = rows.sparkSession.conf.get(MAX_ROWS_PER_KEY_SETTING, str(DEFAULT_MAX_ROWS_PER_KEY))
     sizes = (rows if sized_by is None else sized_by).groupBy(*key).count()
-    oversized = sizes.where(f"count > {int(limit)}")
+    oversized = sizes.where(f"count > {max_rows_per_key(rows.sparkSession)}")
     if oversized.isEmpty():
         return _InOneTask().run(rows.repartition(*key), steps)
 

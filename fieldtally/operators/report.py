@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fieldtally.operators import employee_report
 from fieldtally.operators.hierarchy import to_nodes
-from fieldtally.operators.joins import stack_rows
+from fieldtally.operators.joins import lookup, stack_rows
 from fieldtally.operators.metrics import attach_totals, total_by_employee
 from fieldtally.operators.sections import list_sections, split_into_sections
 from fieldtally.operators.waterfall import Waterfall
@@ -35,15 +35,18 @@ class Report:
 
     Attributes:
         tables: ``employee_doctor``, ``waterfall``, ``rbm_summary``, ``off_role`` and ``sections``.
-        counts: Those `COUNTS` that concern the tables, for each tenant that has any rows.
+            The first still has its doctors as a list, and the ``slot_count`` to spread them over.
+        counts: For each tenant that has any rows, its `COUNTS` and its ``slot_count``.
         policies: The policies that occur in the tables.
-        slot_count: The number of doctor slots on a line of ``employee_doctor``.
+        largest_tenant: The most employees that any tenant has.
+        slot_counts: The slot counts that occur.
     """
 
     tables: Mapping[str, DataFrame]
     counts: DataFrame
     policies: Sequence[Policy]
-    slot_count: int = 0
+    largest_tenant: int
+    slot_counts: Sequence[int] = ()
 
 
 def build_report(employees: DataFrame, metrics: DataFrame, policies: Sequence[Policy]) -> Report:
@@ -53,41 +56,45 @@ def build_report(employees: DataFrame, metrics: DataFrame, policies: Sequence[Po
     """
     staff = materialize(attach_totals(employees, total_by_employee(metrics)))
 
-    def flat_report() -> tuple[DataFrame, int]:
-        width = employee_report.slots_per_line(staff)
-        return employee_report.spread_doctors(staff, metrics, width), width
+    def flat_report() -> tuple[DataFrame, DataFrame, Row]:
+        sizes = materialize(employee_report.slot_counts(staff))
+        sized = lookup(staff, sizes, ["tenant_id"])
+        nested = materialize(employee_report.nest_doctors(sized, metrics, "roster_order", "slot_count"))
+        return nested, sizes, sizes.agg(F.max("employees"), F.collect_set("slot_count")).first()
 
     def hierarchy_reports() -> tuple[DataFrame, DataFrame, DataFrame]:
         waterfall, regional = Waterfall(to_nodes(staff), policies).ordered_with_summary()
         return waterfall, regional, list_sections(waterfall)
 
-    (wide, slot_count), (waterfall, regional, sections) = run_concurrently(
+    (nested, sizes, (largest, slot_counts)), (waterfall, regional, sections) = run_concurrently(
         staff.sparkSession, [flat_report, hierarchy_reports]
     )
     off_role = employee_report.off_role_employees(staff)
     tables = {
-        "employee_doctor": wide,
+        "employee_doctor": nested,
         "waterfall": waterfall,
         "rbm_summary": regional,
         "off_role": off_role,
         "sections": split_into_sections(waterfall, sections),
     }
     counts = _add_up(
-        staff.selectExpr("tenant_id", "1 AS employees"),
+        sizes,
         metrics.selectExpr("tenant_id", "1 AS metric_rows"),
         regional.selectExpr("tenant_id", "1 AS rbm_rows"),
         off_role.selectExpr("tenant_id", "1 AS off_role_rows"),
         *_hierarchy_tallies(waterfall, sections),
     )
-    return Report(tables, counts, policies, slot_count)
+    return Report(tables, counts, policies, largest or 0, sorted(slot_counts))
 
 
 def build_sections(nodes: DataFrame, policies: Sequence[Policy]) -> Report:
     """A report that has only its ``sections``."""
-    waterfall = materialize(Waterfall(materialize(nodes), policies).ordered())
+    nodes = materialize(nodes)
+    waterfall = materialize(Waterfall(nodes, policies).ordered())
     sections = list_sections(waterfall)
     counts = _add_up(*_hierarchy_tallies(waterfall, sections))
-    return Report({"sections": split_into_sections(waterfall, sections)}, counts, policies)
+    largest = nodes.groupBy("tenant_id").count().agg(F.max("count")).first()[0]
+    return Report({"sections": split_into_sections(waterfall, sections)}, counts, policies, largest or 0)
 
 
 def _hierarchy_tallies(waterfall: DataFrame, sections: DataFrame) -> list[DataFrame]:
@@ -104,5 +111,6 @@ def _hierarchy_tallies(waterfall: DataFrame, sections: DataFrame) -> list[DataFr
 
 def _add_up(*tallies: DataFrame) -> DataFrame:
     rows = stack_rows(*tallies)
-    sums = (F.expr(f"sum({name if name in rows.columns else 0}) AS {name}") for name in COUNTS)
+    names = (*COUNTS, "slot_count")
+    sums = (F.expr(f"sum({name if name in rows.columns else 0}) AS {name}") for name in names)
     return rows.groupBy("tenant_id").agg(*sums)

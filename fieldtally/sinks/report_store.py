@@ -2,7 +2,7 @@
 
 ::
 
-    <root>/runs/<run>/employee_doctor/tenant_id=<id>/
+    <root>/runs/<run>/employee_doctor/<slot count>/tenant_id=<id>/
     <root>/runs/<run>/off_role/tenant_id=<id>/
     <root>/runs/<run>/waterfall/<policy>/tenant_id=<id>/
     <root>/runs/<run>/rbm_summary/<policy>/tenant_id=<id>/
@@ -18,25 +18,27 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.filesystem import subfolders
 from fieldtally.functions.measures import sums
-from fieldtally.operators.employee_report import OFF_ROLE_SCHEMA, wide_schema
-from fieldtally.operators.grouping import first_rows
+from fieldtally.operators.employee_report import OFF_ROLE_SCHEMA, spread_doctors, wide_schema
+from fieldtally.operators.grouping import first_rows, max_rows_per_key
 from fieldtally.operators.joins import lookup, stack_rows
 from fieldtally.operators.report import COUNTS, Report
 from fieldtally.operators.waterfall import WATERFALL_SCHEMA
 from fieldtally.policy import POLICIES
 from fieldtally.schemas import Schema, count_columns, ddl, text_columns
+from fieldtally.session import changed_settings
 from fieldtally.sinks.tables import StoredTable, empty_table, in_sorted_ranges
 from fieldtally.sources.roster_documents import OK
-from fieldtally.workspace import run_concurrently
+from fieldtally.workspace import materialize, run_concurrently, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +50,7 @@ LEDGER_SCHEMA = {
     "job": "string",
     "attempt": "int",
     **text_columns("run", "file_format"),
+    "tables": "array<string>",
     "slot_count": "int",
     **count_columns(*COUNTS),
 }
@@ -71,21 +74,32 @@ _WRITE_OPTIONS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# How Spark spells a value in the name of a partition's folder.
+_TENANT_FOLDER = r"""
+    'tenant_id=' || IF(tenant_id = '', '__HIVE_DEFAULT_PARTITION__', array_join(transform(
+        split(tenant_id, ''),
+        one -> IF(one RLIKE r'[\x01-\x1f"#%\x27*/:=?\\\x7f{\[\]^]', format_string('%%%02X', ascii(one)), one)
+    ), ''))
+"""
 
 
 @dataclass(frozen=True)
 class _Layout:
+    """``varies_by`` is the ledger column on which a tenant's columns in the table depend."""
+
     row_count: str
     row_order: tuple[str, ...] = ("row_order",)
     folders: tuple[str, ...] = ("tenant_id",)
-    by_policy: bool = True
+    varies_by: str | None = "policy"
 
 
 _LAYOUTS = {
-    "employee_doctor": _Layout("employees", ("roster_order", "emp_id", "line_no"), by_policy=False),
+    "employee_doctor": _Layout("employees", ("roster_order", "emp_id"), varies_by="slot_count"),
     "waterfall": _Layout("waterfall_rows"),
     "rbm_summary": _Layout("rbm_rows"),
-    "off_role": _Layout("off_role_rows", ("roster_order", "emp_id"), by_policy=False),
+    "off_role": _Layout("off_role_rows", ("roster_order", "emp_id"), varies_by=None),
     "sections": _Layout("section_rows", folders=("tenant_id", "section_no")),
 }
 REPORT_TABLES = tuple(_LAYOUTS)
@@ -94,7 +108,7 @@ REPORT_TABLES = tuple(_LAYOUTS)
 def published_schema(table: str, policy_name: str | None = None, slot_count: int = 0) -> Schema:
     """The columns of a published table. Without a policy, all that any policy publishes."""
     if table == "employee_doctor":
-        return wide_schema(slot_count)
+        return {**wide_schema(slot_count), "roster_order": "bigint"}
     if table == "off_role":
         return OFF_ROLE_SCHEMA
     left_out = POLICIES[policy_name].unpublished if policy_name else ()
@@ -120,8 +134,10 @@ class ReportStore:
     ) -> None:
         """Replace the reports of the ``tenants`` whose ``status`` is ok.
 
-        The others are entered in the ledger with their status and keep the report they had.
+        The others are entered in the ledger with their status and keep the report they had. Raises
+        ValueError if the store holds tables that the report lacks, since it would hide them.
         """
+        self._refuse_to_hide_tables(report)
         run = self.write_files(report)
         entries = tenants.join(report.counts, "tenant_id", "left").withColumns(
             {
@@ -132,7 +148,8 @@ class ReportStore:
                 "attempt": F.lit(attempt),
                 "run": F.lit(run),
                 "file_format": F.lit(self.file_format),
-                "slot_count": F.lit(report.slot_count),
+                "tables": F.lit(list(report.tables)),
+                "slot_count": F.expr("int(coalesce(slot_count, 0))"),
             }
         )
         self._ledger.append(entries, load=run)
@@ -142,11 +159,11 @@ class ReportStore:
     def write_files(self, report: Report) -> str:
         """Write a run that no reader sees yet, and return its name. Later runs sort higher."""
         run = f"{self._ledger.next_version():010d}-{uuid.uuid4().hex[:8]}"
-        policy_names = [policy.name for policy in report.policies]
+        variants = {"policy": [policy.name for policy in report.policies], "slot_count": report.slot_counts}
         writes = [
-            partial(self._write_table, report, run, table, policy_name)
+            partial(self._write_table, report, run, table, variant)
             for table in report.tables
-            for policy_name in (policy_names if _LAYOUTS[table].by_policy else [None])
+            for variant in variants.get(_LAYOUTS[table].varies_by, [None])
         ]
         run_concurrently(self.spark, writes)
         return run
@@ -164,69 +181,104 @@ class ReportStore:
         failed = _latest(self.ledger()).where(F.col("status") != PUBLISHED)
         return failed.select("tenant_id", "tenant_name", "status", "as_of")
 
-    def read(self, table: str) -> DataFrame:
-        """A table of every tenant's current report, with its ``policy`` and ``as_of`` date.
+    def locations(self, tenant_ids: Collection[str] | None = None) -> DataFrame:
+        """The folder of each table with rows in the current report of all tenants, or of these."""
+        folders = self._folders(self._current_of(tenant_ids))
+        return folders.select("tenant_id", "tenant_name", "as_of", "table_name", "row_count", "folder")
+
+    def read(self, table: str, tenant_ids: Collection[str] | None = None) -> DataFrame:
+        """A table of the current report of all tenants, or of these, with ``policy`` and ``as_of``.
 
-        Columns that a tenant's policy or run does not publish are null.
+        Only the folders that the ledger names are opened. Columns that a tenant lacks are null.
         """
+        folders = self._folders(self._current_of(tenant_ids)).where(F.col("table_name") == table)
+        slot_count = "slot_count" if _LAYOUTS[table].varies_by == "slot_count" else "0 AS slot_count"
+        alike = folders.groupBy("table_folder", "policy", "as_of", "file_format", F.expr(slot_count))
+        parts = alike.agg(F.collect_list("folder").alias("folders")).collect()
+        widest = published_schema(table, slot_count=max((part.slot_count for part in parts), default=0))
+        # By default Spark starts a task for each folder that it lists.
+        with changed_settings(self.spark, {_LISTING_TASKS_SETTING: str(shuffle_partitions(self.spark))}):
+            return stack_rows(
+                empty_table(self.spark, {**widest, "policy": "string", "as_of": "date"}),
+                *(self._read_part(table, part) for part in parts),
+            )
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that hold no current report. While no run is under way, they can go.
+
+        They are whole runs, and in the other runs the folders of tenants that have a newer report.
+        """
+        current = self.current()
+        in_use = [row.run for row in current.select("run").distinct().collect()]
+        runs = f"{self.root}/runs"
+        unused = [f"{runs}/{run}" for run in subfolders(self.spark, runs) if run not in in_use]
+        published = self.ledger().where((F.col("status") == PUBLISHED) & F.col("run").isin(in_use))
+        replaced = self._folders(lookup(published, current, ["tenant_id", "run"], "left_anti"))
+        return sorted(unused + [row.folder for row in replaced.select("folder").collect()])
+
+    def _current_of(self, tenant_ids: Collection[str] | None) -> DataFrame:
         current = self.current()
-        policy = "policy" if _LAYOUTS[table].by_policy else "NULL"
-        parts = current.selectExpr("run", policy, "file_format", "slot_count").distinct().collect()
-        rows = stack_rows(
-            empty_table(self.spark, {**published_schema(table), "run": "string"}),
-            *(self._read_table(table, *part) for part in parts),
+        return current if tenant_ids is None else current.where(F.col("tenant_id").isin(list(tenant_ids)))
+
+    def _folders(self, entries: DataFrame) -> DataFrame:
+        """Ledger entries once for each table that they have rows in, with its folders."""
+        tables = ", ".join(
+            f"'{table}', {layout.row_count}, string({layout.varies_by or 'NULL'})"
+            for table, layout in _LAYOUTS.items()
         )
-        holders = current.select("tenant_id", "run", "policy", "as_of")
-        widest = max((part.slot_count for part in parts), default=0)
-        return lookup(rows, holders, ["tenant_id", "run"], "inner").select(
-            *published_schema(table, slot_count=widest), "policy", "as_of"
+        table_folder = F.concat_ws("/", F.lit(f"{self.root}/runs"), "run", "table_name", "variant")
+        return (
+            entries.selectExpr("*", f"stack({len(_LAYOUTS)}, {tables}) AS (table_name, row_count, variant)")
+            .where("row_count > 0 AND array_contains(tables, table_name)")
+            .withColumn("table_folder", table_folder)
+            .withColumn("folder", F.concat_ws("/", "table_folder", F.expr(_TENANT_FOLDER)))
         )
 
-    def superseded_folders(self) -> list[str]:
-        """Run folders that hold no current report. While no run is under way, they can go."""
-        in_use = {row.run for row in self.current().select("run").distinct().collect()}
-        runs = subfolders(self.spark, f"{self.root}/runs")
-        return [f"{self.root}/runs/{run}" for run in runs if run not in in_use]
-
-    def _folder(self, run: str, table: str, policy_name: str | None) -> str:
-        folder = f"{self.root}/runs/{run}/{table}"
-        return f"{folder}/{policy_name}" if policy_name else folder
-
-    def _write_table(self, report: Report, run: str, table: str, policy_name: str | None) -> None:
-        layout = _LAYOUTS[table]
-        schema = published_schema(table, policy_name, report.slot_count)
-        rows = report.tables[table]
-        if policy_name:
-            rows = rows.where(F.col("policy") == policy_name)
-        ordered = in_sorted_ranges(rows.select(*schema), [*layout.folders, *layout.row_order])
-        ordered.write.save(
-            self._folder(run, table, policy_name),
-            self.file_format,
-            partitionBy=list(layout.folders),
-            **FILE_FORMATS[self.file_format],
-            **_WRITE_OPTIONS,
-        )
+    def _refuse_to_hide_tables(self, report: Report) -> None:
+        lacking = [table for table in REPORT_TABLES if table not in report.tables]
+        if lacking and not self.ledger().where(F.arrays_overlap("tables", F.lit(lacking))).isEmpty():
+            raise ValueError(f"{self.root} holds whole reports; give single tables a folder of their own")
+
+    def _write_table(self, report: Report, run: str, table: str, variant: str | int | None) -> None:
+        layout, rows, folder = _LAYOUTS[table], report.tables[table], f"{self.root}/runs/{run}/{table}"
+        if layout.varies_by:
+            rows, folder = rows.where(F.col(layout.varies_by) == variant), f"{folder}/{variant}"
+        order = [*layout.folders, *layout.row_order]
+        if report.largest_tenant > max_rows_per_key(self.spark):
+            # Finding the ranges reads the rows a second time.
+            rows = in_sorted_ranges(materialize(rows), order)
+        else:
+            tasks = shuffle_partitions(self.spark)
+            rows = rows.repartition(tasks, *layout.folders).sortWithinPartitions(order)
+        if layout.varies_by == "slot_count":
+            rows = spread_doctors(rows, variant).selectExpr(*published_schema(table, slot_count=variant))
+        else:
+            rows = rows.select(*published_schema(table, variant))
+        options = {**FILE_FORMATS[self.file_format], **_WRITE_OPTIONS}
+        rows.write.save(folder, self.file_format, partitionBy=list(layout.folders), **options)
 
     def _log_sizes(self, report: Report, run: str) -> None:
         published = self._ledger.read_load(run).where(F.col("status") == PUBLISHED)
-        for sizes in published.groupBy("policy").agg(*sums(*COUNTS)).collect():
+        for sizes in published.groupBy("policy", "slot_count").agg(*sums(*COUNTS)).collect():
             for table in report.tables:
-                columns = len(published_schema(table, sizes.policy, report.slot_count))
+                columns = len(published_schema(table, sizes.policy, sizes.slot_count))
                 rows = sizes[_LAYOUTS[table].row_count]
-                log.info("run %s, %s, %s: %d rows, %d columns", run, sizes.policy, table, rows, columns)
+                tenants = f"{sizes.slot_count} slots, {sizes.policy}"
+                log.info("run %s, %s, %s: %d rows, %d columns", run, tenants, table, rows, columns)
 
-    def _read_table(
-        self, table: str, run: str, policy_name: str | None, file_format: str, slot_count: int
-    ) -> DataFrame:
+    def _read_part(self, table: str, part: Row) -> DataFrame:
         rows = self.spark.read.load(
-            self._folder(run, table, policy_name),
-            file_format,
-            ddl(published_schema(table, policy_name, slot_count)),
-            **FILE_FORMATS[file_format],
-            **_READ_OPTIONS.get(file_format, {}),
+            # Spark takes paths as patterns, and this is the one sign of those that it leaves in a name.
+            [folder.replace("}", r"\}") for folder in part.folders],
+            part.file_format,
+            ddl(published_schema(table, part.policy, part.slot_count)),
+            basePath=part.table_folder,
+            **FILE_FORMATS[part.file_format],
+            **_READ_OPTIONS.get(part.file_format, {}),
         )
         # A folder name cannot tell an empty id from a null one, and ids are never null.
-        return rows.withColumns({"tenant_id": F.expr("coalesce(tenant_id, '')"), "run": F.lit(run)})
+        known = {"policy": F.lit(part.policy), "as_of": F.lit(part.as_of)}
+        return rows.withColumns({"tenant_id": F.expr("coalesce(tenant_id, '')"), **known})
 
 
 def _latest(entries: DataFrame) -> DataFrame:

@@ -1,0 +1,41 @@
+"""One CSV table per tenant, each with columns of its own, all written by one job."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldtally.operators.grouping import Groups, max_rows_per_key, per_tenant
+from fieldtally.operators.joins import stack_rows
+from fieldtally.workspace import materialize, shuffle_partitions
+
+# Every value is quoted and null is nothing, which tells it from the empty string.
+_CSV_LINE = """
+    array_join(transform(cells, cell -> '"' || replace(cell, '"', '""') || '"'), ',', '') AS line
+"""
+
+
+def write_sheets(headers: DataFrame, rows: DataFrame, order: Sequence[str], folder: str) -> None:
+    """Write each tenant's header and rows of text ``cells`` to ``<folder>/tenant_id=<id>/part=<n>/``.
+
+    A tenant that is too large for one task continues in further parts, which repeat the header.
+    The folder must be new. Spark's text writer ends the names of the files in ``.txt``.
+    """
+
+    def number(lines: DataFrame, groups: Groups) -> DataFrame:
+        return groups.number(lines, ["tenant_id"], order, "line_no")
+
+    spark = rows.sparkSession
+    lines = per_tenant(materialize(rows.selectExpr("tenant_id", *order, _CSV_LINE)), number)
+    lines = lines.withColumn("part", F.expr(f"(line_no - 1) DIV {max_rows_per_key(spark)} + 1"))
+    titles = headers.selectExpr("tenant_id", _CSV_LINE, "0L AS line_no")
+    (
+        stack_rows(lines, lines.select("tenant_id", "part").distinct().join(titles, "tenant_id"))
+        .repartition(shuffle_partitions(spark), "tenant_id", "part")
+        .sortWithinPartitions("tenant_id", "part", "line_no")
+        .select("tenant_id", "part", "line")
+        .write.partitionBy("tenant_id", "part")
+        .text(folder)
+    )

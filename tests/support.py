@@ -6,13 +6,13 @@ import json
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.plans.sql import statement
@@ -22,6 +22,8 @@ _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "timestamp_ntz": pa.ti
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -136,21 +138,6 @@ def assert_same_rows(actual, expected) -> None:
     )
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]):
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _frozen(value):
     if isinstance(value, dict):
         return tuple((name, _frozen(item)) for name, item in value.items())

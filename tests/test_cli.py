@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import csv
 import json
+from pathlib import Path
 
 import pytest
 
 from fieldtally import ReportStore
 from fieldtally.cli import main
 from fieldtally.jobs.live_metrics import LiveMetrics
-from fieldtally.session import STREAMING_SETTINGS
+from fieldtally.session import changed_settings
 from fieldtally.sources.source import SourceMismatch
 from fieldtally.streaming.daily_activity import DailyActivity
-from tests.support import document, person, settings, tenant, upload, values, write_inputs
+from tests.support import document, person, tenant, upload, values, write_inputs
 
 
 @pytest.fixture
@@ -21,13 +23,15 @@ def run(spark, tmp_path):
     people = [person("e", "M", "MR", "A", "R", "S")]
     folder = write_inputs(
         tmp_path / "in",
-        tenant_config=[tenant("t"), tenant("lost"), tenant("other", roster_path="t.json")],
+        tenant_config=[
+            tenant("t", tenant_name="Acme, Inc."), tenant("lost"), tenant("other", roster_path="t.json")
+        ],
         roster=people,
         roster_files=[document("t.json", people)],
         user_tests=[upload("1"), upload("2", day=28)],
     )
     zone = "spark.sql.session.timeZone"
-    with settings(spark, {zone: spark.conf.get(zone), **STREAMING_SETTINGS}):
+    with changed_settings(spark, {zone: spark.conf.get(zone)}):
         yield lambda *words: main([*map(str, words), "--data", folder, "--as-of", "2025-06-24"])
 
 
@@ -40,12 +44,29 @@ def test_extract_then_report_on_some_tenants(spark, run, tmp_path, capsys):
     assert values(reps, "tenant_id", "total_camps") == [("t", 1)]
     assert "missing" in capsys.readouterr().out
 
+    main(["locate", "--output", str(reports), "--tenant", "t"])
+    located = list(csv.DictReader(capsys.readouterr().out.splitlines()))
+    assert [row["table_name"] for row in located] == ["employee_doctor", "sections", "waterfall"]
+    assert all(
+        row["tenant_name"] == "Acme, Inc." and any(Path(row["folder"]).rglob("*.csv")) for row in located
+    )
+
+
+def test_every_failed_tenant_is_printed(run, tmp_path, capsys):
+    lost = [f"lost-{number:02d}" for number in range(60)]
+    write_inputs(tmp_path / "in", tenant_config=list(map(tenant, lost)))
+    run("report", "--output", tmp_path / "reports")
+    assert [row["tenant_id"] for row in csv.DictReader(capsys.readouterr().out.splitlines())] == lost
 
-def test_no_report_is_published_from_a_source_that_lacks_a_column(run, tmp_path):
+
+@pytest.mark.parametrize(
+    "words", ["report", "sections", "flat-report", "history --first-month 2025-06 --last-month 2025-06"]
+)
+def test_nothing_is_published_from_a_source_that_lacks_a_column(run, tmp_path, words):
     sources = tmp_path / "sources.json"
     sources.write_text(json.dumps({"user_tests": {"location": str(tmp_path / "in" / "rx.parquet")}}))
     with pytest.raises(SourceMismatch, match="status_code is missing"):
-        run("report", "--output", tmp_path / "reports", "--sources", sources)
+        run(*words.split(), "--output", tmp_path / "reports", "--sources", sources)
     assert not (tmp_path / "reports").exists()
 
 
@@ -54,6 +75,8 @@ def test_queries_and_listings_are_shown_or_written(spark, run, tmp_path, capsys)
     assert "t.json" in capsys.readouterr().out
     run("query", "employee_totals", "--output", tmp_path / "totals")
     assert values(spark.read.parquet(str(tmp_path / "totals"))) == [("t", "e", 1, 1, 1)]
+    run("query", "approx_monthly_reach", "--side-output", tmp_path / "sketches")
+    assert any((tmp_path / "sketches").rglob("*.parquet"))
 
 
 def test_stored_metrics_take_in_the_whole_month(spark, run, tmp_path):

@@ -10,11 +10,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from fieldtally import PER_REP, POLICIES, Inputs, Period, ReportStore, run_reports
+from fieldtally import PER_REP, POLICIES, FieldData, Inputs, Period, ReportStore, Source, run_reports
+from fieldtally.jobs.handouts import publish_sections
 from fieldtally.jobs.report_run import prepare_run, run_reports_in_waves
+from fieldtally.operators.employee_report import spread_doctors
 from fieldtally.plans import publishing
 from fieldtally.sinks.report_store import REPORT_TABLES, published_schema
 from fieldtally.sinks.tables import StoredTable
+from fieldtally.sources.source import SourceMismatch
 from tests.support import (
     assert_same_rows,
     document,
@@ -103,16 +106,18 @@ def test_a_tenant_gets_the_same_report_alone(spark, published, messy, tmp_path):
 
 def test_every_file_format_keeps_awkward_text_and_sizes_are_logged(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "fieldtally")
-    inputs = small_inputs(spark, tmp_path / "in", **{"": TEAM})
+    inputs = small_inputs(spark, tmp_path / "in", **{"": TEAM, "a/b: {c},[*]%20 é\\'": TEAM})
     run = prepare_run(inputs, Period.month_to_date(AS_OF))
     report = run.report()
+    flat = spread_doctors(report.tables["employee_doctor"], *report.slot_counts)
+    written = {"employee_doctor": flat, "sections": report.tables["sections"]}
     for file_format in ("csv", "json", "orc"):
         store = ReportStore(spark, str(tmp_path / file_format), file_format)
         store.publish(report, run.tenants, AS_OF)
-        for table in ("employee_doctor", "sections"):
-            columns = list(published_schema(table, PER_REP.name, report.slot_count))
-            assert_same_rows(store.read(table).select(columns), report.tables[table].select(columns))
-    assert "per_rep, waterfall: 4 rows, 13 columns" in caplog.text
+        for table, rows in written.items():
+            columns = list(published_schema(table, PER_REP.name, *report.slot_counts))
+            assert_same_rows(store.read(table).select(columns), rows.select(columns))
+    assert "per_rep, waterfall: 8 rows, 13 columns" in caplog.text
 
 
 def test_a_rerun_replaces_whole_reports_and_spares_the_others(spark, tmp_path):
@@ -131,7 +136,58 @@ def test_a_rerun_replaces_whole_reports_and_spares_the_others(spark, tmp_path):
     ]
     assert values(store.read("off_role"), "tenant_id") == [("absent",), ("breaks",)]
     assert values(store.failures(), "tenant_id", "status") == [("breaks", "unreadable")]
-    assert store.superseded_folders() == []
+
+    stale = store.superseded_folders()
+    assert Counter(Path(folder).name for folder in stale) == {"tenant_id=shrinks": 4, "tenant_id=empties": 4}
+    opened = [path for table in REPORT_TABLES for path in store.read(table).inputFiles()]
+    unopened = [
+        path
+        for path in Path(output, "runs").rglob("*.parquet")
+        if not any(str(path) in one for one in opened)
+    ]
+    assert sorted(unopened) == sorted(path for folder in stale for path in Path(folder).rglob("*.parquet"))
+    assert all("/tenant_id=breaks/" in path for path in store.read("sections", ["breaks"]).inputFiles())
+
+
+def test_neither_a_broken_source_nor_bare_sections_can_replace_a_report(spark, messy, published):
+    inputs, before = Inputs.from_folder(spark, messy), sorted(Path(published.root).glob("*/*"))
+    with pytest.raises(SourceMismatch, match="status_code is missing"):
+        run_reports(inputs.with_tables(user_tests=Source(f"{messy}/rx.parquet")), published.root, AS_OF)
+    with pytest.raises(ValueError, match="holds whole reports"):
+        publish_sections(FieldData(inputs, Period.month_to_date(AS_OF)), published.root)
+    assert sorted(Path(published.root).glob("*/*")) == before
+
+
+def test_a_tenants_files_are_the_same_alone_in_a_batch_and_after_a_resume(spark, tmp_path):
+    shared_login = [upload("1", tenant_id="wide", emp_id="1", doctor_id=f"{n:03d}") for n in range(300)]
+    folder = write_inputs(
+        tmp_path / "in",
+        tenant_config=[tenant(name, roster_path="team.json") for name in ("narrow", "wide")],
+        roster_files=[document("team.json", [*TEAM, person("4", "R/1", "RBM", "", "R/1", "S")])],
+        user_tests=[*shared_login, upload("1", tenant_id="narrow", emp_id="2")],
+    )
+    inputs = Inputs.from_folder(spark, folder)
+
+    def files(store: ReportStore) -> dict[tuple, list]:
+        return {
+            (place.tenant_id, place.table_name, place.row_count): [
+                row
+                for path in sorted(Path(place.folder).rglob("*.parquet"))
+                for row in pq.ParquetFile(path).read().to_pylist()
+            ]
+            for place in store.locations().collect()
+        }
+
+    batch = files(run_reports(inputs, str(tmp_path / "batch"), AS_OF))
+    assert all(len(rows) == count for (*_, count), rows in batch.items())
+    assert [row["doctor_id_300"] for row in batch["wide", "employee_doctor", 4]] == [None, "299", None, None]
+    assert "doctor_9" not in batch["narrow", "employee_doctor", 4][0]
+
+    alone = files(
+        run_reports_in_waves(inputs, str(tmp_path / "waves"), AS_OF, job="daily", waves=2, stop_after=1)
+    )
+    assert len(alone) == 5 and alone == {key: rows for key, rows in batch.items() if key[0] == "narrow"}
+    assert files(run_reports_in_waves(inputs, str(tmp_path / "waves"), AS_OF, job="daily", waves=1)) == batch
 
 
 def test_a_run_that_dies_before_its_ledger_entry_is_taken_up_again(spark, tmp_path, monkeypatch):

@@ -13,8 +13,9 @@ from fieldtally.operators.joins import lookup
 from fieldtally.operators.tenants import registered_tenants, scope_to_tenants
 from fieldtally.plans.catalog import NAMED_QUERIES
 from fieldtally.plans.common import AS_OF
+from fieldtally.session import changed_settings
 from fieldtally.workspace import shared_folder
-from tests.support import assert_same_rows, frame, settings, stated
+from tests.support import assert_same_rows, frame, stated
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SPLIT_SMALL_PARTITIONS = {
@@ -54,20 +55,20 @@ def all_group_operations(rows, groups):
 
 def test_both_ways_of_grouping_agree(spark, skewed):
     in_one_task = per_tenant(skewed, all_group_operations)
-    with settings(spark, {MAX_ROWS_PER_KEY_SETTING: "1000", "spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {MAX_ROWS_PER_KEY_SETTING: "1000", "spark.sql.adaptive.enabled": "false"}):
         assert_same_rows(per_tenant(skewed, all_group_operations), in_one_task)
 
 
 def test_an_oversized_tenant_is_numbered_by_many_tasks(spark, skewed):
     tuning = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}
-    with settings(spark, {MAX_ROWS_PER_KEY_SETTING: "1000", **tuning}):
+    with changed_settings(spark, {MAX_ROWS_PER_KEY_SETTING: "1000", **tuning}):
         rows = per_tenant(skewed, all_group_operations).where("tenant_id = 'hot'")
         tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert max(task["count"] for task in tasks) < 10_000 / 3
 
 
 def test_a_lookup_lets_spark_split_a_hot_key(spark, skewed, plan_of):
-    with settings(spark, SPLIT_SMALL_PARTITIONS):
+    with changed_settings(spark, SPLIT_SMALL_PARTITIONS):
         joined = lookup(skewed, skewed.groupBy("tenant_id").count(), ["tenant_id"])
         assert len(joined.collect()) == 30_000
         assert "skew=true" in plan_of(joined)
@@ -75,7 +76,7 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark, skewed, plan_of):
 
 def test_a_hot_tenant_is_split_when_the_tenant_list_is_too_large_to_broadcast(spark, skewed, plan_of):
     listed = frame(spark, tenant_id=["hot", *map(str, range(500))])
-    with settings(spark, SPLIT_SMALL_PARTITIONS):
+    with changed_settings(spark, SPLIT_SMALL_PARTITIONS):
         scoped = scope_to_tenants(skewed, registered_tenants(listed, listed))
         assert len(scoped.collect()) == skewed.dropna(subset="tenant_id").count()
         assert "skew=true" in plan_of(scoped)
@@ -99,7 +100,7 @@ def test_first_rows_are_limited_before_the_shuffle(skewed, plan_of):
     ],
 )
 def test_queries_agree_when_many_tenants_are_oversized(spark, messy, name):
-    with settings(spark, {MAX_ROWS_PER_KEY_SETTING: "15"}):
+    with changed_settings(spark, {MAX_ROWS_PER_KEY_SETTING: "15"}):
         assert_same_rows(NAMED_QUERIES[name](spark, messy), stated(messy, name))
 
 
@@ -148,7 +149,7 @@ def test_the_whole_hierarchy_stage_takes_one_shuffle(spark, sample, plan_of):
 
 @pytest.mark.parametrize("name", ["employee_doctor_report", "waterfall_reconciled", "rx_camp_attribution"])
 def test_nothing_is_broadcast_regardless_of_size_or_run_in_python(spark, sample, plan_of, name):
-    with settings(spark, NO_BROADCAST):
+    with changed_settings(spark, NO_BROADCAST):
         assert not re.search("Broadcast|Cartesian|Python", plan_of(NAMED_QUERIES[name](spark, sample)))
 
 
