@@ -33,7 +33,7 @@ URL_FILTER = UrlFilter(
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
 # Up to this many trusted ids go to every task. With more, the texts are shuffled to meet them.
-MAX_BROADCAST_IDS = 5_000_000
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def load_tokenizer(path: str | Path | None = None) -> PieceTokenizer:

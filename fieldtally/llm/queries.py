@@ -16,7 +16,7 @@ from fieldtally.workspace import new_folder
 # What `warc_round_trip` returns, in DuckDB's SQL. Five hex digits are four base32 digits.
 WARC_RECORDS_SQL = """
     WITH payloads AS (
-        SELECT page_id, coalesce(html, '') AS payload,
+        SELECT page_id, coalesce(html, '') AS payload, sha1(coalesce(html, '')) AS digest,
                max(page_id) OVER (PARTITION BY coalesce(html, '')) AS response_id
         FROM pages
     )
@@ -24,7 +24,7 @@ WARC_RECORDS_SQL = """
            strlen(payload) AS payload_bytes,
            array_to_string([
                'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
-                   1 + (('0x' || substr(sha1(payload), 1 + 5 * (n // 4), 5))::BIGINT >> (15 - 5 * (n % 4))) % 32
+                   1 + (('0x' || substr(digest, 1 + 5 * (n // 4), 5))::BIGINT >> (15 - 5 * (n % 4))) % 32
                ] FOR n IN range(32)
            ], '') AS payload_digest,
            IF(page_id = response_id, 'response', 'revisit') AS record_type,
@@ -64,7 +64,9 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates."""
     groups = simhash_groups(Corpus(spark, folder).table("documents"), **SIMHASH)
-    return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
+    return groups.selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
+    )
 
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,6 +103,6 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     The ``law`` that they obey is even bytes. Another number of shards needs a new packing, so no
     ``grown_shard`` can be named.
     """
-    return assign_shards(Corpus(spark, folder).table("documents"), n_shards=24).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "n_tokens"
-    )
+    assignment = assign_shards(Corpus(spark, folder).table("documents"), n_shards=24)
+    place = ("'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return assignment.selectExpr("doc_id", "size", "text_crc32", *place, "n_tokens")

@@ -63,7 +63,8 @@ def _fold(members: Column, seed: int) -> Column:
 
         most, least = F.least(held["weight"], mass), mass - F.least(new["weight"], mass)
         draw = F.shiftrightunsigned(F.xxhash64(held["key"], new["key"], F.lit(seed)), 11) / 2.0**53
-        return F.when(draw * (most - least) < held["mass"] - least, pour(held, new)).otherwise(pour(new, held))
+        held_gains = draw * (most - least) < held["mass"] - least
+        return F.when(held_gains, pour(held, new)).otherwise(pour(new, held))
 
     nothing = _outcome(_item(F.lit(0.0), F.lit(""), F.lit(0.0)), F.array().cast("array<string>"))
     return F.aggregate(members, nothing, trade)

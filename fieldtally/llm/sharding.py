@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,8 +109,8 @@ def _place_groups(groups: DataFrame, n_shards: int, lane_groups: int) -> DataFra
     placed = [groups.limit(0).withColumn("shard", F.lit(0))]
     for tier, count, *amounts in sorted(tiered.groupBy("tier").agg(F.count("*"), *sums).collect()):
         portions = _portions(loads, np.array(amounts) / share)
-        lanes = _pack_lanes(tiered.where(F.col("tier") == tier), math.ceil(count / lane_groups), share, portions)
-        placed.append(materialize_as_table(lanes))
+        members, n_lanes = tiered.where(F.col("tier") == tier), math.ceil(count / lane_groups)
+        placed.append(materialize_as_table(_pack_lanes(members, n_lanes, share, portions)))
         for shard, *added in placed[-1].groupBy("shard").agg(*sums).collect():
             loads[shard] += np.array(added) / share
     return stack_rows(*placed).select("text_digest", "shard")

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import itertools
 import math
-import operator
 from collections import Counter
 from functools import partial, reduce
 
@@ -63,9 +62,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
     Null and empty texts share fingerprint 0 and link like any other. Repeated rows each get their
     row. Null ids take part, and name a group only if it has no other. Other columns are not read.
     """
-    prints = docs.select(
-        "doc_id", row_key(docs).alias("row_key"), fingerprint(docs["text"], shingle_words).alias("fingerprint")
-    )
+    bits = fingerprint(docs["text"], shingle_words)
+    prints = docs.select("doc_id", row_key(docs).alias("row_key"), bits.alias("fingerprint"))
     return group_fingerprints(materialize_as_table(prints), max_bits)
 
 
@@ -158,4 +156,4 @@ def _chance_of_sharing_a_cell(walls: int) -> float:
             cells[(1 << count) - 1 & walls >> start] += math.comb(_SEGMENT_BITS, count) / 2**_SEGMENT_BITS
         return sum(share**2 for share in cells.values())
 
-    return reduce(operator.mul, map(on_axis, range(0, 64, _SEGMENT_BITS)))
+    return math.prod(map(on_axis, range(0, 64, _SEGMENT_BITS)))

@@ -95,20 +95,22 @@ class TokenShards:
         """One row per ``slot`` from ``start`` on: where it lies, its ``sequence_no`` and ``token_ids``."""
         layout = self.layout
         per_shard, length = layout.sequences_per_shard, layout.sequence_length
+        at_once = math.ceil(_PART_BYTES / layout.stride)
 
         def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
                 slot = max(start, shard * per_shard)
-                for ids in self.batches(math.ceil(_PART_BYTES / layout.stride), slot, (shard + 1) * per_shard):
+                for ids in self.batches(at_once, slot, (shard + 1) * per_shard):
                     slots, bounds = slot + np.arange(len(ids)), np.arange(0, ids.size + 1, length, np.int32)
                     lists = pa.ListArray.from_arrays(bounds, ids.ravel().astype(np.int32))
                     numbers = layout.permutation.backward(slots)
                     yield pa.record_batch({"slot": slots, "sequence_no": numbers, "token_ids": lists})
                     slot += len(ids)
 
-        first_shard = min(start // per_shard, layout.n_shards)
-        shards = spark.range(first_shard, layout.n_shards, numPartitions=max(1, layout.n_shards - first_shard))
-        return shards.mapInArrow(read_shards, "slot bigint, sequence_no bigint, token_ids array<int>").selectExpr(
+        first = min(start // per_shard, layout.n_shards)
+        shards = spark.range(first, layout.n_shards, numPartitions=max(1, layout.n_shards - first))
+        sequences = shards.mapInArrow(read_shards, "slot bigint, sequence_no bigint, token_ids array<int>")
+        return sequences.selectExpr(
             "slot",
             f"int(slot DIV {per_shard}) AS shard",
             f"slot % {per_shard} * {layout.stride} AS byte_offset",
@@ -152,8 +154,10 @@ def write_token_shards(
     n_tokens = places.agg(F.sum("n_tokens")).first()[0] or 0
     layout = Layout(n_tokens, sequence_length, sequences_per_shard, token_bytes, tokenizer.end_id, key)
     shards = TokenShards(folder, layout)
-    by_file = places.groupBy("file_name").agg(F.expr("sort_array(collect_list((row_index, first_token))) AS rows"))
-    staged = materialize_as_table(by_file.select(F.concat(F.lit(f"{staging}/"), "file_name").alias("path"), "rows"))
+    # Each staged file meets the places of its rows in one task, so the ids need no join.
+    files = places.groupBy(F.concat(F.lit(f"{staging}/"), "file_name").alias("path"))
+    rows = F.sort_array(F.collect_list(F.struct("row_index", "first_token")))
+    staged = materialize_as_table(files.agg(rows.alias("rows")))
 
     per_wave = max(1, math.ceil(layout.n_shards / waves))
     for first in range(0, layout.n_shards, per_wave):
@@ -170,11 +174,12 @@ def _encoded(docs: DataFrame, tokenizer: PieceTokenizer, token_bytes: int) -> Da
         for batch in batches:
             for rows in (batch[part] for part in parts(batch["text"], _PART_BYTES)):
                 ids = tokenizer.encode(rows["text"])
-                bounds = offsets_of(ids)
-                closed = np.insert(ids.values.to_numpy().astype(f"<u{token_bytes}"), bounds[1:], tokenizer.end_id)
+                values, bounds = ids.values.to_numpy().astype(f"<u{token_bytes}"), offsets_of(ids)
+                closed = np.insert(values, bounds[1:], tokenizer.end_id)
                 bounds += np.arange(len(bounds))
                 tokens = cut_bytes(closed.view(np.uint8), bounds * token_bytes).cast(pa.binary())
-                yield rows.drop_columns("text").append_column("n_tokens", np.diff(bounds)).append_column("tokens", tokens)
+                counted = rows.drop_columns("text").append_column("n_tokens", np.diff(bounds))
+                yield counted.append_column("tokens", tokens)
 
     texts = docs.selectExpr("bigint(doc_id)", "xxhash64(text) AS text_hash", "make_valid_utf8(text) AS text")
     return texts.mapInArrow(encode, "doc_id bigint, text_hash bigint, n_tokens bigint, tokens binary")
@@ -186,7 +191,8 @@ def _places_in_stream(staged: DataFrame) -> DataFrame:
         "doc_id", "text_hash", "_metadata.file_name", "_metadata.row_index", "n_tokens", "0 AS stream"
     )
     ended = AcrossTasks().accumulate(lengths, ["stream"], order, "n_tokens", "end_token")
-    return ended.selectExpr("doc_id", "file_name", "row_index", "n_tokens", "end_token - n_tokens AS first_token")
+    first_token = "end_token - n_tokens AS first_token"
+    return ended.selectExpr("doc_id", "file_name", "row_index", "n_tokens", first_token)
 
 
 def _write_wave(staged: DataFrame, shards: TokenShards, wave: range) -> None:
@@ -199,7 +205,8 @@ def _write_wave(staged: DataFrame, shards: TokenShards, wave: range) -> None:
             with open_file(path) as file:
                 for batch in ParquetFile(file).iter_batches(1024, columns=["tokens"], use_threads=False):
                     positions, tokens = _fragments(batch["tokens"], first_tokens[: len(batch)], layout)
-                    in_wave = (positions >= wave.start * shard_tokens) & (positions < wave.stop * shard_tokens)
+                    homes = positions // shard_tokens
+                    in_wave = (wave.start <= homes) & (homes < wave.stop)
                     yield pa.record_batch({"position": positions, "tokens": tokens}).filter(in_wave)
                     first_tokens = first_tokens[len(batch) :]
 
@@ -233,7 +240,8 @@ def _fragments(tokens: pa.Array, first_tokens: np.ndarray, layout: Layout) -> tu
     sequences = first_tokens[docs] // length + np.arange(len(docs)) - offsets_from(counts)[docs]
     starts = np.maximum(sequences * length, first_tokens[docs])
     cuts = np.append(offsets[docs] + (starts - first_tokens[docs]) * layout.token_bytes, len(data))
-    return layout.permutation.forward(sequences) * length + starts % length, cut_bytes(data, cuts).cast(pa.binary())
+    positions = layout.permutation.forward(sequences) * length + starts % length
+    return positions, cut_bytes(data, cuts).cast(pa.binary())
 
 
 def _padding(spark: SparkSession, layout: Layout) -> DataFrame:

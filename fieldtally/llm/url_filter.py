@@ -94,7 +94,8 @@ class UrlFilter:
         for level in range(depth or 0):
             shapes = materialize_as_table(self._descend(shapes, level))
 
-        hosts = _summed(shapes, ["host"]).select("host", self._smoothed(F.lit(corpus_rate or 0.0)).alias("prior"))
+        host_rate = self._smoothed(F.lit(corpus_rate or 0.0))
+        hosts = _summed(shapes, ["host"]).select("host", host_rate.alias("prior"))
         purities = lookup(_summed(shapes, _PARENT), hosts, ["host"]).select(
             *_PARENT, self._smoothed(F.col("prior")).alias("purity")
         )
@@ -123,7 +124,8 @@ class UrlFilter:
         )
         named = lookup(distinct, names, [*_PARENT, "band"]).drop("band")
         step = F.expr("IF(segment IS NULL, template, template || '/' || coalesce(branch, '*'))")
-        return lookup(shapes, named, [*_PARENT, "segment"]).withColumn("template", step).drop("segment", "branch")
+        branching = lookup(shapes, named, [*_PARENT, "segment"])
+        return branching.withColumn("template", step).drop("segment", "branch")
 
     def _smoothed(self, prior: Column) -> Column:
         return F.try_divide(F.col("bad") + self.smoothing * prior, F.col("labelled") + self.smoothing)

@@ -44,6 +44,8 @@ RECORD_SCHEMA = pa.schema(
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 4 << 20
+# Smaller files and splits share a task.
+_TASK_BYTES = 8 << 20
 
 
 def write_warc(
@@ -71,11 +73,12 @@ def write_warc(
     revisits = _revisits(records.where(F.length("payload") >= min_revisit_bytes))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for part in parts(batch["payload"]) for row in batch[part].to_pylist())
-        for first in itertools.islice(rows, 1):
+        in_parts = (batch[part] for batch in batches for part in parts(batch["payload"]))
+        members = (_compressed_record(date, **row) for rows in in_parts for row in rows.to_pylist())
+        if first := next(members, None):
             path = f"{folder}/part-{TaskContext.get().partitionId():06d}.warc.gz"
             with new_file(path) as file:
-                sizes = [file.write(_compressed_record(date, **row)) for row in itertools.chain([first], rows)]
+                sizes = list(map(file.write, itertools.chain([first], members)))
             yield pa.record_batch({"archive": [path], "records": [len(sizes)], "bytes": [sum(sizes)]})
 
     planned = records.drop("content").join(revisits, "record_id", "left")
@@ -105,15 +108,13 @@ def read_warc(spark: SparkSession, location: str, split_bytes: int = 32 << 20) -
                 except DamagedArchive as damage:
                     raise ValueError(f"{path}: {damage}") from None
 
-    listing = spark.read.format("binaryFile").load(location, pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    splits = materialize_as_table(
-        listing.where("length > 0").selectExpr(
-            "path", "length", f"explode(sequence(0L, length - 1, {split_bytes:d}L)) AS start"
-        )
-    )
+    listing = spark.read.load(location, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    starts = f"explode(sequence(0L, length - 1, {split_bytes:d}L)) AS start"
+    splits = materialize_as_table(listing.where("length > 0").selectExpr("path", "length", starts))
     n_splits, n_bytes = splits.selectExpr("count(*)", "sum(IF(start = 0, length, 0))").first()
-    n_tasks = min(n_splits, max(spark.sparkContext.defaultParallelism, math.ceil((n_bytes or 0) / _BATCH_BYTES)))
-    return splits.repartition(max(n_tasks, 1)).mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil((n_bytes or 0) / _TASK_BYTES))
+    spread = splits.repartition(min(n_tasks, n_splits) or 1)
+    return spread.mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -123,12 +124,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Both are null for a revisit whose response is not among the records.
     """
     index = materialize_as_table(records.drop("payload"))
-    responses = index.where("record_type = 'response'").groupBy(F.col("record_id").alias("original"))
-    responses = responses.agg(F.max("page_id").alias("original_page"), F.max("payload_bytes").alias("full_bytes"))
-    # Other records look themselves up, which spreads them evenly over the join.
+    responses = (
+        index.where("record_type = 'response' AND record_id IS NOT NULL")
+        .groupBy(F.col("record_id").alias("original"))
+        .agg(F.max("page_id").alias("original_page"), F.max("payload_bytes").alias("full_bytes"))
+    )
     is_revisit = F.col("record_type") == "revisit"
-    keyed = index.withColumn("original", F.when(is_revisit, F.col("refers_to_id")).otherwise(F.col("record_id")))
-    traced = lookup(keyed, responses.where("original IS NOT NULL"), ["original"])
+    # Other records look themselves up, which spreads them evenly over the join.
+    original = F.when(is_revisit, F.col("refers_to_id")).otherwise(F.col("record_id"))
+    traced = lookup(index.withColumn("original", original), responses, ["original"])
     return traced.withColumns(
         {
             "payload_bytes": F.when(is_revisit, F.col("full_bytes")).otherwise(F.col("payload_bytes")),
@@ -149,7 +153,8 @@ def _revisits(records: DataFrame) -> DataFrame:
         F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("copies")
     )
     repeats = lookup(index, originals.where("copies > 1"), ["content"], "inner")
-    return materialize_as_table(repeats.where("record_id != original.record_id").select("record_id", "original").distinct())
+    revisits = repeats.where("record_id != original.record_id").select("record_id", "original")
+    return materialize_as_table(revisits.distinct())
 
 
 def _compressed_record(
