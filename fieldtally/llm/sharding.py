@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fieldtally.llm.documents import word_count
 from fieldtally.operators.grouping import AcrossTasks
 from fieldtally.operators.joins import lookup, stack_rows
-from fieldtally.workspace import materialize_as_table
+from fieldtally.workspace import materialize_as_table, shuffle_partitions
 
 # What a stored row takes besides its text: its id.
 ROW_OVERHEAD = 8
@@ -88,9 +88,9 @@ def pack(demands: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     bytes_to_come, _, rows_to_come = demands[::-1].cumsum(axis=0)[::-1].T
     held_per_row = _HELD_BACK * bytes_to_come / rows_to_come
     for item, demand in enumerate(demands):
-        room = free_bytes - held_per_row[item] * np.maximum(free_rows - demand[2], 0)
-        fits = room >= min(demand[0], room.max())
-        bins[item] = best = np.where(fits, residual @ demand, -np.inf).argmax()
+        fits = free_bytes - held_per_row[item] * np.maximum(free_rows - demand[2], 0) >= demand[0]
+        scores = np.where(fits, residual @ demand, -np.inf) if fits.any() else free_bytes
+        bins[item] = best = scores.argmax()
         residual[best] -= demand
     return bins
 
@@ -136,7 +136,7 @@ def _pack_lanes(groups: DataFrame, n_lanes: int, share: np.ndarray, portions: np
 
     in_lanes = groups.withColumn("lane", F.pmod(F.xxhash64("text_digest"), F.lit(n_lanes)).cast("int"))
     return (
-        in_lanes.repartitionById(n_lanes, "lane")
+        in_lanes.repartitionById(min(n_lanes, shuffle_partitions(groups.sparkSession)), "lane")
         .groupBy("lane")
         .applyInArrow(pack_lane, "text_digest binary, size bigint, n_tokens bigint, n_rows bigint, shard int")
     )
