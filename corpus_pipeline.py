@@ -1,17 +1,21 @@
 """From raw documents to a filtered, deduplicated, mixed and tokenised training corpus.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
-All but the last return documents with the columns they came with.
+All but the last return documents with the columns they came with, whatever their names. Every
+stage reads texts whole, takes nulls in any column, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.llm.corpus import MIX, SIMHASH, Corpus, load_tokenizer
 from fieldtally.llm.pieces import encode_texts
 from fieldtally.llm.quality_classifier import keep_rated
 from fieldtally.llm.simhash import drop_near_duplicates
+from fieldtally.session import build_session
 from fieldtally.workspace import new_folder
 
 
@@ -57,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and pages.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus, arguments.output)

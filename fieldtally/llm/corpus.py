@@ -70,10 +70,12 @@ class Corpus:
     def sites(self, docs: DataFrame) -> DataFrame:
         """The host and top folder of each document's pages; without a page, its source and language."""
         url = F.col("url")
-        crawled = self._pages().select("doc_id", url_host(url).alias("host"), top_folder(url).alias("path"))
-        return docs.select("doc_id", "source", "lang").join(crawled, "doc_id", "left").selectExpr(
-            "doc_id", "coalesce(host, source) AS host", "coalesce(path, lang) AS path"
+        crawled = self._pages().where("doc_id IS NOT NULL")
+        known = docs.selectExpr("doc_id", "true AS is_stand_in", "source AS host", "lang AS path").union(
+            crawled.select("doc_id", F.lit(False), url_host(url), top_folder(url))
         )
+        best = F.min(F.struct("is_stand_in", "host", "path")).alias("site")
+        return known.groupBy("doc_id").agg(best).select("doc_id", "site.host", "site.path")
 
     def labelled_pages(self) -> DataFrame:
         """Each page with ``bad``: whether its document is labelled poor or toxic; null without labels."""
