@@ -9,13 +9,15 @@ from fieldtally.functions.json_text import first_member, json_members
 from fieldtally.functions.prescriptions import SEPARATOR, entry_numbers
 from fieldtally.functions.text import fold_employee_id
 from fieldtally.operators.activity import (
+    days_of_month,
     is_live,
     is_successful,
     summarize_rx,
+    summarize_visits,
     valid_tests_by_day,
 )
 from fieldtally.operators.joins import lookup
-from fieldtally.operators.metrics import merge_visits, total_by_employee
+from fieldtally.operators.metrics import merge_visits
 from fieldtally.operators.roster import is_training
 from fieldtally.operators.tenants import scope_to_tenants
 from fieldtally.period import Period
@@ -98,16 +100,15 @@ def miscredited_bookings(visits: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def camp_count_gaps(counted: DataFrame, visits: DataFrame) -> DataFrame:
-    """Employees whose reported camps, booked camp days and days in the field do not all agree."""
-    reported = total_by_employee(merge_visits(visits)).selectExpr(
-        *EMPLOYEE, "total_camps AS reported_camps"
+def camp_count_gaps(counted: DataFrame) -> DataFrame:
+    """Employees whose reported camps, booked camp days and days in the field of one month disagree."""
+    visits = summarize_visits(counted.where("emp_id IS NOT NULL"), True, days_of_month().alias("days"))
+    rows = merge_visits(visits, F.sum("total_camps").alias("booked"), F.bit_or("days").alias("days"))
+    counts = rows.groupBy(*EMPLOYEE).agg(
+        F.sum("doc_total_camps").alias("reported_camps"),
+        F.sum("booked").alias("booked_camps"),
+        F.bit_count(F.bit_or("days")).cast("long").alias("field_days"),
     )
-    booked = visits.groupBy(*EMPLOYEE).agg(F.sum("total_camps").alias("booked_camps"))
-    in_field = counted.groupBy(*EMPLOYEE).agg(
-        F.count_distinct(F.to_date("camp_ts")).alias("field_days")
-    )
-    counts = reported.join(booked, list(EMPLOYEE)).join(in_field, list(EMPLOYEE))
     return counts.where("booked_camps != reported_camps OR booked_camps != field_days")
 
 

@@ -44,18 +44,23 @@ def counted_tests(tests: DataFrame, tenants: DataFrame, period: Period) -> DataF
     return scope_to_tenants(valid_tests(tests, period), tenants, has_product)
 
 
-def summarize_visits(counted: DataFrame, within_one_month: bool = False) -> DataFrame:
+def days_of_month() -> Column:
+    """An aggregate: the days of the month that the rows fall on, as the bits of a long."""
+    return F.expr("bit_or(shiftleft(1L, day(camp_ts)))")
+
+
+def summarize_visits(counted: DataFrame, within_one_month: bool = False, *further: Column) -> DataFrame:
     """Distinct tests and distinct days for each employee, doctor and booking.
 
     Two distinct counts make Spark shuffle every row twice. Where no visit spans two months, its
     days fit in a bit mask, which leaves one.
     """
     if within_one_month:
-        days = F.expr("bigint(bit_count(bit_or(shiftleft(1L, day(camp_ts)))))")
+        days = F.bit_count(days_of_month()).cast("long")
     else:
         days = F.count_distinct(F.to_date("camp_ts"))
     return counted.groupBy(*VISIT, "has_product").agg(
-        F.count_distinct("test_id").alias("total_tests"), days.alias("total_camps")
+        F.count_distinct("test_id").alias("total_tests"), days.alias("total_camps"), *further
     )
 
 

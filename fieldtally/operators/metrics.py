@@ -24,9 +24,10 @@ METRIC_COLUMNS = (
 METRIC_KEY = (*CONTACT, "doc_total_camps", "total_tests", "unmerged_o_id")
 
 
-def merge_visits(visits: DataFrame) -> DataFrame:
+def merge_visits(visits: DataFrame, *further: Column) -> DataFrame:
     """The rows of `credit_prescriptions` without Rx and strips, for which no form is read."""
-    return _with_metric_key(visits).select(*METRIC_KEY).distinct()
+    keyed = _with_metric_key(visits)
+    return keyed.groupBy(*METRIC_KEY).agg(*further) if further else keyed.select(*METRIC_KEY).distinct()
 
 
 def credit_prescriptions(visits: DataFrame, booking_rx: DataFrame, *further: Column) -> DataFrame:

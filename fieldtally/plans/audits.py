@@ -39,8 +39,7 @@ def rx_credit_audit(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Da
 
 def camp_count_audit(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Employees whose reported camps differ from their booked days or their days in the field."""
-    data = month_to_date(spark, folder, as_of)
-    return activity_audits.camp_count_gaps(data.counted_tests, materialize(data.visits))
+    return activity_audits.camp_count_gaps(month_to_date(spark, folder, as_of).counted_tests)
 
 
 def off_roster_activity(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
