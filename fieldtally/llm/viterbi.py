@@ -12,6 +12,8 @@ So for BPE every other step from piece to piece is barred, and the one path left
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from fieldtally.llm.piece_model import NORMAL, PieceModel
@@ -23,6 +25,7 @@ _BASE = 0x9E3779B97F4A7C15
 _UNKNOWN_PENALTY = 10.0
 _MEMO_BITS = 20
 _DIRECTORY_BITS = 18
+_WINDOW = 256
 
 
 class Segmenter:
@@ -35,12 +38,43 @@ class Segmenter:
     def piece_ends(self, characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each code point of the words between ``offsets``, the piece that ends with it, if any."""
         ends = np.full(len(characters), NO_PIECE, np.int32)
+        cuts = [
+            offsets[word] + cut
+            for word in np.flatnonzero(np.diff(offsets) > _WINDOW)
+            for cut in self._sure_cuts(characters[offsets[word] : offsets[word + 1]])
+        ]
+        offsets = np.sort(np.append(offsets, cuts)) if cuts else offsets
         lengths = np.diff(offsets)
         for length in np.unique(lengths):
             places = np.arange(length)[:, None] + offsets[:-1][lengths == length]
             ends[places] = self._trace_back(self._last_pieces(characters[places]))
         return ends
 
+    def _sure_cuts(self, word: np.ndarray) -> Iterator[int]:
+        """Places in a very long word where a piece ends whatever follows, one window after another.
+
+        Such a word is mostly one pattern over and over, and equal windows are looked at only once.
+        """
+        at, window, meetings = 0, _WINDOW, {}
+        while at + window < len(word):
+            ahead = word[at : at + window]
+            if (key := ahead.tobytes()) not in meetings:
+                meetings[key] = self._where_paths_meet(ahead)
+            if 2 * meetings[key] < window:
+                window *= 2
+            else:
+                at, window = at + meetings[key], _WINDOW
+                yield at
+
+    def _where_paths_meet(self, prefix: np.ndarray) -> int:
+        """The last place on all the best paths from which one more piece could leave the prefix."""
+        last = self._last_pieces(prefix[:, None])[:, 0]
+        ends = set(range(max(0, len(prefix) + 1 - self._index.longest), len(prefix) + 1))
+        while len(ends) > 1:
+            end = max(ends)
+            ends = ends - {end} | {end - int(self._index.lengths[last[end - 1]])}
+        return ends.pop()
+
     def _last_pieces(self, words: np.ndarray) -> np.ndarray:
         """The last piece of the best path through every prefix. Each word is a column."""
         index, (length, count) = self._index, words.shape

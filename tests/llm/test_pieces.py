@@ -45,6 +45,14 @@ def test_ids_and_decoded_texts_equal_the_librarys(tokenizer, model_file):
     assert tokenizer.decode(ids).to_pylist() == [library.decode(one) for one in ids.to_pylist()]
 
 
+def test_very_long_words_are_encoded_whole(tokenizer, model_file):
+    texts = [
+        "a" * 300_001, "ha" * 50_000 + "t", " " * 9_000, "".join(random.Random(2).choices("ACGT", k=3000))
+    ]
+    library = SentencePieceProcessor(model_proto=model_file)
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 @pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
 @pytest.mark.parametrize("seed", range(5))
 def test_small_models_with_tied_and_disordered_scores_agree_too(model_type, seed):
@@ -52,6 +60,7 @@ def test_small_models_with_tied_and_disordered_scores_agree_too(model_type, seed
     words = sorted({"".join(dice.choices("ab▁c", k=dice.randint(2, 5))) for _ in range(150)})
     model = handmade_model({piece: -dice.randint(1, 40) for piece in [*"abc▁", *words]}, model_type)
     texts = ["".join(dice.choices("aaabbbcc  é", k=dice.randrange(40))) for _ in range(500)]
+    texts += ["a" * 1100, "abc" * 400, "".join(dice.choices("abc", k=1000))]
     library, ours = SentencePieceProcessor(model_proto=model), PieceTokenizer(model)
     ids = ours.encode(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)

@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, values
 
 CLEAN = {n: prose(n, 200) for n in range(100, 190)}
 SPOILT = {n: junk(n) for n in range(200, 230)}
-# Many words of digits are too few to move the likelihood ratio, so only the classifier objects.
+# Each of these numbers is too rare to move the likelihood ratio, so only the classifier objects.
 NUMBERED = {
     n: " ".join(word + f" {n}{at}" * (at % 4 == 0) for at, word in enumerate(prose(n).split()))
     for n in range(300, 330)
@@ -25,7 +25,7 @@ COPIES = {400: CLEAN[100], 401: CLEAN[100].replace(" ", "\n"), 402: CLEAN[101].r
 
 
 def write_corpus(spark, folder, documents: list[tuple]) -> str:
-    """Every other document is labelled, and every third has a page."""
+    """Half of the documents are labelled, and every third has a page."""
     ids = [doc_id for doc_id, *_ in documents if doc_id and doc_id >= 100]
     labels = [(n, int(n not in SPOILT | NUMBERED), None) for n in ids if n % 4 < 2]
     tables = {
