@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.operators import employee_report
@@ -15,7 +15,7 @@ from fieldtally.operators.metrics import attach_totals, total_by_employee
 from fieldtally.operators.sections import list_sections, split_into_sections
 from fieldtally.operators.waterfall import Waterfall
 from fieldtally.policy import Policy
-from fieldtally.workspace import materialize, run_concurrently
+from fieldtally.workspace import materialize, once
 
 COUNTS = (
     "employees",
@@ -33,6 +33,9 @@ COUNTS = (
 class Report:
     """The reports of a run's tenants.
 
+    Tables and counts are worked out when first asked for, so that the tables per employee can be
+    written while the hierarchy is still being built.
+
     Attributes:
         tables: ``employee_doctor``, ``waterfall``, ``rbm_summary``, ``off_role`` and ``sections``.
             The first still has its doctors as a list, and the ``slot_count`` to spread them over.
@@ -42,8 +45,8 @@ class Report:
         slot_counts: The slot counts that occur.
     """
 
-    tables: Mapping[str, DataFrame]
-    counts: DataFrame
+    tables: Mapping[str, Callable[[], DataFrame]]
+    counts: Callable[[], DataFrame]
     policies: Sequence[Policy]
     largest_tenant: int
     slot_counts: Sequence[int] = ()
@@ -55,46 +58,47 @@ def build_report(employees: DataFrame, metrics: DataFrame, policies: Sequence[Po
     The doctor metrics are read several times and should be materialized.
     """
     staff = materialize(attach_totals(employees, total_by_employee(metrics)))
+    sizes = employee_report.slot_counts(staff)
+    largest, slot_counts = sizes.agg(F.max("employees"), F.collect_set("slot_count")).first()
+    off_role = employee_report.off_role_employees(staff)
+    hierarchy = once(lambda: Waterfall(to_nodes(staff), policies).ordered_with_summary())
+    sections = once(lambda: list_sections(hierarchy()[0]))
 
-    def flat_report() -> tuple[DataFrame, DataFrame, Row]:
-        sizes = materialize(employee_report.slot_counts(staff))
+    @once
+    def nested() -> DataFrame:
         sized = lookup(staff, sizes, ["tenant_id"])
-        nested = materialize(employee_report.nest_doctors(sized, metrics, "roster_order", "slot_count"))
-        return nested, sizes, sizes.agg(F.max("employees"), F.collect_set("slot_count")).first()
+        return materialize(employee_report.nest_doctors(sized, metrics, "roster_order", "slot_count"))
+
+    def counts() -> DataFrame:
+        waterfall, regional = hierarchy()
+        return _add_up(
+            sizes,
+            metrics.selectExpr("tenant_id", "1 AS metric_rows"),
+            regional.selectExpr("tenant_id", "1 AS rbm_rows"),
+            off_role.selectExpr("tenant_id", "1 AS off_role_rows"),
+            *_hierarchy_tallies(waterfall, sections()),
+        )
 
-    def hierarchy_reports() -> tuple[DataFrame, DataFrame, DataFrame]:
-        waterfall, regional = Waterfall(to_nodes(staff), policies).ordered_with_summary()
-        return waterfall, regional, list_sections(waterfall)
-
-    (nested, sizes, (largest, slot_counts)), (waterfall, regional, sections) = run_concurrently(
-        staff.sparkSession, [flat_report, hierarchy_reports]
-    )
-    off_role = employee_report.off_role_employees(staff)
     tables = {
         "employee_doctor": nested,
-        "waterfall": waterfall,
-        "rbm_summary": regional,
-        "off_role": off_role,
-        "sections": split_into_sections(waterfall, sections),
+        "waterfall": lambda: hierarchy()[0],
+        "rbm_summary": lambda: hierarchy()[1],
+        "off_role": lambda: off_role,
+        "sections": lambda: split_into_sections(hierarchy()[0], sections()),
     }
-    counts = _add_up(
-        sizes,
-        metrics.selectExpr("tenant_id", "1 AS metric_rows"),
-        regional.selectExpr("tenant_id", "1 AS rbm_rows"),
-        off_role.selectExpr("tenant_id", "1 AS off_role_rows"),
-        *_hierarchy_tallies(waterfall, sections),
-    )
     return Report(tables, counts, policies, largest or 0, sorted(slot_counts))
 
 
 def build_sections(nodes: DataFrame, policies: Sequence[Policy]) -> Report:
     """A report that has only its ``sections``."""
     nodes = materialize(nodes)
-    waterfall = materialize(Waterfall(nodes, policies).ordered())
-    sections = list_sections(waterfall)
-    counts = _add_up(*_hierarchy_tallies(waterfall, sections))
     largest = nodes.groupBy("tenant_id").count().agg(F.max("count")).first()[0]
-    return Report({"sections": split_into_sections(waterfall, sections)}, counts, policies, largest or 0)
+    waterfall = once(lambda: materialize(Waterfall(nodes, policies).ordered()))
+    sections = once(lambda: list_sections(waterfall()))
+    tables = {"sections": lambda: split_into_sections(waterfall(), sections())}
+    return Report(
+        tables, lambda: _add_up(*_hierarchy_tallies(waterfall(), sections())), policies, largest or 0
+    )
 
 
 def _hierarchy_tallies(waterfall: DataFrame, sections: DataFrame) -> list[DataFrame]:

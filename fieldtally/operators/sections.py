@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldtally.functions.labels import (
     MAX_LABEL_LENGTH,
     RESERVED_LABELS,
+    first_free_variants,
     label_family,
     label_variant,
     safe_label,
@@ -20,6 +21,8 @@ from fieldtally.workspace import materialize
 _SECTION = ("tenant_id", "rbm_name")
 _FAMILY = ("tenant_id", "family")
 _LABELLED = ("section_no", "rbm_name", "section_label")
+# Folding takes quadratic time, but up to this size less than starting Python on an executor.
+_LARGEST_FOLDED_FAMILY = 200
 
 
 def list_sections(waterfall: DataFrame) -> DataFrame:
@@ -33,10 +36,11 @@ def list_sections(waterfall: DataFrame) -> DataFrame:
         .where("has_rows")
     )
     proposals = materialize(per_tenant(names, _propose_labels, _flag_clashes))
-    settled, clashing = proposals.where("NOT family_clashes"), proposals.where("family_clashes")
-    if not clashing.isEmpty():
-        settled = stack_rows(settled, materialize(_label_one_by_one(clashing)))
-    return settled.select("tenant_id", *_LABELLED)
+    clashing, is_large = proposals.where("family_clashes"), F.col("family_size") > _LARGEST_FOLDED_FAMILY
+    labelled = [proposals.where("NOT family_clashes"), _label_by_folding(clashing.where(~is_large))]
+    if not clashing.where(is_large).isEmpty():
+        labelled.append(materialize(_label_in_one_pass(clashing.where(is_large))))
+    return stack_rows(*(rows.select("tenant_id", *_LABELLED) for rows in labelled))
 
 
 def split_into_sections(waterfall: DataFrame, sections: DataFrame) -> DataFrame:
@@ -67,11 +71,20 @@ def _flag_clashes(proposals: DataFrame, groups: Groups) -> DataFrame:
     That takes a name which itself looks like a variant, or two that differ only where they are cut.
     """
     counted = groups.aggregate(proposals, [*_FAMILY, "section_label"], takers="count(*)")
-    return groups.aggregate(counted, _FAMILY, family_clashes="bool_or(takers > 1)")
+    return groups.aggregate(counted, _FAMILY, family_clashes="bool_or(takers > 1)", family_size="count(*)")
 
 
-def _label_one_by_one(clashing: DataFrame) -> DataFrame:
-    """Here a label depends on all labels before it, so a family streams through one task in order.
+def _label_by_folding(clashing: DataFrame) -> DataFrame:
+    families = clashing.groupBy(*_FAMILY).agg(
+        F.expr("sort_array(collect_list(struct(section_no, rbm_name, wanted))) AS members")
+    )
+    labels = first_free_variants(F.col("members.wanted"))
+    members = F.arrays_zip("members.section_no", "members.rbm_name", labels)
+    return families.select("tenant_id", F.inline(members).alias(*_LABELLED))
+
+
+def _label_in_one_pass(clashing: DataFrame) -> DataFrame:
+    """A label depends on all labels before it, so a family streams through one task in order.
 
     Wishes that are cut to the same stem share a counter, and no variant is tried twice.
     """

@@ -69,8 +69,10 @@ FILE_FORMATS = {
     },
 }
 _READ_OPTIONS = {"csv": {"nullValue": "\0"}}
-# Keeps the folders that are handed out free of hidden checksum files when they are on local disk.
 _WRITE_OPTIONS = {
+    # Most files are small, and each one sets up buffers of this size.
+    "parquet.page.size": str(64 << 10),
+    # Keeps the folders that are handed out free of hidden checksum files when they are on local disk.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -87,11 +89,15 @@ _TENANT_FOLDER = r"""
 
 @dataclass(frozen=True)
 class _Layout:
-    """``varies_by`` is the ledger column on which a tenant's columns in the table depend."""
+    """``varies_by`` is the ledger column on which a tenant's columns in the table depend.
+
+    Rows that agree in ``written_together`` go to one task, which saves making a folder in many.
+    """
 
     row_count: str
     row_order: tuple[str, ...] = ("row_order",)
     folders: tuple[str, ...] = ("tenant_id",)
+    written_together: tuple[str, ...] = ("tenant_id",)
     varies_by: str | None = "policy"
 
 
@@ -100,7 +106,11 @@ _LAYOUTS = {
     "waterfall": _Layout("waterfall_rows"),
     "rbm_summary": _Layout("rbm_rows"),
     "off_role": _Layout("off_role_rows", ("roster_order", "emp_id"), varies_by=None),
-    "sections": _Layout("section_rows", folders=("tenant_id", "section_no")),
+    "sections": _Layout(
+        "section_rows",
+        folders=("tenant_id", "section_no"),
+        written_together=("tenant_id", "section_no DIV 16"),
+    ),
 }
 REPORT_TABLES = tuple(_LAYOUTS)
 
@@ -138,8 +148,12 @@ class ReportStore:
         ValueError if the store holds tables that the report lacks, since it would hide them.
         """
         self._refuse_to_hide_tables(report)
-        run = self.write_files(report)
-        entries = tenants.join(report.counts, "tenant_id", "left").withColumns(
+
+        def count() -> DataFrame:
+            return materialize(tenants.join(report.counts(), "tenant_id", "left"))
+
+        run, counted = run_concurrently(self.spark, [partial(self.write_files, report), count])
+        entries = counted.withColumns(
             {
                 **{name: F.expr(f"IF(status = '{OK}', coalesce({name}, 0), 0)") for name in COUNTS},
                 "status": F.expr(f"IF(status = '{OK}', '{PUBLISHED}', status)"),
@@ -229,7 +243,7 @@ class ReportStore:
         table_folder = F.concat_ws("/", F.lit(f"{self.root}/runs"), "run", "table_name", "variant")
         return (
             entries.selectExpr("*", f"stack({len(_LAYOUTS)}, {tables}) AS (table_name, row_count, variant)")
-            .where("row_count > 0 AND array_contains(tables, table_name)")
+            .where("row_count > 0 AND array_contains(tables, table_name) IS NOT FALSE")
             .withColumn("table_folder", table_folder)
             .withColumn("folder", F.concat_ws("/", "table_folder", F.expr(_TENANT_FOLDER)))
         )
@@ -240,7 +254,7 @@ class ReportStore:
             raise ValueError(f"{self.root} holds whole reports; give single tables a folder of their own")
 
     def _write_table(self, report: Report, run: str, table: str, variant: str | int | None) -> None:
-        layout, rows, folder = _LAYOUTS[table], report.tables[table], f"{self.root}/runs/{run}/{table}"
+        layout, rows, folder = _LAYOUTS[table], report.tables[table](), f"{self.root}/runs/{run}/{table}"
         if layout.varies_by:
             rows, folder = rows.where(F.col(layout.varies_by) == variant), f"{folder}/{variant}"
         order = [*layout.folders, *layout.row_order]
@@ -249,7 +263,7 @@ class ReportStore:
             rows = in_sorted_ranges(materialize(rows), order)
         else:
             tasks = shuffle_partitions(self.spark)
-            rows = rows.repartition(tasks, *layout.folders).sortWithinPartitions(order)
+            rows = rows.repartition(tasks, *map(F.expr, layout.written_together)).sortWithinPartitions(order)
         if layout.varies_by == "slot_count":
             rows = spread_doctors(rows, variant).selectExpr(*published_schema(table, slot_count=variant))
         else:

@@ -109,8 +109,8 @@ def test_every_file_format_keeps_awkward_text_and_sizes_are_logged(spark, tmp_pa
     inputs = small_inputs(spark, tmp_path / "in", **{"": TEAM, "a/b: {c},[*]%20 é\\'": TEAM})
     run = prepare_run(inputs, Period.month_to_date(AS_OF))
     report = run.report()
-    flat = spread_doctors(report.tables["employee_doctor"], *report.slot_counts)
-    written = {"employee_doctor": flat, "sections": report.tables["sections"]}
+    flat = spread_doctors(report.tables["employee_doctor"](), *report.slot_counts)
+    written = {"employee_doctor": flat, "sections": report.tables["sections"]()}
     for file_format in ("csv", "json", "orc"):
         store = ReportStore(spark, str(tmp_path / file_format), file_format)
         store.publish(report, run.tenants, AS_OF)

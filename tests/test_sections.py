@@ -41,8 +41,9 @@ def test_a_top_managers_row_places_a_section_but_does_not_make_one(spark):
     assert [row.rbm_name for row in sorted(list_sections(waterfall).collect())] == ["Late", "Early"]
 
 
-@pytest.mark.parametrize("max_rows", [1000, 30])
-def test_each_section_takes_its_first_free_variant(spark, max_rows):
+@pytest.mark.parametrize(("max_rows", "largest_folded"), [(1000, 200), (30, 200), (1000, 0)])
+def test_each_section_takes_its_first_free_variant(spark, monkeypatch, max_rows, largest_folded):
+    monkeypatch.setattr("fieldtally.operators.sections._LARGEST_FOLDED_FAMILY", largest_folded)
     dice = random.Random(5)
     stems = ["A", "Sheet1", "x" * 19, "x" * 28, "x" * 29, "x" * 29 + "y", "x" * 31]
     endings = ["", "", "", "_1", "_2", "_10", "_1_1", "_"]
