@@ -35,6 +35,9 @@ TOKENIZER_FILE = "piece_bpe_32k.model"
 # Up to this many trusted ids go to every task. With more, the texts are shuffled to meet them.
 MAX_BROADCAST_IDS = 1_000_000
 
+# The JVM and Python each hold a batch several times over, and keep that memory for later tasks.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+
 
 def load_tokenizer(path: str | Path | None = None) -> PieceTokenizer:
     """The model at ``path``, by default `TOKENIZER_FILE` in the folder that TOKENIZER_DIR names."""
@@ -43,11 +46,18 @@ def load_tokenizer(path: str | Path | None = None) -> PieceTokenizer:
 
 @dataclass(frozen=True)
 class Corpus:
-    """The Parquet tables ``documents``, ``labels``, ``pages`` and ``embeddings`` of one folder."""
+    """The Parquet tables ``documents``, ``labels``, ``pages`` and ``embeddings`` of one folder.
+
+    Unless the session limits the bytes of an Arrow batch itself, this sets that limit.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        if self.spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+            self.spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
