@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from fieldtally.llm.batches import offsets_of
+from fieldtally.llm.batches import offsets_from, offsets_of
 from fieldtally.llm.cap_filters import ProductCode, unit_rows
 from fieldtally.llm.components import NODE_TYPE, local_roots, node_of, with_component_ids
 from fieldtally.llm.tiles import in_tiles
@@ -26,6 +26,8 @@ _IS_COMPARABLE = """
 # With the label, two independent hashes stand for a vector wherever its components are not needed.
 _CONTENT = ["label", "key", "second_key"]
 _BUCKET = ["label", "dimension", "cap"]
+_SMALL_TILE = 16
+_ROWS_AT_ONCE = 256
 
 
 def embedding_groups(
@@ -99,6 +101,7 @@ def _compare_in_caps(nodes: DataFrame, min_cosine: float, block_size: int) -> Da
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(_may_have_links(batch["members"], min_cosine))
             tiles = zip(batch["cap"].to_pylist(), batch["members"])
             found = [_compare(cap, members.values, min_cosine) for cap, members in tiles]
             if any(found):
@@ -114,28 +117,57 @@ def _compare_in_caps(nodes: DataFrame, min_cosine: float, block_size: int) -> Da
     )
 
 
-def _compare(cap: int, members: pa.StructArray, min_cosine: float) -> pa.RecordBatch | None:
+def _may_have_links(tiles: pa.ListArray, min_cosine: float) -> np.ndarray:
+    """Most tiles are a few strangers. Those of one shape are stacked and ruled out together."""
+    embeddings = tiles.flatten().field("embedding")
+    components, sizes = embeddings.values.to_numpy(), np.diff(offsets_of(tiles))
+    bounds = offsets_of(embeddings)[offsets_from(sizes)]
+    lengths, undecided = np.diff(bounds), sizes > _SMALL_TILE
+    for size, length in set(zip(sizes[~undecided], lengths[~undecided])):
+        alike = np.flatnonzero((sizes == size) & (lengths == length))
+        for some in _in_slices(alike):
+            stack = components[bounds[some, None] + np.arange(length)].reshape(len(some), size, -1)
+            directions = unit_rows(stack)
+            # The margin leaves a pair right on the threshold to `_compare` alone.
+            undecided[some] = np.triu(directions @ directions.mT >= min_cosine - 1e-9, 1).any(axis=(1, 2))
+    return undecided
+
+
+def _compare(cap: int, members: pa.StructArray, min_cosine: float) -> pa.RecordBatch:
     """The links of one tile. A pair counts only in the first cap that it shares, so once in all."""
     nodes, sides, copies, embeddings, caps = members.flatten()
-    directions = _directions(embeddings)
-    linked = np.triu(directions @ directions.T >= min_cosine, 1)
-    if not linked.any():
-        return None
-    linked &= np.add.outer(sides.to_numpy(), sides.to_numpy()) == 0
-    linked &= ~_share_an_earlier_cap(caps, cap)
-    partners = (linked | linked.T) @ copies.to_numpy()
-    roots = local_roots(len(nodes), *np.nonzero(linked))
+    sides, copies, directions = sides.to_numpy(), copies.to_numpy(), _directions(embeddings)
+    earlier = _earlier_caps(caps, cap)
+    # A crowd shares many caps. Those in the fullest earlier one need only meet the others here.
+    have_met = earlier[:, earlier.sum(axis=0).argmax()] > 0
+    everyone = roots = np.arange(len(nodes))
+    partners = np.zeros(len(nodes), np.int64)
+    for rows in _in_slices(everyone[~have_met]):
+        linked = directions[rows] @ directions.T >= min_cosine
+        linked &= (have_met | (rows[:, None] < everyone)) & (sides[rows, None] == -sides)
+        linked &= earlier[rows] @ earlier.T == 0
+        partners[rows] += linked @ copies
+        partners += copies[rows] @ linked
+        left, right = np.nonzero(linked)
+        roots = local_roots(len(nodes), roots[rows[left]], roots[right])[roots]
     found = pa.record_batch({"node": nodes, "root": nodes.take(roots), "partners": partners})
     return found.filter(partners > 0)
 
 
-def _share_an_earlier_cap(caps: pa.ListArray, cap: int) -> np.ndarray:
+def _earlier_caps(caps: pa.ListArray, cap: int) -> np.ndarray:
+    """Who holds which earlier cap, for the caps that several hold, and a last column of zeros."""
     numbers = caps.flatten().to_numpy()
     owners = np.repeat(np.arange(len(caps)), np.diff(offsets_of(caps)))
-    earlier, columns = np.unique(numbers[numbers < cap], return_inverse=True)
-    holds = np.zeros((len(caps), len(earlier)), np.float32)
-    holds[owners[numbers < cap], columns] = 1
-    return holds @ holds.T > 0
+    earlier, holders = np.unique(numbers[numbers < cap], return_counts=True)
+    shared = earlier[holders > 1]
+    is_shared = np.isin(numbers, shared, kind="sort")
+    holds = np.zeros((len(caps), len(shared) + 1), np.float32)
+    holds[owners[is_shared], np.searchsorted(shared, numbers[is_shared])] = 1
+    return holds
+
+
+def _in_slices(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[start : start + _ROWS_AT_ONCE] for start in range(0, len(rows), _ROWS_AT_ONCE))
 
 
 def _directions(embeddings: pa.ListArray) -> np.ndarray:
