@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 from fieldtally.llm.batches import offsets_from, offsets_of
 from fieldtally.llm.cap_filters import ProductCode, unit_rows
 from fieldtally.llm.components import NODE_TYPE, local_roots, node_of, with_component_ids
-from fieldtally.llm.tiles import in_tiles
+from fieldtally.llm.tiles import in_tiles, with_bucket_sizes
 from fieldtally.operators.joins import lookup
 from fieldtally.workspace import materialize_as_table, shuffle_partitions
 
@@ -45,8 +45,9 @@ def embedding_groups(
     links. Of pairs right at 0.98 the default finds 99.7% among ten million vectors and 97% among
     ten billion, so raise it for those or for lower cosines.
 
-    Equal vectors are compared once and counted for all. Crowded caps are cut into tiles, which
-    hand on counts and a spanning forest, never pairs.
+    Equal vectors are compared once and counted for all. Nearly equal ones share many caps, but
+    travel only to the fullest. Crowded caps are cut into tiles, which hand on counts and a spanning
+    forest, never pairs.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing; nor do vectors of different lengths. Repeated rows link with each other. Null ids take
@@ -64,6 +65,7 @@ def embedding_groups(
         node_of(F.min("vec_id"), F.xxhash64(*_CONTENT)).alias("node"),
         F.count("*").alias("copies"),
         F.first("embedding").alias("embedding"),
+        F.size(F.first("embedding")).alias("dimension"),
     )
     spread = distinct.repartition(shuffle_partitions(vectors.sparkSession), "node")
     nodes = materialize_as_table(_with_caps(spread, vectors.count(), min_filters, seed))
@@ -81,6 +83,31 @@ def embedding_groups(
     )
 
 
+def cap_tiles(nodes: DataFrame, block_size: int) -> DataFrame:
+    """Each ``node`` for every tile of its ``caps`` in which it may meet another for the first time.
+
+    Caps take turns from the fullest down, and ``earlier`` lists those of the node that came before.
+    A cap's hub is the very first cap of any of its nodes. Those in the hub have met there, so a
+    crowd is compared once, and in its other caps only with the few that are not in its hub.
+    """
+    owner = ["label", "dimension", "node"]
+    postings = with_bucket_sizes(nodes.select(*owner, F.explode("caps").alias("cap")), _BUCKET)
+    fullest_first = F.sort_array(F.collect_list(F.struct("count", "cap")), asc=False)
+    shared = materialize_as_table(postings.groupBy(*owner).agg(fullest_first.alias("turns")))
+    turns = shared.selectExpr("*", "posexplode(turns) AS (place, turn)").selectExpr(
+        *owner, "turn.*", "turns[0] AS first_turn", "slice(turns.cap, 1, place) AS earlier"
+    )
+    starts = turns.groupBy(*_BUCKET, "first_turn").agg(F.count("*").alias("holders"))
+    hubs = starts.groupBy(*_BUCKET).agg(F.max(F.struct("first_turn", "holders")).alias("hub"))
+    tiled = in_tiles(
+        lookup(turns, hubs, _BUCKET, "inner"),
+        block_size,
+        has_met="first_turn = hub.first_turn AND first_turn.cap != cap",
+        n_met="IF(hub.first_turn.cap = cap, 0, hub.holders)",
+    )
+    return tiled.select(*_BUCKET, "tile", "node", "side", "earlier")
+
+
 def _with_caps(nodes: DataFrame, n_vectors: int, min_filters: int, seed: int) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = {}
@@ -102,19 +129,16 @@ def _compare_in_caps(nodes: DataFrame, min_cosine: float, block_size: int) -> Da
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(_may_have_links(batch["members"], min_cosine))
-            tiles = zip(batch["cap"].to_pylist(), batch["members"])
-            found = [_compare(cap, members.values, min_cosine) for cap, members in tiles]
+            found = [_compare(members.values, min_cosine) for members in batch["members"]]
             if any(found):
                 yield pa.concat_batches(list(filter(None, found)))
 
-    postings = nodes.selectExpr("label", "size(embedding) AS dimension", "explode(caps) AS cap", "node")
-    members = lookup(in_tiles(postings, _BUCKET, block_size), nodes.drop(*_CONTENT), ["node"], "inner")
+    vectors = nodes.select("node", "copies", "embedding")
+    members = lookup(cap_tiles(nodes, block_size), vectors, ["node"], "inner")
     by_tile = members.repartition(shuffle_partitions(nodes.sparkSession), *_BUCKET, "tile")
-    member = F.struct("node", "side", "copies", "embedding", "caps")
+    member = F.struct("node", "side", "copies", "embedding", "earlier")
     tiles = by_tile.groupBy(*_BUCKET, "tile").agg(F.sort_array(F.collect_list(member)).alias("members"))
-    return tiles.select("cap", "members").mapInArrow(
-        compare, f"node {NODE_TYPE}, root {NODE_TYPE}, partners bigint"
-    )
+    return tiles.select("members").mapInArrow(compare, f"node {NODE_TYPE}, root {NODE_TYPE}, partners bigint")
 
 
 def _may_have_links(tiles: pa.ListArray, min_cosine: float) -> np.ndarray:
@@ -133,11 +157,11 @@ def _may_have_links(tiles: pa.ListArray, min_cosine: float) -> np.ndarray:
     return undecided
 
 
-def _compare(cap: int, members: pa.StructArray, min_cosine: float) -> pa.RecordBatch:
+def _compare(members: pa.StructArray, min_cosine: float) -> pa.RecordBatch:
     """The links of one tile. A pair counts only in the first cap that it shares, so once in all."""
-    nodes, sides, copies, embeddings, caps = members.flatten()
+    nodes, sides, copies, embeddings, earlier_caps = members.flatten()
     sides, copies, directions = sides.to_numpy(), copies.to_numpy(), _directions(embeddings)
-    earlier = _earlier_caps(caps, cap)
+    earlier = _holders(earlier_caps)
     # A crowd shares many caps. Those in the fullest earlier one need only meet the others here.
     have_met = earlier[:, earlier.sum(axis=0).argmax()] > 0
     everyone = roots = np.arange(len(nodes))
@@ -154,12 +178,12 @@ def _compare(cap: int, members: pa.StructArray, min_cosine: float) -> pa.RecordB
     return found.filter(partners > 0)
 
 
-def _earlier_caps(caps: pa.ListArray, cap: int) -> np.ndarray:
-    """Who holds which earlier cap, for the caps that several hold, and a last column of zeros."""
+def _holders(caps: pa.ListArray) -> np.ndarray:
+    """Who holds which cap, for the caps that several hold, and a last column of zeros."""
     numbers = caps.flatten().to_numpy()
     owners = np.repeat(np.arange(len(caps)), np.diff(offsets_of(caps)))
-    earlier, holders = np.unique(numbers[numbers < cap], return_counts=True)
-    shared = earlier[holders > 1]
+    distinct, holders = np.unique(numbers, return_counts=True)
+    shared = distinct[holders > 1]
     is_shared = np.isin(numbers, shared, kind="sort")
     holds = np.zeros((len(caps), len(shared) + 1), np.float32)
     holds[owners[is_shared], np.searchsorted(shared, numbers[is_shared])] = 1

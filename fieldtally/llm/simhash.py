@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fieldtally.llm.batches import per_text
 from fieldtally.llm.components import node_of, with_component_ids
 from fieldtally.llm.documents import row_key
-from fieldtally.llm.tiles import in_tiles
+from fieldtally.llm.tiles import in_tiles, with_bucket_sizes
 from fieldtally.operators.grouping import first_rows
 from fieldtally.operators.joins import lookup
 from fieldtally.workspace import materialize_as_table
@@ -137,7 +137,7 @@ def _links(points: DataFrame, max_bits: int, block_size: int) -> DataFrame:
     grids = [f"{np.uint64(walls).view(np.int64)}L" for walls in grid_walls(points.count(), max_bits)]
     cells = ", ".join(f"point & {walls}" for walls in grids)
     placed = points.selectExpr("*", f"posexplode(array({cells})) AS (grid, cell)")
-    tiled = in_tiles(placed, ["grid", "cell"], block_size)
+    tiled = in_tiles(with_bucket_sizes(placed, ["grid", "cell"]), block_size)
     first_grid = " ".join(f"WHEN (a.point ^ b.point) & {walls} = 0 THEN {n}" for n, walls in enumerate(grids))
     return (
         tiled.alias("a")

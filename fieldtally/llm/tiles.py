@@ -9,20 +9,35 @@ from pyspark.sql import DataFrame
 from fieldtally.operators.joins import lookup
 
 
-def in_tiles(members: DataFrame, bucket: Sequence[str], block_size: int) -> DataFrame:
+def with_bucket_sizes(members: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    """Add the ``count`` of each member's bucket, and leave out those that are alone in theirs."""
+    return lookup(members, members.groupBy(*bucket).count().where("count > 1"), bucket, "inner")
+
+
+def in_tiles(members: DataFrame, block_size: int, has_met: str = "false", n_met: str = "0") -> DataFrame:
     """Repeat each ``node`` of a bucket for every ``tile`` that it takes part in, with its ``side``.
 
-    A bucket is dealt into blocks of about ``block_size``, and a tile is two blocks, or one with
-    itself. Any two nodes of a bucket meet in exactly one tile with sides that add up to 0. So a
-    crowded bucket spreads over many tasks and loses no pair. Nodes alone in a bucket are left out.
+    A bucket of ``count`` nodes is dealt into blocks of about ``block_size``, and a tile is two
+    blocks, or one with itself. Any two nodes of a bucket meet in exactly one tile with sides that
+    add up to 0. So a crowded bucket spreads over many tasks and loses no pair.
+
+    The SQL expression ``has_met`` marks ``n_met`` nodes of a bucket that were compared with each
+    other elsewhere. No tile is made for them alone, so their cost is linear while the rest are few.
     """
-    sizes = members.groupBy(*bucket).count().where("count > 1")
-    blocks = sizes.selectExpr(*bucket, f"int(ceil(count / {block_size:d})) AS n_blocks")
-    dealt = lookup(members, blocks, bucket, "inner").selectExpr(
-        "*", "pmod(xxhash64(node), n_blocks) AS own", "explode(sequence(0, n_blocks - 1)) AS other"
+    set_apart = f"IF(count > {block_size:d}, {n_met}, 0)"
+    sized = members.where(f"count > {n_met}").selectExpr(
+        "*",
+        f"count > {block_size:d} AND {has_met} AS is_apart",
+        f"ceil((count - {set_apart}) / {block_size:d}) AS n_open",
+        f"ceil({set_apart} / {block_size:d}) AS n_apart",
+    )
+    dealt = sized.selectExpr(
+        "*",
+        "IF(is_apart, n_open, 0) + pmod(xxhash64(node), IF(is_apart, n_apart, n_open)) AS own",
+        "explode(sequence(0, n_open + IF(is_apart, 0, n_apart) - 1)) AS other",
     )
     return dealt.selectExpr(
         *members.columns,
-        "least(own, other) * n_blocks + greatest(own, other) AS tile",
+        "least(own, other) * (n_open + n_apart) + greatest(own, other) AS tile",
         "tinyint(sign(own - other)) AS side",
     )

@@ -18,7 +18,7 @@ from fieldtally.llm.simhash import (
     group_fingerprints,
     simhash_groups,
 )
-from fieldtally.llm.tiles import in_tiles
+from fieldtally.llm.tiles import in_tiles, with_bucket_sizes
 from tests.llm.support import numbered, prose, smallest_reachable, table, with_clashing_columns, words_of
 from tests.support import values
 
@@ -73,7 +73,7 @@ def test_however_fine_the_grids_one_lacks_any_two_walls(n_points):
 def test_a_crowded_bucket_is_split_and_each_pair_meets_once(spark):
     members = spark.range(301).selectExpr("id AS node", "id DIV 300 AS bucket")
     tiles = {}
-    for row in in_tiles(members, ["bucket"], block_size=30).collect():
+    for row in in_tiles(with_bucket_sizes(members, ["bucket"]), block_size=30).collect():
         tiles.setdefault(row.tile, []).append(row)
     pairs = [
         (a.node, b.node)
