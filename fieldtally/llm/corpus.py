@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtally.llm.documents import with_ids
 from fieldtally.llm.mixing import Mix, cycling_weights
 from fieldtally.llm.pieces import PieceTokenizer
 from fieldtally.llm.quality_classifier import rate_documents
@@ -17,7 +18,6 @@ from fieldtally.llm.text_classifier import TextClassifier
 from fieldtally.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter
 from fieldtally.llm.urls import top_folder, url_host, url_path
 from fieldtally.operators.joins import lookup
-from fieldtally.workspace import materialize_as_table
 
 MIX = Mix(cycling_weights(3, 1, 2), volume=1.5, max_copies=2)
 SIMHASH = {"shingle_words": 3, "max_bits": 2}
@@ -32,9 +32,6 @@ URL_FILTER = UrlFilter(
 )
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
-# Up to this many trusted ids go to every task. With more, the texts are shuffled to meet them.
-MAX_BROADCAST_IDS = 1_000_000
-
 # The JVM and Python each hold a batch several times over, and keep that memory for later tasks.
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
 
@@ -64,9 +61,7 @@ class Corpus:
     def quality_rules(self, docs: DataFrame) -> QualityRules:
         """Rules for these documents, trusting those of them that are labelled good and not toxic."""
         good = self.table("labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
-        ids = materialize_as_table(good.select("doc_id"))
-        ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-        return QualityRules(fit_log_ratios(docs, docs.join(ids, "doc_id", "left_semi")))
+        return QualityRules(fit_log_ratios(docs, with_ids(docs, good)))
 
     def quality_ratings(self, docs: DataFrame) -> DataFrame:
         """`rate_documents` for these documents.

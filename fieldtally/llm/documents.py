@@ -6,6 +6,8 @@ by its `row_key`, so ids may be null or repeated, and other columns may have any
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from fieldtally.workspace import materialize_as_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# How many bits an id sets in its word of a Bloom filter.
+_BITS_PER_ID = 3
+
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
@@ -32,3 +37,32 @@ def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """
     keys = materialize_as_table(rejected.select("row_key").distinct())
     return docs.join(keys, row_key(docs) == keys["row_key"], "left_anti")
+
+
+def with_ids(docs: DataFrame, wanted: DataFrame, max_broadcast_rows: int = 1 << 20) -> DataFrame:
+    """The documents whose ``doc_id`` is not null and occurs in ``wanted``, with their columns unchanged.
+
+    Up to ``max_broadcast_rows`` ids go to every task, and no text moves. With more, a Bloom filter
+    of that many 64-bit words goes instead, and only the texts that pass it are shuffled for the
+    exact join. With ten million ids, about one in twenty of the others does.
+    """
+    ids = materialize_as_table(wanted.select("doc_id").dropna().distinct())
+    is_wanted = docs["doc_id"] == ids["doc_id"]
+    if ids.count() <= max_broadcast_rows:
+        return docs.join(F.broadcast(ids), is_wanted, "left_semi")
+    return _passing_filter(docs, ids, max_broadcast_rows).join(ids, is_wanted, "left_semi")
+
+
+def _passing_filter(docs: DataFrame, ids: DataFrame, n_words: int) -> DataFrame:
+    def place(rows: DataFrame) -> tuple[Column, Column]:
+        digest, one = F.xxhash64(rows["doc_id"].cast("long")), F.lit(1).cast("long")
+        # A shift uses only the lowest six bits of its distance.
+        distances = (F.shiftrightunsigned(digest, 58 - 6 * n).cast("int") for n in range(_BITS_PER_ID))
+        bits = (F.call_function("shiftleft", one, distance) for distance in distances)
+        return F.pmod(digest, F.lit(n_words)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    word, bits = place(ids)
+    words = ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    word, bits = place(docs)
+    is_set = (words["word"] == word) & (words["bits"].bitwiseAND(bits) == bits)
+    return docs.join(F.broadcast(words), is_set, "left_semi")
