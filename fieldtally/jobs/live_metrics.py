@@ -12,7 +12,7 @@ from fieldtally.operators.joins import lookup, matching, stack_rows
 from fieldtally.operators.metrics import METRIC_COLUMNS, METRIC_KEY, credit_prescriptions
 from fieldtally.schemas import BOOKING, CONTACT, count_columns, text_columns
 from fieldtally.sinks.tables import KeyedTable, StoredTable
-from fieldtally.workspace import materialize
+from fieldtally.workspace import materialize, materialize_as_table
 
 _RX_SUMS = ("total_rx", "total_strips")
 # A row of the metrics is a sum over the visits that merge in it, and lasts as long as it has any.
@@ -51,7 +51,7 @@ class LiveMetrics:
         """Apply newly arrived activity, which may repeat tests of earlier loads."""
         if self._metrics.has_load(load):
             return
-        sighted = materialize(increments.sightings(arrived.counted_tests))
+        sighted = materialize_as_table(increments.sightings(arrived.counted_tests))
         self._seen.append(lookup(sighted, self._seen.read(sighted), sighted.columns, "left_anti"), load)
         self.add(load, self.events(self._seen.read_load(load), arrived.product_entries))
         self.refresh(load)
@@ -81,10 +81,10 @@ class LiveMetrics:
         if self._metrics.has_load(load):
             return
         added = self._increments.read_load(load)
-        now = materialize(matching(self._increments.read(added), added, BOOKING))
+        now = materialize(self._increments.read(added))
         taken_out = {name: F.negative(name) for name in _ROW_SUMS}
         before = _contribution(increments.without_load(now, added)).withColumns(taken_out)
-        moves = materialize(stack_rows(_contribution(now), before))
+        moves = materialize_as_table(stack_rows(_contribution(now), before))
         rows = stack_rows(matching(self._metrics.read(moves), moves, METRIC_KEY), moves)
         changed = materialize(rows.groupBy(*METRIC_KEY).agg(*sums(*_ROW_SUMS)))
         self._metrics.merge(changed.where("visits > 0"), deletes=changed.where("visits = 0"), load=load)

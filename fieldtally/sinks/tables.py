@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.filesystem import MARK_SUCCESS, finished_subfolders, leave_marker, path_exists, subfolders
 from fieldtally.operators.grouping import first_rows
-from fieldtally.operators.joins import stack_rows
+from fieldtally.operators.joins import matching, stack_rows
 from fieldtally.period import Period
 from fieldtally.schemas import Schema, ddl
 from fieldtally.sinks.clustering import BUCKET_SCHEMA, SMALL_PAGES, in_bucket_order, near
@@ -42,7 +42,8 @@ class _Write(NamedTuple):
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     columns = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in schema.items())
-    return spark.range(0).selectExpr(*columns)
+    # The limit tells the optimizer that there are no rows, so it drops joins and unions with them.
+    return spark.range(0).selectExpr(*columns).limit(0)
 
 
 class _FolderLog:
@@ -97,7 +98,8 @@ class _ChangingTable(_FolderLog, ABC):
     def read(self, around: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows.
 
-        ``around`` asks only for the rows whose ``cluster_by`` key it has. Some others come with them.
+        ``around`` asks only for the rows whose ``cluster_by`` key it has. If it is a written table,
+        Spark knows its size and drops the other rows at the scan whenever the keys are few enough.
         """
 
     @abstractmethod
@@ -154,7 +156,7 @@ class _ChangingTable(_FolderLog, ABC):
         roots = [[write] for write in writes] if self.partition_by and writes else [writes]
         rows = stack_rows(*(self._load(root, stored) for root in roots))
         if writes and around is not None:
-            rows = rows.where(near(around, self.cluster_by))
+            rows = matching(rows.where(near(around, self.cluster_by)), around, self.cluster_by)
         return rows.selectExpr(*schema)
 
 

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.functions.dates import report_month
 from fieldtally.operators.activity import valid_tests
-from fieldtally.operators.joins import lookup, matching, stack_rows
+from fieldtally.operators.joins import lookup, stack_rows
 from fieldtally.schemas import EMPLOYEE, text_columns
 from fieldtally.sinks.tables import KeyedTable, StoredTable
 from fieldtally.streaming.queries import TableUpdater
-from fieldtally.workspace import materialize
+from fieldtally.workspace import materialize_as_table
 
 # A longer pause ends a session. Being a full hour, it never falls within one hour of the clock.
 _MAX_PAUSE = "INTERVAL 60 MINUTES"
@@ -68,11 +68,11 @@ class CampSessions(TableUpdater):
         new_spans = readings.groupBy(*EMPLOYEE, "hour_no").agg(
             F.min("camp_ts").alias("start"), F.max("camp_ts").alias("end")
         )
-        old_spans = matching(self._sessions.read(readings), readings, EMPLOYEE).selectExpr(
+        old_spans = self._sessions.read(readings).selectExpr(
             *EMPLOYEE, "session_start AS start", "session_end AS end"
         )
         spans = _with_session(stack_rows(new_spans, old_spans))
-        touched = materialize(spans.where("is_touched"))
+        touched = materialize_as_table(spans.where("is_touched"))
         self._sessions.merge(
             self._with_tests(touched.select(*_SESSION, "session_end").distinct()),
             deletes=touched.where("hour_no IS NULL").selectExpr(*EMPLOYEE, "start AS session_start"),

@@ -15,7 +15,7 @@ from fieldtally.operators import increments
 from fieldtally.operators.activity import counted_tests
 from fieldtally.operators.grouping import per_tenant
 from fieldtally.operators.hierarchy import MANAGER, repair_links
-from fieldtally.operators.joins import lookup, matching, stack_rows
+from fieldtally.operators.joins import lookup, stack_rows
 from fieldtally.operators.metrics import merge_visits
 from fieldtally.operators.rollups import rollup_from_reps, with_execution_percent
 from fieldtally.policy import PER_REP
@@ -89,7 +89,7 @@ class ManagerBoard(TableUpdater):
     def _camp_moves(self, load: str) -> DataFrame:
         """Each touched employee's camps with the load, less their camps without it."""
         added = self._increments.read_load(load)
-        with_load = matching(self._increments.read(added), added, EMPLOYEE)
+        with_load = self._increments.read(added)
         without_load = increments.without_load(with_load, added)
 
         def camps(rows: DataFrame, sign: str) -> DataFrame:

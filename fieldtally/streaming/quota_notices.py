@@ -13,7 +13,7 @@ from fieldtally.policy import PER_REP
 from fieldtally.schemas import EMPLOYEE, text_columns
 from fieldtally.sinks.tables import StoredTable
 from fieldtally.streaming.queries import TableUpdater
-from fieldtally.workspace import materialize
+from fieldtally.workspace import materialize_as_table
 
 _MONTH = (*EMPLOYEE, "report_month")
 _NOTICE_SCHEMA = {
@@ -64,7 +64,7 @@ class QuotaNotices(TableUpdater):
         return self._notices.has_load(load)
 
     def _take_in(self, load: str, batch: DataFrame) -> None:
-        batch = materialize(batch)
+        batch = materialize_as_table(batch)
         announced = _earliest(self._notices.read(batch), "announced_day")
         news = lookup(batch, announced, _MONTH).where("NOT reached_day <=> announced_day")
         kind = "IF(announced_day IS NULL, 'reached', 'corrected') AS kind"

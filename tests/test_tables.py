@@ -12,10 +12,13 @@ from pyspark.errors import PySparkException
 
 from fieldtally import Period
 from fieldtally.functions.measures import sums
+from fieldtally.session import changed_settings
 from fieldtally.sinks import tables
 from fieldtally.sinks.tables import DatedTable, KeyedTable, StoredTable
+from fieldtally.workspace import materialize_as_table
 from tests.support import frame, values
 
+FIXED_PLAN = {"spark.sql.adaptive.enabled": "false"}
 SCHEMA = {"name": "string", "amount": "bigint"}
 
 
@@ -88,13 +91,30 @@ def test_a_few_keys_are_read_without_the_rest(spark, tmp_path):
         "string(id % 3) AS tenant_id", "string(id % 9000) AS name"
     )
     table.append(rows)
-    found = table.read(frame(spark, tenant_id=["0", "1", "2"], name=["3", "7", "8000"]))
-    assert Counter(row.name for row in found.collect()) >= Counter({"3": 34, "7": 34, "8000": 33})
+    with changed_settings(spark, FIXED_PLAN):
+        found = table.read(frame(spark, tenant_id=["0", "1", "2"], name=["3", "7", "8000"]))
+        assert Counter(row.name for row in found.collect()) == Counter({"3": 34, "7": 34, "8000": 33})
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() <= 30_000
     assert table.read(rows).count() == 300_000
 
 
+def test_a_small_load_from_all_tenants_shuffles_only_its_own_state(spark, tmp_path):
+    key = {"tenant_id": "string", "name": "string"}
+    table = KeyedTable(spark, str(tmp_path), {**key, "amount": "int"}, list(key), cluster_by=list(key))
+    rows = spark.range(50_000).selectExpr("string(id % 499) AS tenant_id", "string(id) AS name")
+    for amount in (1, 2):
+        table.merge(rows.selectExpr("*", f"{amount} AS amount"))
+    with changed_settings(spark, FIXED_PLAN):
+        found = table.read(materialize_as_table(rows.where("name LIKE '%07'")))
+        assert [row.amount for row in found.collect()] == [2] * 499
+    step = found._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() <= 2 * 499
+    assert "SortMergeJoin" not in step.toString()
+
+
 def test_replacing_a_period_also_clears_its_dates_that_have_no_rows(spark, tmp_path):
     march, april, may = (date(2025, month, 1) for month in (3, 4, 5))
     table = DatedTable(
