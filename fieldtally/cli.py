@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame
 from fieldtally.field_data import FieldData
 from fieldtally.jobs.extract import ActivityExtract
 from fieldtally.jobs.handouts import export_flat_report, export_tenant_sheets, publish_sections
+from fieldtally.jobs.handover import Handover
 from fieldtally.jobs.history import backfill_history
 from fieldtally.jobs.latest_tests import LatestTests
 from fieldtally.jobs.live_metrics import LiveMetrics
+from fieldtally.jobs.month_close import close_months
 from fieldtally.jobs.report_run import run_reports, run_reports_in_waves
+from fieldtally.jobs.roster_history import RosterHistory
 from fieldtally.jobs.rosters import RosterSnapshot, SyncedRoster
 from fieldtally.period import Period
 from fieldtally.plans.catalog import NAMED_QUERIES
@@ -80,6 +83,19 @@ def locate(data: FieldData, args: argparse.Namespace) -> None:
         _print(store.locations(args.tenant).orderBy("tenant_id", "table_name"))
 
 
+def hand_over(data: FieldData, args: argparse.Namespace) -> None:
+    """Deliver each tenant's report as a workbook and list the tenants whose roster failed."""
+    handover = Handover(data.inputs.spark, args.output)
+    handover.deliver(data.inputs, args.as_of)
+    _print(handover.failures().orderBy("tenant_id"))
+
+
+def catalogue(data: FieldData, args: argparse.Namespace) -> None:
+    """List the name of each delivered report and where its sheets are."""
+    sheets = Handover(data.inputs.spark, args.output).catalogue(args.tenant)
+    _print(sheets.orderBy("tenant_id", "sheet_no"))
+
+
 def sections(data: FieldData, args: argparse.Namespace) -> None:
     """Publish only the extracts for regional managers."""
     publish_sections(data, args.output, args.format)
@@ -95,6 +111,11 @@ def history(data: FieldData, args: argparse.Namespace) -> None:
     backfill_history(data.inputs, args.output, args.first_month, args.last_month)
 
 
+def close(data: FieldData, args: argparse.Namespace) -> None:
+    """Write whose final figures differ from the last report of each month."""
+    close_months(data.inputs, args.output, args.first_month, args.last_month)
+
+
 def extract(data: FieldData, args: argparse.Namespace) -> None:
     """Copy the month's reportable activity into storage by day."""
     ActivityExtract(data.inputs.spark, args.output).refresh(data.inputs, data.period)
@@ -117,6 +138,11 @@ def sync_roster(data: FieldData, args: argparse.Namespace) -> None:
     roster.merge(data.roster_documents)
 
 
+def roster_history(data: FieldData, args: argparse.Namespace) -> None:
+    """Record what the roster documents change in a history with effective dates."""
+    RosterHistory(data.inputs.spark, args.output).update(data)
+
+
 def upsert_tests(data: FieldData, args: argparse.Namespace) -> None:
     """Apply the given tests, as one load, to the table of each test's current row."""
     LatestTests(data.inputs.spark, args.output).apply(args.load, data.inputs.read("user_tests"))
@@ -184,14 +210,19 @@ def build_parser() -> argparse.ArgumentParser:
     add(locate, by_tenant=True)("--superseded", action="store_true", help="list what can be removed instead")
     add(flat_report)("--per-tenant", action="store_true", help="CSV, with each tenant's own columns")
 
-    option = add(history)
-    option("--first-month", type=_month, required=True, metavar="YYYY-MM")
-    option("--last-month", type=_month, required=True, metavar="YYYY-MM")
+    add(hand_over, by_tenant=True)
+    add(catalogue, by_tenant=True)
+
+    for command in (history, close):
+        option = add(command)
+        option("--first-month", type=_month, required=True, metavar="YYYY-MM")
+        option("--last-month", type=_month, required=True, metavar="YYYY-MM")
 
     add(extract)
     add(list_rosters, needs_output=False)("--suffix", default=DOCUMENT_SUFFIX)
     add(load_rosters)
     add(sync_roster)
+    add(roster_history)
     for command in (upsert_tests, update_metrics):
         add(command)("--load", required=True, help="name of the load; each is applied once")
 
@@ -201,14 +232,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = add(query, needs_output=False)
     option("name", choices=sorted(NAMED_QUERIES), metavar="NAME")
-    option("--side-output", help="folder for the query's model, sketches, profiles or quarantine")
+    option("--side-output", help="folder for what the query keeps, such as a model or workbooks")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
-    if not (args.data or args.sources or args.command is locate):
+    if not (args.data or args.sources or args.command in (locate, catalogue)):
         parser.error("say where the input tables are with --data, --sources or both")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fieldtally").setLevel(logging.INFO)

@@ -80,7 +80,7 @@ def prepare_run(
         F.count_if(is_ready), F.count_if(~is_ready), F.collect_set(F.when(is_ready, F.col("policy")))
     ).first()
     if failed:
-        log.warning("%d tenants have a missing or unreadable roster; the ledger lists them", failed)
+        log.warning("%d tenants have a missing or unreadable roster and are listed as failures", failed)
     policies = [policy] if policy else [POLICIES[name] for name in sorted(policy_names)]
     return PreparedRun(tenants, employees, metrics, policies or [DEFAULT_POLICY], ready, failed)
 

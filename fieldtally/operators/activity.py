@@ -44,9 +44,9 @@ def counted_tests(tests: DataFrame, tenants: DataFrame, period: Period) -> DataF
     return scope_to_tenants(valid_tests(tests, period), tenants, has_product)
 
 
-def days_of_month() -> Column:
-    """An aggregate: the days of the month that the rows fall on, as the bits of a long."""
-    return F.expr("bit_or(shiftleft(1L, day(camp_ts)))")
+def days_of_month(condition: str = "true") -> Column:
+    """An aggregate: the days of the month that such rows fall on, as the bits of a long; else null."""
+    return F.expr(f"bit_or(IF({condition}, shiftleft(1L, day(camp_ts)), NULL))")
 
 
 def summarize_visits(counted: DataFrame, within_one_month: bool = False, *further: Column) -> DataFrame:
@@ -69,13 +69,15 @@ def distinct_camps(tests: DataFrame, period: Period | None = None) -> DataFrame:
     return valid_tests_by_day(tests, period).select(*CAMP).distinct()
 
 
-def product_entries(rx: DataFrame, tenants: DataFrame, period: Period | None = None) -> DataFrame:
+def product_entries(
+    rx: DataFrame, tenants: DataFrame, period: Period | None = None, *further: Column
+) -> DataFrame:
     """Each valid form of a tenant that tracks a product, with that product's Rx and strips."""
     forms = scope_to_tenants(
         valid_rx(rx, period), tenants.where("product_key IS NOT NULL"), "product_key"
     )
     entry = product_entry("prescriptions", "product_key").alias("entry")
-    return forms.select(*BOOKING, "camp_ts", entry).withColumns(entry_numbers("entry"))
+    return forms.select(*BOOKING, "camp_ts", entry, *further).withColumns(entry_numbers("entry"))
 
 
 def summarize_rx(entries: DataFrame, *further_keys: Column | str) -> DataFrame:

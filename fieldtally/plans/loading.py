@@ -10,7 +10,9 @@ from fieldtally.field_data import FieldData
 from fieldtally.jobs.extract import ActivityExtract
 from fieldtally.jobs.latest_tests import LatestTests
 from fieldtally.jobs.live_metrics import LiveMetrics
+from fieldtally.jobs.roster_history import RosterHistory
 from fieldtally.jobs.rosters import RosterSnapshot, SyncedRoster
+from fieldtally.operators.activity import distinct_camps
 from fieldtally.operators.roster import clean_roster, roster_changes
 from fieldtally.operators.tenants import scope_to_tenants, tenant_settings
 from fieldtally.plans.common import AS_OF, load_days, month_to_date, read_table
@@ -66,6 +68,14 @@ def roster_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return roster_changes(stored, documents.employees())
 
 
+def roster_history_credit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Update the roster history in ``output``, and credit each camp to the managers of its day."""
+    data = month_to_date(spark, folder)
+    history = RosterHistory(spark, output or new_folder(spark, "roster-history"))
+    history.update(data)
+    return history.credit(distinct_camps(scope_to_tenants(data.inputs.read("user_tests"), data.tenants)))
+
+
 def activity_extract(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Copy the month's reportable activity into storage by day, and return its manifest."""
     data = month_to_date(spark, folder, as_of)

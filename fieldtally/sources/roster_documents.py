@@ -41,7 +41,7 @@ def list_documents(files: DataFrame, suffix: str = DOCUMENT_SUFFIX) -> DataFrame
     return files.where(is_document(suffix)).select("object_path", size.alias("size_bytes"))
 
 
-def tenant_documents(tenants: DataFrame, files: DataFrame) -> DataFrame:
+def tenant_documents(tenants: DataFrame, files: DataFrame, *further: str) -> DataFrame:
     """The object at each tenant's roster path or, for a path ending in ``/``, all below it.
 
     An object is offered under its own path and each folder above it, which makes this an
@@ -55,7 +55,7 @@ def tenant_documents(tenants: DataFrame, files: DataFrame) -> DataFrame:
     paths = F.when(is_document(), F.concat(own_path, folders_above)).otherwise(own_path)
     offers = files.select("object_path", F.explode(F.array_compact(paths)).alias("roster_path"))
     chosen = offers.join(tenants.select("tenant_id", "policy", "roster_path"), "roster_path")
-    return files.join(chosen, "object_path").select("tenant_id", "policy", "object_path", "body")
+    return files.join(chosen, "object_path").select("tenant_id", "policy", "object_path", "body", *further)
 
 
 def split_documents(documents: DataFrame, keep_repeats: bool = False) -> DataFrame:

@@ -11,6 +11,8 @@ import pytest
 from fieldtally import ReportStore
 from fieldtally.cli import main
 from fieldtally.jobs.live_metrics import LiveMetrics
+from fieldtally.jobs.month_close import corrections_table
+from fieldtally.jobs.roster_history import RosterHistory
 from fieldtally.session import changed_settings
 from fieldtally.sources.source import SourceMismatch
 from fieldtally.streaming.daily_activity import DailyActivity
@@ -28,7 +30,7 @@ def run(spark, tmp_path):
         ],
         roster=people,
         roster_files=[document("t.json", people)],
-        user_tests=[upload("1"), upload("2", day=28)],
+        user_tests=[upload("1"), upload("2", day=30)],
     )
     zone = "spark.sql.session.timeZone"
     with changed_settings(spark, {zone: spark.conf.get(zone)}):
@@ -111,3 +113,22 @@ def test_the_other_commands_write_their_output(run, tmp_path, words):
 def test_inputs_must_be_named():
     with pytest.raises(SystemExit):
         main(["list-rosters"])
+
+
+def test_hand_over_then_look_one_tenant_up(run, tmp_path, capsys):
+    output = tmp_path / "delivered"
+    run("hand-over", "--output", output)
+    assert "lost,,missing" in capsys.readouterr().out
+    main(["catalogue", "--output", str(output), "--tenant", "t"])
+    listed = list(csv.DictReader(capsys.readouterr().out.splitlines()))
+    assert {row["report_name"] for row in listed} == {"Acme, Inc._employee_doctor_report"}
+    assert all((output / row["location"].partition("#")[0]).is_file() for row in listed)
+
+
+def test_close_and_roster_history(spark, run, tmp_path):
+    run("close", "--output", tmp_path / "closed", "--first-month", "2025-06", "--last-month", "2025-06")
+    closed = corrections_table(spark, str(tmp_path / "closed")).read()
+    assert values(closed, "emp_id", "reported_camps", "final_camps") == [("e", 1, 2)]
+    run("roster-history", "--output", tmp_path / "history")
+    versions = RosterHistory(spark, str(tmp_path / "history")).versions.read()
+    assert values(versions, "tenant_id", "emp_id") == [("other", "e"), ("t", "e")]

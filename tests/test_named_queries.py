@@ -51,6 +51,8 @@ def test_on_messy_inputs(runs, messy, name):
         "waterfall_per_area",
         "waterfall_area_worker",
         "roster_change_log",
+        "roster_history_credit",
+        "month_close_restatement",
     ],
 )
 def test_on_realistic_inputs(spark, sample, name):
@@ -61,6 +63,9 @@ def test_on_realistic_inputs(spark, sample, name):
     "name",
     [
         "multi_tenant_report_run",
+        "report_handover",
+        "month_close_restatement",
+        "roster_history_credit",
         "activity_extract",
         "latest_test_upsert",
         "employee_doctor_wide_export",
