@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from hashlib import sha256
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldtally.llm.corpus import MIX, SIMHASH, URL_FILTER, Corpus, load_tokenizer
 from fieldtally.llm.embedding_dedup import embedding_groups
+from fieldtally.llm.language_model import train_and_score
 from fieldtally.llm.pieces import encode_texts
+from fieldtally.llm.pivot_clustering import cluster_vectors
 from fieldtally.llm.sharding import assign_shards
 from fieldtally.llm.simhash import simhash_groups
 from fieldtally.llm.token_shards import write_token_shards
 from fieldtally.llm.warc import read_warc, resolve_revisits, write_warc
+from fieldtally.llm.whitening import whiten
 from fieldtally.workspace import new_folder
 
 # What `warc_round_trip` returns, in DuckDB's SQL. Five hex digits are four base32 digits.
@@ -32,6 +38,86 @@ WARC_RECORDS_SQL = """
     FROM payloads
 """
 
+# The columns of `language_model_scores` that follow from the counts. The CRC-32 goes bit by bit.
+UNIGRAM_SCORES_SQL = r"""
+    WITH texts AS (
+        SELECT doc_id,
+               xor(4294967295, list_reduce(
+                   flatten([[(ascii(digit) >> bit) & 1 FOR bit IN range(8)]
+                            FOR digit IN string_split(doc_id::VARCHAR, '')]),
+                   lambda crc, bit: xor(crc >> 1, (xor(crc, bit) & 1) * 3988292384), 4294967295
+               )) % 10 = 0 AS held_out,
+               translate(coalesce(text, ''),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+        FROM documents
+    ), tokens AS (
+        SELECT doc_id, held_out, unnest(regexp_extract_all(text, '[^\x20\x09-\x0D]+') || ['']) AS token
+        FROM texts
+    ), counts AS (
+        SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
+    ), totals AS (
+        SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS n_distinct FROM counts
+    )
+    SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+           sum(log10((coalesce(seen, 0) + 0.1) / (train_tokens + 0.1 * (n_distinct + 1)))) AS base_score
+    FROM tokens LEFT JOIN counts USING (token), totals
+    GROUP BY ALL
+"""
+
+# The columns of `whitened_embeddings` that are whole numbers, once for each vector.
+DEVIATIONS_SQL = """
+    WITH points AS (
+        SELECT vec_id, [floor(256 * c::DOUBLE)::BIGINT FOR c IN embedding] AS point
+        FROM embeddings
+        WHERE len([c FOR c IN embedding IF isfinite(c)]) = len(embedding)
+    ), sums AS (
+        SELECT place, sum(x) AS total, count(*) AS n
+        FROM (SELECT DISTINCT point FROM points), unnest(point) WITH ORDINALITY AS entries(x, place)
+        GROUP BY place
+    )
+    SELECT vec_id, n, sum((n * point[place] - total) * (n * point[place] - total))::BIGINT AS deviation
+    FROM points, sums
+    GROUP BY ALL
+"""
+
+# What `embedding_clusters` returns. Each step of the recursion assigns all points and moves the centroids.
+CLUSTER_MEMBERS_SQL = """
+    WITH RECURSIVE points AS (
+        SELECT vec_id, [floor(64 * c::DOUBLE)::BIGINT FOR c IN embedding] AS point
+        FROM embeddings
+        WHERE len(embedding) = 64 AND len([c FOR c IN embedding IF isfinite(c)]) = 64
+    ), centroids AS (
+        SELECT 0 AS moves, row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1 AS cluster, point AS centre
+        FROM points
+        QUALIFY cluster < 16
+        UNION ALL (
+            WITH nearest AS (
+                SELECT point, arg_min(cluster, (round(list_distance(point, centre) ^ 2), cluster)) AS cluster
+                FROM points, centroids
+                GROUP BY vec_id, point
+            ), means AS (
+                SELECT cluster, place, floor(sum(x) / count(*))::BIGINT AS mean
+                FROM nearest, unnest(point) WITH ORDINALITY AS entries(x, place)
+                GROUP BY ALL
+            )
+            SELECT moves + 1, cluster, IF(count(mean) > 0, list(mean ORDER BY place), centre)
+            FROM centroids LEFT JOIN means USING (cluster)
+            WHERE moves < 3
+            GROUP BY moves, cluster, centre
+        )
+    ), members AS (
+        SELECT vec_id, cluster, centre, round(list_distance(point, centre) ^ 2)::BIGINT AS distance
+        FROM points, centroids
+        WHERE moves = 3
+        QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+    )
+    SELECT vec_id, cluster::INTEGER AS cluster, distance,
+           sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+           sum(distance) OVER ()::BIGINT AS inertia,
+           sha256(array_to_string(centre, ',')) AS centroid_sha256
+    FROM members
+"""
+
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document, repeats counted."""
@@ -106,3 +192,50 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     assignment = assign_shards(Corpus(spark, folder).table("documents"), n_shards=24)
     place = ("'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
     return assignment.selectExpr("doc_id", "size", "text_crc32", *place, "n_tokens")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a recurrent model that has learnt from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    _, scores = train_and_score(Corpus(spark, folder).table("documents"), held_out)
+    return scores
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's four main components after whitening, a row for each, with measures of the fit."""
+    result = whiten(Corpus(spark, folder).table("embeddings"), n_components=4, scale=256)
+    fit = result.whitening
+    measured = result.rows.select("vec_id", fit.deviation(F.col("point")).alias("deviation"), "whitened")
+    shares = F.posexplode(F.lit(fit.explained.tolist()).cast("array<double>"))
+    return measured.select("*", shares.alias("place", "explained")).select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.lit(fit.weight).cast("long").alias("n"),
+        "deviation",
+        F.expr("whitened[place] AS whitened"),
+        "explained",
+        F.lit(result.identity_error()).alias("identity_error"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's place among 16 clusters, with their spread and a digest of its centroid."""
+    vectors = Corpus(spark, folder).table("embeddings")
+    clustering = cluster_vectors(vectors, dimension=64, n_clusters=16, n_rounds=3, scale=64, seed=1)
+    inertias = clustering.inertias()
+    overall = None if None in inertias else sum(inertias)
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids]
+
+    def of_cluster(values: list) -> Column:
+        texts = [None if value is None else str(value) for value in values]
+        return F.get(F.lit(texts).cast("array<string>"), "cluster")
+
+    return clustering.members.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        of_cluster(inertias).try_cast("long").alias("cluster_inertia"),
+        of_cluster([overall] * len(inertias)).try_cast("long").alias("inertia"),
+        of_cluster(digests).alias("centroid_sha256"),
+        "n_compared",
+    )

@@ -6,6 +6,7 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 DOCUMENTS = "doc_id bigint, text string, source string"
+VECTORS = "vec_id bigint, embedding array<float>, label int"
 
 _SYLLABLES = "ba ko ri mu te lä so ni ve dra".split()
 _VOCABULARY = [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in ["", *_SYLLABLES[:4]]]
@@ -28,6 +30,13 @@ def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return table(spark, "doc_id bigint, text string", enumerate(texts))
 
 
+def stated_over(folder: str, name: str, sql: str) -> pa.Table:
+    """The result of a statement over one table of a corpus folder."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return pa.table(connection.sql(sql))
+
+
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns named like those that operators use for themselves."""
     usual = ("row_key", "document", "count", "node", "key", "rows", "_place", "a.b")
