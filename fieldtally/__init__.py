@@ -1,5 +1,9 @@
 """Field-force activity reporting on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from fieldtally.field_data import FieldData
 from fieldtally.jobs.report_run import run_reports
 from fieldtally.period import Period
@@ -9,6 +13,9 @@ from fieldtally.sinks.report_store import ReportStore
 from fieldtally.sources.inputs import Inputs
 from fieldtally.sources.source import Source
 
+# Tasks carry the code that they run with them, so the library need not be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "AREA_WORKER",
     "PER_AREA",

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -13,6 +15,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default Spark starts a task for each folder that it lists, and a report has one per section.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # A hierarchy stage has more generated classes than the default cache keeps between tasks.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site costs several JVM calls for every Column that is built.
@@ -30,6 +34,16 @@ def build_session(
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def use_data_source(spark: SparkSession, source: type[DataSource]) -> None:
+    """Make a Python data source available. Spark looks for it in the session of the calling thread."""
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+    try:
+        spark.dataSource.register(source)
+    except AnalysisException as error:
+        if error.getCondition() != "DATA_SOURCE_ALREADY_EXISTS":
+            raise
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings to the session for the length of a ``with`` block."""
