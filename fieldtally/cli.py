@@ -13,13 +13,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from fieldtally.field_data import FieldData
+from fieldtally.jobs.booking_extract import BookingExtract
 from fieldtally.jobs.extract import ActivityExtract
-from fieldtally.jobs.handouts import export_flat_report, export_tenant_sheets, publish_sections
+from fieldtally.jobs.handouts import export_flat_report, publish_sections
 from fieldtally.jobs.handover import Handover
-from fieldtally.jobs.history import backfill_history
+from fieldtally.jobs.history import MonthEndHistory, backfill_history
 from fieldtally.jobs.latest_tests import LatestTests
 from fieldtally.jobs.live_metrics import LiveMetrics
 from fieldtally.jobs.month_close import close_months
+from fieldtally.jobs.refresh import ReportRefresh
 from fieldtally.jobs.report_run import run_reports, run_reports_in_waves
 from fieldtally.jobs.roster_history import RosterHistory
 from fieldtally.jobs.rosters import RosterSnapshot, SyncedRoster
@@ -27,7 +29,8 @@ from fieldtally.period import Period
 from fieldtally.plans.catalog import NAMED_QUERIES
 from fieldtally.policy import POLICIES
 from fieldtally.session import build_session
-from fieldtally.sinks.report_store import FILE_FORMATS, ReportStore
+from fieldtally.sinks.report_layout import FILE_FORMATS
+from fieldtally.sinks.report_store import ReportStore
 from fieldtally.sources.inputs import ACTIVITY_TABLES, Inputs
 from fieldtally.sources.roster_documents import DOCUMENT_SUFFIX, list_documents
 from fieldtally.streaming.camp_sessions import CampSessions
@@ -65,6 +68,7 @@ def report(data: FieldData, args: argparse.Namespace) -> None:
         "policy": POLICIES.get(args.as_policy),
         "file_format": args.format,
         "stored_roster": args.stored_roster,
+        "bookings": args.from_bookings and BookingExtract(inputs.spark, args.from_bookings),
     }
     if args.job:
         waves = {"job": args.job, "waves": args.waves, "stop_after": args.stop_after}
@@ -74,11 +78,17 @@ def report(data: FieldData, args: argparse.Namespace) -> None:
     _print(store.failures().orderBy("tenant_id"))
 
 
+def refresh(data: FieldData, args: argparse.Namespace) -> None:
+    """Rebuild only the reports whose inputs have changed, and list what was done with each tenant."""
+    logged = ReportRefresh(data.inputs.spark, args.output, args.format).run(data.inputs, args.as_of)
+    _print(logged.orderBy("tenant_id"))
+
+
 def locate(data: FieldData, args: argparse.Namespace) -> None:
     """List each tenant's name and the folders of its current report."""
     store = ReportStore(data.inputs.spark, args.output)
     if args.superseded:
-        sys.stdout.writelines(f"{folder}\n" for folder in store.superseded_folders())
+        sys.stdout.writelines(f"{row.folder}\n" for row in store.superseded_folders().toLocalIterator())
     else:
         _print(store.locations(args.tenant).orderBy("tenant_id", "table_name"))
 
@@ -102,8 +112,8 @@ def sections(data: FieldData, args: argparse.Namespace) -> None:
 
 
 def flat_report(data: FieldData, args: argparse.Namespace) -> None:
-    """Write all employees with their doctor slots as one flat table, or as one for each tenant."""
-    (export_tenant_sheets if args.per_tenant else export_flat_report)(data, args.output)
+    """Write each tenant's employees with their attributes and doctor slots flat, and print the folder."""
+    print(export_flat_report(data, args.output, args.format))
 
 
 def history(data: FieldData, args: argparse.Namespace) -> None:
@@ -111,6 +121,13 @@ def history(data: FieldData, args: argparse.Namespace) -> None:
     backfill_history(data.inputs, args.output, args.first_month, args.last_month)
 
 
+def month_end_history(data: FieldData, args: argparse.Namespace) -> None:
+    """Rebuild whole months with the roster of each one's last day, and list the unreadable uploads."""
+    months = MonthEndHistory(data.inputs.spark, args.output)
+    months.rebuild(data.inputs, args.first_month, args.last_month)
+    _print(months.ignored.read().orderBy("tenant_id", "object_path", "updated_ts"))
+
+
 def close(data: FieldData, args: argparse.Namespace) -> None:
     """Write whose final figures differ from the last report of each month."""
     close_months(data.inputs, args.output, args.first_month, args.last_month)
@@ -121,9 +138,23 @@ def extract(data: FieldData, args: argparse.Namespace) -> None:
     ActivityExtract(data.inputs.spark, args.output).refresh(data.inputs, data.period)
 
 
+def extract_bookings(data: FieldData, args: argparse.Namespace) -> None:
+    """Store the month's reportable activity in buckets by booking, which reports need not shuffle."""
+    BookingExtract(data.inputs.spark, args.output).refresh(data, args.buckets)
+
+
+def index_files(data: FieldData, args: argparse.Namespace) -> None:
+    """Note which times the new files hold of each source that has a time_index."""
+    indexed = [source for source in data.inputs.tables.values() if source.time_index]
+    if not indexed:
+        raise SystemExit("no table in --sources has a time_index")
+    for source in indexed:
+        source.update_index(data.inputs.spark)
+
+
 def list_rosters(data: FieldData, args: argparse.Namespace) -> None:
     """List the documents in the roster store."""
-    _deliver(list_documents(data.inputs.roster_objects(), args.suffix), args.output)
+    _deliver(list_documents(data.inputs.roster_store(), args.suffix), args.output)
 
 
 def load_rosters(data: FieldData, args: argparse.Namespace) -> None:
@@ -202,23 +233,26 @@ def build_parser() -> argparse.ArgumentParser:
     option("--as-policy", choices=POLICIES, help="report every tenant under this policy")
     option("--stored-roster", action="store_true", help="use the roster table, not the documents")
     option("--from-extract", help="read activity from this output of the extract command")
+    option("--from-bookings", help="read activity from this output of the extract-bookings command")
     option("--job", help="publish in waves and keep the progress under this name")
     option("--waves", type=int, default=4, help="with --job: the number of waves")
     option("--stop-after", type=int, help="with --job: stop after this many waves")
 
-    add(sections, by_tenant=True)("--format", choices=FILE_FORMATS, default="parquet")
+    for command in (refresh, sections, flat_report):
+        add(command, by_tenant=True)("--format", choices=FILE_FORMATS, default="parquet")
     add(locate, by_tenant=True)("--superseded", action="store_true", help="list what can be removed instead")
-    add(flat_report)("--per-tenant", action="store_true", help="CSV, with each tenant's own columns")
 
     add(hand_over, by_tenant=True)
     add(catalogue, by_tenant=True)
 
-    for command in (history, close):
+    for command in (history, month_end_history, close):
         option = add(command)
         option("--first-month", type=_month, required=True, metavar="YYYY-MM")
         option("--last-month", type=_month, required=True, metavar="YYYY-MM")
 
     add(extract)
+    add(extract_bookings)("--buckets", type=int, help="one for every 100 to 500 MB of tests")
+    add(index_files, needs_output=False)
     add(list_rosters, needs_output=False)("--suffix", default=DOCUMENT_SUFFIX)
     add(load_rosters)
     add(sync_roster)

@@ -75,7 +75,7 @@ class FieldData:
     @cached_property
     def roster_documents(self) -> RosterDocuments:
         """The listed tenants' newest rosters, parsed as soon as they are asked for."""
-        return RosterDocuments(self.tenants, self.inputs.read("roster_files"))
+        return RosterDocuments(self.tenants, self.inputs.roster_store())
 
     @cached_property
     def org_chart(self) -> DataFrame:

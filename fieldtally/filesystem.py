@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 # Makes a Spark write end with a marker file even where the cluster has turned that off.
@@ -29,18 +27,14 @@ def finished_subfolders(spark: SparkSession, root: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
-def files_below(spark: SparkSession, root: str) -> Iterator[tuple[str, int, int]]:
-    """The relative path, size and modification time in milliseconds of every file at any depth."""
-    path, file_system = _resolve(spark, root)
-    folders = [(path, "")]
-    while folders:
-        folder, prefix = folders.pop()
-        for found in file_system.listStatus(folder):
-            name = prefix + found.getPath().getName()
-            if found.isDirectory():
-                folders.append((found.getPath(), f"{name}/"))
-            else:
-                yield name, found.getLen(), found.getModificationTime()
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    path, file_system = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    path, file_system = _resolve(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isDirectory()
 
 
 def path_exists(spark: SparkSession, location: str) -> bool:

@@ -26,6 +26,12 @@ _SORT_ORDER = {
 }
 
 
+def reportable_rows(data: FieldData, name: str) -> DataFrame:
+    """The rows of an activity table that count for the period, with all their columns."""
+    rows = _REPORTABLE[name](data.inputs.read(name, data.period), data.period)
+    return scope_to_tenants(rows, data.registered_tenants)
+
+
 class ActivityExtract:
     """Tests and prescription forms in a folder per day, sorted by tenant within it.
 
@@ -49,10 +55,10 @@ class ActivityExtract:
     def refresh(self, inputs: Inputs, period: Period) -> None:
         """Replace the period's days with the rows that the sources now hold for it."""
         inputs.check("tenant_config", "registry", *ACTIVITY_TABLES)
-        tenants = FieldData(inputs, period).registered_tenants
+        data = FieldData(inputs, period)
 
         def copy(name: str) -> None:
-            rows = scope_to_tenants(_REPORTABLE[name](inputs.read(name, period), period), tenants)
+            rows = reportable_rows(data, name)
             self.tables[name].replace_period(rows.withColumn("camp_day", camp_day()), period)
 
         run_concurrently(self.spark, [partial(copy, name) for name in ACTIVITY_TABLES])

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.field_data import FieldData
-from fieldtally.operators import employee_report
+from fieldtally.operators.employee_report import flat_rows, in_id_order
 from fieldtally.operators.report import build_sections
 from fieldtally.policy import POLICIES
-from fieldtally.schemas import EMPLOYEE
+from fieldtally.sinks.flat_report import fold_flat_report, write_flat_report
 from fieldtally.sinks.report_store import ReportStore
-from fieldtally.sinks.sheets import write_sheets
-from fieldtally.sinks.tables import StoredTable
 from fieldtally.sources.inputs import WATERFALL_TABLES
 from fieldtally.sources.roster_documents import OK
-from fieldtally.workspace import materialize
 
 
 def publish_sections(data: FieldData, output: str, file_format: str = "parquet") -> ReportStore:
@@ -33,20 +30,19 @@ def publish_sections(data: FieldData, output: str, file_format: str = "parquet")
     return store
 
 
-def export_flat_report(data: FieldData, output: str) -> StoredTable:
-    """Write all tenants' employees with their doctor slots as one flat table, ordered by id."""
-    nested = _nested_report(data)
-    slot_count = nested.agg(F.max(F.size("doctors"))).first()[0] or 0
-    export = StoredTable(data.inputs.spark, output, employee_report.wide_schema(slot_count))
-    export.replace(employee_report.spread_doctors(nested.orderBy(*EMPLOYEE), slot_count))
-    return export
+def export_flat_report(data: FieldData, output: str, file_format: str = "parquet") -> str:
+    """Write each tenant's employees flat and by id into a new folder below ``output``, and return that.
 
-
-def export_tenant_sheets(data: FieldData, output: str) -> None:
-    """Write the flat report as a CSV table per tenant, with its own roster attributes as columns."""
-    write_sheets(*employee_report.tenant_sheets(_nested_report(data)), ["emp_id"], output)
+    A tenant's files have its own roster attributes as columns, and as many slots as it uses.
+    """
+    data.inputs.check(*WATERFALL_TABLES, "rx")
+    rows, _ = flat_rows(in_id_order(data.employees), data.doctor_metrics)
+    return f"{output}/{write_flat_report(rows, output, file_format)}"
 
 
-def _nested_report(data: FieldData) -> DataFrame:
-    data.inputs.check(*WATERFALL_TABLES, "rx")
-    return materialize(employee_report.nest_doctors(data.employees, data.doctor_metrics))
+def read_flat_report(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
+    """All tenants' rows of an export as one table, with the columns that differ by tenant folded."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup="true")
+    name = F.regexp_extract("path", r"/tenant_id=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/[^/]*\z", 1)
+    tenant_id = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return fold_flat_report(files.select(tenant_id.alias("tenant_id"), "content"), file_format)

@@ -6,9 +6,9 @@
     <root>/catalogue/
     <root>/failures/
 
-All sheets of a report are in one file, so writing it again leaves no stale sheet. A tenant that is
-too large for one task continues in ``... (2).xlsx`` and so on, each with the next stretch of its
-roster and its waterfall.
+All sheets of a report are in one file, so writing it again leaves no stale sheet. A very large
+tenant continues in ``... (2).xlsx`` and so on, each with the next stretch of its roster and its
+waterfall, and the next of its sections. `SheetLimits` says how anything else is made to fit.
 """
 
 from __future__ import annotations
@@ -21,17 +21,17 @@ from pyspark.sql import functions as F
 
 from fieldtally.functions.text import null_if_blank
 from fieldtally.jobs.report_run import prepare_run
-from fieldtally.operators.grouping import max_rows_per_key
 from fieldtally.operators.joins import lookup, matching, stack_rows
 from fieldtally.operators.report import Report
 from fieldtally.operators.report_sheets import CAMP_COLUMNS, OFF_ROLE, sheet_headers, sheet_rows
+from fieldtally.operators.sheet_limits import SheetLimits
 from fieldtally.period import Period
 from fieldtally.schemas import count_columns, text_columns
 from fieldtally.sinks.tables import StoredTable
 from fieldtally.sinks.workbooks import tally_workbooks, write_workbooks
 from fieldtally.sources.inputs import Inputs
 from fieldtally.sources.roster_documents import OK
-from fieldtally.workspace import materialize, materialize_as_table, run_concurrently
+from fieldtally.workspace import materialize, run_concurrently
 
 CATALOGUE_SCHEMA = {
     "tenant_id": "string",
@@ -54,9 +54,10 @@ _NAME_BYTES = 200
 class Handover:
     """The delivered reports below one root. It has one writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, limits: SheetLimits = SheetLimits()):
         self.spark = spark
         self.root = root
+        self.limits = limits
         self._catalogue = StoredTable(spark, f"{root}/catalogue", CATALOGUE_SCHEMA)
         self._failures = StoredTable(spark, f"{root}/failures", _FAILURE_SCHEMA)
 
@@ -77,7 +78,8 @@ class Handover:
         replaced = matching(self.catalogue(), ready, ["tenant_id"])
         earlier = replaced.selectExpr("explode(workbooks) AS workbook").distinct()
         withdrawn = earlier.join(headers, "workbook", "left_anti")
-        written = write_workbooks(stack_rows(headers, rows, _notices(withdrawn)), self.root)
+        lines = self.limits.fit(stack_rows(headers, rows, _notices(withdrawn)))
+        written = write_workbooks(lines, self.root)
 
         sheets = _list_sheets(headers, tally_workbooks(written, self.root, CAMP_COLUMNS))
         _replace_tenants(self._failures, tenants, tenants.where(F.col("status") != OK))
@@ -98,12 +100,11 @@ class Handover:
 
     def _lay_out(self, report: Report, tenants: DataFrame) -> list[DataFrame]:
         """The report's headers and its rows, each with the ``workbook`` that it goes into."""
-        volume = F.expr(f"(place - 1) DIV {max_rows_per_key(self.spark)} + 1")
         sheets, rows = run_concurrently(
             self.spark,
             [
                 lambda: materialize(sheet_headers(report, tenants)),
-                lambda: materialize_as_table(sheet_rows(report).withColumn("volume", volume)),
+                lambda: self.limits.into_volumes(sheet_rows(report)),
             ],
         )
         always = sheets.where(F.col("sheet_no") <= OFF_ROLE).selectExpr(*_SHEET, "1L AS volume")
@@ -127,8 +128,9 @@ def _with_names(tenants: DataFrame) -> DataFrame:
 
 
 def _file_name(text: Column) -> Column:
-    fitting = F.when(F.octet_length(text) <= _NAME_BYTES, text).otherwise(text.substr(1, _NAME_BYTES // 4))
-    return F.regexp_replace(fitting, _UNFIT_FOR_FILE_NAME, "_")
+    lengths = F.sequence(F.lit(1), F.lit(_NAME_BYTES))
+    fitting = F.filter(lengths, lambda length: F.octet_length(F.left(text, length)) <= _NAME_BYTES)
+    return F.regexp_replace(F.left(text, F.size(fitting)), _UNFIT_FOR_FILE_NAME, "_")
 
 
 def _notices(workbooks: DataFrame) -> DataFrame:

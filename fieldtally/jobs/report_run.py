@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.field_data import FieldData
+from fieldtally.jobs.booking_extract import BookingExtract
+from fieldtally.operators.employee_report import in_id_order
 from fieldtally.operators.grouping import Groups, per_key
 from fieldtally.operators.report import Report, build_report
 from fieldtally.operators.tenants import scope_to_tenants
@@ -44,6 +46,17 @@ class PreparedRun:
     ready: int
     failed: int
 
+    @classmethod
+    def of(cls, tenants: DataFrame, employees: DataFrame, metrics: DataFrame) -> PreparedRun:
+        is_ready = F.col("status") == OK
+        ready, failed, policy_names = tenants.agg(
+            F.count_if(is_ready), F.count_if(~is_ready), F.collect_set(F.when(is_ready, F.col("policy")))
+        ).first()
+        if failed:
+            log.warning("%d tenants have a missing or unreadable roster and are listed as failures", failed)
+        policies = [POLICIES[name] for name in sorted(policy_names)]
+        return cls(tenants, employees, metrics, policies or [DEFAULT_POLICY], ready, failed)
+
     def report(self, tenants: DataFrame | None = None) -> Report:
         """The report of all the run's tenants, or of some of them."""
         employees, metrics = self.employees, self.metrics
@@ -53,36 +66,43 @@ class PreparedRun:
         return build_report(employees, metrics, self.policies)
 
 
+def load_rosters(data: FieldData) -> list[DataFrame]:
+    """The tenants with the ``status`` of their roster documents, and the employees in those."""
+    documents = data.roster_documents
+    return run_concurrently(
+        data.inputs.spark,
+        [
+            lambda: materialize(documents.status()),
+            lambda: materialize(documents.ordered_employees().drop("region_list")),
+        ],
+    )
+
+
 def prepare_run(
-    inputs: Inputs, period: Period, policy: Policy | None = None, stored_roster: bool = False
+    inputs: Inputs,
+    period: Period,
+    policy: Policy | None = None,
+    stored_roster: bool = False,
+    bookings: BookingExtract | None = None,
 ) -> PreparedRun:
     """Load the rosters and aggregate the activity. `run_reports` describes the arguments."""
-    inputs.check("tenant_config", "registry", "roster" if stored_roster else "roster_files", *ACTIVITY_TABLES)
+    activity = () if bookings else ("registry", *ACTIVITY_TABLES)
+    inputs.check("tenant_config", "roster" if stored_roster else "roster_files", *activity)
     data = FieldData(inputs.under_policy(policy) if policy else inputs, period)
 
-    def load_rosters() -> list[DataFrame]:
+    def rosters() -> list[DataFrame]:
         if stored_roster:
-            return [data.tenants.withColumn("status", F.lit(OK)), data.employees]
-        documents = data.roster_documents
-        return run_concurrently(
-            inputs.spark,
-            [
-                lambda: materialize(documents.status()),
-                lambda: materialize(documents.ordered_employees().drop("region_list")),
-            ],
-        )
-
-    (tenants, employees), metrics = run_concurrently(
-        inputs.spark, [load_rosters, lambda: materialize(data.doctor_metrics)]
-    )
-    is_ready = F.col("status") == OK
-    ready, failed, policy_names = tenants.agg(
-        F.count_if(is_ready), F.count_if(~is_ready), F.collect_set(F.when(is_ready, F.col("policy")))
-    ).first()
-    if failed:
-        log.warning("%d tenants have a missing or unreadable roster and are listed as failures", failed)
-    policies = [policy] if policy else [POLICIES[name] for name in sorted(policy_names)]
-    return PreparedRun(tenants, employees, metrics, policies or [DEFAULT_POLICY], ready, failed)
+            return [data.tenants.withColumn("status", F.lit(OK)), in_id_order(data.employees)]
+        return load_rosters(data)
+
+    def doctor_metrics() -> DataFrame:
+        if bookings:
+            return materialize(scope_to_tenants(bookings.doctor_metrics(period), data.tenants))
+        return materialize(data.doctor_metrics)
+
+    (tenants, employees), metrics = run_concurrently(inputs.spark, [rosters, doctor_metrics])
+    run = PreparedRun.of(tenants, employees, metrics)
+    return replace(run, policies=[policy]) if policy else run
 
 
 def run_reports(
@@ -93,6 +113,7 @@ def run_reports(
     policy: Policy | None = None,
     file_format: str = "parquet",
     stored_roster: bool = False,
+    bookings: BookingExtract | None = None,
 ) -> ReportStore:
     """Publish the month-to-date report of every tenant in ``inputs``.
 
@@ -107,10 +128,11 @@ def run_reports(
         policy: Report every tenant under this policy instead of its own.
         file_format: ``parquet``, ``orc``, ``json`` or ``csv``.
         stored_roster: Take employees from the stored roster instead of the roster documents.
+        bookings: Take the activity from this extract, which must cover the period.
     """
     store = ReportStore(inputs.spark, output, file_format)
     period = Period.month_to_date(as_of)
-    run = prepare_run(inputs, period, policy, stored_roster)
+    run = prepare_run(inputs, period, policy, stored_roster, bookings)
     store.publish(run.report(), run.tenants, period.last_day)
     return store
 
@@ -126,6 +148,7 @@ def run_reports_in_waves(
     policy: Policy | None = None,
     file_format: str = "parquet",
     stored_roster: bool = False,
+    bookings: BookingExtract | None = None,
 ) -> ReportStore:
     """`run_reports` for runs too long to start over: tenants are published a wave at a time.
 
@@ -144,7 +167,7 @@ def run_reports_in_waves(
     settled = store.ledger().where((F.col("job") == job) & (F.col("as_of") == period.last_day))
     attempt = (settled.agg(F.max("attempt")).first()[0] or 0) + 1
 
-    run = prepare_run(inputs.without_tenants(settled), period, policy, stored_roster)
+    run = prepare_run(inputs.without_tenants(settled), period, policy, stored_roster, bookings)
     if not run.ready and not run.failed:
         return store
     ready = max(run.ready, 1)

@@ -92,7 +92,7 @@ class RosterHistory:
 
 def _switch_days(data: FieldData, versions: DataFrame) -> DataFrame:
     """The ``switch_day`` of each tenant whose documents are readable."""
-    documents = tenant_documents(data.tenants, data.inputs.read("roster_files"), "updated_ts")
+    documents = tenant_documents(data.tenants, data.inputs.roster_store().listing)
     uploaded = F.coalesce(F.to_date("updated_ts"), F.lit(data.period.last_day))
     days = stack_rows(
         documents.select("tenant_id", uploaded.alias("day")),

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldtally.functions.json_text import json_members, last_of_each_name
+from fieldtally.functions.json_text import apply, json_members, last_of_each_name
 from fieldtally.functions.roles import policy_setting, title_is
-from fieldtally.operators.grouping import Groups, per_key
+from fieldtally.operators.grouping import Groups, per_key, per_tenant
 from fieldtally.operators.joins import lookup
-from fieldtally.schemas import EMPLOYEE, EMPLOYEE_ATTRIBUTES, Schema, count_columns, text_columns
+from fieldtally.schemas import EMPLOYEE, EMPLOYEE_ATTRIBUTES, count_columns, text_columns
+from fieldtally.workspace import materialize
 
 # The six values of a doctor slot in published order, and the stem of each one's column name.
 SLOT_FIELDS = {
@@ -20,9 +21,15 @@ SLOT_FIELDS = {
     "total_rx": "total_rx",
     "total_strips": "total_strips",
 }
-_TEXT_FIELDS = ("doctor_name", "doctor_id")
-
-_FEWEST_SLOTS = 8
+SLOT_SCHEMA = {**count_columns(*SLOT_FIELDS), **text_columns("doctor_name", "doctor_id")}
+
+# The flat report starts with these. The tenant's own attributes, total camps and the slots follow.
+OWN_COLUMNS = ("emp_id", *EMPLOYEE_ATTRIBUTES)
+FLAT_COLUMN_COUNT = f"{len(OWN_COLUMNS)} + size(titles) + 1 + {len(SLOT_FIELDS)} * slot_count"
+_TAKEN_TITLE = "|".join(
+    [*OWN_COLUMNS, "", "tenant_id", "total_camps", "roster_order", "extra_[0-9]+_.*"]
+    + [f"{stem}_[0-9]+" for stem in SLOT_FIELDS.values()]
+)
 
 OFF_ROLE_SCHEMA = {
     **text_columns(*EMPLOYEE, "mr_name", "mr_designation", "hq"),
@@ -69,67 +76,39 @@ def nest_doctors(employees: DataFrame, metrics: DataFrame, *further: str) -> Dat
     )
 
 
-def slot_counts(staff: DataFrame) -> DataFrame:
-    """Each tenant's number of ``employees``, and the ``slot_count`` of its flat report.
-
-    That is what its busiest employee needs, rounded up to a power of two. So it depends on the
-    tenant alone, and yet any number of tenants is written with a handful of schemas.
-    """
-    needed = f"greatest(max(slots), {_FEWEST_SLOTS})"
-    return staff.groupBy("tenant_id").agg(
-        F.count("*").alias("employees"), F.expr(f"shiftleft(1, length(bin({needed} - 1))) AS slot_count")
-    )
-
-
-def wide_schema(slot_count: int) -> Schema:
-    """The columns of the flat report with this many slots."""
-    slots = {
-        f"{stem}_{number}": "string" if field in _TEXT_FIELDS else "bigint"
-        for number in range(1, slot_count + 1)
-        for field, stem in SLOT_FIELDS.items()
-    }
-    return {**text_columns(*_ROSTER_COLUMNS), "total_camps": "bigint", **slots}
+def in_id_order(employees: DataFrame) -> DataFrame:
+    """Give a roster without an order of its own the ``roster_order`` of its ids."""
 
+    def number(rows: DataFrame, groups: Groups) -> DataFrame:
+        return groups.number(rows, ["tenant_id"], ["emp_id"], "roster_order")
 
-def spread_doctors(nested: DataFrame, slot_count: int) -> DataFrame:
-    """The flat report: rows of `nest_doctors` with six columns per slot in place of their list."""
-    slots = (
-        f"get(doctors, {number - 1}).{field} AS {stem}_{number}"
-        for number in range(1, slot_count + 1)
-        for field, stem in SLOT_FIELDS.items()
-    )
-    return nested.selectExpr("*", *slots).drop("doctors")
+    return per_tenant(employees.drop("roster_order"), number)
 
 
-def tenant_sheets(nested: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The flat report as text ``cells``: a header for each tenant, and a row for each employee.
+def flat_rows(employees: DataFrame, metrics: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The flat report with lists in place of the columns that differ by tenant, and each tenant's shape.
 
-    As lists, the cells need no common schema. Each tenant gets exactly the slots that it uses, and
-    a column for every further attribute that any of its employees has, in the order of their names.
+    A shape is the ``slot_count`` of the tenant's busiest employee, and the ``titles`` of all further
+    attributes that any of its employees has, by name. A name that another column could be taken for
+    becomes ``extra_<number>_<name>``. Rows have their shape too, and in ``extra`` a text per title.
     """
-    own_columns = ("emp_id", *EMPLOYEE_ATTRIBUTES)
-    parsed = nested.withColumn("attributes", last_of_each_name(json_members("extra")))
-    shapes = (
-        parsed.selectExpr("tenant_id", "size(doctors) AS slots", "explode_outer(attributes.name) AS name")
+    members = last_of_each_name(json_members("extra"))
+    attributes = apply(members, "members -> map_from_arrays(members.name, members.value)")
+    nested = materialize(nest_doctors(employees, metrics, "roster_order").withColumn("extra", attributes))
+    titles = rf"""transform(names, (name, place) -> IF(
+        lower(name) RLIKE r'(?s)\A({_TAKEN_TITLE})\z' OR array_position(lowered, lower(name)) <= place,
+        format_string('extra_%d_%s', place + 1, name),
+        name))"""
+    shapes = materialize(
+        nested.selectExpr("tenant_id", "size(doctors) AS slots", "explode_outer(map_keys(extra)) AS name")
         .groupBy("tenant_id")
-        .agg(F.max("slots").alias("slots"), F.sort_array(F.collect_set("name")).alias("names"))
-    )
-
-    def each_slot(cells: list[str]) -> str:
-        return f"flatten(transform(array_repeat(0, slots), (unused, slot) -> array({', '.join(cells)})))"
-
-    titles = each_slot([f"'{stem}_' || (slot + 1)" for stem in SLOT_FIELDS.values()])
-    headers = shapes.selectExpr(
-        "tenant_id", f"concat(array{own_columns}, names, array('total_camps'), {titles}) AS cells"
-    )
-    cells = (
-        f"array({', '.join(own_columns)})",
-        "transform(names, wanted -> get(filter(attributes, one -> one.name = wanted), 0).value)",
-        "array(string(total_camps))",
-        each_slot([f"string(get(doctors, slot).{field})" for field in SLOT_FIELDS]),
+        .agg(F.max("slots").alias("slot_count"), F.sort_array(F.collect_set("name")).alias("names"))
+        .withColumn("lowered", F.expr("transform(names, name -> lower(name))"))
+        .selectExpr("tenant_id", "slot_count", "names", f"{titles} AS titles")
     )
-    rows = lookup(parsed, shapes, ["tenant_id"]).selectExpr(*EMPLOYEE, f"concat({', '.join(cells)}) AS cells")
-    return headers, rows
+    by_title = F.expr("transform(names, name -> extra[name])")
+    rows = lookup(nested, shapes, ["tenant_id"]).withColumn("extra", by_title)
+    return rows.drop("names"), shapes.drop("names")
 
 
 def off_role_employees(staff: DataFrame) -> DataFrame:

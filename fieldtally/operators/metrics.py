@@ -35,8 +35,12 @@ def credit_prescriptions(visits: DataFrame, booking_rx: DataFrame, *further: Col
 
     ``booking_rx`` has one row per booking, so a heavily reused booking id multiplies nothing.
     """
-    credited = lookup(_with_metric_key(visits), booking_rx.where("o_id IS NOT NULL"), BOOKING)
-    return credited.groupBy(*METRIC_KEY).agg(
+    return merge_credited(lookup(visits, booking_rx.where("o_id IS NOT NULL"), BOOKING), *further)
+
+
+def merge_credited(visits: DataFrame, *further: Column) -> DataFrame:
+    """The second half of `credit_prescriptions`, for visits that already have their booking's Rx."""
+    return _with_metric_key(visits).groupBy(*METRIC_KEY).agg(
         sum_or_zero("total_rx").alias("total_rx"), sum_or_zero("total_strips").alias("total_strips"), *further
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldtally.operators import employee_report
 from fieldtally.operators.hierarchy import to_nodes
-from fieldtally.operators.joins import lookup, stack_rows
+from fieldtally.operators.joins import stack_rows
 from fieldtally.operators.metrics import attach_totals, total_by_employee
 from fieldtally.operators.sections import list_sections, split_into_sections
 from fieldtally.operators.waterfall import Waterfall
@@ -26,6 +26,7 @@ COUNTS = (
     "sections",
     "section_rows",
     "rep_camps",
+    "flat_columns",
 )
 
 
@@ -38,18 +39,16 @@ class Report:
 
     Attributes:
         tables: ``employee_doctor``, ``waterfall``, ``rbm_summary``, ``off_role`` and ``sections``.
-            The first still has its doctors as a list, and the ``slot_count`` to spread them over.
-        counts: For each tenant that has any rows, its `COUNTS` and its ``slot_count``.
+            The first still has lists for the columns that differ by tenant; see `flat_rows`.
+        counts: For each tenant that has any rows, its `COUNTS`.
         policies: The policies that occur in the tables.
         largest_tenant: The most employees that any tenant has.
-        slot_counts: The slot counts that occur.
     """
 
     tables: Mapping[str, Callable[[], DataFrame]]
     counts: Callable[[], DataFrame]
     policies: Sequence[Policy]
-    largest_tenant: int
-    slot_counts: Sequence[int] = ()
+    largest_tenant: Callable[[], int]
 
 
 def build_report(employees: DataFrame, metrics: DataFrame, policies: Sequence[Policy]) -> Report:
@@ -58,21 +57,16 @@ def build_report(employees: DataFrame, metrics: DataFrame, policies: Sequence[Po
     The doctor metrics are read several times and should be materialized.
     """
     staff = materialize(attach_totals(employees, total_by_employee(metrics)))
-    sizes = employee_report.slot_counts(staff)
-    largest, slot_counts = sizes.agg(F.max("employees"), F.collect_set("slot_count")).first()
+    flat = once(lambda: employee_report.flat_rows(staff, metrics))
     off_role = employee_report.off_role_employees(staff)
     hierarchy = once(lambda: Waterfall(to_nodes(staff), policies).ordered_with_summary())
     sections = once(lambda: list_sections(hierarchy()[0]))
 
-    @once
-    def nested() -> DataFrame:
-        sized = lookup(staff, sizes, ["tenant_id"])
-        return materialize(employee_report.nest_doctors(sized, metrics, "roster_order", "slot_count"))
-
     def counts() -> DataFrame:
         waterfall, regional = hierarchy()
         return _add_up(
-            sizes,
+            staff.selectExpr("tenant_id", "1 AS employees"),
+            flat()[1].selectExpr("tenant_id", f"{employee_report.FLAT_COLUMN_COUNT} AS flat_columns"),
             metrics.selectExpr("tenant_id", "1 AS metric_rows"),
             regional.selectExpr("tenant_id", "1 AS rbm_rows"),
             off_role.selectExpr("tenant_id", "1 AS off_role_rows"),
@@ -80,25 +74,30 @@ def build_report(employees: DataFrame, metrics: DataFrame, policies: Sequence[Po
         )
 
     tables = {
-        "employee_doctor": nested,
+        "employee_doctor": lambda: flat()[0],
         "waterfall": lambda: hierarchy()[0],
         "rbm_summary": lambda: hierarchy()[1],
         "off_role": lambda: off_role,
         "sections": lambda: split_into_sections(hierarchy()[0], sections()),
     }
-    return Report(tables, counts, policies, largest or 0, sorted(slot_counts))
+    return Report(tables, counts, policies, _largest_tenant(staff))
 
 
 def build_sections(nodes: DataFrame, policies: Sequence[Policy]) -> Report:
     """A report that has only its ``sections``."""
     nodes = materialize(nodes)
-    largest = nodes.groupBy("tenant_id").count().agg(F.max("count")).first()[0]
     waterfall = once(lambda: materialize(Waterfall(nodes, policies).ordered()))
     sections = once(lambda: list_sections(waterfall()))
     tables = {"sections": lambda: split_into_sections(waterfall(), sections())}
-    return Report(
-        tables, lambda: _add_up(*_hierarchy_tallies(waterfall(), sections())), policies, largest or 0
-    )
+
+    def counts() -> DataFrame:
+        return _add_up(*_hierarchy_tallies(waterfall(), sections()))
+
+    return Report(tables, counts, policies, _largest_tenant(nodes))
+
+
+def _largest_tenant(employees: DataFrame) -> Callable[[], int]:
+    return once(lambda: employees.groupBy("tenant_id").count().agg(F.max("count")).first()[0] or 0)
 
 
 def _hierarchy_tallies(waterfall: DataFrame, sections: DataFrame) -> list[DataFrame]:
@@ -115,6 +114,5 @@ def _hierarchy_tallies(waterfall: DataFrame, sections: DataFrame) -> list[DataFr
 
 def _add_up(*tallies: DataFrame) -> DataFrame:
     rows = stack_rows(*tallies)
-    names = (*COUNTS, "slot_count")
-    sums = (F.expr(f"sum({name if name in rows.columns else 0}) AS {name}") for name in names)
+    sums = (F.expr(f"sum({name if name in rows.columns else 0}) AS {name}") for name in COUNTS)
     return rows.groupBy("tenant_id").agg(*sums)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.roles import policy_setting
-from fieldtally.operators.employee_report import OFF_ROLE_SCHEMA, SLOT_FIELDS, wide_schema
+from fieldtally.operators.employee_report import OFF_ROLE_SCHEMA, OWN_COLUMNS, SLOT_FIELDS, SLOT_SCHEMA
 from fieldtally.operators.joins import stack_rows
 from fieldtally.operators.report import Report
 from fieldtally.operators.waterfall import WATERFALL_SCHEMA
@@ -32,9 +32,10 @@ def sheet_rows(report: Report) -> DataFrame:
         return report.tables[table]().select("tenant_id", *place, cells.alias("cells"))
 
     slot = ", ".join(f"string(doctor.{field})" for field in SLOT_FIELDS)
-    slots = F.expr(f"flatten(transform(doctors, doctor -> array({slot})))")
+    slots = f"flatten(transform(doctors, doctor -> array({slot})))"
+    flat = F.expr(f"concat(array({', '.join(OWN_COLUMNS)}), extra, array(string(total_camps)), {slots})")
     return stack_rows(
-        sheet("employee_doctor", EMPLOYEES, "roster_order", F.concat(_cells(wide_schema(0)), slots)),
+        sheet("employee_doctor", EMPLOYEES, "roster_order", flat),
         sheet("waterfall", WATERFALL, "row_order", _by_policy(_cells)),
         sheet("rbm_summary", SUMMARY, "row_order", _by_policy(_cells)),
         sheet("off_role", OFF_ROLE, "roster_order", _cells(_OFF_ROLE_COLUMNS)),
@@ -52,9 +53,8 @@ def sheet_headers(report: Report, tenants: DataFrame) -> DataFrame:
         named = (F.expr(f"bigint({number}) AS sheet_no"), name.alias("sheet_name"), header.alias("header"))
         return owners.select("tenant_id", *named).select("tenant_id", "sheet_no", "sheet_name", "header.*")
 
-    employees = report.tables["employee_doctor"]()
-    widths = employees.groupBy("tenant_id").agg(F.expr("max(size(doctors)) AS slots"))
-    staffed = widths.join(tenants.select("tenant_id", "policy"), "tenant_id")
+    shapes = report.tables["employee_doctor"]().select("tenant_id", "titles", "slot_count").distinct()
+    staffed = shapes.join(tenants.select("tenant_id", "policy"), "tenant_id")
     sections = report.tables["sections"]().select("tenant_id", "policy", "section_no", "section_label")
     off_role_name = policy_setting(lambda policy: f"Non {policy.worker_role.upper()} Tests")
     return stack_rows(
@@ -76,18 +76,17 @@ def _header(schema: Schema) -> Column:
 
 
 def _employee_header() -> Column:
-    """The header of the flat report with as many doctor slots as the column ``slots`` says."""
+    """The header of the flat report for a tenant's ``titles`` and ``slot_count``."""
 
-    def each_slot(values: list[str]) -> Column:
-        of_slot = f"(unused, n) -> array({', '.join(values)})"
-        return F.expr(f"flatten(transform(array_repeat(0, slots), {of_slot}))")
+    def each_slot(values: list[str]) -> str:
+        return f"flatten(transform(array_repeat(0, slot_count), (unused, n) -> array({', '.join(values)})))"
 
-    fixed, kinds = _header(wide_schema(0)), wide_schema(1)
     titles = each_slot([f"'{stem}_' || (n + 1)" for stem in SLOT_FIELDS.values()])
-    numbers = each_slot([str(kinds[f"{stem}_1"] == "bigint") for stem in SLOT_FIELDS.values()])
+    numbers = each_slot([str(kind == "bigint") for kind in SLOT_SCHEMA.values()])
+    n_texts = f"{len(OWN_COLUMNS)} + size(titles)"
     return F.struct(
-        F.concat(fixed["cells"], titles).alias("cells"),
-        F.concat(fixed["is_number"], numbers).alias("is_number"),
+        F.expr(f"concat(array{OWN_COLUMNS}, titles, array('total_camps'), {titles}) AS cells"),
+        F.expr(f"concat(array_repeat(false, {n_texts}), array(true), {numbers}) AS is_number"),
     )
 
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtally.jobs.handouts import export_flat_report
+from fieldtally.jobs.handouts import export_flat_report, read_flat_report
 from fieldtally.operators import employee_report
 from fieldtally.operators.activity import summarize_rx
 from fieldtally.plans.common import AS_OF, month_to_date
@@ -49,10 +49,15 @@ def employee_doctor_report(spark: SparkSession, folder: str, as_of: date = AS_OF
     return employee_report.nest_doctors(data.employees, data.doctor_metrics)
 
 
-def employee_doctor_wide_export(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Write the employee report flat, with six columns per doctor slot, and read it back."""
+def employee_doctor_wide_export(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Write the employee report flat to ``output``, with six columns per doctor slot, and read it back.
+
+    Each tenant's files have a width of their own, so the result has the slots as a list again.
+    """
     data = month_to_date(spark, folder, as_of)
-    return export_flat_report(data, new_folder(spark, "employee-doctor")).read()
+    return read_flat_report(spark, export_flat_report(data, output or new_folder(spark, "employee-doctor")))
 
 
 def off_role_activity(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

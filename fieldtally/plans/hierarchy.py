@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtally.analytics.vacancies import vacancy_spells
 from fieldtally.functions.measures import MEASURES
 from fieldtally.functions.roles import ROLE_RANK
 from fieldtally.operators import hierarchy, rollups
@@ -17,6 +18,7 @@ from fieldtally.operators.waterfall import Waterfall
 from fieldtally.plans.common import AS_OF, month_to_date
 from fieldtally.policy import AREA_WORKER, PER_AREA, PER_REP
 from fieldtally.schemas import EMPLOYEE, PATH, PLACE, REGION
+from fieldtally.sources.roster_timeline import RosterTimeline
 from fieldtally.workspace import materialize
 
 _NODE = (*EMPLOYEE, "name", "designation", *PATH)
@@ -46,6 +48,12 @@ def missing_managers(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.flag_placeholders(materialize(absent))
 
 
+def manager_vacancy_spells(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """From all roster uploads: how long each post stood vacant, for how many people, and how that ended."""
+    data = month_to_date(spark, folder, as_of)
+    return vacancy_spells(RosterTimeline(data.tenants, data.inputs.roster_versions(), data.period.last_day))
+
+
 def orphan_reps(spark: SparkSession, folder: str) -> DataFrame:
     """Reps who have no area manager after repair, with the cause."""
     nodes = month_to_date(spark, folder).org_chart

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtally.field_data import FieldData
+from fieldtally.jobs.booking_extract import BookingExtract
 from fieldtally.jobs.extract import ActivityExtract
 from fieldtally.jobs.latest_tests import LatestTests
 from fieldtally.jobs.live_metrics import LiveMetrics
@@ -17,7 +18,8 @@ from fieldtally.operators.roster import clean_roster, roster_changes
 from fieldtally.operators.tenants import scope_to_tenants, tenant_settings
 from fieldtally.plans.common import AS_OF, load_days, month_to_date, read_table
 from fieldtally.sources.arrivals import span_name, spans
-from fieldtally.sources.roster_documents import DOCUMENT_SUFFIX, list_documents
+from fieldtally.sources.inputs import Inputs
+from fieldtally.sources.roster_documents import DOCUMENT_SUFFIX, RosterDocuments, list_documents
 from fieldtally.workspace import new_folder
 
 
@@ -31,7 +33,7 @@ def roster_file_listing(
     spark: SparkSession, folder: str, suffix: str = DOCUMENT_SUFFIX
 ) -> DataFrame:
     """The objects of the roster store that a tenant could be set up with."""
-    return list_documents(read_table(spark, folder, "roster_files"), suffix)
+    return list_documents(Inputs.from_folder(spark, folder).roster_store(), suffix)
 
 
 def roster_document_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +43,13 @@ def roster_document_load(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot.employees.read()
 
 
+def roster_load_in_pieces(spark: SparkSession, folder: str, piece_bytes: int = 8 << 10) -> DataFrame:
+    """The employees of `roster_document_load`, with all but the smallest documents shared among tasks."""
+    data = month_to_date(spark, folder)
+    documents = RosterDocuments(data.tenants, data.inputs.roster_store(), piece_bytes)
+    return documents.ordered_employees().drop("policy")
+
+
 def roster_document_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each tenant's documents are there, readable and complete enough to report on."""
     return month_to_date(spark, folder).roster_documents.validation()
@@ -84,6 +93,16 @@ def activity_extract(spark: SparkSession, folder: str, as_of: date = AS_OF) -> D
     return extract.manifest()
 
 
+def doctor_metrics_bucketed(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Store the month's activity in ``output`` by booking, and work out the doctor metrics from there."""
+    data = month_to_date(spark, folder, as_of)
+    extract = BookingExtract(spark, output or new_folder(spark, "bookings"))
+    extract.refresh(data)
+    return extract.doctor_metrics(data.period)
+
+
 def doctor_metrics_incremental(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Build the doctor metrics load by load, in the order the activity arrived."""
     data = month_to_date(spark, folder, as_of)

@@ -1,17 +1,7 @@
--- uses: hierarchy_nodes
+-- uses: hierarchy_nodes, monthly_camps
 -- Takes the place of `nodes` for the history: each month of a tenant is a tenant of its own.
-WITH visits AS (
-    SELECT DISTINCT tenant_id, date_trunc('month', camp_day)::DATE AS report_month, emp_id,
-           doctor_id, doctor_name, IF(product_key IS NULL, o_id, NULL) AS unmerged_o_id,
-           count(DISTINCT camp_day) AS camps, count(DISTINCT test_id) AS tests
-    FROM valid_tests JOIN tenant_config_load USING (tenant_id)
-    WHERE is_registered
-    GROUP BY tenant_id, report_month, emp_id, doctor_id, doctor_name, o_id, product_key
-), totals AS (
-    SELECT tenant_id, report_month, emp_id, sum(camps) AS camps FROM visits GROUP BY ALL
-)
 SELECT n.* REPLACE (struct_pack(tenant_id, report_month) AS tenant_id,
                     coalesce(camps, 0) AS own_camps),
        false AS is_synthetic, 4 AS rep_quota
 FROM (SELECT *, make_date(2025, unnest([3, 4, 5, 6]), 1) AS report_month FROM hierarchy_nodes) n
-LEFT JOIN totals USING (tenant_id, report_month, emp_id)
+LEFT JOIN monthly_camps USING (tenant_id, report_month, emp_id)

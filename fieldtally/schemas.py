@@ -62,6 +62,7 @@ INPUT_TABLES: Mapping[str, Schema] = {
     "tenant_config": TENANT_CONFIG,
     "registry": REGISTRY,
     "roster_files": ROSTER_FILES,
+    "roster_uploads": ROSTER_FILES,
     "roster": ROSTER,
     "user_tests": USER_TESTS,
     "rx": RX,

@@ -1,17 +1,9 @@
 """Published reports, and the ledger that says which run holds each tenant's current one.
 
-::
-
-    <root>/runs/<run>/employee_doctor/<slot count>/tenant_id=<id>/
-    <root>/runs/<run>/off_role/tenant_id=<id>/
-    <root>/runs/<run>/waterfall/<policy>/tenant_id=<id>/
-    <root>/runs/<run>/rbm_summary/<policy>/tenant_id=<id>/
-    <root>/runs/<run>/sections/<policy>/tenant_id=<id>/section_no=<n>/
-    <root>/ledger/
-
 A run writes its files first and its ledger entries last. That one write switches all five tables
 of its tenants at once, so a report is replaced whole: sections it no longer has are gone with the
-old run, and files of a run that died halfway are never read.
+old run, and files of a run that died halfway are never read. The ledger is written only if the
+rows that went into the files add up to its counts.
 """
 
 from __future__ import annotations
@@ -19,7 +11,6 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -28,15 +19,15 @@ from pyspark.sql import functions as F
 
 from fieldtally.filesystem import subfolders
 from fieldtally.functions.measures import sums
-from fieldtally.operators.employee_report import OFF_ROLE_SCHEMA, spread_doctors, wide_schema
 from fieldtally.operators.grouping import first_rows, max_rows_per_key
-from fieldtally.operators.joins import lookup, stack_rows
+from fieldtally.operators.joins import lookup, matching, stack_rows
 from fieldtally.operators.report import COUNTS, Report
-from fieldtally.operators.waterfall import WATERFALL_SCHEMA
-from fieldtally.policy import POLICIES
-from fieldtally.schemas import Schema, count_columns, ddl, text_columns
-from fieldtally.session import changed_settings
-from fieldtally.sinks.tables import StoredTable, empty_table, in_sorted_ranges
+from fieldtally.schemas import count_columns, text_columns
+from fieldtally.sinks.flat_report import write_flat_report
+from fieldtally.sinks.report_catalog import read_current
+from fieldtally.sinks.report_layout import FILE_FORMATS, FLAT_TABLE, LAYOUTS, published_schema, table_folders
+from fieldtally.sinks.row_tally import RowTally
+from fieldtally.sinks.tables import StoredTable, empty_table
 from fieldtally.sources.roster_documents import OK
 from fieldtally.workspace import materialize, run_concurrently, shuffle_partitions
 
@@ -49,26 +40,12 @@ LEDGER_SCHEMA = {
     "as_of": "date",
     "job": "string",
     "attempt": "int",
-    **text_columns("run", "file_format"),
+    **text_columns("run", "flat_write", "file_format"),
     "tables": "array<string>",
-    "slot_count": "int",
+    "built_from": "map<string, string>",
     **count_columns(*COUNTS),
 }
 
-# With these options CSV keeps padding and line breaks, and tells null from the empty string.
-FILE_FORMATS = {
-    "parquet": {},
-    "orc": {},
-    "json": {},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
-_READ_OPTIONS = {"csv": {"nullValue": "\0"}}
 _WRITE_OPTIONS = {
     # Most files are small, and each one sets up buffers of this size.
     "parquet.page.size": str(64 << 10),
@@ -76,56 +53,6 @@ _WRITE_OPTIONS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-# How Spark spells a value in the name of a partition's folder.
-_TENANT_FOLDER = r"""
-    'tenant_id=' || IF(tenant_id = '', '__HIVE_DEFAULT_PARTITION__', array_join(transform(
-        split(tenant_id, ''),
-        one -> IF(one RLIKE r'[\x01-\x1f"#%\x27*/:=?\\\x7f{\[\]^]', format_string('%%%02X', ascii(one)), one)
-    ), ''))
-"""
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """``varies_by`` is the ledger column on which a tenant's columns in the table depend.
-
-    Rows that agree in ``written_together`` go to one task, which saves making a folder in many.
-    """
-
-    row_count: str
-    row_order: tuple[str, ...] = ("row_order",)
-    folders: tuple[str, ...] = ("tenant_id",)
-    written_together: tuple[str, ...] = ("tenant_id",)
-    varies_by: str | None = "policy"
-
-
-_LAYOUTS = {
-    "employee_doctor": _Layout("employees", ("roster_order", "emp_id"), varies_by="slot_count"),
-    "waterfall": _Layout("waterfall_rows"),
-    "rbm_summary": _Layout("rbm_rows"),
-    "off_role": _Layout("off_role_rows", ("roster_order", "emp_id"), varies_by=None),
-    "sections": _Layout(
-        "section_rows",
-        folders=("tenant_id", "section_no"),
-        written_together=("tenant_id", "section_no DIV 16"),
-    ),
-}
-REPORT_TABLES = tuple(_LAYOUTS)
-
-
-def published_schema(table: str, policy_name: str | None = None, slot_count: int = 0) -> Schema:
-    """The columns of a published table. Without a policy, all that any policy publishes."""
-    if table == "employee_doctor":
-        return {**wide_schema(slot_count), "roster_order": "bigint"}
-    if table == "off_role":
-        return OFF_ROLE_SCHEMA
-    left_out = POLICIES[policy_name].unpublished if policy_name else ()
-    schema = {name: kind for name, kind in WATERFALL_SCHEMA.items() if name not in left_out}
-    if table == "sections":
-        return {**schema, "section_no": "bigint", "section_label": "string"}
-    return schema
 
 
 class ReportStore:
@@ -145,42 +72,39 @@ class ReportStore:
         """Replace the reports of the ``tenants`` whose ``status`` is ok.
 
         The others are entered in the ledger with their status and keep the report they had. Raises
-        ValueError if the store holds tables that the report lacks, since it would hide them.
+        ValueError if the store holds tables that the report lacks, since it would hide them, and
+        `CountMismatch` if the written rows are not the counted ones. Either leaves all as it was.
         """
         self._refuse_to_hide_tables(report)
+        run = f"{self._ledger.next_version():010d}-{uuid.uuid4().hex[:8]}"
+        tallies = {table: RowTally(table) for table in report.tables}
 
-        def count() -> DataFrame:
-            return materialize(tenants.join(report.counts(), "tenant_id", "left"))
+        def count() -> tuple[DataFrame, Row]:
+            counts = {name: F.expr(f"IF(status = '{OK}', coalesce({name}, 0), 0)") for name in COUNTS}
+            counted = materialize(tenants.join(report.counts(), "tenant_id", "left").withColumns(counts))
+            totals = (tally.expected(LAYOUTS[table].row_count) for table, tally in tallies.items())
+            return counted, counted.agg(*totals).first()
 
-        run, counted = run_concurrently(self.spark, [partial(self.write_files, report), count])
+        flat_write, (counted, expected) = run_concurrently(
+            self.spark, [partial(self._write_files, report, run, tallies), count]
+        )
+        for table, tally in tallies.items():
+            tally.confirm(*expected[table])
         entries = counted.withColumns(
             {
-                **{name: F.expr(f"IF(status = '{OK}', coalesce({name}, 0), 0)") for name in COUNTS},
                 "status": F.expr(f"IF(status = '{OK}', '{PUBLISHED}', status)"),
                 "as_of": F.lit(as_of),
                 "job": F.lit(job),
                 "attempt": F.lit(attempt),
                 "run": F.lit(run),
+                "flat_write": F.lit(flat_write),
                 "file_format": F.lit(self.file_format),
                 "tables": F.lit(list(report.tables)),
-                "slot_count": F.expr("int(coalesce(slot_count, 0))"),
             }
         )
-        self._ledger.append(entries, load=run)
+        self._ledger.append(stack_rows(empty_table(self.spark, LEDGER_SCHEMA), entries), load=run)
         if log.isEnabledFor(logging.INFO):
-            self._log_sizes(report, run)
-
-    def write_files(self, report: Report) -> str:
-        """Write a run that no reader sees yet, and return its name. Later runs sort higher."""
-        run = f"{self._ledger.next_version():010d}-{uuid.uuid4().hex[:8]}"
-        variants = {"policy": [policy.name for policy in report.policies], "slot_count": report.slot_counts}
-        writes = [
-            partial(self._write_table, report, run, table, variant)
-            for table in report.tables
-            for variant in variants.get(_LAYOUTS[table].varies_by, [None])
-        ]
-        run_concurrently(self.spark, writes)
-        return run
+            self._log_sizes(run)
 
     def ledger(self) -> DataFrame:
         """One entry for each tenant of every run, with its status and the size of its report."""
@@ -188,7 +112,7 @@ class ReportStore:
 
     def current(self) -> DataFrame:
         """The ledger entry of each tenant's current report."""
-        return _latest(self.ledger().where(F.col("status") == PUBLISHED))
+        return _latest(self._published())
 
     def failures(self) -> DataFrame:
         """The tenants whose roster was missing or unreadable in their latest run."""
@@ -197,102 +121,85 @@ class ReportStore:
 
     def locations(self, tenant_ids: Collection[str] | None = None) -> DataFrame:
         """The folder of each table with rows in the current report of all tenants, or of these."""
-        folders = self._folders(self._current_of(tenant_ids))
+        folders = table_folders(_of_tenants(self.current(), tenant_ids), self.root)
         return folders.select("tenant_id", "tenant_name", "as_of", "table_name", "row_count", "folder")
 
+    def sizes(self) -> DataFrame:
+        """The ``row_count`` and ``column_count`` of each table with rows in every current report."""
+        tables = table_folders(self.current(), self.root)
+        return tables.select("tenant_id", "table_name", "row_count", "column_count")
+
     def read(self, table: str, tenant_ids: Collection[str] | None = None) -> DataFrame:
         """A table of the current report of all tenants, or of these, with ``policy`` and ``as_of``.
 
-        Only the folders that the ledger names are opened. Columns that a tenant lacks are null.
+        Any filter on ``tenant_id``, ``section_no``, ``policy`` or ``as_of`` opens only the matching
+        folders. Columns that a policy lacks are null. The flat report comes folded, because its
+        columns differ by tenant. Like any catalog table, the result is not a snapshot: once a later
+        run has been read in this catalog, it shows that run.
         """
-        folders = self._folders(self._current_of(tenant_ids)).where(F.col("table_name") == table)
-        slot_count = "slot_count" if _LAYOUTS[table].varies_by == "slot_count" else "0 AS slot_count"
-        alike = folders.groupBy("table_folder", "policy", "as_of", "file_format", F.expr(slot_count))
-        parts = alike.agg(F.collect_list("folder").alias("folders")).collect()
-        widest = published_schema(table, slot_count=max((part.slot_count for part in parts), default=0))
-        # By default Spark starts a task for each folder that it lists.
-        with changed_settings(self.spark, {_LISTING_TASKS_SETTING: str(shuffle_partitions(self.spark))}):
-            return stack_rows(
-                empty_table(self.spark, {**widest, "policy": "string", "as_of": "date"}),
-                *(self._read_part(table, part) for part in parts),
-            )
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that hold no current report. While no run is under way, they can go.
+        return _of_tenants(read_current(self._published(), self.root, table), tenant_ids)
+
+    def superseded_folders(self) -> DataFrame:
+        """Each ``folder`` that holds no current report. While no run is under way, they can go.
 
         They are whole runs, and in the other runs the folders of tenants that have a newer report.
         """
-        current = self.current()
-        in_use = [row.run for row in current.select("run").distinct().collect()]
-        runs = f"{self.root}/runs"
-        unused = [f"{runs}/{run}" for run in subfolders(self.spark, runs) if run not in in_use]
-        published = self.ledger().where((F.col("status") == PUBLISHED) & F.col("run").isin(in_use))
-        replaced = self._folders(lookup(published, current, ["tenant_id", "run"], "left_anti"))
-        return sorted(unused + [row.folder for row in replaced.select("folder").collect()])
-
-    def _current_of(self, tenant_ids: Collection[str] | None) -> DataFrame:
-        current = self.current()
-        return current if tenant_ids is None else current.where(F.col("tenant_id").isin(list(tenant_ids)))
-
-    def _folders(self, entries: DataFrame) -> DataFrame:
-        """Ledger entries once for each table that they have rows in, with its folders."""
-        tables = ", ".join(
-            f"'{table}', {layout.row_count}, string({layout.varies_by or 'NULL'})"
-            for table, layout in _LAYOUTS.items()
-        )
-        table_folder = F.concat_ws("/", F.lit(f"{self.root}/runs"), "run", "table_name", "variant")
-        return (
-            entries.selectExpr("*", f"stack({len(_LAYOUTS)}, {tables}) AS (table_name, row_count, variant)")
-            .where("row_count > 0 AND array_contains(tables, table_name) IS NOT FALSE")
-            .withColumn("table_folder", table_folder)
-            .withColumn("folder", F.concat_ws("/", "table_folder", F.expr(_TENANT_FOLDER)))
+        current, runs = self.current(), f"{self.root}/runs/"
+        names = F.explode(F.lit(subfolders(self.spark, runs)).cast("array<string>"))
+        unused = self.spark.range(1).select(names.alias("run")).subtract(current.select("run").distinct())
+        replaced = lookup(self._published(), current, ["tenant_id", "run"], "left_anti")
+        return stack_rows(
+            unused.select(F.concat(F.lit(runs), "run").alias("folder")),
+            table_folders(matching(replaced, current, ["run"]), self.root).select("folder"),
         )
 
+    def _published(self) -> DataFrame:
+        return self.ledger().where(F.col("status") == PUBLISHED)
+
     def _refuse_to_hide_tables(self, report: Report) -> None:
-        lacking = [table for table in REPORT_TABLES if table not in report.tables]
+        lacking = [table for table in LAYOUTS if table not in report.tables]
         if lacking and not self.ledger().where(F.arrays_overlap("tables", F.lit(lacking))).isEmpty():
             raise ValueError(f"{self.root} holds whole reports; give single tables a folder of their own")
 
-    def _write_table(self, report: Report, run: str, table: str, variant: str | int | None) -> None:
-        layout, rows, folder = _LAYOUTS[table], report.tables[table](), f"{self.root}/runs/{run}/{table}"
-        if layout.varies_by:
-            rows, folder = rows.where(F.col(layout.varies_by) == variant), f"{folder}/{variant}"
-        order = [*layout.folders, *layout.row_order]
-        if report.largest_tenant > max_rows_per_key(self.spark):
+    def _write_files(self, report: Report, run: str, tallies: dict[str, RowTally]) -> str | None:
+        """Write a run that no reader sees yet, and return the name of its flat report's folder."""
+        folder, policy_names = f"{self.root}/runs/{run}", [policy.name for policy in report.policies]
+
+        def write_flat() -> str | None:
+            if FLAT_TABLE not in report.tables:
+                return None
+            rows, root = report.tables[FLAT_TABLE](), f"{folder}/{FLAT_TABLE}"
+            return write_flat_report(rows, root, self.file_format, "roster_order", tally=tallies[FLAT_TABLE])
+
+        others = [
+            partial(self._write_table, report, f"{folder}/{table}", tallies[table], policy_name)
+            for table in report.tables.keys() - {FLAT_TABLE}
+            for policy_name in (policy_names if LAYOUTS[table].varies_by == "policy" else [None])
+        ]
+        return run_concurrently(self.spark, [write_flat, *others])[0]
+
+    def _write_table(self, report: Report, folder: str, tally: RowTally, policy_name: str | None) -> None:
+        layout, rows = LAYOUTS[tally.table], report.tables[tally.table]()
+        if policy_name:
+            rows, folder = rows.where(F.col("policy") == policy_name), f"{folder}/{policy_name}"
+        order, tasks = [*layout.folders, *layout.row_order], shuffle_partitions(self.spark)
+        if report.largest_tenant() > max_rows_per_key(self.spark):
             # Finding the ranges reads the rows a second time.
-            rows = in_sorted_ranges(materialize(rows), order)
+            rows = materialize(rows).repartitionByRange(tasks, *order)
         else:
-            tasks = shuffle_partitions(self.spark)
-            rows = rows.repartition(tasks, *map(F.expr, layout.written_together)).sortWithinPartitions(order)
-        if layout.varies_by == "slot_count":
-            rows = spread_doctors(rows, variant).selectExpr(*published_schema(table, slot_count=variant))
-        else:
-            rows = rows.select(*published_schema(table, variant))
-        options = {**FILE_FORMATS[self.file_format], **_WRITE_OPTIONS}
-        rows.write.save(folder, self.file_format, partitionBy=list(layout.folders), **options)
-
-    def _log_sizes(self, report: Report, run: str) -> None:
-        published = self._ledger.read_load(run).where(F.col("status") == PUBLISHED)
-        for sizes in published.groupBy("policy", "slot_count").agg(*sums(*COUNTS)).collect():
-            for table in report.tables:
-                columns = len(published_schema(table, sizes.policy, sizes.slot_count))
-                rows = sizes[_LAYOUTS[table].row_count]
-                tenants = f"{sizes.slot_count} slots, {sizes.policy}"
-                log.info("run %s, %s, %s: %d rows, %d columns", run, tenants, table, rows, columns)
-
-    def _read_part(self, table: str, part: Row) -> DataFrame:
-        rows = self.spark.read.load(
-            # Spark takes paths as patterns, and this is the one sign of those that it leaves in a name.
-            [folder.replace("}", r"\}") for folder in part.folders],
-            part.file_format,
-            ddl(published_schema(table, part.policy, part.slot_count)),
-            basePath=part.table_folder,
-            **FILE_FORMATS[part.file_format],
-            **_READ_OPTIONS.get(part.file_format, {}),
-        )
-        # A folder name cannot tell an empty id from a null one, and ids are never null.
-        known = {"policy": F.lit(part.policy), "as_of": F.lit(part.as_of)}
-        return rows.withColumns({"tenant_id": F.expr("coalesce(tenant_id, '')"), **known})
+            rows = rows.repartition(tasks, *map(F.expr, layout.written_together))
+        rows = tally.watch(rows.select(*published_schema(tally.table, policy_name)))
+        options = {**FILE_FORMATS[self.file_format], **_WRITE_OPTIONS, "partitionBy": list(layout.folders)}
+        rows.sortWithinPartitions(order).write.save(folder, self.file_format, **options)
+
+    def _log_sizes(self, run: str) -> None:
+        tables = table_folders(self._ledger.read_load(run), self.root).groupBy("policy", "table_name")
+        for size in sorted(tables.agg(*sums("row_count"), F.max("column_count")).collect()):
+            log.info("run %s, %s, %s: %d rows, %d columns at most", run, *size)
+
+
+def _of_tenants(rows: DataFrame, tenant_ids: Collection[str] | None) -> DataFrame:
+    return rows if tenant_ids is None else rows.where(F.col("tenant_id").isin(list(tenant_ids)))
 
 
 def _latest(entries: DataFrame) -> DataFrame:

@@ -17,7 +17,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtally.filesystem import MARK_SUCCESS, finished_subfolders, leave_marker, path_exists, subfolders
+from fieldtally.filesystem import (
+    MARK_SUCCESS,
+    finished_subfolders,
+    folder_bytes,
+    leave_marker,
+    path_exists,
+    subfolders,
+)
 from fieldtally.operators.grouping import first_rows
 from fieldtally.operators.joins import matching, stack_rows
 from fieldtally.period import Period
@@ -25,10 +32,12 @@ from fieldtally.schemas import Schema, ddl
 from fieldtally.sinks.clustering import BUCKET_SCHEMA, SMALL_PAGES, in_bucket_order, near
 from fieldtally.workspace import shuffle_partitions
 
-# When a read would have to open more folders than this, the table is rewritten into one.
+# When a read would have to open more folders than this, the newer ones are merged.
 MAX_LIVE_FOLDERS = 24
 
 _WHOLE, _CHANGE = "whole", "change"
+# With a version appended, the kind of a write that stands for all earlier ones after that version.
+_SINCE = "since"
 
 
 class _Write(NamedTuple):
@@ -84,6 +93,9 @@ class _FolderLog:
 class _ChangingTable(_FolderLog, ABC):
     """A table whose content is its last whole write and the changes since.
 
+    Changes are merged with each other until they rival an older folder in size, and only then with
+    that. So what is written follows the size of the changes and not that of the table.
+
     With ``cluster_by``, the tenant and further key columns, files are sorted so that the rows of a
     few keys can be read without the rest.
     """
@@ -126,24 +138,32 @@ class _ChangingTable(_FolderLog, ABC):
         return f"{self.root}/_loads/{load}.applied"
 
     def _live_writes(self) -> list[_Write]:
-        writes = self._writes()
-        wholes = [index for index, write in enumerate(writes) if write.kind == _WHOLE]
-        return writes[max(wholes, default=0) :]
+        live: list[_Write] = []
+        for write in self._writes():
+            if write.kind != _CHANGE:
+                kept_through = "" if write.kind == _WHOLE else write.kind.removeprefix(_SINCE)
+                live = [earlier for earlier in live if earlier.version <= kept_through]
+            live.append(write)
+        return live
 
-    def _compacted(self) -> DataFrame:
-        return self.read()
+    @abstractmethod
+    def _merged(self, writes: list[_Write], is_whole: bool) -> DataFrame:
+        """The stored rows of one folder that has the effect of these."""
 
     def _change(self, rows: DataFrame, load: str) -> None:
         if load and self.has_load(load):
             return
         self._store(rows, _CHANGE, load)
-        if len(self._live_writes()) > MAX_LIVE_FOLDERS:
-            self.replace(self._compacted())
-
-    def _supersede(self, rows: DataFrame) -> None:
-        for load in filter(None, (write.load for write in self._live_writes())):
+        if len(live := self._live_writes()) > MAX_LIVE_FOLDERS:
+            first = first_to_merge([folder_bytes(self.spark, self._folder(write)) for write in live])
+            self._supersede(self._merged(live[first:], is_whole=first == 0), first)
+
+    def _supersede(self, rows: DataFrame, first: int = 0) -> None:
+        """Put the rows in the place of the live writes from the ``first`` on."""
+        live = self._live_writes()
+        for load in filter(None, (write.load for write in live[first:])):
             leave_marker(self.spark, self._marker(load))
-        self._store(rows, _WHOLE, "")
+        self._store(rows, _SINCE + live[first - 1].version if first else _WHOLE, "")
 
     def _store(self, rows: DataFrame, kind: str, load: str) -> None:
         if self.cluster_by:
@@ -192,8 +212,8 @@ class StoredTable(_ChangingTable):
         """The rows that one load appended."""
         return self._rows_of([write for write in self._writes() if write.load == load], self.schema)
 
-    def _compacted(self) -> DataFrame:
-        return self.combine(self.read())
+    def _merged(self, writes: list[_Write], is_whole: bool) -> DataFrame:
+        return self.combine(self._rows_of(writes, self.schema)).selectExpr(*self.schema)
 
 
 class KeyedTable(_ChangingTable):
@@ -227,11 +247,17 @@ class KeyedTable(_ChangingTable):
         self._supersede(self._stamped(rows.selectExpr(*self.schema, "false AS _deleted")))
 
     def read(self, around: DataFrame | None = None) -> DataFrame:
-        writes = self._live_writes()
+        return self._winners(self._live_writes(), around).where("NOT _deleted").select(*self.schema)
+
+    def _merged(self, writes: list[_Write], is_whole: bool) -> DataFrame:
+        """A deletion must be kept as long as an older folder may hold its key."""
+        return self._winners(writes).where("NOT _deleted" if is_whole else "true")
+
+    def _winners(self, writes: list[_Write], around: DataFrame | None = None) -> DataFrame:
         rows = self._rows_of(writes, {**self.schema, "_deleted": "boolean", "_version": "bigint"}, around)
-        if any(write.kind == _CHANGE for write in writes):
-            rows = first_rows(rows, self.key, [*self.precedence, "_version DESC", "_deleted"])
-        return rows.where("NOT _deleted").select(*self.schema)
+        if all(write.kind == _WHOLE for write in writes):
+            return rows
+        return first_rows(rows, self.key, [*self.precedence, "_version DESC", "_deleted"])
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{self.next_version()}L AS _version")
@@ -290,6 +316,12 @@ class DatedTable(_FolderLog):
             yield write, days
 
 
+def first_to_merge(sizes: Sequence[int]) -> int:
+    """Of folders from old to new, the first that is no larger than all after it, else the last but one."""
+    rivalled = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+    return next(rivalled, len(sizes) - 2)
+
+
 def in_sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Rows sorted into files of even size, so that a large tenant spans several, in order."""
     tasks = shuffle_partitions(rows.sparkSession)

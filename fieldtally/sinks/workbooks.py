@@ -2,89 +2,80 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Collection, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from fieldtally.filesystem import qualified_path
-from fieldtally.sinks import xlsx
+from fieldtally.sinks.xlsx import Cells, Sheet, read_workbook, write_workbook
+from fieldtally.task_files import locate, whole_file
 from fieldtally.workspace import materialize_as_table, shuffle_partitions
 
-# Executors need not have the library installed.
-cloudpickle.register_pickle_by_value(xlsx)
-
 Batches = Iterator[pa.RecordBatch]
 
 
 def write_workbooks(lines: DataFrame, root: str) -> DataFrame:
-    """Write each ``workbook``, a path below ``root``, and return those paths.
+    """Write each ``workbook``, a path below ``root``, and return it with the sheet of each of its ``tabs``.
 
-    A line has a ``sheet_no``, a ``place`` in that sheet and text ``cells``. The first of each sheet
-    is its header, which also gives the ``sheet_name`` and for each column whether it ``is_number``.
-    A workbook takes its place only once it is whole, so a task may be lost or run twice.
+    A tab is a ``sheet_no`` and a ``band`` of that sheet's columns. Its lines have text ``cells`` and
+    go by ``block`` and ``place``. The first is the header, which also gives the ``sheet_name`` and
+    for each column whether it ``is_number``. A workbook takes its place only once it is whole.
     """
-    uri = _uri(lines.sparkSession, root)
+    root = qualified_path(lines.sparkSession, root)
 
-    def typed_rows(header: dict, body: Iterable[dict]) -> Iterator[xlsx.Cells]:
+    def typed_rows(header: dict, body: Iterable[dict]) -> Iterator[Cells]:
         yield header["cells"]
         for line in body:
             cells = zip(line["cells"], header["is_number"])
             yield [int(cell) if is_number and cell else cell for cell, is_number in cells]
 
-    def sheets(of_workbook: Iterable[dict]) -> Iterator[xlsx.Sheet]:
-        for number, of_sheet in groupby(of_workbook, itemgetter("sheet_no")):
-            header = next(of_sheet)
-            yield number, header["sheet_name"], typed_rows(header, of_sheet)
+    def sheets(of_workbook: Iterable[dict], tabs: list[int]) -> Iterator[Sheet]:
+        for (sheet_no, _), of_tab in groupby(of_workbook, itemgetter("sheet_no", "band")):
+            header = next(of_tab)
+            tabs.append(sheet_no)
+            yield len(tabs), header["sheet_name"], typed_rows(header, of_tab)
 
     def write(batches: Batches) -> Batches:
-        file_system, base = FileSystem.from_uri(uri)
+        file_system, base = locate(root)
         ordered = (line for batch in batches for line in batch.to_pylist())
         for workbook, of_workbook in groupby(ordered, itemgetter("workbook")):
-            folder = f"{base}/{workbook}".rpartition("/")[0]
-            file_system.create_dir(folder)
-            unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
-            with file_system.open_output_stream(unfinished, compression=None) as stream:
-                xlsx.write_workbook(stream, sheets(of_workbook))
-            file_system.move(unfinished, f"{base}/{workbook}")
-            yield pa.record_batch({"workbook": [workbook]})
+            tabs = []
+            with whole_file(file_system, f"{base}/{workbook}") as stream:
+                write_workbook(stream, sheets(of_workbook, tabs))
+            yield pa.record_batch({"workbook": [workbook], "tabs": [tabs]})
 
     return materialize_as_table(
-        lines.select("workbook", "sheet_no", "place", "cells", "sheet_name", "is_number")
-        .repartition(shuffle_partitions(lines.sparkSession), "workbook")
-        .sortWithinPartitions("workbook", "sheet_no", "place")
-        .mapInArrow(write, "workbook string")
+        lines.repartition(shuffle_partitions(lines.sparkSession), "workbook")
+        .sortWithinPartitions("workbook", "sheet_no", "band", "block", "place")
+        .mapInArrow(write, "workbook string, tabs array<long>")
     )
 
 
 def tally_workbooks(workbooks: DataFrame, root: str, summed: Collection[str]) -> DataFrame:
-    """Read each sheet back: its ``tab`` name, its ``row_count`` and the ``total`` of these columns."""
-    uri = _uri(workbooks.sparkSession, root)
+    """Read each sheet back: its first ``tab``, its ``row_count`` and the ``total`` of these columns."""
+    root = qualified_path(workbooks.sparkSession, root)
 
-    def tally_sheet(workbook: str, number: int, tab: str, rows: Iterator[xlsx.Cells]) -> dict:
+    def tally_tab(rows: Iterator[Cells]) -> tuple[int, int]:
         columns = [column for column, title in enumerate(next(rows)) if title in summed]
         count = total = 0
         for row in rows:
             count += 1
             total += sum(row[column] or 0 for column in columns)
-        return {"workbook": workbook, "sheet_no": number, "tab": tab, "row_count": count, "total": total}
+        return count, total
 
     def tally(batches: Batches) -> Batches:
-        file_system, base = FileSystem.from_uri(uri)
-        for workbook in (path for batch in batches for path in batch["workbook"].to_pylist()):
+        file_system, base = locate(root)
+        for workbook, tabs in (written.values() for batch in batches for written in batch.to_pylist()):
+            sheets = {}
             with file_system.open_input_file(f"{base}/{workbook}") as stream:
-                tallies = [tally_sheet(workbook, *sheet) for sheet in xlsx.read_workbook(stream)]
-            yield pa.RecordBatch.from_pylist(tallies)
+                for number, (_, name, rows) in zip(tabs, read_workbook(stream), strict=True):
+                    count, total = tally_tab(rows)
+                    first = {"workbook": workbook, "sheet_no": number, "tab": name, "row_count": count}
+                    sheets.setdefault(number, {**first, "total": 0})["total"] += total
+            yield pa.RecordBatch.from_pylist(list(sheets.values()))
 
     spread = workbooks.repartition(shuffle_partitions(workbooks.sparkSession), "workbook")
     return spread.mapInArrow(tally, "workbook string, sheet_no long, tab string, row_count long, total long")
-
-
-def _uri(spark: SparkSession, root: str) -> str:
-    return quote(qualified_path(spark, root).replace("s3a://", "s3://", 1), safe="/:@")

@@ -1,7 +1,4 @@
-"""Plain XLSX workbooks, written and read a row at a time.
-
-Tasks are sent this module by value, so it must import nothing else from the library.
-"""
+"""Plain XLSX workbooks, written and read a row at a time."""
 
 from __future__ import annotations
 

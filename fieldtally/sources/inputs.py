@@ -12,13 +12,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldtally.operators.grouping import first_rows
+from fieldtally.operators.joins import lookup, stack_rows
 from fieldtally.operators.tenants import applied_policy
 from fieldtally.period import Period
 from fieldtally.policy import DEFAULT_POLICY, Policy
 from fieldtally.schemas import INPUT_TABLES
 from fieldtally.sources.arrivals import arrived_between
-from fieldtally.sources.source import OBJECT_STORE, Source, list_objects
-from fieldtally.workspace import run_concurrently
+from fieldtally.sources.object_store import FolderStore, ObjectStore, TableStore
+from fieldtally.sources.source import OBJECT_STORE, Source
+from fieldtally.workspace import materialize_as_table, run_concurrently
 
 ACTIVITY_TABLES = ("user_tests", "rx")
 # What a waterfall over the stored roster is made of.
@@ -80,18 +83,30 @@ class Inputs:
         checks = [partial(source.check, self.spark, INPUT_TABLES[name]) for name, source in sources.items()]
         run_concurrently(self.spark, checks)
 
-    def roster_objects(self) -> DataFrame:
-        """``roster_files`` as `list_documents` needs it. Real files are listed without reading them."""
+    def roster_store(self) -> ObjectStore:
+        """``roster_files`` as a store that can be listed without reading it."""
         source = self._table("roster_files")
         if isinstance(source, Source) and source.format == OBJECT_STORE:
-            return list_objects(self.spark, source.location)
-        return self.read("roster_files")
+            return FolderStore(self.spark, source.location)
+        return TableStore(self.read("roster_files"))
+
+    def roster_versions(self) -> DataFrame:
+        """Every upload of every object. ``is_current`` marks those that the store shows, which win ties."""
+        return stack_rows(
+            self.read("roster_uploads").withColumn("is_current", F.lit(False)),
+            self.read("roster_files").withColumn("is_current", F.lit(True)),
+        )
 
     def for_tenants(self, tenant_ids: Collection[str]) -> Inputs:
         """Only these tenants. Unlike a join, the filter reaches files and databases."""
         wanted = F.col("tenant_id").isin(list(tenant_ids))
         return self._then(_TENANT_TABLES, lambda rows: rows.where(wanted))
 
+    def only_tenants(self, tenants: DataFrame) -> Inputs:
+        """The tenant list cut down to the tenants in a table."""
+        wanted = tenants.select("tenant_id")
+        return self._then(["tenant_config"], lambda rows: lookup(rows, wanted, ["tenant_id"], "left_semi"))
+
     def without_tenants(self, tenants: DataFrame) -> Inputs:
         """The tenant list less the tenants in a table."""
         return self._then(
@@ -115,6 +130,13 @@ class Inputs:
         arrived = arrived_between("synced_ts", start, end)
         return self._then(ACTIVITY_TABLES, lambda rows: rows.where(arrived))
 
+    def as_known_on(self, day: date) -> Inputs:
+        """The inputs as they were when that day began: earlier activity, and each object's upload of then."""
+        uploaded = self.roster_versions().where(arrived_between("updated_ts", None, day))
+        latest = first_rows(uploaded, ["object_path"], ["updated_ts DESC", "is_current DESC"])
+        then = materialize_as_table(latest.drop("is_current"))
+        return self.arrived_between(None, day).with_tables(roster_files=then)
+
     def _table(self, name: str) -> Source | DataFrame:
         if name not in self.tables:
             raise ValueError(f"no location is given for the input table {name}")

@@ -14,12 +14,18 @@ from fieldtally.functions.json_text import (
 )
 from fieldtally.functions.regions import join_regions
 from fieldtally.operators.grouping import Groups, per_tenant
-from fieldtally.operators.joins import lookup
+from fieldtally.operators.joins import lookup, stack_rows
 from fieldtally.operators.roster import clean_roster, is_training
 from fieldtally.schemas import EMPLOYEE, EMPLOYEE_ATTRIBUTES
-from fieldtally.workspace import materialize, shuffle_partitions
+from fieldtally.sources.json_pieces import object_pieces
+from fieldtally.sources.object_store import ObjectStore
+from fieldtally.workspace import materialize
 
 DOCUMENT_SUFFIX = ".json"
+# A larger document is parsed in pieces of about this size, by as many tasks.
+PIECE_BYTES = 2 << 20
+# Holds for exactly one of the rows that `parse_documents` makes of each piece.
+OPENS_PIECE = "position IS NULL OR position = 0"
 
 # What the documents call each column of the employee table.
 ATTRIBUTE_NAMES = {**{name: name for name in EMPLOYEE_ATTRIBUTES}, "hq": "mr_region"}
@@ -32,16 +38,12 @@ def is_document(suffix: str = DOCUMENT_SUFFIX) -> Column:
     return F.endswith("object_path", F.lit(suffix))
 
 
-def list_documents(files: DataFrame, suffix: str = DOCUMENT_SUFFIX) -> DataFrame:
-    """Path and size of every object with the suffix, whatever it holds.
-
-    ``files`` has either the objects' ``size_bytes`` or their ``body``.
-    """
-    size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("body").cast("bigint")
-    return files.where(is_document(suffix)).select("object_path", size.alias("size_bytes"))
+def list_documents(store: ObjectStore, suffix: str = DOCUMENT_SUFFIX) -> DataFrame:
+    """Path and size of every object with the suffix, whatever it holds."""
+    return store.listing.where(is_document(suffix)).select("object_path", "size_bytes")
 
 
-def tenant_documents(tenants: DataFrame, files: DataFrame, *further: str) -> DataFrame:
+def tenant_documents(tenants: DataFrame, listing: DataFrame) -> DataFrame:
     """The object at each tenant's roster path or, for a path ending in ``/``, all below it.
 
     An object is offered under its own path and each folder above it, which makes this an
@@ -53,9 +55,9 @@ def tenant_documents(tenants: DataFrame, files: DataFrame, *further: str) -> Dat
     )
     own_path = F.expr("array(IF(endswith(object_path, '/'), NULL, object_path))")
     paths = F.when(is_document(), F.concat(own_path, folders_above)).otherwise(own_path)
-    offers = files.select("object_path", F.explode(F.array_compact(paths)).alias("roster_path"))
+    offers = listing.select("*", F.explode(F.array_compact(paths)).alias("roster_path"))
     chosen = offers.join(tenants.select("tenant_id", "policy", "roster_path"), "roster_path")
-    return files.join(chosen, "object_path").select("tenant_id", "policy", "object_path", "body", *further)
+    return chosen.select("tenant_id", "policy", *listing.columns)
 
 
 def split_documents(documents: DataFrame, keep_repeats: bool = False) -> DataFrame:
@@ -86,24 +88,39 @@ def with_employee_columns(entries: DataFrame) -> DataFrame:
     return values.selectExpr("*", *columns).drop("known")
 
 
+def parse_documents(store: ObjectStore, documents: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """`split_documents` and `with_employee_columns` for some of a store's objects, materialized.
+
+    Large documents are cut into pieces first. An entry's ``position`` counts within the piece at
+    ``start``, and a document is readable if all its pieces are.
+    """
+    is_large, whole = F.expr(f"(size_bytes > {piece_bytes:d}) IS TRUE"), ("0L AS start", "true AS is_whole")
+    if store.listing.where(is_large).isEmpty():
+        pieces = store.with_bodies(documents).selectExpr("*", *whole)
+    else:
+        pieces = stack_rows(
+            store.with_bodies(documents.where(~is_large)).selectExpr("*", *whole),
+            object_pieces(store, documents.where(is_large), piece_bytes),
+        )
+    entries = split_documents(pieces.drop("size_bytes"), keep_repeats=True)
+    judged = entries.withColumn("is_readable", F.expr("is_readable AND (is_whole OR position IS NOT NULL)"))
+    return materialize(with_employee_columns(judged.drop("body", "is_whole")))
+
+
 class RosterDocuments:
     """The configured tenants' documents, parsed once, and the tables that follow from them."""
 
-    def __init__(self, tenants: DataFrame, files: DataFrame):
+    def __init__(self, tenants: DataFrame, store: ObjectStore, piece_bytes: int = PIECE_BYTES):
         self._tenants = tenants
-        # Parsing costs far more than moving the text, so the documents are spread out first.
-        documents = tenant_documents(tenants, files).repartition(
-            shuffle_partitions(files.sparkSession), "tenant_id", "object_path"
-        )
-        entries = split_documents(documents, keep_repeats=True)
-        self._entries = materialize(with_employee_columns(entries))
+        self._store = store
+        self._entries = parse_documents(store, tenant_documents(tenants, store.listing), piece_bytes)
 
     def status(self) -> DataFrame:
         """The tenants with their number of ``documents`` and the ``status`` of their roster."""
         found = (
-            self._entries.where("position IS NULL OR position = 0")
+            self._entries.where(OPENS_PIECE)
             .groupBy("tenant_id")
-            .agg(F.count("*").alias("documents"), F.bool_and("is_readable").alias("all_readable"))
+            .agg(F.expr("count_if(start = 0) AS documents"), F.bool_and("is_readable").alias("all_readable"))
         )
         status = F.expr(
             f"CASE WHEN all_readable THEN '{OK}' WHEN NOT all_readable THEN '{UNREADABLE}' "
@@ -121,7 +138,9 @@ class RosterDocuments:
 
     def unreadable(self) -> DataFrame:
         """The documents that keep their tenant from being reported."""
-        return self._entries.where("NOT is_readable").select("tenant_id", "object_path", "body")
+        broken = self._entries.where("NOT is_readable").select("tenant_id", "object_path").distinct()
+        objects = self._store.with_bodies(self._store.listing.join(broken, "object_path"))
+        return objects.select("tenant_id", "object_path", "body")
 
     def employees(self) -> DataFrame:
         """The clean employee table of every tenant whose documents are all readable."""
@@ -171,8 +190,8 @@ class RosterDocuments:
 
 def _latest_entries(entries: DataFrame, groups: Groups) -> DataFrame:
     """Of each id its last entry, by path and then position, for tenants that are all readable."""
-    judged = groups.aggregate(entries.drop("body"), ["tenant_id"], all_readable="bool_and(is_readable)")
-    place = "struct(object_path, position)"
+    judged = groups.aggregate(entries, ["tenant_id"], all_readable="bool_and(is_readable)")
+    place = "struct(object_path, start, position)"
     placed = groups.aggregate(
         judged.where("all_readable AND emp_id IS NOT NULL"),
         EMPLOYEE,

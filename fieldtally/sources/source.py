@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import timedelta
-from itertools import pairwise
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from fieldtally.filesystem import files_below, qualified_path
+from fieldtally.filesystem import is_folder
 from fieldtally.period import Period
 from fieldtally.schemas import OPTIONAL_COLUMNS, Schema, ddl
+from fieldtally.sources.database import day_predicates, quantile_statement, range_predicates
+from fieldtally.sources.object_store import FolderStore
+from fieldtally.sources.time_index import TimeIndex
 
 # The format of a folder or bucket whose files are themselves the rows: one per object.
 OBJECT_STORE = "objects"
@@ -49,6 +51,9 @@ class Source:
         options: Passed to Spark's reader. They can hold credentials and are never printed.
         columns: The source's own names for those declared columns that it calls differently.
         day_column: If the files are partitioned by the day of ``camp_ts``, that date column.
+        time_index: For files that are not, the folder of their `TimeIndex`.
+        split_by: For ``jdbc``, a column by whose quantiles the table is read when there is no period.
+        connections: The number of parts in such a read.
     """
 
     location: str
@@ -56,19 +61,25 @@ class Source:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     columns: Mapping[str, str] = field(default_factory=dict)
     day_column: str | None = None
+    time_index: str | None = None
+    split_by: str | None = None
+    connections: int = 16
 
     def read(self, spark: SparkSession, schema: Schema, period: Period | None = None) -> DataFrame:
         """The table with exactly the declared columns and types.
 
-        ``period`` says that only its rows are needed. That skips the other days' folders, or spreads
-        the read of a database over one task per day. The caller must still filter.
+        ``period`` says that only its rows are needed. That skips the other days' folders or files, or
+        spreads the read of a database over one task per day. The caller must still filter.
         """
         if self.format in _SCHEMA_ON_READ:
+            if self.time_index and period:
+                wanted = TimeIndex(spark, self.time_index).touching(self._files(spark), period)
+                return self._declared(self._load_files(wanted, schema), schema)
             if not self.day_column:
                 return self._load_declared(spark.read, schema)
             rows = self._load_declared(spark.read, {**schema, self.day_column: "date"})
             return (rows.where(period.touches(self.day_column)) if period else rows).drop(self.day_column)
-        found = self._load_as_is(spark, period)
+        found = self._load_as_is(spark, period, split=True)
         types = self._types_in(found, schema)
         self._raise_on(_missing_columns(types))
         return found.select(
@@ -85,8 +96,19 @@ class Source:
         is_limited = any(name.lower().endswith("pertrigger") for name in self.options)
         return self._load_declared(spark.readStream.options(**{} if is_limited else _BATCH_LIMIT), schema)
 
+    def update_index(self, spark: SparkSession) -> TimeIndex:
+        """Enter the files that are new or have changed in the ``time_index``."""
+        if not self.time_index or self.format not in _SCHEMA_ON_READ:
+            raise ValueError(f"{self.location} needs a time_index and one of {', '.join(_SCHEMA_ON_READ)}")
+        index = TimeIndex(spark, self.time_index)
+        times = self._load_files(index.lacking(self._files(spark)), {"camp_ts": "timestamp_ntz"})
+        index.add(times, self._quoted("camp_ts"))
+        return index
+
     def check(self, spark: SparkSession, schema: Schema) -> None:
         """Raise `SourceMismatch`, naming every problem, unless the source fits the schema."""
+        if self.format == OBJECT_STORE:
+            return self._raise_on([] if is_folder(spark, self.location) else ["the folder is missing"])
         types = self._types_in(self._load_as_is(spark), schema)
         convertible = _CONVERTIBLE if self.format == "jdbc" else {}
         wrong_types = [
@@ -98,24 +120,49 @@ class Source:
         self._raise_on(_missing_columns(types) + wrong_types)
 
     def _load_declared(self, reader: DataFrameReader | DataStreamReader, schema: Schema) -> DataFrame:
-        own_names = {self._quoted(name): sql_type for name, sql_type in schema.items()}
-        rows = reader.load(self.location, self.format, ddl(own_names), **self.options)
+        rows = reader.load(self.location, self.format, self._own_schema(schema), **self.options)
+        return self._declared(rows, schema)
+
+    def _declared(self, rows: DataFrame, schema: Schema) -> DataFrame:
         # Spark appends partition columns, declared or not.
         return rows.selectExpr(*(f"{self._quoted(name)} AS {name}" for name in schema))
 
-    def _load_as_is(self, spark: SparkSession, period: Period | None = None) -> DataFrame:
+    def _own_schema(self, schema: Schema) -> str:
+        return ddl({self._quoted(name): sql_type for name, sql_type in schema.items()})
+
+    def _files(self, spark: SparkSession) -> DataFrame:
+        return spark.read.load(self.location, "binaryFile", **self.options)
+
+    def _load_files(self, files: DataFrame, schema: Schema) -> DataFrame:
+        """Spark plans every scan from a list of files. This hands it a shorter one, free of patterns."""
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in files.toLocalIterator()]
+        base = {"basePath": self.location} if is_folder(files.sparkSession, self.location) else {}
+        reader = files.sparkSession.read.options(**{**base, **self.options})
+        return reader.load(paths, self.format, self._own_schema(schema))
+
+    def _load_as_is(
+        self, spark: SparkSession, period: Period | None = None, split: bool = False
+    ) -> DataFrame:
         if self.format == "jdbc":
             properties = {"preferTimestampNTZ": "true", **self.options}
-            parts = None
-            if period and "partitionColumn" not in properties:
-                parts = day_predicates(self.columns.get("camp_ts", "camp_ts"), period)
-            url = properties.pop("url")
-            return spark.read.jdbc(url, self.location, predicates=parts, properties=properties)
+            table = partial(spark.read.jdbc, properties.pop("url"), properties=properties)
+            is_ours = split and "partitionColumn" not in properties
+            return table(self.location, predicates=self._database_parts(table, period) if is_ours else None)
         if self.format == OBJECT_STORE:
-            return _read_objects(spark, self.location, self.options)
+            store = FolderStore(spark, self.location)
+            return store.with_bodies(store.listing)
         defaults = {"header": "true", "escape": '"'} if self.format == "csv" else {}
         return spark.read.load(self.location, self.format, **{**defaults, **self.options})
 
+    def _database_parts(self, table: Callable[[str], DataFrame], period: Period | None) -> list[str] | None:
+        if period:
+            return day_predicates(self.columns.get("camp_ts", "camp_ts"), period)
+        if not self.split_by:
+            return None
+        column = self.columns.get(self.split_by, self.split_by)
+        tiles = table(f"({quantile_statement(self.location, column, self.connections)}) cuts").collect()
+        return range_predicates(column, (cut for _, cut in sorted(tiles)))
+
     def _quoted(self, name: str) -> str:
         return f"`{self.columns.get(name, name)}`"
 
@@ -128,49 +175,9 @@ class Source:
             raise SourceMismatch(f"{self.location}: {'; '.join(problems)}")
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Path, size and time of every file below ``root``. Spark's own listing skips empty and hidden ones."""
-    fields = {"object_path": "string", "size_bytes": "bigint", "millis": "bigint"}
-    listing = json.dumps([dict(zip(fields, file)) for file in files_below(spark, root)])
-    objects = F.inline(F.from_json(F.lit(listing), f"array<struct<{ddl(fields)}>>"))
-    updated = F.timestamp_millis("millis").cast("timestamp_ntz").alias("updated_ts")
-    return spark.range(1, numPartitions=1).select(objects).select("object_path", "size_bytes", updated)
-
-
-def day_predicates(column: str, period: Period) -> list[str]:
-    """Conditions of which every row of a database table meets exactly one, cut at the period's days.
-
-    Spark's own range partitioning does not take timestamps without a zone. The literals use the
-    JDBC escape syntax, so they do not depend on the database's dialect.
-    """
-    days = range(1, (period.last_day - period.first_day).days + 2)
-    ends = [f"{{ts '{period.first_day + timedelta(number)} 00:00:00'}}" for number in days]
-    return [
-        f"{column} < {ends[0]} OR {column} IS NULL",
-        *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(ends)),
-        f"{column} >= {ends[-1]}",
-    ]
-
-
 def _missing_columns(types: Mapping[str, str | None]) -> list[str]:
     return [
         f"{name} is missing"
         for name, sql_type in types.items()
         if sql_type is None and name not in OPTIONAL_COLUMNS
     ]
-
-
-def _read_objects(spark: SparkSession, root: str, options: Mapping[str, str]) -> DataFrame:
-    """Every file below ``root`` with its text.
-
-    Spark reads no file with ``_`` or ``.`` in front of its name or a folder's. Those have a null
-    body, like binary ones, so a roster with such a part is unreadable and not silently smaller.
-    """
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup="true", **options)
-    prefix = qualified_path(spark, root).rstrip("/") + "/"
-    texts = files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("object_path"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("text"),
-    )
-    objects = list_objects(spark, root).join(texts, "object_path", "left")
-    return objects.selectExpr("object_path", "IF(size_bytes = 0, '', text) AS body", "updated_ts")

@@ -49,7 +49,18 @@ def messy_tables(seed: int, tenants: int = 40) -> dict[str, list[dict]]:
         tables["rx"] += forms + forms[:4]
     for rows in tables.values():
         dice.shuffle(rows)
-    return tables
+    return tables | {"roster_uploads": _uploads(dice, tables["roster_files"])}
+
+
+def _uploads(dice: random.Random, files: list[dict]) -> list[dict]:
+    """Each object once had the bodies of a few others, some at the very time of its current one."""
+    times = [(3, 30), (5, 1), (5, 31, 23), (6, 3), (6, 3, 9), (6, 8), (7, 8)]
+    moments = [datetime(2025, *moment) for moment in times]
+    return [
+        {**file, "body": dice.choice([file, *dice.sample(files, 2)])["body"], "updated_ts": moment}
+        for file in files
+        for moment in dice.sample(sorted({*moments, file["updated_ts"]}), dice.randint(0, 3))
+    ]
 
 
 def _config(dice: random.Random, tenant_id: str, path: str) -> dict:

@@ -54,6 +54,22 @@ def test_extract_then_report_on_some_tenants(spark, run, tmp_path, capsys):
     )
 
 
+def test_report_from_bookings_then_refresh(spark, run, tmp_path, capsys):
+    bookings, reports = tmp_path / "bookings", tmp_path / "reports"
+    run("extract-bookings", "--output", bookings, "--buckets", 2)
+    run("report", "--output", reports, "--from-bookings", bookings, "--tenant", "t")
+    assert values(ReportStore(spark, str(reports)).current(), "tenant_id", "rep_camps") == [("t", 1)]
+
+    source = {"location": str(tmp_path / "in" / "user_tests.parquet"), "time_index": str(tmp_path / "index")}
+    (sources := tmp_path / "sources.json").write_text(json.dumps({"user_tests": source}))
+    run("index-files", "--sources", sources)
+    capsys.readouterr()
+    run("refresh", "--output", reports, "--sources", sources)
+    logged = csv.DictReader(capsys.readouterr().out.splitlines())
+    actions = {row["tenant_id"]: row["action"] for row in logged}
+    assert actions == {"lost": "failed", "other": "built", "t": "built"}
+
+
 def test_every_failed_tenant_is_printed(run, tmp_path, capsys):
     lost = [f"lost-{number:02d}" for number in range(60)]
     write_inputs(tmp_path / "in", tenant_config=list(map(tenant, lost)))
@@ -100,6 +116,7 @@ def test_a_stream_reads_the_folder_named_in_the_sources_file(spark, run, tmp_pat
         "sections",
         "flat-report",
         "history --first-month 2025-05 --last-month 2025-06",
+        "month-end-history --first-month 2025-06 --last-month 2025-06",
         "load-rosters",
         "sync-roster",
         "upsert-tests --load first",

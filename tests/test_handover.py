@@ -10,8 +10,8 @@ import pytest
 
 from fieldtally import Inputs
 from fieldtally.jobs.handover import Handover
-from fieldtally.operators.employee_report import wide_schema
 from fieldtally.operators.grouping import MAX_ROWS_PER_KEY_SETTING
+from fieldtally.operators.sheet_limits import LONG_TEXTS, SheetLimits
 from fieldtally.plans.publishing import report_handover
 from fieldtally.session import changed_settings
 from fieldtally.sinks.xlsx import read_workbook, write_workbook
@@ -69,7 +69,8 @@ def test_a_second_delivery_replaces_whole_reports_and_spares_failed_tenants(spar
     delivered = sheets(first["t"][0])
     assert list(delivered) == ["Sheet1", "Waterfall Summary", "RBM Summary", "Non MR Tests", "North", "South"]
     header, idle, busy = delivered["Sheet1"]
-    assert (header, idle[1], busy[-7:]) == (list(wide_schema(1)), "z", [1, "Doc", "d", 1, 1, 0, 0])
+    assert (header[8:11], header[-1]) == (["hq", "total_camps", "doctor_1"], "total_strips_1")
+    assert (idle[0], busy[-7:]) == ("z", [1, "Doc", "d", 1, 1, 0, 0])
     assert "sm_name" not in delivered["South"][0] and len(delivered["Non MR Tests"]) == 1
 
     handover.deliver(Inputs.from_folder(spark, after), LATE)
@@ -85,15 +86,48 @@ def test_a_second_delivery_replaces_whole_reports_and_spares_failed_tenants(spar
     ]
 
 
-def test_a_large_tenant_continues_in_further_workbooks(spark, tmp_path):
-    roster = document("t.json", [person(emp_id, "M", "MR", "A", "R", "S") for emp_id in "gfedcba"])
-    folder = write_inputs(tmp_path / "in", roster_files=[roster], user_tests=[upload("1")])
-    handover = Handover(spark, str(tmp_path / "out"))
-    with changed_settings(spark, {MAX_ROWS_PER_KEY_SETTING: "3"}):
+def test_a_large_tenant_continues_in_further_workbooks_with_its_sections_whole(spark, tmp_path):
+    regions = {"g": "P", "f": "Q", "e": "P", **dict.fromkeys("dcba", "R"), "z": "R"}
+    people = [person(one, "M", "MR", "A", region, "ST"[one == "e"]) for one, region in regions.items()]
+    folder = write_inputs(tmp_path, roster_files=[document("t.json", people)], user_tests=[upload("1")])
+    handover = Handover(spark, str(tmp_path / "out"), SheetLimits(rows=6, volume_rows=3))
+    with changed_settings(spark, {MAX_ROWS_PER_KEY_SETTING: "9"}):
         handover.deliver(Inputs.from_folder(spark, folder), LATE)
-    volumes = ["".join(row[1] for row in sheets(path)["Sheet1"][1:]) for path in workbooks(handover)["t"]]
-    assert volumes == ["gfe", "dcb", "a"]
-    assert values(handover.catalogue(["t"]).where("sheet_no = 1"), "row_count", "camps") == [(7, 1)]
+    volumes = ["".join(row[0] for row in sheets(path)["Sheet1"][1:]) for path in workbooks(handover)["t"]]
+    assert volumes == ["gfe", "dcb", "az"]
+    assert values(handover.catalogue(["t"]).where("sheet_no = 1"), "row_count", "camps") == [(8, 1)]
+    heights = {
+        name: [len(sheets(f"{handover.root}/{path}")[name]) for path in paths]
+        for name, paths in values(handover.catalogue().where("sheet_no > 4"), "sheet_name", "workbooks")
+    }
+    assert heights == {"P": [5], "Q": [3], "R": [6, 2]}
+
+
+def test_no_workbook_exceeds_the_format_and_nothing_is_cut(spark, tmp_path):
+    note, just_fits = "🙂\n" * 11_000 + "end", "é" * 32_767
+    people = [person("e", "M", "MR", "A", "R", "S", note=note), person("idle", "N", "MR", note=just_fits)]
+    folder = write_inputs(
+        tmp_path / "in",
+        tenant_config=[tenant("t", tenant_name="a" + "é" * 150)],
+        roster_files=[document("t.json", people)],
+        user_tests=[upload("1", doctor_id=f"{number:04d}") for number in range(3000)],
+    )
+    handover = Handover(spark, str(tmp_path / "out"))
+    handover.deliver(Inputs.from_folder(spark, folder), LATE)
+    (path,) = workbooks(handover)["t"]
+    assert path.endswith(f"/a{'é' * 99}_employee_doctor_report.xlsx")
+
+    tabs = sheets(path)
+    rows = [row for tab in tabs.values() for row in tab]
+    assert max(map(len, rows)) == 16_384
+    assert max(len(str(cell).encode("utf-16-le")) for row in rows for cell in row) == 2 * 32_767
+    (header, busy, idle), (more_titles, more_cells) = tabs["Sheet1"], tabs["Sheet1 (2)"]
+    cells = dict(zip(header + more_titles, busy + more_cells, strict=True))
+    assert [cells[f"doctor_id_{number + 1}"] for number in range(3000)] == [f"{n:04d}" for n in range(3000)]
+    _, *parts = tabs[LONG_TEXTS]
+    assert "".join(text for *_, text in parts) == note and idle[9] == just_fits
+    assert cells["note"].endswith(f"[{LONG_TEXTS}: {parts[0][0]}]") and more_cells[0] == "e"
+    assert values(handover.catalogue().where("sheet_no = 1"), "row_count", "camps") == [(2, 3000)]
 
 
 def test_a_source_that_lacks_a_column_is_refused(spark, tmp_path):

@@ -2,27 +2,12 @@
 
 from __future__ import annotations
 
-import csv
 from datetime import date, datetime
 
 from fieldtally import FieldData, Inputs, Period
-from fieldtally.jobs.handouts import export_tenant_sheets
-from fieldtally.operators import employee_report
-from fieldtally.operators.grouping import MAX_ROWS_PER_KEY_SETTING
 from fieldtally.plans import activity
 from fieldtally.plans.common import month_to_date
-from fieldtally.session import changed_settings
-from tests.support import (
-    assert_same_rows,
-    form,
-    person,
-    records,
-    stated,
-    tenant,
-    upload,
-    values,
-    write_inputs,
-)
+from tests.support import form, tenant, upload, values, write_inputs
 
 COUNTS = ("doc_total_camps", "total_tests", "total_rx", "total_strips")
 
@@ -69,45 +54,3 @@ def test_the_period_decides_which_days_are_camps(spark, tmp_path):
     assert camps_and_tests(Period.month_to_date(date(2025, 6, 24))) == [(1, 1)]
     assert camps_and_tests(Period.month_to_date(datetime(2025, 6, 24, 23))) == [(1, 2)]
     assert camps_and_tests(Period.whole_months(date(2025, 5, 1), date(2025, 6, 1))) == [(2, 3)]
-
-
-def test_each_tenants_sheet_has_its_own_attributes_and_slots_as_columns(spark, tmp_path):
-    roster = [
-        person("007", 'A "B",\nC', "MR", extra='{"grade": 1, "team": "x", "grade": 2.50}'),
-        person("7", None, "MR", extra='{"age": [1]}'),
-        person("8", "Third", "MR"),
-        person("1", "Other", "MR", tenant_id="u", extra='{"car": true}'),
-    ]
-    tests = [upload("1", emp_id="007", doctor_id=doctor) for doctor in ("D9", None, "D10")]
-    folder = write_inputs(tmp_path, tenant_config=[tenant("t"), tenant("u")], roster=roster, user_tests=tests)
-    with changed_settings(spark, {MAX_ROWS_PER_KEY_SETTING: "2"}):
-        export_tenant_sheets(month_to_date(spark, folder), str(tmp_path / "sheets"))
-
-    def sheet(tenant_id: str, part: int) -> list[dict]:
-        (path,) = (tmp_path / "sheets" / f"tenant_id={tenant_id}" / f"part={part}").glob("part-*")
-        with path.open(newline="") as file:
-            return list(csv.DictReader(file))
-
-    (busy, idle), (third,), (other,) = sheet("t", 1), sheet("t", 2), sheet("u", 1)
-    assert list(busy)[8:14] == ["hq", "age", "grade", "team", "total_camps", "doctor_1"]
-    assert list(third)[-1] == "total_strips_3" and list(other)[8:] == ["hq", "car", "total_camps"]
-    columns = ("mr_name", "age", "grade", "total_camps", "doctor_id_1", "doctor_id_2", "total_tests_3")
-    assert [busy[name] for name in columns] == ['A "B",\nC', "", "2.50", "3", "D10", "D9", "1"]
-    assert [idle[name] for name in columns] == ["", "[1]", "", "", "", "", ""]
-
-
-def test_the_flat_export_folds_back_into_the_nested_report(spark, messy):
-    flat = activity.employee_doctor_wide_export(spark, messy)
-    slot_columns = flat.columns[flat.columns.index("total_camps") + 1 :]
-    assert slot_columns[48:55] == [
-        *("doctor_9", "doctor_id_9", "doc_total_camps_9", "total_tests_9"),
-        *("total_rx_9", "total_strips_9", "doctor_10"),
-    ]
-    nested = []
-    for row in records(flat):
-        slots = [
-            {field: row.pop(f"{stem}_{number}") for field, stem in employee_report.SLOT_FIELDS.items()}
-            for number in range(1, len(slot_columns) // 6 + 1)
-        ]
-        nested.append({**row, "doctors": [slot for slot in slots if slot["doc_total_camps"]]})
-    assert_same_rows(nested, stated(messy, "employee_doctor_report"))

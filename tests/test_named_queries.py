@@ -10,7 +10,9 @@ import pytest
 from fieldtally.plans.catalog import NAMED_QUERIES
 from tests.support import assert_same_rows, records, stated, write_inputs
 
-SAME_AS = {"doctor_metrics_incremental": "doctor_metrics", "stream_doctor_metrics": "doctor_metrics"}
+SAME_AS = dict.fromkeys(
+    ("doctor_metrics_bucketed", "doctor_metrics_incremental", "stream_doctor_metrics"), "doctor_metrics"
+)
 STATED = [
     name
     for name in NAMED_QUERIES
@@ -53,6 +55,7 @@ def test_on_messy_inputs(runs, messy, name):
         "roster_change_log",
         "roster_history_credit",
         "month_close_restatement",
+        "manager_vacancy_spells",
     ],
 )
 def test_on_realistic_inputs(spark, sample, name):
@@ -64,6 +67,9 @@ def test_on_realistic_inputs(spark, sample, name):
     [
         "multi_tenant_report_run",
         "report_handover",
+        "changed_tenant_refresh",
+        "monthly_waterfall_by_history",
+        "doctor_metrics_bucketed",
         "month_close_restatement",
         "roster_history_credit",
         "activity_extract",

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fieldtally import PER_REP, POLICIES, FieldData, Inputs, Period, ReportStore, Source, run_reports
 from fieldtally.jobs.handouts import publish_sections
 from fieldtally.jobs.report_run import prepare_run, run_reports_in_waves
-from fieldtally.operators.employee_report import spread_doctors
 from fieldtally.plans import publishing
-from fieldtally.sinks.report_store import REPORT_TABLES, published_schema
+from fieldtally.sinks.report_layout import REPORT_TABLES, published_schema
+from fieldtally.sinks.row_tally import CountMismatch
 from fieldtally.sinks.tables import StoredTable
 from fieldtally.sources.source import SourceMismatch
 from tests.support import (
@@ -106,16 +108,17 @@ def test_a_tenant_gets_the_same_report_alone(spark, published, messy, tmp_path):
 
 def test_every_file_format_keeps_awkward_text_and_sizes_are_logged(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "fieldtally")
-    inputs = small_inputs(spark, tmp_path / "in", **{"": TEAM, "a/b: {c},[*]%20 é\\'": TEAM})
+    inputs = small_inputs(spark, tmp_path / "in", **{"": TEAM, "a/b: ${c},[*]%20 é\\'": TEAM})
     run = prepare_run(inputs, Period.month_to_date(AS_OF))
     report = run.report()
-    flat = spread_doctors(report.tables["employee_doctor"](), *report.slot_counts)
+    by_title = F.expr("map_filter(map_from_arrays(titles, extra), (title, text) -> text IS NOT NULL)")
+    flat = report.tables["employee_doctor"]().withColumn("extra", by_title)
     written = {"employee_doctor": flat, "sections": report.tables["sections"]()}
     for file_format in ("csv", "json", "orc"):
         store = ReportStore(spark, str(tmp_path / file_format), file_format)
         store.publish(report, run.tenants, AS_OF)
         for table, rows in written.items():
-            columns = list(published_schema(table, PER_REP.name, *report.slot_counts))
+            columns = list(published_schema(table, PER_REP.name))
             assert_same_rows(store.read(table).select(columns), rows.select(columns))
     assert "per_rep, waterfall: 8 rows, 13 columns" in caplog.text
 
@@ -123,7 +126,7 @@ def test_every_file_format_keeps_awkward_text_and_sizes_are_logged(spark, tmp_pa
 def test_a_rerun_replaces_whole_reports_and_spares_the_others(spark, tmp_path):
     output, early = str(tmp_path / "out"), date(2025, 6, 10)
     first = small_inputs(spark, tmp_path / "1", shrinks=TEAM, empties=TEAM, breaks=TEAM, absent=TEAM)
-    run_reports(first, output, early)
+    assert run_reports(first, output, early).read("sections").select("tenant_id").distinct().count() == 4
     second = small_inputs(spark, tmp_path / "2", shrinks=TEAM[2:], empties=[], breaks=None)
     store = run_reports(second, output, AS_OF)
 
@@ -137,7 +140,7 @@ def test_a_rerun_replaces_whole_reports_and_spares_the_others(spark, tmp_path):
     assert values(store.read("off_role"), "tenant_id") == [("absent",), ("breaks",)]
     assert values(store.failures(), "tenant_id", "status") == [("breaks", "unreadable")]
 
-    stale = store.superseded_folders()
+    stale = [folder for (folder,) in values(store.superseded_folders())]
     assert Counter(Path(folder).name for folder in stale) == {"tenant_id=shrinks": 4, "tenant_id=empties": 4}
     opened = [path for table in REPORT_TABLES for path in store.read(table).inputFiles()]
     unopened = [
@@ -146,7 +149,23 @@ def test_a_rerun_replaces_whole_reports_and_spares_the_others(spark, tmp_path):
         if not any(str(path) in one for one in opened)
     ]
     assert sorted(unopened) == sorted(path for folder in stale for path in Path(folder).rglob("*.parquet"))
-    assert all("/tenant_id=breaks/" in path for path in store.read("sections", ["breaks"]).inputFiles())
+    for table in ("employee_doctor", "sections"):
+        paths = store.read(table).where("tenant_id = 'breaks'").inputFiles()
+        assert paths and all("/tenant_id=breaks/" in path for path in paths)
+
+
+def test_a_run_whose_files_differ_from_its_counts_is_not_published(spark, tmp_path):
+    run = prepare_run(small_inputs(spark, tmp_path / "in", a=TEAM, b=TEAM), Period.month_to_date(AS_OF))
+    report, store = run.report(), ReportStore(spark, str(tmp_path / "out"))
+    faults = {
+        "employee_doctor": ("4 rows were written, but 6 counted", lambda rows: rows.where("emp_id != '3'")),
+        "waterfall": ("other tenants", lambda rows: rows.withColumn("tenant_id", F.lit("a"))),
+    }
+    for table, (complaint, spoil) in faults.items():
+        spoilt = spoil(report.tables[table]())
+        with pytest.raises(CountMismatch, match=f"{table}: .*{complaint}"):
+            store.publish(replace(report, tables={table: lambda: spoilt}), run.tenants, AS_OF)
+    assert store.ledger().isEmpty() and store.superseded_folders().count() == 2
 
 
 def test_neither_a_broken_source_nor_bare_sections_can_replace_a_report(spark, messy, published):
@@ -181,7 +200,8 @@ def test_a_tenants_files_are_the_same_alone_in_a_batch_and_after_a_resume(spark,
     batch = files(run_reports(inputs, str(tmp_path / "batch"), AS_OF))
     assert all(len(rows) == count for (*_, count), rows in batch.items())
     assert [row["doctor_id_300"] for row in batch["wide", "employee_doctor", 4]] == [None, "299", None, None]
-    assert "doctor_9" not in batch["narrow", "employee_doctor", 4][0]
+    narrow = batch["narrow", "employee_doctor", 4][0]
+    assert list(narrow)[-2:] == ["total_strips_1", "roster_order"] and narrow["grade"] == "3"
 
     alone = files(
         run_reports_in_waves(inputs, str(tmp_path / "waves"), AS_OF, job="daily", waves=2, stop_after=1)
@@ -214,7 +234,7 @@ def test_a_run_that_dies_before_its_ledger_entry_is_taken_up_again(spark, tmp_pa
     ]
     assert values(store.read("waterfall").groupBy("tenant_id").count()) == [("a", 4), ("c", 4)]
     assert len(list(Path(store.root).glob("runs/*/waterfall/*/tenant_id=a"))) == 1
-    assert len(store.superseded_folders()) == 1
+    assert store.superseded_folders().count() == 1
 
 
 def test_a_resumed_run_settles_every_tenant_as_one_run_would(spark, messy):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 from datetime import date
 
 import pyarrow as pa
@@ -16,18 +15,8 @@ from fieldtally.plans import loading
 from fieldtally.plans.common import month_to_date
 from fieldtally.schemas import RX, TENANT_CONFIG
 from fieldtally.sources.roster_documents import list_documents
-from fieldtally.sources.source import SourceMismatch, day_predicates
-from tests.support import (
-    assert_same_rows,
-    person,
-    records,
-    run_sql,
-    stated,
-    stored_object,
-    tenant,
-    values,
-    write_inputs,
-)
+from fieldtally.sources.source import SourceMismatch
+from tests.support import assert_same_rows, person, stated, stored_object, tenant, values, write_inputs
 
 JUNE = Period.month_to_date(date(2025, 6, 24))
 
@@ -54,14 +43,6 @@ def test_a_check_names_every_missing_and_mistyped_column(spark, tmp_path):
         Source(str(tmp_path / "rx")).check(spark, RX)
 
 
-def test_the_parts_of_a_database_read_hold_every_row_once(messy):
-    predicates = day_predicates("camp_ts", JUNE)
-    assert len(predicates) == 25
-    plain_sql = [re.sub(r"\{ts ('[^']*')\}", r"TIMESTAMP \1", predicate) for predicate in predicates]
-    matches = " + ".join(f"IF({predicate}, 1, 0)" for predicate in plain_sql)
-    assert records(run_sql(messy, f"SELECT DISTINCT {matches} AS parts FROM rx")) == [{"parts": 1}]
-
-
 def test_connection_options_are_not_printed():
     # The password is made up for the test.
     assert "made-up" not in repr(Source("forms", "jdbc", {"password": "made-up"}))
@@ -76,13 +57,12 @@ def test_rosters_can_be_plain_files_in_a_folder(spark, tmp_path):
     folder = write_inputs(tmp_path / "tables", tenant_config=[tenant("t", roster_path="zones/")])
     inputs = Inputs.from_folder(spark, folder).with_tables(roster_files=Source(str(store), "objects"))
 
-    files = inputs.read("roster_files")
-    assert values(list_documents(files)) == [("zones/north (new).json", 26)]
-    assert values(list_documents(files, ".png")) == [("logo.png", None)]
+    assert values(list_documents(inputs.roster_store())) == [("zones/north (new).json", 26)]
+    assert values(inputs.read("roster_files").where("object_path = 'logo.png'"), "body") == [(None,)]
     assert values(FieldData(inputs, JUNE).roster_documents.employees(), "mr_name") == [("Änn",)]
 
 
-def test_an_empty_or_hidden_file_is_listed_and_makes_its_roster_unreadable(spark, tmp_path):
+def test_a_hidden_file_is_read_and_an_empty_one_makes_its_roster_unreadable(spark, tmp_path):
     bodies = {"t/n.json": '{"1": {}}', "t/s.json": "", "u/n.json": '{"1": {}}', "u/.old/_w.json": '{"2": {}}'}
     for path, body in bodies.items():
         (tmp_path / "store" / path).parent.mkdir(parents=True, exist_ok=True)
@@ -94,15 +74,16 @@ def test_an_empty_or_hidden_file_is_listed_and_makes_its_roster_unreadable(spark
         roster_files=Source(str(tmp_path / "store"), "objects")
     )
 
-    assert values(list_documents(inputs.roster_objects())) == sorted(
+    assert values(list_documents(inputs.roster_store())) == sorted(
         (path, len(body)) for path, body in bodies.items()
     )
     documents = FieldData(inputs, JUNE).roster_documents
-    assert values(documents.status(), "status", "documents") == [("unreadable", 2)] * 2
+    assert values(documents.status(), "status", "documents") == [("ok", 2), ("unreadable", 2)]
     roster = SyncedRoster(spark, str(tmp_path / "roster"))
     roster.start_from(inputs.read("roster"))
     roster.merge(documents)
-    assert values(roster.table.read(), "last_action") == [("kept",)] * 4
+    actions = values(roster.table.read(), "tenant_id", "last_action")
+    assert actions == [("t", "kept")] * 2 + [("u", "updated")] * 2
 
 
 def test_documents_become_employees_in_order_of_first_appearance(spark, tmp_path):

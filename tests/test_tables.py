@@ -84,6 +84,32 @@ def test_compaction_can_add_rows_up(spark, tmp_path, monkeypatch):
     assert values(table.read_load("3")) == [("a", 3)] and len(table.superseded_folders()) == 2
 
 
+def test_small_changes_are_merged_with_each_other_and_not_with_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_FOLDERS", 3)
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["name"])
+    table.replace(spark.range(20_000).selectExpr("'n' || id AS name", "0L AS amount"))
+    for n in range(1, 7):
+        table.merge(amounts(spark, n0=n, **{f"new{n}": n}), amounts(spark, **{f"n{n}": 0}), load=str(n))
+    assert len(list((tmp_path / "table").glob("*-whole-*"))) == 1
+
+    retained = KeyedTable(spark, after_retention(table, tmp_path / "retained"), SCHEMA, ["name"])
+    retained.merge(amounts(spark, n1=9), load="1")
+    for rows in (table.read(), retained.read()):
+        totals = rows.selectExpr("count(*)", "sum(amount)", "count_if(name = 'n1')")
+        assert values(totals) == [(20_000, 27, 0)]
+
+
+def test_the_bytes_written_follow_the_loads_and_not_the_base():
+    sizes, rewritten = [10**9], 0
+    for _ in range(1000):
+        sizes.append(1000)
+        if len(sizes) > tables.MAX_LIVE_FOLDERS:
+            first = tables.first_to_merge(sizes)
+            sizes[first:] = [sum(sizes[first:])]
+            rewritten += sizes[-1]
+    assert sizes[0] == 10**9 and rewritten < 5 * 1000 * 1000
+
+
 def test_a_few_keys_are_read_without_the_rest(spark, tmp_path):
     schema = {"tenant_id": "string", "name": "string"}
     table = StoredTable(spark, str(tmp_path), schema, cluster_by=list(schema))
