@@ -4,6 +4,9 @@ The paths of a host form a tree. Numbers and ids in a segment become wildcards.
 down, sibling branches are merged unless their labels tell them apart, and merged branches pool
 what lies below them. A leaf of what remains is a template, and it is blocked if its pages are
 nearly all bad. Only SQL functions are used.
+
+A node of the tree spans all levels down to the next one where branches part. So learning and judging
+take one pass for each fork on a path, however deep the paths are.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.llm.urls import url_host, url_path
-from fieldtally.operators.joins import lookup
+from fieldtally.operators.joins import lookup, stack_rows
 from fieldtally.workspace import materialize_as_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -24,7 +27,11 @@ ALLOW, BLOCK = "allow", "block"
 _ID = r"(?<![0-9A-Za-z-])[0-9A-Fa-f-]{16,}+(?![0-9A-Za-z])"
 _COUNTS = ("pages", "labelled", "bad")
 _PURITY_BANDS = 5
-_PARENT = ["host", "template"]
+_LEAF = ["host", "template"]
+_NODE = ["host", "node"]
+_LEVEL = [*_NODE, "level"]
+# A shape that is about to be walked from the root.
+_AT_ROOT = ("split(shape, '/') AS segments", "0L AS node", "0 AS depth", "'' AS template")
 
 
 class Rule(NamedTuple):
@@ -35,6 +42,28 @@ class Rule(NamedTuple):
     path: str = ""
 
 
+@dataclass(frozen=True)
+class TemplateTree:
+    """The trees of all hosts.
+
+    Attributes:
+        generations: From the roots down, the nodes and the named branches at their forks. A node has
+            its ``steps``, one segment or null for any, and the level of its ``fork`` if it has one.
+        leaves: The ``purity`` of each ``host`` and ``template``.
+    """
+
+    generations: Sequence[tuple[DataFrame, DataFrame]]
+    leaves: DataFrame
+
+    def templates_of(self, shapes: DataFrame) -> DataFrame:
+        """The ``template`` and ``purity`` of each ``host`` and ``shape`` that leads to a leaf."""
+        walking, arrived = shapes.selectExpr("*", *_AT_ROOT), []
+        for generation in self.generations:
+            stopped, walking = _walk(walking, *generation)
+            arrived.append(stopped)
+        return lookup(stack_rows(*arrived).select("shape", *_LEAF), self.leaves, _LEAF, "inner")
+
+
 @dataclass(frozen=True)
 class UrlFilter:
     """The longest of the ``rules`` that fit a URL decides; where none does, its template does.
@@ -42,7 +71,6 @@ class UrlFilter:
     A branch stays apart from its siblings if it has ``min_pages`` pages and its rate of bad labels
     differs from theirs by ``min_z`` standard errors. A template's purity is its rate of bad labels
     after adding ``smoothing`` labels at its host's rate, and from ``min_purity`` on it is blocked.
-    At level ``max_depth`` of the tree, the whole rest of a path is one segment.
     """
 
     rules: Sequence[Rule] = ()
@@ -50,17 +78,18 @@ class UrlFilter:
     smoothing: float = 4.0
     min_pages: int = 5
     min_z: float = 3.0
-    max_depth: int = 6
 
-    def judge(self, pages: DataFrame, templates: DataFrame) -> DataFrame:
+    def judge(self, pages: DataFrame, tree: TemplateTree) -> DataFrame:
         """Add ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` for each ``url``.
 
-        ``templates`` comes from `learn`, as a rule over the same pages. A URL of a shape that it
-        lacks is allowed. A null or malformed URL has the empty host and path and is judged like
-        any other; long ones are read whole. Repeated rows each get their verdict. Of equally long
-        rules the one with the longer host wins, then a block. Columns of the added names are replaced.
+        The ``tree`` comes from `learn`, over these pages or others. At each fork a URL takes the branch
+        with its segment, else the wildcard; if it reaches no leaf it is allowed. A null or malformed
+        URL has the empty host and path and is judged like any other; long ones are read whole.
+        Repeated rows each get their verdict. Of equally long rules the one with the longer host wins,
+        then a block. An empty table gives no rows. Columns of the added names are replaced.
         """
-        url, known = pages["url"], templates.select("host", "shape", "template", "purity")
+        url = pages["url"]
+        known = tree.templates_of(pages.select(*_located(url)).distinct())
         located = pages.select(
             F.struct("*").alias("page"), *_located(url), url_path(url).alias("path")
         ).withColumn("rule", self._deciding_rule())
@@ -78,8 +107,8 @@ class UrlFilter:
             *(value.alias(name) for name, value in added.items()),
         )
 
-    def learn(self, pages: DataFrame) -> DataFrame:
-        """The ``template`` and its ``purity`` for each ``host`` and ``shape`` of path among the pages.
+    def learn(self, pages: DataFrame) -> TemplateTree:
+        """The tree of each host among the pages.
 
         ``pages`` has a ``url`` and a boolean ``bad``, null where there is no label. They are counted
         by shape before any shuffle, and no step brings a host or a branch together in one task.
@@ -87,45 +116,60 @@ class UrlFilter:
         counted = pages.groupBy(*_located(pages["url"])).agg(
             F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
         )
-        shapes = materialize_as_table(counted.withColumn("template", F.lit("")))
-        depth, corpus_rate = shapes.selectExpr(
-            f"max(size(split(shape, '/', {self.max_depth:d})))", "try_divide(sum(bad), sum(labelled))"
-        ).first()
-        for level in range(depth or 0):
-            shapes = materialize_as_table(self._descend(shapes, level))
-
+        shapes = materialize_as_table(counted)
+        walking, generations, arrived = shapes.selectExpr("*", *_AT_ROOT), [], []
+        while not generations or not walking.isEmpty():
+            generations.append(self._grow(walking))
+            stopped, walking = _walk(walking, *generations[-1])
+            arrived.append(stopped)
+
+        corpus_rate = shapes.selectExpr("try_divide(sum(bad), sum(labelled))").first()[0]
         host_rate = self._smoothed(F.lit(corpus_rate or 0.0))
         hosts = _summed(shapes, ["host"]).select("host", host_rate.alias("prior"))
-        purities = lookup(_summed(shapes, _PARENT), hosts, ["host"]).select(
-            *_PARENT, self._smoothed(F.col("prior")).alias("purity")
+        leaves = lookup(_summed(stack_rows(*arrived), _LEAF), hosts, ["host"]).select(
+            *_LEAF, self._smoothed(F.col("prior")).alias("purity")
         )
-        return materialize_as_table(lookup(shapes, purities, _PARENT))
+        return TemplateTree(generations, materialize_as_table(leaves))
 
-    def _descend(self, shapes: DataFrame, level: int) -> DataFrame:
-        """Extend each template by the branch that its shape takes at this level of the tree.
+    def _grow(self, shapes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The nodes that these shapes have reached, and the named branches at their forks.
 
-        Branches that do not stand out merge into ``*``. Those that do, merge with the siblings
-        whose rate lies in the same band, and are named after the first of them.
+        At every level, segments that do not stand out merge into a wildcard. Those that do, merge with
+        the siblings whose rate lies in the same band, and are named after the first of them. A node's
+        fork is the first level that this leaves with more than one branch.
         """
-        shapes = shapes.withColumn("segment", F.get(F.split("shape", "/", self.max_depth), level))
-        branches = _summed(shapes.where("segment IS NOT NULL"), [*_PARENT, "segment"])
-        families = lookup(branches, _summed(branches, _PARENT, prefix="all_"), _PARENT)
+        below = "posexplode(slice(segments, depth + 1, size(segments))) AS (step, segment)"
+        steps = shapes.selectExpr(*_NODE, *_COUNTS, "depth", below)
+        levels = steps.withColumn("level", F.expr("depth + step"))
+        branches = materialize_as_table(_summed(levels, [*_LEVEL, "segment"]))
+        families = lookup(branches, _summed(branches, _LEVEL, prefix="all_"), _LEVEL)
         # The square of the z statistic for two proportions: the branch's and its siblings'.
         z_squared = """try_divide(
             all_labelled * pow(bad * all_labelled - all_bad * labelled, 2),
             labelled * (all_labelled - labelled) * all_bad * (all_labelled - all_bad))"""
-        band = f"least(floor({_PURITY_BANDS} * try_divide(bad, labelled)), {_PURITY_BANDS - 1}) AS band"
-        distinct = families.where(
-            f"pages >= {self.min_pages:d} AND (pages = all_pages OR {z_squared} >= {self.min_z**2})"
-        ).selectExpr(*_PARENT, "segment", band)
-        distinct = materialize_as_table(distinct)
-        names = distinct.groupBy(*_PARENT, "band").agg(
+        band = f"least(floor({_PURITY_BANDS} * try_divide(bad, labelled)), {_PURITY_BANDS - 1})"
+        is_large = f"pages >= {self.min_pages:d}"
+        banded = families.selectExpr(
+            *_LEVEL,
+            "segment",
+            f"IF({is_large} AND {z_squared} >= {self.min_z**2}, {band}, -1) AS band",
+            f"IF({is_large} AND pages = all_pages, segment, NULL) AS literal",
+        )
+        outlines = banded.groupBy(*_LEVEL).agg(
+            F.expr("struct(level, min(band) != max(band) AS forks, max(literal) AS literal) AS outline")
+        )
+        gathered = outlines.groupBy(*_NODE).agg(
+            F.expr("min(IF(outline.forks, level, NULL)) AS fork"), F.collect_list("outline").alias("levels")
+        )
+        stem = "sort_array(filter(levels, one -> (one.level < fork) IS NOT FALSE)).literal AS steps"
+        nodes = materialize_as_table(gathered.selectExpr(*_NODE, "fork", stem))
+        forking = nodes.selectExpr(*_NODE, "fork AS level")
+        named = lookup(banded.where("band >= 0"), forking, _LEVEL, "left_semi")
+        names = named.groupBy(*_NODE, "band").agg(
             F.expr("IF(count(*) = 1, min(segment), '{' || min(segment) || ',...}') AS branch")
         )
-        named = lookup(distinct, names, [*_PARENT, "band"]).drop("band")
-        step = F.expr("IF(segment IS NULL, template, template || '/' || coalesce(branch, '*'))")
-        branching = lookup(shapes, named, [*_PARENT, "segment"])
-        return branching.withColumn("template", step).drop("segment", "branch")
+        forks = lookup(named, names, [*_NODE, "band"]).select(*_NODE, "segment", "band", "branch")
+        return nodes, materialize_as_table(forks)
 
     def _smoothed(self, prior: Column) -> Column:
         return F.try_divide(F.col("bad") + self.smoothing * prior, F.col("labelled") + self.smoothing)
@@ -145,6 +189,30 @@ class UrlFilter:
         return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+def _walk(shapes: DataFrame, nodes: DataFrame, forks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Take shapes through their node: those that end in it, and those that go on from its fork.
+
+    A shape that lacks a segment which the node requires does neither.
+    """
+    own = "slice(segments, depth + 1, coalesce(fork, size(segments)) - depth)"
+    passing = (
+        lookup(shapes, nodes, _NODE)
+        .withColumn("own", F.expr(own))
+        .withColumn("steps", F.expr("coalesce(slice(steps, 1, size(own)), array())"))
+        .where("size(steps) = size(own) AND zip_with(steps, own, (step, one) -> coalesce(step, one)) = own")
+        .withColumn("segment", F.get("segments", "fork"))
+    )
+    passed = "array_join(transform(steps, step -> '/' || coalesce(step, '*')), '')"
+    moves = {
+        "template": F.expr(f"template || {passed} || IF(segment IS NULL, '', '/' || coalesce(branch, '*'))"),
+        "node": F.expr("xxhash64(node, coalesce(band, -1))"),
+        "depth": F.expr("IF(segment IS NULL, NULL, fork + 1)"),
+    }
+    moved = lookup(passing, forks, [*_NODE, "segment"]).withColumns(moves)
+    walked = materialize_as_table(moved.select(*shapes.columns))
+    return walked.where("depth IS NULL"), walked.where("depth IS NOT NULL")
+
+
 def _located(url: Column) -> list[Column]:
     """The ``host``, and the ``shape`` of the path: its segments with wildcards for ids and numbers."""
     segments = F.btrim(F.regexp_replace(url_path(url), "//+", "/"), F.lit("/"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 import pytest
 
 from fieldtally.llm.corpus import URL_FILTER
@@ -32,6 +35,8 @@ def templates(spark):
         *branch("farm.test/{name}", 60, 10),
         *branch("sparse.test/page/{n}", 2, 10),
         *branch("files.test/0123abcd-0000-4000-8000-{n:012x}/", 20, 0),
+        *branch("deep.test/a/b/c/d/e/f/g/h/{name}/posts", 30, 0),
+        *branch("deep.test/a/b/c/d/e/f/g/h/{name}/offers", 30, 10),
     ]
     return UrlFilter().learn(table(spark, PAGES, pages))
 
@@ -45,6 +50,13 @@ def test_bad_templates_are_blocked_and_similar_branches_merged(spark, templates)
         "forum.test/user/k/offers": ("/user/*/offers", BLOCK),
         "even.test//a/7/": ("/*/{n}", ALLOW),
         "farm.test/k": ("/*", BLOCK),
+        "farm.test/zebra": ("/*", BLOCK),
+        "farm.test/zebra/foal": (None, ALLOW),
+        "forum.test/user/newcomer/offers": ("/user/*/offers", BLOCK),
+        "forum.test/staff/k/offers": (None, ALLOW),
+        "deep.test/a/b/c/d/e/f/g/h/newcomer/offers": ("/a/b/c/d/e/f/g/h/*/offers", BLOCK),
+        "deep.test/a/b/c/d/e/f/g/h/k/posts": ("/a/b/c/d/e/f/g/h/*/posts", ALLOW),
+        "elsewhere.test/k": (None, ALLOW),
         "sparse.test/page/1": ("/*/*", ALLOW),
         "files.test/ffffabcd-0000-4000-8000-0123456789ab": ("/{id}", ALLOW),
     }
@@ -54,6 +66,58 @@ def test_bad_templates_are_blocked_and_similar_branches_merged(spark, templates)
     } == expected
 
 
+def plain_templates(pages: list[tuple], level: int = 1, template: str = "") -> dict[tuple, str]:
+    """The template of each path of one host, a level at a time. A page is its segments and its label."""
+    found = {path: template for path, _ in pages if len(path) == level}
+    below = [page for page in pages if len(page[0]) > level]
+    merged = defaultdict(list)
+    for segment in sorted({path[level] for path, _ in below}):
+        own = [bad for path, bad in below if path[level] == segment]
+        ours = [bad for bad in own if bad is not None]
+        theirs = [bad for path, bad in below if path[level] != segment and bad is not None]
+        band = None
+        if len(own) >= 5 and ours and theirs and 0 < (rate := sum(ours + theirs) / len(ours + theirs)) < 1:
+            error = (rate * (1 - rate) * (1 / len(ours) + 1 / len(theirs))) ** 0.5
+            if abs(sum(ours) / len(ours) - sum(theirs) / len(theirs)) >= 3 * error - 1e-12:
+                band = min(int(5 * (sum(ours) / len(ours))), 4)
+        merged[band].append(segment)
+    for band, (first, *others) in merged.items():
+        if len(merged) == 1:
+            name = first if not others and len(below) >= 5 else "*"
+        else:
+            name = "*" if band is None else f"{{{first},...}}" if others else first
+        own = [page for page in below if page[0][level] in (first, *others)]
+        found |= plain_templates(own, level + 1, f"{template}/{name}")
+    return found
+
+
+def test_templates_and_verdicts_equal_those_of_a_plain_tree_on_random_sites(spark):
+    dice, pages = random.Random(1), []
+    for _ in range(3000):
+        path = (dice.choice("xxxyyz"), *dice.choices("aaabbcde", k=dice.randint(1, 3)))
+        rate = random.Random(path[0] + path[1] + path[-1]).choice([0, 0.1, 0.5, 1, 1])
+        pages.append((path, dice.random() < rate if dice.random() < 0.8 else None))
+
+    def smoothed(wanted, prior: float, weight: int = 4) -> float:
+        labels = [bad for path, bad in pages if bad is not None and wanted(path)]
+        return (sum(labels) + weight * prior) / (len(labels) + weight)
+
+    expected = {}
+    for host in "xyz":
+        templates = plain_templates([page for page in pages if page[0][0] == host])
+        prior = smoothed(lambda path: path[0] == host, smoothed(bool, 0, weight=0))
+        for path, template in templates.items():
+            purity = smoothed(lambda other: templates.get(other) == template, prior)
+            verdict = BLOCK if purity >= 0.8 else ALLOW
+            expected[f"http://{'/'.join(path)}"] = (template, pytest.approx(purity), verdict)
+
+    rows = table(spark, PAGES, [(f"http://{'/'.join(path)}", bad) for path, bad in pages])
+    tree = UrlFilter().learn(rows)
+    judged = UrlFilter().judge(rows, tree).collect()
+    assert {row.url: (row.template, row.purity, row.verdict) for row in judged} == expected
+    assert len(tree.generations) > 3 and {row.verdict for row in judged} == {ALLOW, BLOCK}
+
+
 def test_the_longest_fitting_rule_decides(spark, templates):
     expected = {
         "https://WWW.Example.ORG/es/1?a#b": ("www.example.org", "/es/1", "example.org/es/", BLOCK),
@@ -82,13 +146,12 @@ def test_rules_override_templates_and_a_block_wins_a_tie(spark, templates):
 
 def test_odd_rows_each_get_a_verdict_and_keep_their_other_columns(spark):
     deep = "http://deep.test" + "/down" * 20_000
-    rows = [(None, None), ("", None), (deep, None), (deep, None)]
+    rows = [(None, None), ("", None), *[(deep, None)] * 5]
     pages = with_clashing_columns(table(spark, PAGES, rows), "shape", "page", "HOST", "verdict")
-    shallow = UrlFilter(max_depth=2)
-    judged = shallow.judge(pages, shallow.learn(pages))
+    judged = UrlFilter().judge(pages, UrlFilter().learn(pages))
     assert values(judged, "host", "template", "verdict", "shape", "`a.b`") == [
         *[("", "/*", ALLOW, "mine", "mine")] * 2,
-        *[("deep.test", "/*/*", ALLOW, "mine", "mine")] * 2,
+        *[("deep.test", "/down" * 20_000, ALLOW, "mine", "mine")] * 5,
     ]
 
 
