@@ -2,7 +2,8 @@
 
 Documents with equal texts form a group, which stays together. From the largest down, each group
 goes where the dot product of its demand and the shard's residual capacity is highest (Panigrahy
-et al., "Heuristics for Vector Bin Packing", 2011).
+et al., "Heuristics for Vector Bin Packing", 2011). The product is taken in units of the groups still
+to come. So a shard that has room for many bytes and few rows gets the large groups while they last.
 
 That rule is sequential. To spread it, groups are cut into a few tiers by size and each tier into
 lanes of bounded length. The lanes of a tier are packed side by side, each into its share of the
@@ -12,6 +13,7 @@ capacity that the tiers before it left.
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -27,8 +29,8 @@ ROW_OVERHEAD = 8
 
 _DIMENSIONS = ("size", "n_tokens", "n_rows")
 _TIER_RATIO = 256
-# What a shard holds back for a row that it lacks, as a part of the mean row still to be placed.
-_HELD_BACK = 1 / 3
+# How much less a miss in each dimension matters than one in bytes.
+_LENIENCE = (0, 10, 10)
 
 
 def assign_shards(
@@ -42,8 +44,8 @@ def assign_shards(
     holds a whole group or shard, and the text is read once and never shuffled.
 
     Null texts have no bytes and form a group, as do empty ones; long texts count whole. Repeated
-    rows each get a slot, null ids first. Ties are broken by digest, so reruns agree. Other columns
-    are not read.
+    rows each get a slot, null ids first. Ties are broken by digest, so reruns agree. An empty
+    table gives no rows. Other columns are not read.
     """
     content = F.coalesce(docs["text"].cast("binary"), F.lit(b""))
     tokens = word_count(docs["text"]) if n_tokens is None else F.coalesce(n_tokens.cast("long"), F.lit(0))
@@ -78,19 +80,13 @@ def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
 
 
 def pack(demands: np.ndarray, capacity: np.ndarray) -> np.ndarray:
-    """The bin for each row of ``demands`` in turn, given a row of ``capacity`` for each bin.
-
-    Only bins with room for the item's bytes compete. If none has, the roomiest takes it. A bin
-    holds some bytes back for each row that it lacks, or it could fill up with a few large items.
-    """
+    """The bin for each row of ``demands`` in turn, given a row of ``capacity`` for each bin."""
+    to_come = (demands[:, :, None] * demands[:, None, :])[::-1].cumsum(axis=0)[::-1]
+    units = to_come * (1 + np.diag(_LENIENCE)) + np.finfo(float).tiny * np.eye(len(_LENIENCE))
+    scaled = np.linalg.solve(units, demands[:, :, None])[:, :, 0]
     residual, bins = capacity.copy(), np.empty(len(demands), np.int32)
-    free_bytes, _, free_rows = residual.T
-    bytes_to_come, _, rows_to_come = demands[::-1].cumsum(axis=0)[::-1].T
-    held_per_row = _HELD_BACK * bytes_to_come / rows_to_come
     for item, demand in enumerate(demands):
-        fits = free_bytes - held_per_row[item] * np.maximum(free_rows - demand[2], 0) >= demand[0]
-        scores = np.where(fits, residual @ demand, -np.inf) if fits.any() else free_bytes
-        bins[item] = best = scores.argmax()
+        bins[item] = best = (residual @ scaled[item]).argmax()
         residual[best] -= demand
     return bins
 
@@ -105,6 +101,11 @@ def _place_groups(groups: DataFrame, n_shards: int, lane_groups: int) -> DataFra
     largest = F.greatest(*(F.col(name) / float(amount) for name, amount in zip(_DIMENSIONS, share)))
     tiered = groups.withColumn("tier", F.greatest(F.floor(-F.log(float(_TIER_RATIO), largest)), F.lit(0)))
 
+    # As many of the first tiers as fit one lane are packed together.
+    sizes = dict(sorted(tiered.groupBy("tier").count().collect()))
+    fitting = (tier for tier, so_far in zip(sizes, accumulate(sizes.values())) if so_far <= lane_groups)
+    tiered = tiered.withColumn("tier", F.greatest("tier", F.lit(max(fitting, default=0))))
+
     loads = np.zeros((n_shards, len(_DIMENSIONS)))
     placed = [groups.limit(0).withColumn("shard", F.lit(0))]
     for tier, count, *amounts in sorted(tiered.groupBy("tier").agg(F.count("*"), *sums).collect()):

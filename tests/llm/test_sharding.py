@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -34,7 +35,7 @@ def varied_texts(count: int) -> list[str]:
 
 
 def test_an_item_goes_where_its_demand_best_matches_the_room():
-    capacity = np.array([[5.0, 9, 1], [5.0, 1, 9], [0.5, 99, 99]])
+    capacity = np.array([[5.0, 9, 1], [5.0, 1, 9], [0.5, 9, 9]])
     assert pack(np.array([[1.0, 1, 3], [1.0, 3, 1]]), capacity).tolist() == [1, 0]
 
 
@@ -43,10 +44,27 @@ def test_bytes_tokens_and_rows_are_all_even_and_reruns_agree(spark):
     docs = numbered(spark, texts + texts[:300] + texts[:5] * 20)
     rows = sorted(assign_shards(docs, 6, lane_groups_per_shard=200).collect())
     loads = loads_of(rows)
-    assert len(loads) == 6 and (np.abs(loads / loads.mean(axis=0) - 1) < [0.001, 0.01, 0.05]).all()
+    assert len(loads) == 6 and (np.abs(loads / loads.mean(axis=0) - 1) < [0.001, 0.01, 0.01]).all()
     assert sorted(assign_shards(docs.repartition(5), 6, lane_groups_per_shard=200).collect()) == rows
 
 
+def test_one_lane_equals_a_sequential_packer(spark):
+    texts = [f"{number} " + "word " * (number * 37 % 50) + "x" * (number * 91 % 400) for number in range(300)]
+    texts += texts[:40]
+    groups = sorted(Counter(texts).items(), key=lambda group: sha256(group[0].encode()).digest())
+    demands = np.array([(n * (len(text) + 8), n * len(text.split()), n) for text, n in groups])
+    demands = demands / (demands.sum(axis=0) / 5)
+    queue, room, homes = sorted(range(300), key=lambda n: -demands[n].sum()), np.ones((5, 3)), {}
+    for place, group in enumerate(queue):
+        spread = demands[queue[place:]].T @ demands[queue[place:]]
+        to_units = np.linalg.inv(np.linalg.cholesky(spread * (1 + np.diag([0, 10, 10]))))
+        products = [(to_units @ own) @ (to_units @ demands[group]) for own in room]
+        homes[groups[group][0]] = shard = products.index(max(products))
+        room[shard] -= demands[group]
+    found = values(assign_shards(numbered(spark, texts), 5), "doc_id", "shard")
+    assert found == [(number, homes[text]) for number, text in enumerate(texts)]
+
+
 def test_bytes_stay_even_when_a_third_of_the_rows_are_one_tiny_text(spark):
     sizes = loads_of(assign_shards(numbered(spark, varied_texts(3000) + ["x"] * 1500), 8).collect())[:, 0]
     assert np.abs(sizes / sizes.mean() - 1).max() < 0.02
@@ -75,5 +93,7 @@ def test_odd_rows_each_get_a_slot_and_are_written_in_that_order(odd_documents, t
         assert written == [row.doc_id for row in sorted(rows, key=lambda row: row.slot) if row.shard == shard]
 
 
-def test_an_empty_table_stays_empty(no_documents):
-    assert assign_shards(no_documents, 4).collect() == []
+def test_an_empty_table_stays_empty(no_documents, tmp_path):
+    assignment = assign_shards(no_documents, 4)
+    write_shards(no_documents, assignment, str(tmp_path / "shards"))
+    assert assignment.collect() == [] == list(tmp_path.rglob("*.parquet"))
