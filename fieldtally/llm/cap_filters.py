@@ -12,10 +12,13 @@ import math
 
 import numpy as np
 
-_LARGEST_BOOK = 1024
+from fieldtally.llm.centres import Centres
+
+_LARGEST_BOOK = 4096
 # Shorter blocks have too few distinct directions, so short vectors are embedded in more dimensions.
 _SHORTEST_BLOCK = 16
 _VECTORS_AT_ONCE = 512
+_CENTRED_RECALL = 0.98
 
 
 class ProductCode:
@@ -46,6 +49,13 @@ class ProductCode:
         reach = self._min_filters + 1
         return [words for at in starts for words in self._decode(vectors[at : at + _VECTORS_AT_ONCE], reach)]
 
+    def recall_at(self, cosine: float) -> float:
+        """The share of random pairs with this cosine that have a filter in common."""
+        vectors, others = unit_rows(np.random.default_rng(0).normal(size=(2, 400, self._books.shape[2])))
+        away = unit_rows(others - (others * vectors).sum(axis=1, keepdims=True) * vectors)
+        pairs = zip(self.decode(vectors), self.decode(cosine * vectors + math.sqrt(1 - cosine**2) * away))
+        return float(np.mean([len(np.intersect1d(one, other)) > 0 for one, other in pairs]))
+
     def _decode(self, vectors: np.ndarray, reach: int) -> list[np.ndarray]:
         words, scores = self._best(vectors, reach)
         counts = np.maximum((scores >= self.height).sum(axis=1), self._min_filters)
@@ -70,6 +80,33 @@ class ProductCode:
         return words, scores
 
 
+class CentredFilters:
+    """Caps around each of the `Centres`. Those around the origin are the plain code's.
+
+    Angles are wider from the other centres, so they have as many independent codes as keep the recall.
+    """
+
+    def __init__(self, centres: Centres, n_vectors: int, min_filters: int, seed: int):
+        def code(number: int) -> ProductCode:
+            return ProductCode(centres.points.shape[1], n_vectors, min_filters, seed + number)
+
+        plain, (cosines, kinds) = code(0), np.unique(centres.widest_angles(), return_inverse=True)
+        missed = np.clip([1 - plain.recall_at(cosine) for cosine in cosines], 0.001, 0.99)
+        self._centres = centres
+        self._n_codes = np.append(1, np.ceil(math.log(1 - _CENTRED_RECALL) / np.log(missed))[kinds])
+        self._codes = [plain, *map(code, range(1, int(self._n_codes.max())))]
+
+    def decode(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """For each unit vector, the numbers of all caps that hold it."""
+        rows, centres, offsets = self._centres.views(vectors)
+        caps = [[] for _ in vectors]
+        for number, code in enumerate(self._codes):
+            own = self._n_codes[centres] > number
+            for row, centre, words in zip(rows[own], centres[own], code.decode(unit_rows(offsets[own]))):
+                caps[row].append((words * len(self._codes) + number) * len(self._n_codes) + centre)
+        return list(map(np.concatenate, caps))
+
+
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
     """Finite, non-zero vectors at length 1, in double precision whatever their scale."""
     vectors = vectors.astype(np.float64)

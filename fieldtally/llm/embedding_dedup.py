@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from fieldtally.llm.batches import offsets_from, offsets_of
-from fieldtally.llm.cap_filters import ProductCode, unit_rows
+from fieldtally.llm.cap_filters import CentredFilters, unit_rows
+from fieldtally.llm.centres import Centres
 from fieldtally.llm.components import NODE_TYPE, local_roots, node_of, with_component_ids
 from fieldtally.llm.tiles import in_tiles, with_bucket_sizes
 from fieldtally.operators.joins import lookup
@@ -36,6 +37,7 @@ def embedding_groups(
     min_filters: int = 32,
     block_size: int = 256,
     seed: int = 0,
+    sample_size: int = 4096,
 ) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -45,13 +47,17 @@ def embedding_groups(
     links. Of pairs right at 0.98 the default finds 99.7% among ten million vectors and 97% among
     ten billion, so raise it for those or for lower cosines.
 
+    Vectors that share a direction are filtered as seen from its centre, which finds at least 95% of
+    such pairs. The centres are fitted on at most ``sample_size`` distinct vectors, chosen by hash.
+
     Equal vectors are compared once and counted for all. Nearly equal ones share many caps, but
     travel only to the fullest. Crowded caps are cut into tiles, which hand on counts and a spanning
     forest, never pairs.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing; nor do vectors of different lengths. Repeated rows link with each other. Null ids take
-    part, and name a group only if it has no other. Other columns are not read.
+    part, and name a group only if it has no other. An empty table gives no rows. Other columns are
+    not read.
     """
     rows = vectors.selectExpr(
         "vec_id",
@@ -68,7 +74,11 @@ def embedding_groups(
         F.size(F.first("embedding")).alias("dimension"),
     )
     spread = distinct.repartition(shuffle_partitions(vectors.sparkSession), "node")
-    nodes = materialize_as_table(_with_caps(spread, vectors.count(), min_filters, seed))
+    n_vectors = vectors.count()
+    drawn = comparable.where(F.pmod("key", F.lit(n_vectors // sample_size + 1)) == 0)
+    sample = drawn.select("key", "embedding").distinct().orderBy("key").limit(sample_size).toArrow()
+    filters_of = _fit_filters(sample["embedding"].combine_chunks(), min_cosine, n_vectors, min_filters, seed)
+    nodes = materialize_as_table(_with_caps(spread, filters_of))
 
     found = materialize_as_table(_compare_in_caps(nodes, min_cosine, block_size))
     links = found.where("node != root").selectExpr("node AS high", "root AS low")
@@ -108,14 +118,24 @@ def cap_tiles(nodes: DataFrame, block_size: int) -> DataFrame:
     return tiled.select(*_BUCKET, "tile", "node", "side", "earlier")
 
 
-def _with_caps(nodes: DataFrame, n_vectors: int, min_filters: int, seed: int) -> DataFrame:
+def _fit_filters(sample: pa.ListArray, min_cosine: float, *code: int) -> Callable[[int], CentredFilters]:
+    """The filters for each dimension. One that is rare in the sample has only the origin as its centre."""
+    dimensions, fitted = np.diff(offsets_of(sample)), {}
+    for dimension in np.unique(dimensions).tolist():
+        centres = Centres.fit(_directions(sample.filter(dimensions == dimension)), min_cosine)
+        if len(centres.points) > 1:
+            fitted[dimension] = CentredFilters(centres, *code)
+    return lambda size: fitted.get(size) or CentredFilters(Centres(np.zeros((1, size)), 0), *code)
+
+
+def _with_caps(nodes: DataFrame, filters_of: Callable[[int], CentredFilters]) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = {}
         for batch in batches:
             dimensions = np.diff(offsets_of(batch["embedding"]))
             for dimension in np.unique(dimensions).tolist():
                 if dimension not in codes:
-                    codes[dimension] = ProductCode(dimension, n_vectors, min_filters, seed)
+                    codes[dimension] = filters_of(dimension)
                 rows = batch.filter(dimensions == dimension)
                 caps = codes[dimension].decode(_directions(rows["embedding"]))
                 yield rows.append_column("caps", pa.array(caps, pa.list_(pa.int64())))

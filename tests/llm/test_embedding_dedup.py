@@ -5,13 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from fieldtally.llm.cap_filters import ProductCode, unit_rows
+from fieldtally.llm.cap_filters import CentredFilters, ProductCode, unit_rows
+from fieldtally.llm.centres import Centres
 from fieldtally.llm.embedding_dedup import embedding_groups
-from tests.llm.support import smallest_reachable, table, with_clashing_columns
+from tests.llm.support import VECTORS, smallest_reachable, table, with_clashing_columns
 from tests.support import values
 
-VECTORS = "vec_id bigint, embedding array<float>, label int"
-
 
 def at_cosine(vectors: np.ndarray, cosine: float | np.ndarray, random: np.random.Generator) -> np.ndarray:
     away = random.normal(size=vectors.shape)
@@ -40,6 +39,37 @@ def test_pairs_on_the_threshold_share_a_cap(dimension, n_vectors):
     assert np.mean([bool(set(one) & set(other)) for one, other in pairs]) >= 0.99
 
 
+def in_cones(count: int, cosine: float, n_cones: int, random: np.random.Generator) -> np.ndarray:
+    """Vectors that have about this cosine with all others of their cone."""
+    axes = unit_rows(np.random.default_rng(0).normal(size=(n_cones, 64)))
+    return at_cosine(axes[random.integers(0, n_cones, count)], np.sqrt(cosine), random)
+
+
+@pytest.mark.parametrize(("cosine", "n_cones"), [(0.5, 1), (0.7, 1), (0.8, 1), (0.7, 12)])
+def test_vectors_that_share_a_direction_meet_few_strangers_and_keep_their_links(cosine, n_cones):
+    random, meetings = np.random.default_rng(4), []
+    centres = Centres.fit(in_cones(2000, cosine, n_cones, random), min_cosine=0.98)
+    for count in (2000, 4000):
+        vectors = in_cones(count, cosine, n_cones, random)
+        filters = CentredFilters(centres, count, 32, seed=0)
+        caps = filters.decode(vectors)
+        sizes = np.unique(np.concatenate(caps), return_counts=True)[1]
+        meetings.append((sizes * (sizes - 1)).sum())
+        pairs = zip(caps, filters.decode(at_cosine(vectors[:500], 0.98, random)))
+        assert np.mean([bool(set(one) & set(other)) for one, other in pairs]) >= 0.95
+    assert meetings[1] < 2.5 * meetings[0] and meetings[1] < 40 * 4000
+
+
+def test_links_within_cones_are_found_and_none_is_made_up(spark):
+    random = np.random.default_rng(5)
+    strangers = np.vstack([in_cones(600, 0.7, 3, random), -in_cones(200, 0.9, 1, random)])
+    vectors = np.vstack([strangers, at_cosine(strangers[::4], 0.981, random)]).astype(np.float32)
+    links = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.98).sum(axis=1) - 1
+    rows = table(spark, VECTORS, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())])
+    found = np.array(values(embedding_groups(rows), "vec_id", "n_links"))[:, 1]
+    assert (found <= links).all() and found.sum() >= 0.95 * links.sum() > 0
+
+
 def test_links_and_groups_equal_those_from_all_pairs(spark):
     random = np.random.default_rng(3)
     loners = unit_rows(random.normal(size=(200, 32)))
