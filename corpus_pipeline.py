@@ -11,6 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtally.filesystem import MARK_SUCCESS, finished_subfolders, subfolders
 from fieldtally.llm.corpus import MIX, SIMHASH, Corpus, load_tokenizer
 from fieldtally.llm.pieces import encode_texts
 from fieldtally.llm.quality_classifier import keep_rated
@@ -54,18 +55,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, keeping each one's result in ``output``."""
+    """Apply the stages to the folder's ``documents``, keeping each one's result in ``output``.
+
+    A rerun into the same ``output`` skips the stages that have finished there. It leaves the folder
+    of one that stopped halfway as it is, and writes to ``<stage>-2`` and so on.
+    """
+    # Only the last stage needs the tokenizer, but its absence should stop the run before the first.
+    load_tokenizer()
     output = output or new_folder(spark, "corpus")
     docs = Corpus(spark, sf_dir).table("documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        attempts = [folder for folder in subfolders(spark, output) if folder.partition("-")[0] == name]
+        folder = next((folder for folder in finished_subfolders(spark, output) if folder in attempts), None)
+        if not folder:
+            folder = f"{name}-{len(attempts) + 1}" if attempts else name
+            stage(spark, docs, sf_dir).write.options(**MARK_SUCCESS).parquet(f"{output}/{folder}")
+        docs = spark.read.parquet(f"{output}/{folder}")
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and pages.parquet")
-    parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("output", help="folder for the result of each stage; a rerun goes on from there")
     arguments = parser.parse_args()
     run(build_session(), arguments.corpus, arguments.output)
