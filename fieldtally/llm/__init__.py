@@ -1,8 +1 @@
 """Preparing text corpora for training language models. Nothing else in the library needs it."""
-
-from pyspark import cloudpickle
-
-import fieldtally
-
-# Tasks carry the code that they run with them, so the library need not be installed on executors.
-cloudpickle.register_pickle_by_value(fieldtally)

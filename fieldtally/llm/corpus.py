@@ -38,6 +38,8 @@ _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch
 
 def load_tokenizer(path: str | Path | None = None) -> PieceTokenizer:
     """The model at ``path``, by default `TOKENIZER_FILE` in the folder that TOKENIZER_DIR names."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
     return PieceTokenizer.load(path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 

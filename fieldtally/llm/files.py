@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from urllib.parse import quote
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 from fieldtally.filesystem import qualified_path, subfolders
-
-_BUFFER_BYTES = 1 << 20
+from fieldtally.task_files import locate, whole_file
 
 
 def unused_folder(spark: SparkSession, folder: str) -> str:
@@ -24,21 +19,9 @@ def unused_folder(spark: SparkSession, folder: str) -> str:
 
 
 def open_file(path: str) -> pa.NativeFile:
-    file_system, name = _locate(path)
+    file_system, name = locate(path)
     return file_system.open_input_file(name)
 
 
-@contextmanager
-def new_file(path: str) -> Iterator[pa.NativeFile]:
-    """A file that appears only once it is whole, so a task may be lost or run twice."""
-    file_system, name = _locate(path)
-    folder = name.rpartition("/")[0]
-    file_system.create_dir(folder)
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
-    with file_system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
-    file_system.move(unfinished, name)
-
-
-def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+def new_file(path: str) -> AbstractContextManager[pa.NativeFile]:
+    return whole_file(*locate(path))

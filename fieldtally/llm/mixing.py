@@ -61,7 +61,8 @@ class Mix:
 
         Null is a source like any other. Null and empty texts have size 0 and no copies; long ones
         are counted whole. Rows that agree in id, text and source are rounded as one document, and
-        each keeps its row. No other column is read, and the text is never shuffled.
+        each keeps its row. Sources that tie in size or weight are treated alike. An empty table gives
+        no rows. No other column is read, and the text is never shuffled.
         """
         sized = docs.select("doc_id", "source", row_key(docs, "source"), word_count("text"))
         columns = ["doc_id", "source", "row_key", "size"]

@@ -124,7 +124,9 @@ def encode_texts(docs: DataFrame, tokenizer: PieceTokenizer, verify: bool = Fals
     unless the model normalises texts or the text holds the model's own sign for a space.
 
     A null text is encoded like an empty one, as no ids. Texts of any length are encoded whole, and
-    bytes that are no UTF-8 as U+FFFD. Other columns pass through, unless a new one has their name.
+    bytes that are no UTF-8 as U+FFFD. Equal texts get equal ids, also where two ways of cutting them
+    tie, and repeated rows stay repeated. An empty table gives no rows. Other columns pass through,
+    unless a new one has their name.
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:

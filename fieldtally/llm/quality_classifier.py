@@ -37,7 +37,7 @@ def rate_documents(
 
     A null or empty text has quality 0 and does not count towards its site; long texts are read
     whole. Repeated rows each count and get equal results. A quality of exactly ``min_quality`` is
-    kept. Only ``doc_id`` and ``text`` are read, and the text is never shuffled.
+    kept. An empty table gives no rows. Only ``doc_id`` and ``text`` are read, and no text is shuffled.
     """
     site_of = sites.groupBy("doc_id").agg(F.min(F.struct("host", "path")).alias("site"))
     read = docs.select(

@@ -46,8 +46,8 @@ class QualityRules:
         """Add the `MEASURES`, ``base_failed``, ``kept`` and ``log_ratio``, without a shuffle.
 
         Null and empty texts count 0 throughout, and long ones are read whole. Equal texts get
-        equal verdicts, and a score right on the threshold is kept. Columns of the added names are
-        replaced.
+        equal verdicts, and a score right on the threshold is kept. An empty table gives no rows.
+        Columns of the added names are replaced.
         """
         return docs.select("*", F.inline(F.array(self._verdict()))).drop(
             *(docs[name] for name in docs.columns if name.lower() in _VERDICT)

@@ -60,7 +60,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -
     are read whole, once, and never shuffled.
 
     Null and empty texts share fingerprint 0 and link like any other. Repeated rows each get their
-    row. Null ids take part, and name a group only if it has no other. Other columns are not read.
+    row. Null ids take part, and name a group only if it has no other. An empty table gives no rows.
+    Other columns are not read.
     """
     bits = fingerprint(docs["text"], shingle_words)
     prints = docs.select("doc_id", row_key(docs).alias("row_key"), bits.alias("fingerprint"))

@@ -59,8 +59,8 @@ def write_warc(
 
     Null html is an empty payload, a null URL becomes ``about:blank``, and white space and control
     characters in a URL are percent-encoded. Null is the smallest id, and equal ids are told apart
-    by their record id. Repeated rows become repeated records. An empty table gives no archives.
-    Other columns are not read.
+    by their record id. Repeated rows become repeated records. Long payloads are written whole.
+    An empty table gives no archives. Other columns are not read.
     """
     spark = pages.sparkSession
     folder = unused_folder(spark, folder)
@@ -96,6 +96,7 @@ def read_warc(spark: SparkSession, location: str, split_bytes: int = 32 << 20) -
     The payload of an HTTP record is what follows its HTTP headers, as it was sent. Its digest, the
     base32 SHA-1, is computed from the bytes read. A revisit has no payload, and gives the digest
     that it states. Missing fields are null. A damaged file fails the job, naming file and offset.
+    An uncompressed ``*.warc`` file has no members to split at, and raises ValueError.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,10 +109,15 @@ def read_warc(spark: SparkSession, location: str, split_bytes: int = 32 << 20) -
                 except DamagedArchive as damage:
                     raise ValueError(f"{path}: {damage}") from None
 
-    listing = spark.read.load(location, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    archives = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
+    listing = spark.read.load(location, "binaryFile", **archives)
     starts = f"explode(sequence(0L, length - 1, {split_bytes:d}L)) AS start"
     splits = materialize_as_table(listing.where("length > 0").selectExpr("path", "length", starts))
-    n_splits, n_bytes = splits.selectExpr("count(*)", "sum(IF(start = 0, length, 0))").first()
+    n_splits, n_bytes, plain = splits.selectExpr(
+        "count(*)", "sum(IF(start = 0, length, 0))", "min(IF(endswith(path, '.gz'), NULL, path))"
+    ).first()
+    if plain:
+        raise ValueError(f"{plain} is not compressed; gzip each of its records first")
     n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil((n_bytes or 0) / _TASK_BYTES))
     spread = splits.repartition(min(n_tasks, n_splits) or 1)
     return spread.mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))

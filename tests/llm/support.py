@@ -47,6 +47,13 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def mixed(value: int) -> int:
+    """The finaliser of SplitMix64 on a plain integer."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
 def smallest_reachable(linked: np.ndarray) -> list[int]:
     """For each row of a matrix of links, the first row that it is connected to."""
     labels = np.arange(len(linked))

@@ -16,7 +16,16 @@ from fieldtally.llm import language_model, queries, recurrent_network
 from fieldtally.llm.language_model import Training, train_and_score
 from fieldtally.llm.recurrent_network import END, Learner, RecurrentNetwork
 from fieldtally.llm.vocabulary import SYMBOL_TYPE, split_tokens
-from tests.llm.support import ODD_DOCUMENTS, numbered, prose, stated_over, with_clashing_columns, words_of
+from tests.llm.support import (
+    DOCUMENTS,
+    ODD_DOCUMENTS,
+    numbered,
+    prose,
+    stated_over,
+    table,
+    with_clashing_columns,
+    words_of,
+)
 
 SMALL = Training(own_symbols=24, n_classes=6, max_common=60, updates=24, min_rounds=2, replica_tokens=4000)
 
@@ -154,11 +163,10 @@ def test_new_texts_score_higher_in_the_order_of_words_that_was_learnt(spark):
         assert other.score < other.base_score and ordered.perplexity < 8
 
 
-@pytest.mark.parametrize("held_out", ["doc_id = 5", "true"])
-def test_odd_rows_are_each_scored_whole(odd_documents, held_out):
-    docs = with_clashing_columns(odd_documents, "held_out", "symbols", "round", "lot", "token", "score")
-    docs, odd = (docs, ODD_DOCUMENTS) if held_out != "true" else (docs.where("doc_id = 5"), ODD_DOCUMENTS[5:7])
-    rows = train_and_score(docs, F.expr(held_out), Training(min_rounds=2, updates=8))[1].collect()
+@pytest.mark.parametrize("odd", [ODD_DOCUMENTS, ODD_DOCUMENTS[5:7]], ids=["all", "only held out"])
+def test_odd_rows_are_each_scored_whole(spark, odd):
+    docs = with_clashing_columns(table(spark, DOCUMENTS, odd), "held_out", "symbols", "round", "lot", "score")
+    rows = train_and_score(docs, F.expr("doc_id = 5"), Training(min_rounds=2, updates=8))[1].collect()
     assert_counted_by_hand(rows, [text for _, text, _ in odd], [doc_id == 5 for doc_id, *_ in odd])
     assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, *_ in odd)
     assert all(-math.inf < row.score < 0 for row in rows)

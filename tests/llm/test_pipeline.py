@@ -57,10 +57,31 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert all(row.round_trip and len(row.token_ids) == row.n_tokens > 0 for row in encoded)
 
 
+def test_a_very_long_text_passes_through_all_stages_whole(spark, tmp_path, tokenizer):
+    encoded = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, ODD_DOCUMENTS))
+    ids = encoded.where("doc_id = -7").toArrow()["token_ids"].combine_chunks()
+    assert set(tokenizer.decode(ids).to_pylist()) == {ODD_DOCUMENTS[-1][1]}
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
 
 
+def test_a_rerun_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stage(divisor: int):
+        return lambda spark, docs, folder: docs.where(f"doc_id DIV {divisor} = 1")
+
+    folder, output = write_corpus(spark, tmp_path, [(1, "text")]), str(tmp_path / "out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage(1)), ("second", stage(0))])
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage(0)), ("second", stage(1))])
+    assert values(corpus_pipeline.run(spark, folder, output), "text") == [("text",)]
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, folder)
+
+
 @pytest.mark.parametrize("query", [queries.quality_rule_verdicts, queries.document_quality])
 def test_the_filters_agree_with_labels_that_they_have_not_seen(spark, sample, tmp_path, query):
     corpus = Corpus(spark, sample)

@@ -50,7 +50,8 @@ def test_clusters_equal_plain_k_means_while_most_centroids_are_ruled_out(spark):
 def test_odd_vectors_are_left_out_and_repeated_rows_all_count(spark):
     unusable = [None, [], [1.0], [1.0] * 3, [1.0, None], [float("nan"), 1.0], [1.0, float("inf")]]
     usable = [(None, [1.0, 1.0]), (20, [-0.5, 0.0]), (20, [-0.5, 0.0]), (20, [3e38, 0.0])]
-    vectors = with_clashing_columns(table(spark, VECTORS, [*enumerate(unusable), *usable]), "point", "cluster")
+    rows = table(spark, VECTORS, [*enumerate(unusable), *usable])
+    vectors = with_clashing_columns(rows, "point", "cluster")
     found = cluster_vectors(vectors, dimension=2, n_clusters=16, n_rounds=2, scale=1)
     assert found.centroids.tolist() == [[-1, 0], [-1, 0], [2**63 - 1, 0], [1, 1]]
     assert values(found.members.drop("n_compared")) == [(None, 3, 0), (20, 0, 0), (20, 0, 0), (20, 2, 0)]

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from fieldtally.llm.quality_classifier import keep_rated, rate_documents
@@ -65,6 +68,42 @@ def test_shrinking_beats_both_the_raw_rates_and_the_global_one(spark):
     assert error(shrunk.get) < 0.7 * min(error(lambda host: sum(labels[host]) / 6), error(lambda _: 2 / 3))
 
 
+def test_posteriors_equal_those_worked_out_for_each_document_without_it(spark):
+    dice, rows = random.Random(5), []
+    for number in range(400):
+        host, path = f"h{int(dice.expovariate(0.3))}", dice.choice("abc")
+        good = dice.random() < (random.Random(host).random() + random.Random(host + path).random()) / 2
+        rows.append((number, host, path, int(good) if number % 3 else None, dice.gauss(good - 0.5, 1)))
+    known = table(spark, f"{SITES}, good int, text double", rows)
+    # The text of this classifier is its own evidence.
+    classifier = SimpleNamespace(evidence=lambda text: text)
+    found = values(rate_documents(known, classifier, known, known), "doc_id", "quality")
+
+    docs = pd.DataFrame(rows, columns=["doc_id", "host", "path", "good", "evidence"])
+
+    def updated(prior, evidence):
+        odds = prior / (1 - prior) * np.exp(evidence)
+        return odds / (1 + odds)
+
+    def strength(groups: pd.Series, parents: pd.Series) -> float:
+        """The variance within groups over that among the groups of a parent."""
+        own, above = (docs.own.groupby(keys) for keys in (groups, parents))
+        within = ((docs.own - own.transform("mean")) ** 2).sum() / (len(docs) - own.ngroups)
+        among = ((own.transform("mean") - above.transform("mean")) ** 2).sum()
+        spread_over = len(docs) - (own.transform("size") / above.transform("size")).sum()
+        return within * spread_over / (among - (own.ngroups - above.ngroups) * within)
+
+    docs["own"] = docs.good.fillna(updated((docs.good.sum() + 1) / (docs.good.count() + 2), docs.evidence))
+    levels = [docs.doc_id * 0, docs.host, docs.host + docs.path]
+    strengths = list(map(strength, levels[1:], levels))
+    for number, quality in found:
+        rate = (docs.own.sum() + 1) / (len(docs) + 2)
+        for level, weight in zip(levels[1:], strengths):
+            others = docs.own[(level == level[number]) & (docs.doc_id != number)]
+            rate = (others.sum() + weight * rate) / (len(others) + weight)
+        assert quality == pytest.approx(updated(rate, docs.evidence[number]), abs=1e-6)
+
+
 def test_odd_rows_labels_and_sites_give_one_rating_per_row(spark, odd_documents):
     docs = with_clashing_columns(odd_documents, "good", "host", "kept", "evidence", "features")
     labels = table(spark, LABELS, [(5, 1), (5, 1), (6, 1), (6, None), (None, 0), (99, 0)])

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from fieldtally.llm.quality_rules import QualityRules, fit_log_ratios
 from fieldtally.llm.text_statistics import MEASURES, TextBatch
-from tests.llm.support import ODD_DOCUMENTS, junk, numbered, prose, with_clashing_columns, words_of
+from tests.llm.support import ODD_DOCUMENTS, junk, mixed, numbered, prose, with_clashing_columns, words_of
 from tests.support import values
 
 NEUTRAL = QualityRules(np.zeros(8))
@@ -61,6 +63,22 @@ def test_the_ratios_are_those_of_all_counts(spark):
     assert [score for _, score in scores] == pytest.approx([np.log(5 / 2), np.log(1 / 4), 0])
 
 
+def test_scores_equal_those_from_counting_words_and_pairs_one_by_one(spark):
+    def buckets(text: str) -> list[int]:
+        words = [xxhash.xxh3_64_intdigest(token.encode()) for token in re.findall(r"[.!$]+|[^ .!$]+", text)]
+        pairs = [(mixed(first) + second) % 2**64 for first, second in zip(words, words[1:])]
+        return [digest % 509 for digest in words + pairs]
+
+    texts = [prose(n, 60) for n in range(40)] + [junk(n) for n in range(10)]
+    ngrams = list(map(buckets, texts))
+    raw, trusted = Counter(sum(ngrams, [])), Counter(sum(ngrams[:15], []))
+    share = trusted.total() / raw.total()
+    expected = [np.mean([np.log((trusted[n] + 1) / (raw[n] * share + 1)) for n in own]) for own in ngrams]
+    docs = numbered(spark, texts).repartition(3)
+    judged = QualityRules(fit_log_ratios(docs, docs.where("doc_id < 15"), n_buckets=509)).judge(docs)
+    assert [score for _, score in values(judged, "doc_id", "log_ratio")] == pytest.approx(expected)
+
+
 def test_junk_goes_and_prose_outside_the_trusted_set_stays(spark):
     texts = [prose(n, 60 + 7 * n) for n in range(150)] + [junk(n) for n in range(30)]
     docs = numbered(spark, texts)

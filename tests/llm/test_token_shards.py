@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+import struct
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 
 from fieldtally.llm.feistel import FeistelPermutation
 from fieldtally.llm.token_shards import TokenShards, write_token_shards
-from tests.llm.support import ODD_DOCUMENTS, numbered, prose, with_clashing_columns
+from tests.llm.support import ODD_DOCUMENTS, mixed, numbered, prose, with_clashing_columns
 
 TEXTS = [prose(n, 1 + n * n % 150) for n in range(60)]
 SMALL = {"key": "first", "sequence_length": 32, "sequences_per_shard": 50}
@@ -60,6 +63,22 @@ def test_the_files_hold_every_document_at_a_fixed_stride(spark, shards, tokenize
     assert len(full) > 2 and set(full) == {50 * 32 * 2} and last % (32 * 2) == 0
 
 
+def test_the_files_equal_a_stream_that_is_shuffled_one_sequence_at_a_time(shards, model_file):
+    library = sentencepiece.SentencePieceProcessor(model_proto=model_file)
+    stream = [token for text in TEXTS for token in (*library.encode(text), library.eos_id())]
+    sequences = np.array(stream + [library.eos_id()] * (-len(stream) % 32), "<u2").reshape(-1, 32)
+    half = next(2**bits for bits in range(1, 32) if 4**bits >= len(sequences))
+
+    def slot(number: int) -> int:
+        left, right = divmod(number, half)
+        for key in struct.unpack("<8Q", hashlib.sha512(b"first").digest()):
+            left, right = right, left ^ mixed(right ^ key) % half
+        landed = right * half + left
+        return landed if landed < len(sequences) else slot(landed)
+
+    assert b"".join(files_of(shards)) == sequences[sorted(range(len(sequences)), key=slot)].tobytes()
+
+
 def test_reading_resumes_at_any_slot(spark, shards):
     everything = np.vstack(list(shards.batches(7)))
     assert everything.tobytes() == b"".join(files_of(shards))

@@ -95,6 +95,9 @@ def test_foreign_archives_are_read_and_a_damaged_one_is_named(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(member(b"plain")[:-1])
     with pytest.raises(PythonException, match="cut.warc.gz: no whole WARC record at offset 0"):
         read_warc(spark, str(tmp_path)).collect()
+    (tmp_path / "plain.warc").write_bytes(gzip.decompress(member(b"plain")))
+    with pytest.raises(ValueError, match="plain.warc is not compressed"):
+        read_warc(spark, str(tmp_path))
 
 
 def test_an_empty_table_gives_no_archives(spark, tmp_path):
