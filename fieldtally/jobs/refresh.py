@@ -1,9 +1,9 @@
 """Keeping published reports current by rebuilding only the tenants whose inputs have changed.
 
 What a report is built from has a fingerprint, which the ledger stores in the same write that makes
-the report current. A fingerprint sums hashes of rows. So it needs no sorting and shuffles one row
-per tenant and task, the order of rows does not matter, and any added, edited, removed or repeated
-row changes it.
+the report current. A fingerprint sums hashes of rows. So the activity is neither sorted nor grouped
+beyond its tenant, the order of rows does not matter, and any added, edited, removed or repeated row
+changes it.
 """
 
 from __future__ import annotations

@@ -61,14 +61,15 @@ class FolderTable:
         layout = f"PARTITIONED BY ({', '.join(keys)})"
         self.name = declare_table(spark, location, {**schema, **keys}, layout, file_format, options)
 
-    def catch_up(self, mark: str, changes_since: Callable[[str], tuple[DataFrame, DataFrame]]) -> None:
+    def catch_up(self, mark: str | None, changes_since: Callable[[str], tuple[DataFrame, DataFrame]]) -> None:
         """Bring the partitions up to ``mark``. After a stop halfway, the next call does the rest.
 
         ``changes_since`` an earlier mark are the keys of the partitions that have gone, and those of
-        the new ones with their ``folder``. Both stream to the catalog, a batch at a time.
+        the new ones with their ``folder``. Both stream to the catalog, a batch at a time. Without a
+        ``mark`` they are only some of the changes, and the earlier mark stays.
         """
         properties = {} if self._is_new else dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if properties.get(_MARK) == mark:
+        if mark and properties.get(_MARK) == mark:
             return
         gone, new = changes_since(properties.get(_MARK, ""))
         if not self._is_new:
@@ -77,7 +78,8 @@ class FolderTable:
         placed = new.select(*self.keys, "folder").toLocalIterator()
         clauses = (f"{self._partition(values)} LOCATION {_literal(folder)}" for *values, folder in placed)
         self._alter("ADD IF NOT EXISTS", " ", clauses)
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_MARK}' = {_literal(mark)})")
+        if mark:
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_MARK}' = {_literal(mark)})")
         self._is_new = False
 
     def read(self) -> DataFrame:

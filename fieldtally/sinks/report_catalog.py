@@ -6,6 +6,8 @@ for each file format, however many tenants and runs there are, and partition pru
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -21,8 +23,13 @@ _READ_OPTIONS = {"csv": {"nullValue": "\0"}}
 _WHOLE_FILE = {"path": "string", "modificationTime": "timestamp_ltz", "length": "bigint", "content": "binary"}
 
 
-def read_current(published: DataFrame, root: str, table: str) -> DataFrame:
-    """A table of each tenant's last run among the ``published`` ledger entries."""
+def read_current(
+    published: DataFrame, root: str, table: str, tenant_ids: Collection[str] | None = None
+) -> DataFrame:
+    """A table of the last run among the ``published`` ledger entries, for all tenants or for these.
+
+    Only their folders are entered in the catalog, so reading a few tenants of a large store is cheap.
+    """
     # Only CSV finds its columns by position, and so needs a catalog table for each policy.
     by_position = "file_format = 'csv'" if LAYOUTS[table].varies_by == "policy" else "false"
     entries = published.withColumn("columns_of", F.expr(f"IF({by_position}, policy, '')"))
@@ -35,13 +42,15 @@ def read_current(published: DataFrame, root: str, table: str) -> DataFrame:
         )
         .collect()
     )
-    last_run = max((kind.last_run for kind in kinds), default="")
+    is_wanted, mark = F.lit(True), max((kind.last_run for kind in kinds), default=None)
+    if tenant_ids is not None:
+        is_wanted, mark = F.col("tenant_id").isin(list(tenant_ids)), None
     schema = {**published_schema(table), **_FROM_LEDGER}
-    parts = (_read_kind(entries, root, table, kind, last_run) for kind in kinds)
-    return stack_rows(empty_table(published.sparkSession, schema), *parts).select(*schema)
+    parts = (_read_kind(entries.where(is_wanted), root, table, kind, mark) for kind in kinds)
+    return stack_rows(empty_table(published.sparkSession, schema), *parts).where(is_wanted).select(*schema)
 
 
-def _read_kind(entries: DataFrame, root: str, table: str, kind: Row, last_run: str) -> DataFrame:
+def _read_kind(entries: DataFrame, root: str, table: str, kind: Row, mark: str | None) -> DataFrame:
     schema = {**published_schema(table, kind.columns_of), **_FROM_LEDGER, "run": "string"}
     keys = {name: schema[name] for name in (*LAYOUTS[table].folders, *_FROM_LEDGER, "run")}
     # The first run's name tells this store from an earlier one at the same root.
@@ -62,7 +71,7 @@ def _read_kind(entries: DataFrame, root: str, table: str, kind: Row, last_run: s
         is_new = F.isnull("next_run") & (F.col("run") > run)
         return folders.where(F.col("next_run") > run), folders.where(is_new)
 
-    files.catch_up(last_run, changes_since)
+    files.catch_up(mark, changes_since)
     # A partition cannot tell an empty id from a null one, and ids are never null.
     rows = files.read().fillna("", "tenant_id") if kind.has_empty_id else files.read()
     return fold_flat_report(rows, kind.file_format, roster_order="bigint") if table == FLAT_TABLE else rows

@@ -121,7 +121,9 @@ class ReportStore:
 
     def locations(self, tenant_ids: Collection[str] | None = None) -> DataFrame:
         """The folder of each table with rows in the current report of all tenants, or of these."""
-        folders = table_folders(_of_tenants(self.current(), tenant_ids), self.root)
+        folders = table_folders(self.current(), self.root)
+        if tenant_ids is not None:
+            folders = folders.where(F.col("tenant_id").isin(list(tenant_ids)))
         return folders.select("tenant_id", "tenant_name", "as_of", "table_name", "row_count", "folder")
 
     def sizes(self) -> DataFrame:
@@ -137,7 +139,7 @@ class ReportStore:
         columns differ by tenant. Like any catalog table, the result is not a snapshot: once a later
         run has been read in this catalog, it shows that run.
         """
-        return _of_tenants(read_current(self._published(), self.root, table), tenant_ids)
+        return read_current(self._published(), self.root, table, tenant_ids)
 
     def superseded_folders(self) -> DataFrame:
         """Each ``folder`` that holds no current report. While no run is under way, they can go.
@@ -198,9 +200,5 @@ class ReportStore:
             log.info("run %s, %s, %s: %d rows, %d columns at most", run, *size)
 
 
-def _of_tenants(rows: DataFrame, tenant_ids: Collection[str] | None) -> DataFrame:
-    return rows if tenant_ids is None else rows.where(F.col("tenant_id").isin(list(tenant_ids)))
-
-
 def _latest(entries: DataFrame) -> DataFrame:
     return first_rows(entries, ["tenant_id"], ["run DESC"])

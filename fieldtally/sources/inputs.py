@@ -130,8 +130,11 @@ class Inputs:
         arrived = arrived_between("synced_ts", start, end)
         return self._then(ACTIVITY_TABLES, lambda rows: rows.where(arrived))
 
-    def as_known_on(self, day: date) -> Inputs:
-        """The inputs as they were when that day began: earlier activity, and each object's upload of then."""
+    def as_known_on(self, day: date | None) -> Inputs:
+        """The activity that had arrived when the day began, and each object's last upload before it.
+
+        Without a day all rows count, so an object that has left the store still has its last upload.
+        """
         uploaded = self.roster_versions().where(arrived_between("updated_ts", None, day))
         latest = first_rows(uploaded, ["object_path"], ["updated_ts DESC", "is_current DESC"])
         then = materialize_as_table(latest.drop("is_current"))

@@ -130,6 +130,7 @@ def test_a_rerun_replaces_whole_reports_and_spares_the_others(spark, tmp_path):
     second = small_inputs(spark, tmp_path / "2", shrinks=TEAM[2:], empties=[], breaks=None)
     store = run_reports(second, output, AS_OF)
 
+    assert set(values(store.read("sections", ["shrinks"]), "as_of")) == {(AS_OF,)}
     assert sorted(set(values(store.read("sections"), "tenant_id", "as_of", "section_label"))) == [
         ("absent", early, " "),
         ("absent", early, "R-1"),
