@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from fieldtally.field_data import FieldData
 from fieldtally.operators.employee_report import flat_rows, in_id_order
+from fieldtally.operators.metrics import attach_totals, total_by_employee
 from fieldtally.operators.report import build_sections
 from fieldtally.policy import POLICIES
 from fieldtally.sinks.flat_report import fold_flat_report, write_flat_report
 from fieldtally.sinks.report_store import ReportStore
+from fieldtally.sinks.tenant_files import tenant_of
 from fieldtally.sources.inputs import WATERFALL_TABLES
 from fieldtally.sources.roster_documents import OK
+from fieldtally.workspace import materialize
 
 
 def publish_sections(data: FieldData, output: str, file_format: str = "parquet") -> ReportStore:
@@ -36,13 +39,13 @@ def export_flat_report(data: FieldData, output: str, file_format: str = "parquet
     A tenant's files have its own roster attributes as columns, and as many slots as it uses.
     """
     data.inputs.check(*WATERFALL_TABLES, "rx")
-    rows, _ = flat_rows(in_id_order(data.employees), data.doctor_metrics)
+    metrics = materialize(data.doctor_metrics)
+    staff = materialize(attach_totals(in_id_order(data.employees), total_by_employee(metrics)))
+    rows, _ = flat_rows(staff, metrics)
     return f"{output}/{write_flat_report(rows, output, file_format)}"
 
 
 def read_flat_report(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
     """All tenants' rows of an export as one table, with the columns that differ by tenant folded."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup="true")
-    name = F.regexp_extract("path", r"/tenant_id=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/[^/]*\z", 1)
-    tenant_id = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return fold_flat_report(files.select(tenant_id.alias("tenant_id"), "content"), file_format)
+    return fold_flat_report(files.select(tenant_of("path"), "content"), file_format)

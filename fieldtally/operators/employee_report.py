@@ -85,28 +85,31 @@ def in_id_order(employees: DataFrame) -> DataFrame:
     return per_tenant(employees.drop("roster_order"), number)
 
 
-def flat_rows(employees: DataFrame, metrics: DataFrame) -> tuple[DataFrame, DataFrame]:
+def flat_rows(staff: DataFrame, metrics: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The flat report with lists in place of the columns that differ by tenant, and each tenant's shape.
 
     A shape is the ``slot_count`` of the tenant's busiest employee, and the ``titles`` of all further
     attributes that any of its employees has, by name. A name that another column could be taken for
     becomes ``extra_<number>_<name>``. Rows have their shape too, and in ``extra`` a text per title.
+
+    The ``staff``, employees with their totals, are read twice and should be materialized.
     """
     members = last_of_each_name(json_members("extra"))
     attributes = apply(members, "members -> map_from_arrays(members.name, members.value)")
-    nested = materialize(nest_doctors(employees, metrics, "roster_order").withColumn("extra", attributes))
+    parsed = staff.withColumn("extra", attributes)
     titles = rf"""transform(names, (name, place) -> IF(
         lower(name) RLIKE r'(?s)\A({_TAKEN_TITLE})\z' OR array_position(lowered, lower(name)) <= place,
         format_string('extra_%d_%s', place + 1, name),
         name))"""
     shapes = materialize(
-        nested.selectExpr("tenant_id", "size(doctors) AS slots", "explode_outer(map_keys(extra)) AS name")
+        parsed.selectExpr("tenant_id", "slots", "explode_outer(map_keys(extra)) AS name")
         .groupBy("tenant_id")
-        .agg(F.max("slots").alias("slot_count"), F.sort_array(F.collect_set("name")).alias("names"))
+        .agg(F.max("slots").alias("slots"), F.sort_array(F.collect_set("name")).alias("names"))
         .withColumn("lowered", F.expr("transform(names, name -> lower(name))"))
-        .selectExpr("tenant_id", "slot_count", "names", f"{titles} AS titles")
+        .selectExpr("tenant_id", "int(coalesce(slots, 0)) AS slot_count", "names", f"{titles} AS titles")
     )
     by_title = F.expr("transform(names, name -> extra[name])")
+    nested = nest_doctors(parsed, metrics, "roster_order")
     rows = lookup(nested, shapes, ["tenant_id"]).withColumn("extra", by_title)
     return rows.drop("names"), shapes.drop("names")
 

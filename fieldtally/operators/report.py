@@ -41,14 +41,10 @@ class Report:
         tables: ``employee_doctor``, ``waterfall``, ``rbm_summary``, ``off_role`` and ``sections``.
             The first still has lists for the columns that differ by tenant; see `flat_rows`.
         counts: For each tenant that has any rows, its `COUNTS`.
-        policies: The policies that occur in the tables.
-        largest_tenant: The most employees that any tenant has.
     """
 
     tables: Mapping[str, Callable[[], DataFrame]]
     counts: Callable[[], DataFrame]
-    policies: Sequence[Policy]
-    largest_tenant: Callable[[], int]
 
 
 def build_report(employees: DataFrame, metrics: DataFrame, policies: Sequence[Policy]) -> Report:
@@ -80,7 +76,7 @@ def build_report(employees: DataFrame, metrics: DataFrame, policies: Sequence[Po
         "off_role": lambda: off_role,
         "sections": lambda: split_into_sections(hierarchy()[0], sections()),
     }
-    return Report(tables, counts, policies, _largest_tenant(staff))
+    return Report(tables, counts)
 
 
 def build_sections(nodes: DataFrame, policies: Sequence[Policy]) -> Report:
@@ -93,11 +89,7 @@ def build_sections(nodes: DataFrame, policies: Sequence[Policy]) -> Report:
     def counts() -> DataFrame:
         return _add_up(*_hierarchy_tallies(waterfall(), sections()))
 
-    return Report(tables, counts, policies, _largest_tenant(nodes))
-
-
-def _largest_tenant(employees: DataFrame) -> Callable[[], int]:
-    return once(lambda: employees.groupBy("tenant_id").count().agg(F.max("count")).first()[0] or 0)
+    return Report(tables, counts)
 
 
 def _hierarchy_tallies(waterfall: DataFrame, sections: DataFrame) -> list[DataFrame]:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fieldtally.operators.employee_report import FLAT_COLUMN_COUNT, OWN_COLUMNS, SLOT_FIELDS, SLOT_SCHEMA
 from fieldtally.schemas import ddl, text_columns
 from fieldtally.sinks.row_tally import RowTally
-from fieldtally.sinks.wide_tables import rows_in_file, write_wide_tables
-from fieldtally.workspace import shuffle_partitions
+from fieldtally.sinks.tenant_files import write_tenant_files
+from fieldtally.sinks.wide_tables import rows_in_file
 
 # A row of any flat file, with its further attributes by their titles and its slots as a list.
 FOLDED_SCHEMA = {
@@ -18,16 +18,6 @@ FOLDED_SCHEMA = {
     "total_camps": "bigint",
     "doctors": f"array<struct<{ddl(SLOT_SCHEMA)}>>",
 }
-# How Spark spells a value in the name of a partition's folder.
-TENANT_FOLDER = r"""
-    'tenant_id=' || IF(tenant_id = '', '__HIVE_DEFAULT_PARTITION__', array_join(transform(
-        split(tenant_id, ''),
-        one -> IF(one RLIKE r'[\x01-\x1f"#%\x27*/:=?\\\x7f{\[\]^]', format_string('%%%02X', ascii(one)), one)
-    ), ''))
-"""
-# A file has about this many cells, which bounds what a task holds however wide or long a report is.
-CELLS_PER_FILE = 1 << 23
-
 _STORED_SLOTS = f"array<struct<{ddl({SLOT_FIELDS[name]: kind for name, kind in SLOT_SCHEMA.items()})}>>"
 
 
@@ -38,12 +28,9 @@ def write_flat_report(
 
     ``further`` columns follow the slots. A large report is several files, each with the whole header.
     """
-    part = f"(roster_order - 1) DIV greatest({CELLS_PER_FILE} DIV ({FLAT_COLUMN_COUNT}), 1)"
-    files = rows.withColumn("file", F.expr(f"{TENANT_FOLDER} || format_string('/part-%08d', {part})"))
-    dealt = files.repartition(shuffle_partitions(rows.sparkSession), "file")
-    ordered = (tally.watch(dealt) if tally else dealt).sortWithinPartitions("file", "roster_order")
-    values = (*OWN_COLUMNS, "extra", "total_camps", F.col("doctors").cast(_STORED_SLOTS), *further)
-    return write_wide_tables(ordered.select("file", "titles", "slot_count", *values), root, file_format)
+    columns = (*OWN_COLUMNS, "extra", "total_camps", F.col("doctors").cast(_STORED_SLOTS), *further)
+    shaped, options = ("titles", "slot_count", *columns), {"width": FLAT_COLUMN_COUNT, "tally": tally}
+    return write_tenant_files(rows, root, file_format, shaped, "roster_order", **options)
 
 
 def fold_flat_report(files: DataFrame, file_format: str, **further: str) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from fieldtally.operators.joins import stack_rows
 from fieldtally.sinks.catalog import FolderTable
 from fieldtally.sinks.flat_report import fold_flat_report
-from fieldtally.sinks.report_layout import FILE_FORMATS, FLAT_TABLE, LAYOUTS, published_schema, table_folders
+from fieldtally.sinks.report_layout import FLAT_TABLE, LAYOUTS, published_schema, table_folders
 from fieldtally.sinks.tables import empty_table
 
 _FROM_LEDGER = {"policy": "string", "as_of": "date"}
-_READ_OPTIONS = {"csv": {"nullValue": "\0"}}
+# With these options CSV keeps line breaks, and tells null from the empty string.
+_READ_OPTIONS = {"csv": {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\0"}}
 # The columns that Spark gives a file that it reads whole.
 _WHOLE_FILE = {"path": "string", "modificationTime": "timestamp_ltz", "length": "bigint", "content": "binary"}
 
@@ -31,8 +32,7 @@ def read_current(
     Only their folders are entered in the catalog, so reading a few tenants of a large store is cheap.
     """
     # Only CSV finds its columns by position, and so needs a catalog table for each policy.
-    by_position = "file_format = 'csv'" if LAYOUTS[table].varies_by == "policy" else "false"
-    entries = published.withColumn("columns_of", F.expr(f"IF({by_position}, policy, '')"))
+    entries = published.withColumn("columns_of", F.expr("IF(file_format = 'csv', policy, '')"))
     kinds = (
         entries.groupBy("file_format", "columns_of")
         .agg(
@@ -52,13 +52,13 @@ def read_current(
 
 def _read_kind(entries: DataFrame, root: str, table: str, kind: Row, mark: str | None) -> DataFrame:
     schema = {**published_schema(table, kind.columns_of), **_FROM_LEDGER, "run": "string"}
-    keys = {name: schema[name] for name in (*LAYOUTS[table].folders, *_FROM_LEDGER, "run")}
+    keys = {name: schema[name] for name in ("tenant_id", *LAYOUTS[table].subfolders, *_FROM_LEDGER, "run")}
     # The first run's name tells this store from an earlier one at the same root.
     location = f"{root}/catalog/{kind.first_run}/{kind.file_format}/{table}{kind.columns_of}"
     if table == FLAT_TABLE:
         files = FolderTable(entries.sparkSession, location, _WHOLE_FILE, keys, "binaryFile", {})
     else:
-        options = {**FILE_FORMATS[kind.file_format], **_READ_OPTIONS.get(kind.file_format, {})}
+        options = _READ_OPTIONS.get(kind.file_format, {})
         files = FolderTable(entries.sparkSession, location, schema, keys, kind.file_format, options)
 
     def changes_since(run: str) -> tuple[DataFrame, DataFrame]:

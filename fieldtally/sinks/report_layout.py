@@ -2,11 +2,8 @@
 
 ::
 
-    <root>/runs/<run>/employee_doctor/<write>/tenant_id=<id>/
-    <root>/runs/<run>/off_role/tenant_id=<id>/
-    <root>/runs/<run>/waterfall/<policy>/tenant_id=<id>/
-    <root>/runs/<run>/rbm_summary/<policy>/tenant_id=<id>/
-    <root>/runs/<run>/sections/<policy>/tenant_id=<id>/section_no=<n>/
+    <root>/runs/<run>/<table>/<write>/tenant_id=<id>/
+    <root>/runs/<run>/sections/<write>/tenant_id=<id>/section_no=<n>/
 """
 
 from __future__ import annotations
@@ -20,49 +17,28 @@ from fieldtally.operators.employee_report import OFF_ROLE_SCHEMA
 from fieldtally.operators.waterfall import WATERFALL_SCHEMA
 from fieldtally.policy import POLICIES
 from fieldtally.schemas import Schema
-from fieldtally.sinks.flat_report import FOLDED_SCHEMA, TENANT_FOLDER
+from fieldtally.sinks.flat_report import FOLDED_SCHEMA
+from fieldtally.sinks.tenant_files import TENANT_FOLDER
 
 FLAT_TABLE = "employee_doctor"
-
-# With these options CSV keeps padding and line breaks, and tells null from the empty string.
-FILE_FORMATS = {
-    "parquet": {},
-    "orc": {},
-    "json": {},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """``row_count`` is the table's count in the ledger, and ``varies_by`` names the folder above a tenant's.
-
-    Rows that agree in ``written_together`` go to one task, which saves making a folder in many.
-    """
+    """``row_count`` is the name of the table's count in the ledger."""
 
     row_count: str
-    row_order: tuple[str, ...] = ("row_order",)
-    folders: tuple[str, ...] = ("tenant_id",)
-    written_together: tuple[str, ...] = ("tenant_id",)
-    varies_by: str | None = "policy"
+    order: str = "row_order"
+    subfolders: tuple[str, ...] = ()
 
 
 LAYOUTS = {
-    FLAT_TABLE: Layout("employees", varies_by="flat_write"),
+    FLAT_TABLE: Layout("employees", "roster_order"),
     "waterfall": Layout("waterfall_rows"),
     "rbm_summary": Layout("rbm_rows"),
-    "off_role": Layout("off_role_rows", ("roster_order", "emp_id"), varies_by=None),
-    "sections": Layout(
-        "section_rows",
-        folders=("tenant_id", "section_no"),
-        written_together=("tenant_id", "section_no DIV 16"),
-    ),
+    "off_role": Layout("off_role_rows", "roster_order"),
+    "sections": Layout("section_rows", subfolders=("section_no",)),
 }
 REPORT_TABLES = tuple(LAYOUTS)
 
@@ -92,11 +68,9 @@ def table_folders(entries: DataFrame, root: str) -> DataFrame:
         cases = " ".join(f"WHEN '{name}' THEN {len(published_schema(table, name))}L" for name in POLICIES)
         return f"CASE policy {cases} END"
 
-    tables = ", ".join(
-        f"'{table}', {layout.row_count}, {column_count(table)}, string({layout.varies_by or 'NULL'})"
-        for table, layout in LAYOUTS.items()
-    )
-    each = f"stack({len(LAYOUTS)}, {tables}) AS (table_name, row_count, column_count, variant)"
-    folder = F.concat_ws("/", F.lit(f"{root}/runs"), "run", "table_name", "variant", F.expr(TENANT_FOLDER))
-    is_written = "row_count > 0 AND array_contains(tables, table_name)"
+    sizes = (f"'{table}', {layout.row_count}, {column_count(table)}" for table, layout in LAYOUTS.items())
+    each = f"stack({len(LAYOUTS)}, {', '.join(sizes)}) AS (table_name, row_count, column_count)"
+    steps = ("run", "table_name", "writes[table_name]", TENANT_FOLDER)
+    folder = F.concat_ws("/", F.lit(f"{root}/runs"), *map(F.expr, steps))
+    is_written = "row_count > 0 AND map_contains_key(writes, table_name)"
     return entries.selectExpr("*", each).where(is_written).withColumn("folder", folder)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from fieldtally.filesystem import subfolders
 from fieldtally.functions.measures import sums
-from fieldtally.operators.grouping import first_rows, max_rows_per_key
+from fieldtally.functions.roles import policy_setting
+from fieldtally.operators.grouping import first_rows
 from fieldtally.operators.joins import lookup, matching, stack_rows
 from fieldtally.operators.report import COUNTS, Report
 from fieldtally.schemas import count_columns, text_columns
@@ -28,8 +29,9 @@ from fieldtally.sinks.report_catalog import read_current
 from fieldtally.sinks.report_layout import FILE_FORMATS, FLAT_TABLE, LAYOUTS, published_schema, table_folders
 from fieldtally.sinks.row_tally import RowTally
 from fieldtally.sinks.tables import StoredTable, empty_table
+from fieldtally.sinks.tenant_files import write_tenant_files
 from fieldtally.sources.roster_documents import OK
-from fieldtally.workspace import materialize, run_concurrently, shuffle_partitions
+from fieldtally.workspace import materialize, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -40,20 +42,12 @@ LEDGER_SCHEMA = {
     "as_of": "date",
     "job": "string",
     "attempt": "int",
-    **text_columns("run", "flat_write", "file_format"),
-    "tables": "array<string>",
+    **text_columns("run", "file_format"),
+    "writes": "map<string, string>",
     "built_from": "map<string, string>",
     **count_columns(*COUNTS),
 }
 
-_WRITE_OPTIONS = {
-    # Most files are small, and each one sets up buffers of this size.
-    "parquet.page.size": str(64 << 10),
-    # Keeps the folders that are handed out free of hidden checksum files when they are on local disk.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 class ReportStore:
     """The reports below one root. ``file_format`` applies to new runs only."""
@@ -85,9 +79,8 @@ class ReportStore:
             totals = (tally.expected(LAYOUTS[table].row_count) for table, tally in tallies.items())
             return counted, counted.agg(*totals).first()
 
-        flat_write, (counted, expected) = run_concurrently(
-            self.spark, [partial(self._write_files, report, run, tallies), count]
-        )
+        writes = (partial(self._write_table, report, run, tally) for tally in tallies.values())
+        (counted, expected), *folders = run_concurrently(self.spark, [count, *writes])
         for table, tally in tallies.items():
             tally.confirm(*expected[table])
         entries = counted.withColumns(
@@ -97,9 +90,8 @@ class ReportStore:
                 "job": F.lit(job),
                 "attempt": F.lit(attempt),
                 "run": F.lit(run),
-                "flat_write": F.lit(flat_write),
                 "file_format": F.lit(self.file_format),
-                "tables": F.lit(list(report.tables)),
+                "writes": F.map_from_arrays(F.lit(list(tallies)), F.lit(folders)),
             }
         )
         self._ledger.append(stack_rows(empty_table(self.spark, LEDGER_SCHEMA), entries), load=run)
@@ -160,39 +152,20 @@ class ReportStore:
 
     def _refuse_to_hide_tables(self, report: Report) -> None:
         lacking = [table for table in LAYOUTS if table not in report.tables]
-        if lacking and not self.ledger().where(F.arrays_overlap("tables", F.lit(lacking))).isEmpty():
+        if lacking and self.ledger().where(F.arrays_overlap(F.map_keys("writes"), F.lit(lacking))).first():
             raise ValueError(f"{self.root} holds whole reports; give single tables a folder of their own")
 
-    def _write_files(self, report: Report, run: str, tallies: dict[str, RowTally]) -> str | None:
-        """Write a run that no reader sees yet, and return the name of its flat report's folder."""
-        folder, policy_names = f"{self.root}/runs/{run}", [policy.name for policy in report.policies]
-
-        def write_flat() -> str | None:
-            if FLAT_TABLE not in report.tables:
-                return None
-            rows, root = report.tables[FLAT_TABLE](), f"{folder}/{FLAT_TABLE}"
-            return write_flat_report(rows, root, self.file_format, "roster_order", tally=tallies[FLAT_TABLE])
-
-        others = [
-            partial(self._write_table, report, f"{folder}/{table}", tallies[table], policy_name)
-            for table in report.tables.keys() - {FLAT_TABLE}
-            for policy_name in (policy_names if LAYOUTS[table].varies_by == "policy" else [None])
-        ]
-        return run_concurrently(self.spark, [write_flat, *others])[0]
-
-    def _write_table(self, report: Report, folder: str, tally: RowTally, policy_name: str | None) -> None:
-        layout, rows = LAYOUTS[tally.table], report.tables[tally.table]()
-        if policy_name:
-            rows, folder = rows.where(F.col("policy") == policy_name), f"{folder}/{policy_name}"
-        order, tasks = [*layout.folders, *layout.row_order], shuffle_partitions(self.spark)
-        if report.largest_tenant() > max_rows_per_key(self.spark):
-            # Finding the ranges reads the rows a second time.
-            rows = materialize(rows).repartitionByRange(tasks, *order)
-        else:
-            rows = rows.repartition(tasks, *map(F.expr, layout.written_together))
-        rows = tally.watch(rows.select(*published_schema(tally.table, policy_name)))
-        options = {**FILE_FORMATS[self.file_format], **_WRITE_OPTIONS, "partitionBy": list(layout.folders)}
-        rows.sortWithinPartitions(order).write.save(folder, self.file_format, **options)
+    def _write_table(self, report: Report, run: str, tally: RowTally) -> str:
+        """Write the tally's table where no reader sees it yet, and return the name of its folder."""
+        table, layout, rows = tally.table, LAYOUTS[tally.table], report.tables[tally.table]()
+        target = f"{self.root}/runs/{run}/{table}", self.file_format
+        if table == FLAT_TABLE:
+            return write_flat_report(rows, *target, layout.order, tally=tally)
+        columns = [name for name in published_schema(table) if name not in ("tenant_id", *layout.subfolders)]
+        if "policy" in rows.columns:
+            unpublished = policy_setting(lambda policy: " ".join(policy.unpublished))
+            columns.append(F.split(unpublished, " ").alias("left_out"))
+        return write_tenant_files(rows, *target, columns, layout.order, layout.subfolders, tally=tally)
 
     def _log_sizes(self, run: str) -> None:
         tables = table_folders(self._ledger.read_load(run), self.root).groupBy("policy", "table_name")

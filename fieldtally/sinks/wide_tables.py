@@ -5,8 +5,8 @@ lists, and they become columns only inside the task that writes a file. A row ha
 
 ``file``
     Its path below the folder of the write. The rows of a file must be adjacent and in order.
-``titles`` and ``slot_count``
-    The shape of that file.
+``left_out``, ``titles`` and ``slot_count``, as far as it needs them
+    The shape of that file. The first lists the columns that it does not have.
 A list of texts
     Becomes one column for each of the ``titles``.
 A list of structs
@@ -39,7 +39,7 @@ from fieldtally.schemas import Schema, ddl
 from fieldtally.session import use_data_source
 from fieldtally.task_files import locate, whole_file
 
-_SHAPE = ("file", "titles", "slot_count")
+_SHAPE = ("file", "left_out", "titles", "slot_count")
 # ORC's writer holds a quarter of a megabyte for each column, so a wider file is Parquet instead.
 _MOST_ORC_COLUMNS = 2000
 
@@ -118,17 +118,18 @@ def rows_in_file(content: Column | str, file_format: str, schema: Schema) -> Col
 
 def spread_lists(rows: pa.RecordBatch) -> pa.Table:
     """The rows of one file with their lists as columns."""
-    titles, slot_count, columns = rows["titles"][0].as_py(), rows["slot_count"][0].as_py(), {}
-    for name in (name for name in rows.schema.names if name not in _SHAPE):
-        values = rows[name]
+    shape, columns = {name: rows[name][0].as_py() for name in _SHAPE if name in rows.schema.names}, {}
+    for name, values in zip(rows.schema.names, rows.columns):
+        if name in shape or name in shape.get("left_out", ()):
+            continue
         if not pa.types.is_list(values.type):
             columns[name] = values
         elif pa.types.is_struct(values.type.value_type):
             stems = values.type.value_type.names
-            for number, slot in enumerate(_by_place(values, slot_count), 1):
+            for number, slot in enumerate(_by_place(values, shape["slot_count"]), 1):
                 columns.update(zip((f"{stem}_{number}" for stem in stems), slot.flatten()))
         else:
-            columns.update(zip(titles, _by_place(values, len(titles))))
+            columns.update(zip(shape["titles"], _by_place(values, len(shape["titles"]))))
     return pa.table(columns)
 
 

@@ -18,7 +18,7 @@ from fieldtally import Inputs, run_reports
 from fieldtally.jobs.handouts import export_flat_report, read_flat_report
 from fieldtally.plans import activity
 from fieldtally.plans.common import month_to_date
-from fieldtally.sinks import flat_report
+from fieldtally.sinks import tenant_files
 from fieldtally.sinks.wide_tables import (
     fold_columns,
     read_table,
@@ -94,7 +94,7 @@ def test_each_tenants_files_have_its_own_attributes_and_slots_as_columns(spark,
     tests = [upload("1", emp_id="007", doctor_id=doctor) for doctor in ("D9", None, "D10")]
     tenants = [tenant("t"), tenant("u+/%")]
     folder = write_inputs(tmp_path, tenant_config=tenants, roster=roster, user_tests=tests)
-    monkeypatch.setattr(flat_report, "CELLS_PER_FILE", 2 * 31)
+    monkeypatch.setattr(tenant_files, "CELLS_PER_FILE", 2 * 31)
     export = export_flat_report(month_to_date(spark, folder), str(tmp_path / "flat"), "csv")
 
     def sheet(path: Path) -> list[dict]:

@@ -83,13 +83,15 @@ def test_the_ledger_counts_what_is_read_back(published):
 def test_files_are_in_row_order_and_have_only_their_policys_columns(published):
     folders = {path.parent for path in Path(published.root, "runs").rglob("*.parquet")}
     assert any("section_no=2" in folder.parts for folder in folders)
+    policies = dict(values(published.locations().join(published.current(), "tenant_id"), "folder", "policy"))
     for folder in folders:
         files = [pq.ParquetFile(path).read() for path in sorted(folder.glob("*.parquet"))]
         columns = files[0].column_names
         order = "row_order" if "row_order" in columns else "roster_order"
         places = [place for file in files for place in file[order].to_pylist()]
         assert places == sorted(places)
-        for policy in set(folder.parts) & set(POLICIES):
+        if order == "row_order":
+            policy = policies[str(folder).partition("/section_no=")[0]]
             assert {"abm_name", "sm_name"} - set(columns) == set(POLICIES[policy].unpublished)
 
 
