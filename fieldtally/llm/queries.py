@@ -205,7 +205,7 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's four main components after whitening, a row for each, with measures of the fit."""
     result = whiten(Corpus(spark, folder).table("embeddings"), n_components=4, scale=256)
     fit = result.whitening
-    measured = result.rows.select("vec_id", fit.deviation(F.col("point")).alias("deviation"), "whitened")
+    measured = result.rows(fit.deviation(F.col("point")).alias("deviation"))
     shares = F.posexplode(F.lit(fit.explained.tolist()).cast("array<double>"))
     return measured.select("*", shares.alias("place", "explained")).select(
         "vec_id",

@@ -76,11 +76,18 @@ class Whitening:
 
         It is exact, and null where a long cannot hold it.
         """
-        sums = F.expr(f"array({', '.join(f'CAST({total}BD AS decimal(38, 0))' for total in self.sums)})")
-        weight = F.lit(self.weight).cast("decimal(19, 0)")
-        gaps = F.zip_with(point, sums, lambda own, total: (weight * own - total).try_cast("long"))
-        zero = F.lit(0).cast("long")
-        return F.aggregate(gaps, zero, lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+        # With the mean's whole part taken off first, no step overflows unless the result does.
+        means = F.arrays_zip(
+            F.lit((self.sums // self.weight).astype(np.int64)).alias("whole"),
+            F.lit((self.sums % self.weight).astype(np.int64)).alias("rest"),
+        )
+
+        def gap(own: Column, mean: Column) -> Column:
+            scaled = F.try_multiply(F.try_subtract(own, mean["whole"]), F.lit(self.weight))
+            return F.try_subtract(scaled, mean["rest"])
+
+        gaps, zero = F.zip_with(point, means, gap), F.lit(0).cast("long")
+        return F.aggregate(gaps, zero, lambda so_far, one: F.try_add(so_far, F.try_multiply(one, one)))
 
 
 @dataclass(frozen=True)
@@ -88,13 +95,18 @@ class WhitenedVectors:
     """What `whiten` returns.
 
     Attributes:
-        rows: Each vector's ``vec_id``, its ``point`` and the list of its ``whitened`` components.
-        distinct: The same once for each distinct point, with its ``weight`` in the fit.
+        distinct: Each distinct ``point`` with its ``key``, its ``weight`` in the fit and the list of its
+            ``whitened`` components.
+        members: The ``vec_id`` of each vector, and the ``key`` of its point.
     """
 
     whitening: Whitening
-    rows: DataFrame
     distinct: DataFrame
+    members: DataFrame
+
+    def rows(self, *further: Column) -> DataFrame:
+        """Each ``vec_id`` with its ``whitened`` components, and ``further`` values from its distinct row."""
+        return lookup(self.members, self.distinct.select("key", "whitened", *further), ["key"]).drop("key")
 
     def identity_error(self) -> float:
         """Measure the covariance of the results, and return how far it is from the identity at most."""
@@ -121,8 +133,8 @@ def whiten(
     Vectors that are then equal weigh one in the fit together, or with ``count_copies`` one each.
 
     Rows whose vector is null or has a null or non-finite component are dropped. The most common
-    length of the rest is the dimension, on a tie the greater; other lengths stay with a null point
-    and result. Components without any variance are left out, and those with equal variance are any
+    length of the rest is the dimension, on a tie the greater; other lengths stay with a null
+    result. Components without any variance are left out, and those with equal variance are any
     basis of their space. Repeated rows and null ids each get their result. An empty table gives no
     rows and no components. Other columns are not read.
     """
@@ -141,8 +153,7 @@ def whiten(
 
     whitened = weighted.mapInArrow(transform, "point array<bigint>, weight bigint, whitened array<double>")
     distinct = materialize_as_table(whitened.selectExpr("*", _KEY))
-    rows = lookup(points.selectExpr("vec_id", _KEY), distinct, ["key"])
-    return WhitenedVectors(whitening, rows.select("vec_id", "point", "whitened"), distinct.drop("key"))
+    return WhitenedVectors(whitening, distinct, points.selectExpr("vec_id", _KEY))
 
 
 def _centred(points: np.ndarray, sums: np.ndarray, weight: int) -> np.ndarray:

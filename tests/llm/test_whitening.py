@@ -31,7 +31,7 @@ def test_copies_weigh_as_asked_and_a_common_offset_costs_no_digits(spark, count_
     vectors = table(spark, "vec_id bigint, embedding array<double>", rows).repartition(3)
     result = whiten(vectors, n_components=4, count_copies=count_copies)
 
-    found = np.array([whitened for _, whitened in values(result.rows, "vec_id", "whitened")])
+    found = np.array([whitened for _, whitened in values(result.rows())])
     fitted = points if count_copies else distinct
     np.testing.assert_allclose(result.whitening.explained, assert_whitened(found, points, fitted))
     assert (result.whitening.weight, result.distinct.count()) == (len(fitted), len(distinct))
@@ -43,8 +43,7 @@ def test_odd_vectors_are_dropped_or_left_blank_and_flat_directions_left_out(spar
     on_a_line = [(None, [-1.0, 2.0, 0.0]), (7, [3.0, 2.0, -0.0]), (7, [3.0, 2.0, 0.0])]
     rows = [*enumerate(unusable), *on_a_line, (8, []), (9, [1.0] * 5)]
     result = whiten(with_clashing_columns(table(spark, VECTORS, rows), "point", "weight", "component"), 4)
-    measured = result.rows.withColumn("deviation", result.whitening.deviation(F.col("point")))
-    assert values(measured, "vec_id", "whitened", "deviation") == [
+    assert values(result.rows(result.whitening.deviation(F.col("point")))) == [
         (None, [-1.0], 1024**2),
         *[(7, [1.0], 1024**2)] * 2,
         (8, None, None),
@@ -54,7 +53,7 @@ def test_odd_vectors_are_dropped_or_left_blank_and_flat_directions_left_out(spar
 
 def test_huge_components_overflow_nothing(spark):
     result = whiten(table(spark, VECTORS, enumerate([[3e38, 0.0], [3e38, 1.0], [-3e38, 0.0]])), 1)
-    rows = values(result.rows.select("whitened", result.whitening.deviation(F.col("point"))))
+    rows = values(result.rows(result.whitening.deviation(F.col("point"))).drop("vec_id"))
     np.testing.assert_allclose([whitened[0] for whitened, _ in rows], np.array([-2, 1, 1]) / np.sqrt(2))
     assert [deviation for _, deviation in rows] == [None] * 3
 
