@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -70,9 +70,31 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """The network predicts a token's symbol, and the counts share that out among the symbol's words."""
+
     vocabulary: Vocabulary
     network: RecurrentNetwork
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that `save` wrote."""
+        saved = spark.read.parquet(f"{folder}/model").first()
+        common = pa.array(saved.common, pa.binary()).view(pa.string()), np.array(saved.common_counts)
+        totals = np.array(saved.symbol_weights), saved.n_tokens, saved.n_distinct, saved.smoothing
+        return cls(
+            Vocabulary(*common, spark.read.parquet(f"{folder}/rare_words"), *totals),
+            RecurrentNetwork(np.array(saved.class_bounds), saved.width, np.array(saved.weights, np.float32)),
+        )
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder: the rare words as a table, and all else as one row."""
+        common = self.vocabulary.common.view(pa.binary()).to_pylist()
+        fields = {**vars(self.vocabulary), **vars(self.network), "common": common}
+        rare = fields.pop("rare")
+        rare.write.parquet(f"{folder}/rare_words")
+        row = pa.table({name: [value] for name, value in fields.items()})
+        rare.sparkSession.createDataFrame(row).write.parquet(f"{folder}/model")
+
     def score(self, docs: DataFrame) -> DataFrame:
         """What `train_and_score` returns, for documents that the model has not learnt from."""
         encoded = self.vocabulary.encode(docs.select("doc_id", F.lit(True).alias("held_out"), "text"))

@@ -227,7 +227,7 @@ def _write_wave(staged: DataFrame, shards: TokenShards, wave: range) -> None:
     padding = _padding(staged.sparkSession, layout).where(shard.between(wave.start, wave.stop - 1))
     # The ranges are known, so nothing is sampled: partition n is the wave's n-th range of slots.
     in_ranges = fragments.union(padding).repartitionById(len(wave), shard - wave.start)
-    in_ranges.sortWithinPartitions("position").mapInArrow(write, "shard bigint").collect()
+    in_ranges.sortWithinPartitions("position").mapInArrow(write, "shard bigint").count()
 
 
 def _fragments(tokens: pa.Array, first_tokens: np.ndarray, layout: Layout) -> tuple[np.ndarray, pa.Array]:

@@ -28,6 +28,8 @@ _END_TOKEN = ""
 _ENDINGS = 512
 # Counts fall into bands that each span a quarter of a doubling, so there are at most 256 of them.
 _BAND = "floor(4 * log2(count))"
+# A longer word is never common, which bounds the bytes that go to every task.
+_LONGEST_COMMON = 64
 _PART_BYTES = 4 << 20
 # A task hands on its counts whenever it holds this many.
 _HELD_COUNTS = 1 << 20
@@ -70,7 +72,8 @@ class Vocabulary:
 
         in_band_or_above = np.bincount(bands, n_distinct)[::-1].cumsum()[::-1]
         first_common = np.count_nonzero(in_band_or_above > max_common)
-        is_common = F.expr(f"{_BAND} >= {first_common} OR token = '{_END_TOKEN}'")
+        is_frequent = F.expr(f"{_BAND} >= {first_common} OR token = '{_END_TOKEN}'")
+        is_common = is_frequent & (F.octet_length("token") <= _LONGEST_COMMON)
         common, common_counts = _by_rank(counts.where(is_common).toArrow())
 
         own, own_counts = common[:own_symbols], common_counts[:own_symbols]

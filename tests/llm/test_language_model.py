@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldtally.llm import language_model, queries, recurrent_network
-from fieldtally.llm.language_model import Training, train_and_score
+from fieldtally.llm.language_model import LanguageModel, Training, train_and_score
 from fieldtally.llm.recurrent_network import END, Learner, RecurrentNetwork
 from fieldtally.llm.vocabulary import SYMBOL_TYPE, split_tokens
 from tests.llm.support import (
@@ -152,12 +152,16 @@ def test_scores_equal_a_plain_walk_through_each_text_in_any_partitioning(spark):
     assert np.array_equal(again.network.weights, model.network.weights)
 
 
-def test_new_texts_score_higher_in_the_order_of_words_that_was_learnt(spark):
+def test_a_saved_model_prefers_new_texts_in_the_order_of_words_that_it_learnt(spark, tmp_path):
     dice = random.Random(4)
     lines = [" ".join(f"{part}{dice.randrange(5)}" for part in "abcd" * 10) for _ in range(120)]
-    model, _ = train_and_score(numbered(spark, lines[20:]), F.lit(None), SMALL)
+    model, _ = train_and_score(numbered(spark, [*lines[20:], "x" * 65]), F.lit(None), SMALL)
     jumbled = [" ".join(dice.sample(line.split(), 40)) for line in lines[:20]]
-    rows = sorted(model.score(numbered(spark, lines[:20] + jumbled)).collect())
+    model.save(str(tmp_path))
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    assert np.array_equal(loaded.network.weights, model.network.weights)
+    assert loaded.vocabulary.rare.collect() == [("x" * 65, 1)]
+    rows = sorted(loaded.score(numbered(spark, lines[:20] + jumbled)).collect())
     for ordered, other in zip(rows[:20], rows[20:]):
         assert ordered.score > ordered.base_score == pytest.approx(other.base_score)
         assert other.score < other.base_score and ordered.perplexity < 8
