@@ -5,14 +5,17 @@ Either store has a narrow `listing`. Callers choose from that, and only the chos
 
 from __future__ import annotations
 
+import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
 from fieldtally.filesystem import qualified_path
@@ -22,7 +25,7 @@ from fieldtally.workspace import materialize_as_table, shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
-_ENTRIES = "object_path string, is_folder boolean, size_bytes bigint, nanos bigint"
+_ENTRIES = pa.schema({"object_path": "string", "is_folder": "bool", "size_bytes": "int64", "nanos": "int64"})
 _ENTRIES_PER_BATCH = 10_000
 _LARGEST_BODY = 1 << 30
 
@@ -93,20 +96,16 @@ class FolderStore(ObjectStore):
         """Found level by level: tasks list the folders of one depth, which yields those of the next.
 
         Each level is a written table, so Spark's driver sees no file and a lost task repeats little.
+        On a mounted file system, all tasks share the entries of a very large folder.
         """
-        root, levels = self._root, []
-
-        def list_folders(batches: Batches) -> Batches:
-            folders = (folder for batch in batches for folder in batch["object_path"].to_pylist())
-            return _entries_of(root, folders)
-
-        frontier = self._spark.range(1, numPartitions=1).selectExpr("'' AS object_path")
+        explore, levels = partial(_explore, self._root), []
+        frontier = self._spark.range(1, numPartitions=1).selectExpr("'' AS object_path", "true AS is_folder")
         while True:
-            levels.append(materialize_as_table(frontier.mapInArrow(list_folders, _ENTRIES)))
-            folders = levels[-1].where("is_folder").selectExpr("object_path || '/' AS object_path")
-            if folders.isEmpty():
+            levels.append(materialize_as_table(frontier.mapInArrow(explore, from_arrow_schema(_ENTRIES))))
+            unexplored = levels[-1].where("is_folder IS NOT FALSE").select("object_path", "is_folder")
+            if unexplored.isEmpty():
                 break
-            frontier = _spread(folders, "object_path")
+            frontier = _spread(unexplored, "object_path")
         updated = "CAST(timestamp_micros(nanos DIV 1000) AS timestamp_ntz) AS updated_ts"
         return stack_rows(*levels).where("NOT is_folder").selectExpr("object_path", "size_bytes", updated)
 
@@ -141,22 +140,50 @@ class FolderStore(ObjectStore):
         return _spread(wanted, "object_path", "start").mapInArrow(read_ranges, schema)
 
 
-def _entries_of(root: str, folders: Iterator[str]) -> Batches:
-    """What is directly in each folder. Only the root has to be there; others may have gone meanwhile."""
+def _explore(root: str, frontier: Batches) -> Batches:
+    """The entries of each folder, and what stands behind each name that is not known to be one."""
     file_system, base = locate(root)
-    for folder in folders:
-        listed = file_system.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=bool(folder)))
-        listed = [entry for entry in listed if entry.type in (FileType.File, FileType.Directory)]
+    for batch in frontier:
+        names = batch["object_path"].filter(batch["is_folder"].is_null()).to_pylist()
+        yield _examined(file_system, base, names)
+        for path in batch["object_path"].filter(batch["is_folder"]).to_pylist():
+            try:
+                yield from _entries_of(file_system, base, path and f"{path}/")
+            except FileNotFoundError:
+                # Only the root has to be there. Other folders may have gone since they were seen.
+                if not path:
+                    raise
+
+
+def _entries_of(file_system: FileSystem, base: str, folder: str) -> Batches:
+    """A store sends sizes and times with its listing, but a mount must be asked for each entry.
+
+    So there the names are streamed, and all but the first batch of them are left for other tasks.
+    """
+    if not isinstance(file_system, LocalFileSystem):
+        listed = file_system.get_file_info(FileSelector(f"{base}/{folder}"))
         for first in range(0, len(listed), _ENTRIES_PER_BATCH):
             entries = listed[first : first + _ENTRIES_PER_BATCH]
-            yield pa.record_batch(
-                {
-                    "object_path": [folder + entry.base_name for entry in entries],
-                    "is_folder": [not entry.is_file for entry in entries],
-                    "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
-                    "nanos": pa.array([entry.mtime_ns for entry in entries], pa.int64()),
-                }
-            )
+            yield _described([folder + entry.base_name for entry in entries], entries)
+        return
+    with os.scandir(f"{base}/{folder}") as entries:
+        paths = (folder + entry.name for entry in entries)
+        yield _examined(file_system, base, list(islice(paths, _ENTRIES_PER_BATCH)))
+        while rest := [{"object_path": path} for path in islice(paths, _ENTRIES_PER_BATCH)]:
+            yield pa.RecordBatch.from_pylist(rest, _ENTRIES)
+
+
+def _examined(file_system: FileSystem, base: str, paths: list[str]) -> pa.RecordBatch:
+    return _described(paths, file_system.get_file_info([f"{base}/{path}" for path in paths]))
+
+
+def _described(paths: list[str], entries: list[FileInfo]) -> pa.RecordBatch:
+    rows = [
+        dict(zip(_ENTRIES.names, (path, not entry.is_file, entry.size, entry.mtime_ns)))
+        for path, entry in zip(paths, entries)
+        if entry.type in (FileType.File, FileType.Directory)
+    ]
+    return pa.RecordBatch.from_pylist(rows, _ENTRIES)
 
 
 def _between_cuts(*further: str) -> str:

@@ -6,9 +6,13 @@ import json
 import os
 import random
 
+import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+from pyspark.sql import functions as F
 
 from fieldtally.plans.common import month_to_date
+from fieldtally.sources import object_store
 from fieldtally.sources.json_pieces import ESCAPED, IN_STRING, OUTSIDE, object_pieces, summarize
 from fieldtally.sources.object_store import FolderStore, TableStore
 from fieldtally.sources.roster_documents import RosterDocuments, parse_documents
@@ -50,6 +54,36 @@ def test_a_hundred_thousand_files_are_listed_without_passing_through_the_driver(
         FolderStore(spark, str(tmp_path / "nowhere")).listing.count()
 
 
+def test_tasks_share_one_very_large_folder(spark, tmp_path):
+    (tmp_path / "0.json").write_text("{}")
+    (tmp_path / "broken link").symlink_to(tmp_path / "nowhere")
+    for number in range(1, 40_000):
+        name = tmp_path / f"{number}.json"
+        if number % 1000 == 0:
+            name.mkdir()
+            name /= "inside.json"
+        os.link(tmp_path / "0.json", name)
+    listing = FolderStore(spark, str(tmp_path)).listing
+    totals = ("count(DISTINCT object_path)", "count_if(object_path LIKE '%/inside.json')", "sum(size_bytes)")
+    assert values(listing.selectExpr(*totals)) == [(40_000, 39, 80_000)]
+    assert max(values(listing.select(F.input_file_name()).groupBy(1).count(), "count")) < (12_000,)
+
+
+def test_a_store_that_is_no_mount_lists_the_same_entries(tmp_path, monkeypatch):
+    (tmp_path / "a" / "b").mkdir(parents=True)
+    for name in ("a/.hidden", "a/é %20.json", "top"):
+        (tmp_path / name).write_text(name)
+    frontier = pa.record_batch({"object_path": ["", "a", "gone"], "is_folder": [True] * 3})
+
+    def entries() -> pa.Table:
+        return pa.Table.from_batches(object_store._explore(f"file:{tmp_path}", iter([frontier])))
+
+    on_mount, store = entries(), SubTreeFileSystem(str(tmp_path.parent), LocalFileSystem())
+    monkeypatch.setattr(object_store, "locate", lambda root: (store, tmp_path.name))
+    assert len(on_mount) == 5
+    assert_same_rows(entries(), on_mount)
+
+
 def test_a_file_that_changes_after_the_listing_has_no_body(spark, tmp_path):
     for name in ("stays", "grows"):
         (tmp_path / name).write_text("{}")
