@@ -6,11 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtally.analytics import doctors, execution, prescriptions, sketches
+from fieldtally.analytics import doctors, execution, prescriptions, sketches, staffing
+from fieldtally.operators.activity import distinct_camps
+from fieldtally.operators.tenants import scope_to_tenants
 from fieldtally.period import Period
 from fieldtally.plans.common import AS_OF, history_period, month_to_date, read_table
 from fieldtally.policy import PER_REP
 from fieldtally.sinks.tables import StoredTable
+from fieldtally.sources.roster_timeline import RosterTimeline
 from fieldtally.workspace import materialize, new_folder
 
 
@@ -36,6 +39,21 @@ def monthly_quota_streaks(spark: SparkSession, folder: str, as_of: date = AS_OF)
     return execution.quota_streaks(data.org_chart, tests, months, PER_REP.quota)
 
 
+def employee_turnover(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """From all roster uploads: each month's joiners, leavers and changes of role or managers."""
+    data, months = month_to_date(spark, folder, as_of), history_period(as_of)
+    timeline = RosterTimeline(data.tenants, data.inputs.roster_versions(), months.last_day)
+    return staffing.monthly_turnover(timeline.stints(), months)
+
+
+def prorated_execution(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Each unit's monthly execution when camps and quota follow people through their transfers by day."""
+    data, months = month_to_date(spark, folder, as_of), history_period(as_of)
+    timeline = RosterTimeline(data.registered_tenants, data.inputs.roster_versions(), months.last_day)
+    tests = scope_to_tenants(data.inputs.read("user_tests", months), data.registered_tenants)
+    return staffing.prorated_execution(timeline.stints(), distinct_camps(tests, months), months)
+
+
 def rep_leaderboard(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The top three reps of every region."""
     data = month_to_date(spark, folder, as_of)

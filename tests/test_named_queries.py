@@ -56,6 +56,8 @@ def test_on_messy_inputs(runs, messy, name):
         "roster_history_credit",
         "month_close_restatement",
         "manager_vacancy_spells",
+        "employee_turnover",
+        "prorated_execution",
     ],
 )
 def test_on_realistic_inputs(spark, sample, name):
@@ -72,6 +74,7 @@ def test_on_realistic_inputs(spark, sample, name):
         "doctor_metrics_bucketed",
         "month_close_restatement",
         "roster_history_credit",
+        "prorated_execution",
         "activity_extract",
         "latest_test_upsert",
         "employee_doctor_wide_export",

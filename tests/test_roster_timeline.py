@@ -1,12 +1,15 @@
-"""Rosters of past days: vacancy spells and month-end waterfalls, worked out by hand."""
+"""Rosters of past days: vacancy spells, month-end waterfalls, turnover and quotas, worked out by hand."""
 
 from __future__ import annotations
 
 from datetime import date, datetime
 
+import pytest
+
 from fieldtally import Inputs
 from fieldtally.jobs.history import MonthEndHistory
 from fieldtally.plans.hierarchy import manager_vacancy_spells
+from fieldtally.plans.insights import employee_turnover, prorated_execution
 from tests.support import document, person, tenant, upload, values, write_inputs
 
 
@@ -63,3 +66,52 @@ def test_each_month_has_the_roster_of_its_end_and_is_replaced_alone(spark, tmp_p
     reps = history.waterfalls.read().where("designation = 'mr'")
     assert values(reps, "report_month", "abm_name", "total_camps") == [(may, "Old", 2), (june, "New", 1)]
     assert values(history.ignored.read()) == [("t", "t.json", datetime(2025, 5, 31, 23))]
+
+
+def test_movements_lead_from_each_months_opening_staff_to_its_closing_staff(spark, tmp_path):
+    one, two, three = (person(emp_id, "M", "MR", "A") for emp_id in "123")
+    promoted, moved = {**one, "mr_designation": "ABM"}, {**two, "abm_name": "B"}
+    uploads = [
+        version("t.json", (1, 5), [one, two]),
+        version("t.json", (1, 9), [one]),
+        version("t.json", (4, 16), [one, two, three]),
+        version("t.json", (4, 20), None),
+        version("t.json", (5, 1), [one, two]),
+        version("t.json", (6, 16), [promoted, moved]),
+        version("t.json", (7, 1), []),
+    ]
+    rows = values(employee_turnover(spark, write_inputs(tmp_path, roster_uploads=uploads)).drop("tenant_id"))
+    assert [(month.month, *rest) for month, *rest in rows] == [
+        (3, "mr", 1, 0, 0, 0, 0, 0, 1, 0, 1.0, 0.0),
+        (4, "mr", 1, 1, 1, 0, 0, 0, 3, 0, 2.0, 0.0),
+        (5, "mr", 3, 0, 0, 0, 1, 0, 2, 0, 2.0, 50.0),
+        (6, "abm", 0, 0, 0, 1, 0, 0, 1, 0, 0.5, 0.0),
+        (6, "mr", 2, 0, 0, 0, 0, 1, 1, 1, 1.5, 0.0),
+    ]
+
+
+@pytest.mark.parametrize(
+    "policy, of_a, of_b", [("per_rep", (6.0, 17), (2.0, 100)), ("per_area", (2.0, 50), (1.0, 200))]
+)
+def test_camps_and_quota_follow_a_rep_to_another_team(spark, tmp_path, policy, of_a, of_b):
+    mover, stayer = person("e", "M", "MR", "A", "R", "S"), person("f", "N", "MR", "A", "R", "S")
+    boss = person("b", "A", "ABM", "A", "R", "S")
+    folder = write_inputs(
+        tmp_path,
+        tenant_config=[tenant("t", policy=policy)],
+        roster_uploads=[version("t.json", (6, 1), [mover, stayer, boss])],
+        roster_files=[version("t.json", (6, 16, 23), [{**mover, "abm_name": "B"}, stayer, boss])],
+        user_tests=[
+            *(upload("1", day) for day in (15, 15, 16, 30)),
+            *(upload("2", emp_id=emp_id) for emp_id in ("b", "stranger", None)),
+        ],
+    )
+    rows = values(prorated_execution(spark, folder).drop("tenant_id", "report_month"))
+    together = (of_a[0] + of_b[0], round(300 / (of_a[0] + of_b[0])))
+    assert rows == [
+        ("region", "S", "R", None, 60, 1, 3, *together),
+        ("team", "S", "R", "A", 45, 1, 1, *of_a),
+        ("team", "S", "R", "B", 15, 0, 2, *of_b),
+        ("tenant", None, None, None, 60, 3, 3, *together),
+        ("zone", "S", None, None, 60, 1, 3, *together),
+    ]
