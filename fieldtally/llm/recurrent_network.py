@@ -20,6 +20,8 @@ END = 0
 
 _SCORING_LANES = 512
 _SCORED_AT_ONCE = 1 << 14
+# Up to this size of a logit, its exponential and sums of such are safe in single precision.
+_SAFE_LOGIT = 64
 # The decay of the first and second moments in the Adam optimiser, and its guard against division by zero.
 _MOMENTUM, _MEMORY, _EPSILON = 0.9, 0.99, 1e-6
 
@@ -90,7 +92,7 @@ class RecurrentNetwork:
         even_cuts = np.linspace(0, len(symbols), _SCORING_LANES + 1)
         cuts = np.unique(text_starts[np.searchsorted(text_starts, even_cuts)])
         at, ends = cuts[:-1], cuts[1:]
-        state = self.blank_state(len(at))
+        state, layers = self.blank_state(len(at)), _for_lookups(layers)
         while len(at):
             n_steps = min(_SCORED_AT_ONCE // len(at), int(np.median(ends - at)))
             places = (at + np.arange(n_steps)[:, None]) % len(symbols)
@@ -111,7 +113,7 @@ class RecurrentNetwork:
         The gradient is truncated, in that it does not reach back through the given ``state``.
         """
         gradient = np.zeros_like(self.weights)
-        layers, slopes, tape = self._layers(self.weights), self._layers(gradient), []
+        layers, slopes, tape = _for_lookups(self._layers(self.weights)), self._layers(gradient), []
         for symbols in inputs:
             tape.append(_advance(layers, symbols, state))
             state = tape[-1].after
@@ -147,24 +149,47 @@ class RecurrentNetwork:
         back[order] = np.arange(len(order))
         features = np.ones((self.width + 1, len(order)), self.weights.dtype)
         np.hstack(states).take(order, axis=1, out=features[:-1], mode="clip")
-        found, pulls = np.empty_like(features[0]), np.empty_like(features)
+        found, pulls = np.empty_like(features[0]), np.empty_like(features[:-1])
+        # No feature lies beyond -1 or 1, so a row of weights bounds its logit.
+        may_overflow = np.abs(np.vstack([layers.to_class, layers.to_symbol])).sum(axis=1).max() > _SAFE_LOGIT
 
         blocks = pairwise(np.searchsorted(targets, self.class_bounds).tolist())
         for number, (block, members) in enumerate(zip(blocks, pairwise(self.class_bounds.tolist()))):
             if block[0] == block[1]:
                 continue
             block, members = slice(*block), slice(*members)
-            own, to_member = features[:, block], layers.to_symbol[members]
+            own = features[:, block]
             wanted = (targets[block] - members.start, np.arange(own.shape[1]))
-            classes, symbols = layers.to_class @ own, to_member @ own
-            found[block] = _softmax(classes, number) + _softmax(symbols, wanted)
+            of_class = _Softmax(layers.to_class, own, number, may_overflow)
+            in_class = _Softmax(layers.to_symbol[members], own, wanted, may_overflow)
+            found[block] = of_class.found + in_class.found
             if slopes:
-                classes[number] -= 1
-                symbols[wanted] -= 1
-                slopes.to_class[:] += classes @ own.T
-                slopes.to_symbol[members] = symbols @ own.T
-                np.add(layers.to_class.T @ classes, to_member.T @ symbols, out=pulls[:, block])
-        return found[back], pulls[:-1].take(back, axis=1, mode="clip") if slopes else None
+                pulls[:, block] = of_class.pull(slopes.to_class) + in_class.pull(slopes.to_symbol[members])
+        return found[back], pulls.take(back, axis=1, mode="clip") if slopes else None
+
+
+class _Softmax:
+    """One output layer on a block of features. ``found`` are the log-probabilities of the wanted rows.
+
+    The exponentials are never normalised: dividing the few features by their sums is far less work.
+    """
+
+    def __init__(self, layer: np.ndarray, features: np.ndarray, wanted: int | tuple, may_overflow: bool):
+        self._layer, self._features, self._wanted = layer, features, wanted
+        logits = layer @ features
+        if may_overflow:
+            logits -= logits.max(axis=0)
+        self.found = logits[wanted].copy()
+        self._odds = np.exp(logits, out=logits)
+        self._totals = np.ones(len(layer), layer.dtype) @ self._odds
+        self.found -= np.log(self._totals)
+
+    def pull(self, slope: np.ndarray) -> np.ndarray:
+        """Add the layer's gradient to ``slope``, and return the loss's pull on the states. Works once."""
+        errors, shares = self._odds, 1 / self._totals
+        errors[self._wanted] -= self._totals
+        slope += errors @ (self._features * shares).T
+        return self._layer[:, :-1].T @ errors * shares
 
 
 class Learner:
@@ -209,10 +234,15 @@ def _shapes(class_bounds: np.ndarray, width: int) -> list[tuple[int, int]]:
     return [(width, n_symbols), to_gates, to_gates, (n_classes, width + 1), (n_symbols, width + 1)]
 
 
+def _for_lookups(layers: _Layers) -> _Layers:
+    """With a copy of the embeddings in which each symbol's numbers lie together in memory."""
+    return layers._replace(embedding=np.asfortranarray(layers.embedding))
+
+
 def _advance(layers: _Layers, symbols: np.ndarray, state: np.ndarray) -> _Step:
     """One step of every lane. After an `END` the state starts from zero."""
     goes_on = (symbols != END).astype(state.dtype)
-    embedded, before = layers.embedding.take(symbols, axis=1, mode="clip"), state * goes_on
+    embedded, before = layers.embedding.T.take(symbols, axis=0, mode="clip").T, state * goes_on
     gates = (layers.from_input @ embedded).reshape(3, *state.shape)
     from_state = (layers.from_state @ before).reshape(gates.shape)
     # The logistic function of 2x is (tanh(x) + 1) / 2, which cannot overflow.
@@ -251,12 +281,3 @@ def _retreat(
     kept += layers.from_state.T @ stacked
     kept *= step.goes_on
     return kept, on_embedding
-
-
-def _softmax(logits: np.ndarray, wanted: int | tuple) -> np.ndarray:
-    """Turn each column into probabilities in place, and return the logarithms of the wanted ones."""
-    logits -= logits.max(axis=0)
-    found = logits[wanted].copy()
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    logits *= 1 / totals
-    return found - np.log(totals)

@@ -108,6 +108,18 @@ def test_the_next_symbols_probabilities_add_up_to_one(network):
     assert np.exp(network.log_probabilities(texts.ravel())[3::5]).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("offset", [-500, -55, 55, 500])
+def test_an_offset_of_all_logits_changes_nothing_in_single_precision(network, offset):
+    moved = replace(network, weights=network.weights.astype(np.float32))
+    for layer in moved._layers(moved.weights)[-2:]:
+        layer[:, -1] += offset
+    symbols = np.array([3, 7, 1, 10, 10, 2, END])
+    np.testing.assert_allclose(moved.log_probabilities(symbols), one_by_one(network, symbols), atol=1e-3)
+    window = symbols[:-1, None], symbols[1:, None]
+    gradients = (one.backpropagate(*window, one.blank_state(1))[1] for one in (moved, network))
+    np.testing.assert_allclose(*gradients, atol=1e-3)
+
+
 def test_it_learns_to_close_a_bracket_that_was_opened_several_symbols_before():
     random = np.random.default_rng(3)
     kinds, fillers = random.integers(0, 2, 9000), random.integers(5, 9, (9000, 4))
