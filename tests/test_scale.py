@@ -7,7 +7,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from fieldtally import PER_AREA, FieldData, Inputs, Period, Source
+from fieldtally import AREA_WORKER, PER_AREA, PER_REP, FieldData, Inputs, Period, Source
+from fieldtally.jobs import history
 from fieldtally.operators.grouping import MAX_ROWS_PER_KEY_SETTING, first_rows, per_tenant
 from fieldtally.operators.joins import lookup
 from fieldtally.operators.tenants import registered_tenants, scope_to_tenants
@@ -67,6 +68,23 @@ def test_an_oversized_tenant_is_numbered_by_many_tasks(spark, skewed):
     assert max(task["count"] for task in tasks) < 10_000 / 3
 
 
+def test_more_small_tenants_make_more_tasks_and_not_larger_ones(spark):
+    rows = spark.range(800_000).selectExpr("string(id % 4000) AS tenant_id", "id")
+    numbered = per_tenant(rows, lambda some, groups: groups.number(some, ["tenant_id"], ["id"], "place"))
+    tasks = numbered.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(task["count"] for task in tasks) == 800_000
+    assert max(task["count"] for task in tasks) < 130_000
+
+
+def test_no_task_builds_monthly_waterfalls_under_two_policies(spark, messy):
+    data = FieldData(Inputs.from_folder(spark, messy), Period.month_to_date(AS_OF))
+    employees = data.employees.selectExpr("*", "DATE '2025-06-01' AS report_month")
+    rows = history.monthly_waterfalls(data, employees, [PER_REP, AREA_WORKER])
+    pairs = set(rows.selectExpr("spark_partition_id() AS task", "policy").collect())
+    assert {pair.policy for pair in pairs} == {PER_REP.name, AREA_WORKER.name}
+    assert len({pair.task for pair in pairs}) == len(pairs)
+
+
 def test_a_lookup_lets_spark_split_a_hot_key(spark, skewed, plan_of):
     with changed_settings(spark, SPLIT_SMALL_PARTITIONS):
         joined = lookup(skewed, skewed.groupBy("tenant_id").count(), ["tenant_id"])
