@@ -18,7 +18,7 @@ FOLDED_SCHEMA = {
     "total_camps": "bigint",
     "doctors": f"array<struct<{ddl(SLOT_SCHEMA)}>>",
 }
-_STORED_SLOTS = f"array<struct<{ddl({SLOT_FIELDS[name]: kind for name, kind in SLOT_SCHEMA.items()})}>>"
+STORED_SLOTS = f"array<struct<{ddl({SLOT_FIELDS[name]: kind for name, kind in SLOT_SCHEMA.items()})}>>"
 
 
 def write_flat_report(
@@ -28,7 +28,7 @@ def write_flat_report(
 
     ``further`` columns follow the slots. A large report is several files, each with the whole header.
     """
-    columns = (*OWN_COLUMNS, "extra", "total_camps", F.col("doctors").cast(_STORED_SLOTS), *further)
+    columns = (*OWN_COLUMNS, "extra", "total_camps", F.col("doctors").cast(STORED_SLOTS), *further)
     shaped, options = ("titles", "slot_count", *columns), {"width": FLAT_COLUMN_COUNT, "tally": tally}
     return write_tenant_files(rows, root, file_format, shaped, "roster_order", **options)
 
@@ -38,6 +38,6 @@ def fold_flat_report(files: DataFrame, file_format: str, **further: str) -> Data
 
     So reports of any widths are read as one table. A filter on another column still skips files.
     """
-    rows = rows_in_file("content", file_format, {**FOLDED_SCHEMA, "doctors": _STORED_SLOTS, **further})
+    rows = rows_in_file("content", file_format, {**FOLDED_SCHEMA, "doctors": STORED_SLOTS, **further})
     folded = files.select(*files.drop("content").columns, F.inline_outer(rows))
     return folded.withColumn("doctors", F.col("doctors").cast(FOLDED_SCHEMA["doctors"]))

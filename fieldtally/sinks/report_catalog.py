@@ -2,6 +2,7 @@
 
 The ledger says which folders are current, and the catalog follows it. The plan of a read has one scan
 for each file format, however many tenants and runs there are, and partition pruning picks the folders.
+But every partition passes through Spark's driver, so a read of many folders is left to `scan_reports`.
 """
 
 from __future__ import annotations
@@ -11,12 +12,18 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from fieldtally.operators.grouping import first_rows
 from fieldtally.operators.joins import stack_rows
 from fieldtally.sinks.catalog import FolderTable
 from fieldtally.sinks.flat_report import fold_flat_report
-from fieldtally.sinks.report_layout import FLAT_TABLE, LAYOUTS, published_schema, table_folders
+from fieldtally.sinks.report_layout import FLAT_TABLE, LAYOUTS, leaf_folders, published_schema, table_folders
+from fieldtally.sinks.report_scan import scan_reports
 from fieldtally.sinks.tables import empty_table
 
+# A read of more folders than this does not enter them in the catalog.
+MAX_CATALOG_FOLDERS_SETTING = "spark.fieldtally.maxCatalogFolders"
+DEFAULT_MAX_CATALOG_FOLDERS = 500
+
 _FROM_LEDGER = {"policy": "string", "as_of": "date"}
 # With these options CSV keeps line breaks, and tells null from the empty string.
 _READ_OPTIONS = {"csv": {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\0"}}
@@ -31,6 +38,13 @@ def read_current(
 
     Only their folders are entered in the catalog, so reading a few tenants of a large store is cheap.
     """
+    spark, schema = published.sparkSession, {**published_schema(table), **_FROM_LEDGER}
+    is_wanted = F.lit(True) if tenant_ids is None else F.col("tenant_id").isin(list(tenant_ids))
+    current = first_rows(published.where(is_wanted), ["tenant_id"], ["run DESC"])
+    folders, cells = _extent(current, table)
+    if folders > int(spark.conf.get(MAX_CATALOG_FOLDERS_SETTING, str(DEFAULT_MAX_CATALOG_FOLDERS))):
+        return scan_reports(current, root, table, cells).select(*schema)
+
     # Only CSV finds its columns by position, and so needs a catalog table for each policy.
     entries = published.withColumn("columns_of", F.expr("IF(file_format = 'csv', policy, '')"))
     kinds = (
@@ -42,12 +56,17 @@ def read_current(
         )
         .collect()
     )
-    is_wanted, mark = F.lit(True), max((kind.last_run for kind in kinds), default=None)
-    if tenant_ids is not None:
-        is_wanted, mark = F.col("tenant_id").isin(list(tenant_ids)), None
-    schema = {**published_schema(table), **_FROM_LEDGER}
+    mark = max((kind.last_run for kind in kinds), default=None) if tenant_ids is None else None
     parts = (_read_kind(entries.where(is_wanted), root, table, kind, mark) for kind in kinds)
-    return stack_rows(empty_table(published.sparkSession, schema), *parts).where(is_wanted).select(*schema)
+    return stack_rows(empty_table(spark, schema), *parts).where(is_wanted).select(*schema)
+
+
+def _extent(entries: DataFrame, table: str) -> Row:
+    """How many folders and how many cells the table has in these reports."""
+    folders = "sections" if LAYOUTS[table].subfolders else "1"
+    tables = table_folders(entries, "").where(F.col("table_name") == table)
+    totals = (f"coalesce(sum({size}), 0)" for size in (folders, "row_count * column_count"))
+    return tables.selectExpr(*totals).first()
 
 
 def _read_kind(entries: DataFrame, root: str, table: str, kind: Row, mark: str | None) -> DataFrame:
@@ -64,10 +83,7 @@ def _read_kind(entries: DataFrame, root: str, table: str, kind: Row, mark: str |
     def changes_since(run: str) -> tuple[DataFrame, DataFrame]:
         followed = entries.selectExpr("*", "lead(run) OVER (PARTITION BY tenant_id ORDER BY run) AS next_run")
         is_kind = (F.col("file_format") == kind.file_format) & (F.col("columns_of") == kind.columns_of)
-        folders = table_folders(followed.where(is_kind), root).where(F.col("table_name") == table)
-        if "section_no" in keys:
-            numbered = folders.withColumn("section_no", F.expr("explode(sequence(1, sections))"))
-            folders = numbered.withColumn("folder", F.expr("folder || '/section_no=' || section_no"))
+        folders = leaf_folders(followed.where(is_kind), root, table)
         is_new = F.isnull("next_run") & (F.col("run") > run)
         return folders.where(F.col("next_run") > run), folders.where(is_new)
 

@@ -74,3 +74,12 @@ def table_folders(entries: DataFrame, root: str) -> DataFrame:
     folder = F.concat_ws("/", F.lit(f"{root}/runs"), *map(F.expr, steps))
     is_written = "row_count > 0 AND map_contains_key(writes, table_name)"
     return entries.selectExpr("*", each).where(is_written).withColumn("folder", folder)
+
+
+def leaf_folders(entries: DataFrame, root: str, table: str) -> DataFrame:
+    """The `table_folders` of one table, down to those that hold its files."""
+    folders = table_folders(entries, root).where(F.col("table_name") == table)
+    if "section_no" not in LAYOUTS[table].subfolders:
+        return folders
+    numbered = folders.withColumn("section_no", F.expr("explode(sequence(1, sections))"))
+    return numbered.withColumn("folder", F.expr("folder || '/section_no=' || section_no"))

@@ -128,8 +128,8 @@ class ReportStore:
 
         Any filter on ``tenant_id``, ``section_no``, ``policy`` or ``as_of`` opens only the matching
         folders. Columns that a policy lacks are null. The flat report comes folded, because its
-        columns differ by tenant. Like any catalog table, the result is not a snapshot: once a later
-        run has been read in this catalog, it shows that run.
+        columns differ by tenant. A small result is a catalog table, and so no snapshot: once a later
+        run has been read in this catalog, it shows that run. Many folders are read by tasks instead.
         """
         return read_current(self._published(), self.root, table, tenant_ids)
 

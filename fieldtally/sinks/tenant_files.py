@@ -15,12 +15,16 @@ from fieldtally.sinks.row_tally import RowTally
 from fieldtally.sinks.wide_tables import write_wide_tables
 from fieldtally.workspace import shuffle_partitions
 
-# How Spark spells a value in the name of a partition's folder.
-TENANT_FOLDER = r"""
-    'tenant_id=' || IF(tenant_id = '', '__HIVE_DEFAULT_PARTITION__', array_join(transform(
-        split(tenant_id, ''),
-        one -> IF(one RLIKE r'[\x01-\x1f"#%\x27*/:=?\\\x7f{\[\]^]', format_string('%%%02X', ascii(one)), one)
-    ), ''))
+_ESCAPED = r"""r'[\x01-\x1f"#%\x27*/:=?\\\x7f{\[\]^]'"""
+# How Spark spells a value in the name of a partition's folder. Few ids need to be taken apart for it.
+TENANT_FOLDER = f"""
+    'tenant_id=' || CASE
+        WHEN tenant_id = '' THEN '__HIVE_DEFAULT_PARTITION__'
+        WHEN tenant_id NOT RLIKE {_ESCAPED} THEN tenant_id
+        ELSE array_join(transform(
+            split(tenant_id, ''), one -> IF(one RLIKE {_ESCAPED}, format_string('%%%02X', ascii(one)), one)
+        ), '')
+    END
 """
 # A file has about this many cells at most, which bounds what a task holds however wide or long a table is.
 CELLS_PER_FILE = 1 << 23

@@ -180,14 +180,15 @@ def write_table(table: pa.Table, stream: pa.NativeFile, file_format: str) -> Non
 
 
 def read_table(content: pa.Buffer, file_format: str) -> pa.Table:
-    """What `write_table` wrote. The formats without types give text throughout."""
+    """What `write_table` wrote. The formats without types give text, but for JSON's true and false."""
     if file_format == "orc" and content[:3] == b"ORC":
         return orc.ORCFile(pa.BufferReader(content)).read()
     if file_format in ("parquet", "orc"):
         return parquet.ParquetFile(content).read(use_threads=False)
     if file_format == "json":
         rows = [json.loads(line, parse_int=str) for line in content.to_pybytes().splitlines()]
-        return pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(rows[0], pa.string())))
+        flags = {name: pa.bool_() for row in rows for name, value in row.items() if isinstance(value, bool)}
+        return pa.Table.from_pylist(rows, pa.schema(dict.fromkeys(rows[0], pa.string()) | flags))
     layout = csv.ReadOptions(block_size=len(content) + 1), csv.ParseOptions(newlines_in_values=True)
     as_text = csv.ConvertOptions(
         column_types=dict.fromkeys(csv.open_csv(content, *layout).schema.names, pa.string()),

@@ -16,6 +16,8 @@ from fieldtally import PER_REP, POLICIES, FieldData, Inputs, Period, ReportStore
 from fieldtally.jobs.handouts import publish_sections
 from fieldtally.jobs.report_run import prepare_run, run_reports_in_waves
 from fieldtally.plans import publishing
+from fieldtally.session import changed_settings
+from fieldtally.sinks.report_catalog import MAX_CATALOG_FOLDERS_SETTING
 from fieldtally.sinks.report_layout import REPORT_TABLES, published_schema
 from fieldtally.sinks.row_tally import CountMismatch
 from fieldtally.sinks.tables import StoredTable
@@ -125,6 +127,31 @@ def test_every_file_format_keeps_awkward_text_and_sizes_are_logged(spark, tmp_pa
     assert "per_rep, waterfall: 8 rows, 13 columns" in caplog.text
 
 
+def test_many_folders_are_read_by_tasks_without_the_catalog(spark, tmp_path):
+    odd_id = "a/b: ${c},[*]%20 é\\'"
+    team = [*TEAM, person("4", "R/1", "RBM", "", "R/1", "S")]
+    inputs = small_inputs(spark, tmp_path / "in", **dict.fromkeys(["", odd_id, "spoilt", "sound"], team))
+    run = prepare_run(inputs, Period.month_to_date(AS_OF))
+    report = run.report()
+    in_tasks = {MAX_CATALOG_FOLDERS_SETTING: "1"}
+    checked = {"csv": ["sections"], "json": ["sections"], "orc": ["waterfall"], "parquet": REPORT_TABLES}
+    for file_format, tables in checked.items():
+        store = ReportStore(spark, str(tmp_path / "out put"), file_format)
+        store.publish(report, run.tenants, AS_OF)
+        declared = spark.sql("SHOW TABLES").count()
+        with changed_settings(spark, in_tasks):
+            scanned = {table: store.read(table) for table in tables}
+        assert spark.sql("SHOW TABLES").count() == declared
+        for table, rows in scanned.items():
+            listed = store.read(table)
+            assert rows.dtypes == listed.dtypes
+            assert_same_rows(rows, listed)
+
+    for path in Path(store.root).glob("runs/*/sections/*/tenant_id=spoilt/*/*.parquet"):
+        path.write_text("spoilt on purpose, to show that a filter does not open it")
+    assert scanned["sections"].where("tenant_id = 'sound'").agg(F.sum("row_order")).first()[0] > 0
+
+
 def test_a_rerun_replaces_whole_reports_and_spares_the_others(spark, tmp_path):
     output, early = str(tmp_path / "out"), date(2025, 6, 10)
     first = small_inputs(spark, tmp_path / "1", shrinks=TEAM, empties=TEAM, breaks=TEAM, absent=TEAM)
