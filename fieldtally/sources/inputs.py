@@ -136,7 +136,10 @@ class Inputs:
         Without a day all rows count, so an object that has left the store still has its last upload.
         """
         uploaded = self.roster_versions().where(arrived_between("updated_ts", None, day))
-        latest = first_rows(uploaded, ["object_path"], ["updated_ts DESC", "is_current DESC"])
+        upload, newest = ("object_path", "updated_ts", "is_current"), ["updated_ts DESC", "is_current DESC"]
+        # Chosen without the bodies, so that those of replaced uploads need not be sorted.
+        chosen = materialize_as_table(first_rows(uploaded.select(*upload), ["object_path"], newest))
+        latest = first_rows(lookup(uploaded, chosen, upload, "left_semi"), ["object_path"], newest)
         then = materialize_as_table(latest.drop("is_current"))
         return self.arrived_between(None, day).with_tables(roster_files=then)
 

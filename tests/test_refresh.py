@@ -9,6 +9,7 @@ import pytest
 
 from fieldtally import FieldData, Inputs, Period, run_reports
 from fieldtally.jobs.refresh import ReportRefresh, fingerprints
+from fieldtally.operators.grouping import first_rows
 from fieldtally.sinks.report_layout import REPORT_TABLES
 from fieldtally.workspace import run_concurrently
 from tests.support import (
@@ -94,3 +95,18 @@ def test_the_period_and_the_file_format_are_settings_too(spark, tmp_path):
         for day, file_format in runs
     ]
     assert len({parts.pop("settings") for parts in found}) == 3 and found[0] == found[1] == found[2]
+
+
+def test_the_bodies_of_replaced_uploads_are_not_sorted(spark, tmp_path, monkeypatch):
+    uploads = [stored_object(path, f"{path}{day}", day) for path in "ab" for day in range(1, 9)]
+    folder = write_inputs(tmp_path, roster_uploads=uploads, roster_files=[stored_object("a", "shown", 5)])
+    sorted_bodies = []
+
+    def watched(rows, *arguments):
+        if "body" in rows.columns:
+            sorted_bodies.extend(values(rows, "body"))
+        return first_rows(rows, *arguments)
+
+    monkeypatch.setattr("fieldtally.sources.inputs.first_rows", watched)
+    known = Inputs.from_folder(spark, folder).as_known_on(date(2025, 6, 6))
+    assert values(known.read("roster_files"), "body") == sorted_bodies == [("b5",), ("shown",)]
