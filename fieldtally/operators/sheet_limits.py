@@ -50,10 +50,11 @@ class SheetLimits:
             return started.selectExpr(*rows.columns, anchor)
 
         rows, is_section = materialize_as_table(rows), F.col("sheet_no") > OFF_ROLE
-        anchored = stack_rows(
-            rows.where(~is_section).withColumn("anchor", F.col("place")),
-            per_tenant(rows.where(is_section), place_sections),
-        )
+        if rows.where(is_section).groupBy("tenant_id").count().where(f"count > {self.volume_rows}").isEmpty():
+            sections = rows.where(is_section).withColumn("anchor", F.lit(1))
+        else:
+            sections = per_tenant(rows.where(is_section), place_sections)
+        anchored = stack_rows(rows.where(~is_section).withColumn("anchor", F.col("place")), sections)
         return anchored.selectExpr(*rows.columns, f"(anchor - 1) DIV {self.volume_rows} + 1 AS volume")
 
     def fit(self, lines: DataFrame) -> DataFrame:
@@ -69,8 +70,11 @@ class SheetLimits:
             rf"AND length(cell) + regexp_count(cell, r'[^\x00-\uffff]') > {self.characters}"
         )
         pointer = f"left(cell, {part}) || ' [{LONG_TEXTS}: ' || {_REFERENCE} || ']'"
-        shortened = F.expr(f"transform(cells, cell -> IF({too_long}, {pointer}, cell))")
-        texts = lines.selectExpr("workbook", f"explode(filter(cells, cell -> {too_long})) AS cell")
+        # Only a line that is too long as a whole is looked at cell by cell.
+        is_long = f"octet_length(concat_ws('', cells)) > {self.characters}"
+        shortened = F.expr(f"IF({is_long}, transform(cells, cell -> IF({too_long}, {pointer}, cell)), cells)")
+        long_cells = f"explode(filter(cells, cell -> {too_long})) AS cell"
+        texts = lines.where(is_long).selectExpr("workbook", long_cells)
         return stack_rows(self._in_bands(lines.withColumn("cells", shortened)), _long_texts(texts, part))
 
     def _in_bands(self, lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -40,7 +40,7 @@ def write_workbooks(lines: DataFrame, root: str) -> DataFrame:
 
     def write(batches: Batches) -> Batches:
         file_system, base = locate(root)
-        ordered = (line for batch in batches for line in batch.to_pylist())
+        ordered = (line for batch in batches for line in _lines(batch))
         for workbook, of_workbook in groupby(ordered, itemgetter("workbook")):
             tabs = []
             with whole_file(file_system, f"{base}/{workbook}") as stream:
@@ -59,11 +59,11 @@ def tally_workbooks(workbooks: DataFrame, root: str, summed: Collection[str]) ->
     root = qualified_path(workbooks.sparkSession, root)
 
     def tally_tab(rows: Iterator[Cells]) -> tuple[int, int]:
-        columns = [column for column, title in enumerate(next(rows)) if title in summed]
+        next(rows)
         count = total = 0
         for row in rows:
             count += 1
-            total += sum(row[column] or 0 for column in columns)
+            total += sum(filter(None, row))
         return count, total
 
     def tally(batches: Batches) -> Batches:
@@ -71,7 +71,7 @@ def tally_workbooks(workbooks: DataFrame, root: str, summed: Collection[str]) ->
         for workbook, tabs in (written.values() for batch in batches for written in batch.to_pylist()):
             sheets = {}
             with file_system.open_input_file(f"{base}/{workbook}") as stream:
-                for number, (_, name, rows) in zip(tabs, read_workbook(stream), strict=True):
+                for number, (_, name, rows) in zip(tabs, read_workbook(stream, summed), strict=True):
                     count, total = tally_tab(rows)
                     first = {"workbook": workbook, "sheet_no": number, "tab": name, "row_count": count}
                     sheets.setdefault(number, {**first, "total": 0})["total"] += total
@@ -79,3 +79,12 @@ def tally_workbooks(workbooks: DataFrame, root: str, summed: Collection[str]) ->
 
     spread = workbooks.repartition(shuffle_partitions(workbooks.sparkSession), "workbook")
     return spread.mapInArrow(tally, "workbook string, sheet_no long, tab string, row_count long, total long")
+
+
+def _lines(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The batch's rows. Their cells are converted all at once, which is many times faster than singly."""
+    cells = batch["cells"].values.to_numpy(zero_copy_only=False).tolist()
+    bounds = pairwise(batch["cells"].offsets.to_numpy().tolist())
+    for line, (start, end) in zip(batch.drop_columns("cells").to_pylist(), bounds):
+        line["cells"] = cells[start:end]
+        yield line

@@ -39,6 +39,17 @@ def test_any_text_survives_a_workbook_and_tabs_are_valid():
     assert sheets(stream) == dict.fromkeys(["a", "A~1", "_b_c_", "_", "🙂" * 15], rows)
 
 
+def test_chosen_columns_are_read_without_parsing_the_other_cells(monkeypatch):
+    # The text that looks like markup is made up for the test.
+    markup = "</row><c><v>9</v></c>"
+    rows = [["id", "a<b", "camps", "rest"], *([markup, f"_x{n}&", n, markup] for n in range(-1, 2000))]
+    stream, uneven = BytesIO(), [["x" * 200_000, "", None], ["short"]]
+    write_workbook(stream, [(1, "full", rows + uneven), (2, "bare", [["id"]])])
+    monkeypatch.setattr("xml.etree.ElementTree.iterparse", None)
+    chosen = {tab: list(found) for _, tab, found in read_workbook(stream, ["camps", "a<b"])}
+    assert chosen == {"full": [*(row[1:3] for row in rows), ["", None], [None, None]], "bare": [[]]}
+
+
 def test_the_catalogue_equals_its_statement(spark, messy):
     catalogue = report_handover(spark, messy)
     expected = stated(messy, "report_sheets", employees="document_employees")
