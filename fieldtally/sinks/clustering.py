@@ -21,7 +21,8 @@ _MOST_CONDITIONS = 64
 
 
 def in_bucket_order(rows: DataFrame, key: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    return rows.withColumn("_bucket", _bucket(key)).sortWithinPartitions(*within, "_bucket")
+    """Within a bucket a key's rows lie together, so they compress well in files and in later shuffles."""
+    return rows.withColumn("_bucket", _bucket(key)).sortWithinPartitions(*within, "_bucket", *key)
 
 
 def near(touched: DataFrame, key: Sequence[str]) -> Column:

@@ -208,6 +208,12 @@ class StoredTable(_ChangingTable):
     def read(self, around: DataFrame | None = None) -> DataFrame:
         return self._rows_of(self._live_writes(), self.schema, around)
 
+    def read_near(self, around: DataFrame) -> DataFrame:
+        """What `read` gives and some other rows, without a shuffle: for a caller that joins them anyway."""
+        stored = {**self.schema, **BUCKET_SCHEMA}
+        rows = self._rows_of(self._live_writes(), stored)
+        return rows.where(near(around, self.cluster_by)).select(*self.schema)
+
     def read_load(self, load: str) -> DataFrame:
         """The rows that one load appended."""
         return self._rows_of([write for write in self._writes() if write.load == load], self.schema)

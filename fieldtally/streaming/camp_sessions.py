@@ -72,10 +72,14 @@ class CampSessions(TableUpdater):
             *EMPLOYEE, "session_start AS start", "session_end AS end"
         )
         spans = _with_session(stack_rows(new_spans, old_spans))
-        touched = materialize_as_table(spans.where("is_touched"))
+        # Of the new spans, only the one that stands for its session is needed again.
+        needed = spans.where("is_touched AND (is_first OR hour_no IS NULL)")
+        touched = materialize_as_table(
+            needed.selectExpr(*_SESSION, "session_end", "is_first", "IF(hour_no IS NULL, start, NULL) AS was")
+        )
         self._sessions.merge(
-            self._with_tests(touched.select(*_SESSION, "session_end").distinct()),
-            deletes=touched.where("hour_no IS NULL").selectExpr(*EMPLOYEE, "start AS session_start"),
+            self._with_tests(touched.where("is_first").select(*_SESSION, "session_end")),
+            deletes=touched.where("was != session_start").selectExpr(*EMPLOYEE, "was AS session_start"),
             load=load,
         )
 
@@ -85,7 +89,7 @@ class CampSessions(TableUpdater):
             report_month("session_start"), report_month("session_end"), F.expr("INTERVAL 1 MONTH")
         )
         wanted = sessions.select(F.explode(months).alias("month")).agg(F.collect_set("month"))
-        readings = self._readings.read(sessions).where(F.col("report_month").isin(wanted.first()[0]))
+        readings = self._readings.read_near(sessions).where(F.col("report_month").isin(wanted.first()[0]))
         hours = sessions.withColumn(
             "hour_no", F.explode(F.sequence(_hour_no("session_start"), _hour_no("session_end")))
         )
@@ -101,7 +105,7 @@ def _hour_no(timestamp: str) -> Column:
 
 
 def _with_session(spans: DataFrame) -> DataFrame:
-    """Add the bounds of the session each span falls in, and whether that holds a new span."""
+    """Add the bounds of each span's session, whether the span opens it, and whether it holds a new span."""
     timeline = Window.partitionBy(*EMPLOYEE).orderBy("start")
     reach = F.max("end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("start") <= reach + F.expr(_MAX_PAUSE)
@@ -110,6 +114,7 @@ def _with_session(spans: DataFrame) -> DataFrame:
     return opened.withColumn("session_start", F.max("opens_at").over(timeline)).withColumns(
         {
             "session_end": F.max("end").over(session),
+            "is_first": F.isnotnull("opens_at"),
             "is_touched": F.count("hour_no").over(session) > 0,
         }
     )

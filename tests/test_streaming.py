@@ -124,6 +124,18 @@ def test_a_late_test_joins_two_sessions_across_a_month_end(spark, root, deliver,
     ]
 
 
+def test_readings_are_joined_once_and_a_late_test_moves_a_sessions_start(spark, root, deliver, capsys):
+    earlier, first, last = (datetime(2025, 6, 2, 10, minute) for minute in (5, 20, 40))
+    job = CampSessions(spark, root)
+    deliver(job, user_tests=[upload("1", camp_ts=first, emp_id=emp_id) for emp_id in "ab"])
+    late = [("1", first, "a"), ("2", last, "a"), ("2", earlier, "b")]
+    deliver(job, user_tests=[upload(test_id, camp_ts=at, emp_id=emp_id) for test_id, at, emp_id in late])
+    assert values(job.read().drop("tenant_id")) == [("a", first, last, 2), ("b", earlier, first, 2)]
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job._with_tests(job.read().drop("tests")).explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") == 1
+
+
 def test_the_board_falls_when_two_bookings_merge(spark, tmp_path, root, deliver, deliver_and_die):
     roster = [person("e", "M", "MR", "A"), person("a", "A", "ABM", "A"), person("b", None, "ABM", "B")]
     job = ManagerBoard(month_to_date(spark, write_inputs(tmp_path / "in", roster=roster)), root)
