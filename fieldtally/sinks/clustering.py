@@ -31,6 +31,9 @@ def near(touched: DataFrame, key: Sequence[str]) -> Column:
     if not buckets:
         return F.lit(False)
     widest_gaps = sorted(pairwise(buckets), key=lambda gap: gap[0] - gap[1])[: _MOST_CONDITIONS - 1]
+    if 2 * sum(after - before - 1 for before, after in widest_gaps) < buckets[-1] - buckets[0]:
+        # Testing every row against many ranges would cost more than skipping so little saves.
+        widest_gaps = []
     bounds = [buckets[0], *(end for gap in sorted(widest_gaps) for end in gap), buckets[-1]]
     ranges = zip(bounds[::2], bounds[1::2])
     return F.expr(" OR ".join(f"_bucket >= {first} AND _bucket <= {last}" for first, last in ranges))

@@ -7,60 +7,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldtally.functions.dates import camp_day
-from fieldtally.operators.activity import is_live, is_successful, valid_tests_by_day
-from fieldtally.operators.joins import stack_rows
-from fieldtally.schemas import count_columns
-from fieldtally.sinks.tables import KeyedTable
+from fieldtally.functions.measures import sums
+from fieldtally.operators.activity import is_live, is_successful
+from fieldtally.operators.grouping import dealt_out
+from fieldtally.schemas import count_columns, text_columns
+from fieldtally.sinks.tables import KeyedTable, StoredTable
 from fieldtally.streaming.queries import TableUpdater
 
-_DAY = ("tenant_id", "camp_day")
-# What is counted once a day, and the columns that tell one from another.
-_DISTINCT = {"tests": "test_id", "employees": "emp_id", "camps": "emp_id, doctor_id, o_id"}
-_SCHEMA = {
-    "tenant_id": "string",
-    "camp_day": "date",
-    **count_columns("uploads", "rejected", *_DISTINCT),
-}
+_DAY_SCHEMA = {"tenant_id": "string", "camp_day": "date"}
+_DAY = tuple(_DAY_SCHEMA)
+_IDS = ("test_id", "emp_id", "doctor_id", "o_id")
+_UPLOAD_SCHEMA = {**_DAY_SCHEMA, "is_accepted": "boolean", **text_columns(*_IDS)}
+_SCHEMA = {**_DAY_SCHEMA, **count_columns("uploads", "rejected", "tests", "employees", "camps")}
 
 
 class DailyActivity(TableUpdater):
     """The stored daily table.
 
-    State is keyed by the things counted and not by the day, so a busy tenant's day is spread over
-    all tasks and no set of ids has to fit in one value.
+    The uploads' ids are stored by tenant and day, and only the days that a batch touches are counted
+    again. That is a scan and a grouping, where a state store would look every id up on its own.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
+        self._uploads = StoredTable(spark, f"{root}/uploads", _UPLOAD_SCHEMA, cluster_by=_DAY)
         self._days = KeyedTable(spark, f"{root}/days", _SCHEMA, _DAY)
 
     def start(self, tests: DataFrame, interval: str | None = None) -> StreamingQuery:
-        things = ", ".join(f"'{kind}', array({columns})" for kind, columns in _DISTINCT.items())
-        first_seen = (
-            valid_tests_by_day(tests)
-            .selectExpr(*_DAY, f"stack({len(_DISTINCT)}, {things}) AS (kind, identity)")
-            .where("kind = 'camps' OR identity[0] IS NOT NULL")
-            .dropDuplicates()
-        )
-        outcome = F.when(is_successful() & is_live(), "accepted").otherwise("rejected")
-        uploads = tests.where("camp_ts IS NOT NULL").select(
-            "tenant_id", camp_day(), outcome.alias("kind")
-        )
-        days = (
-            stack_rows(uploads, first_seen.drop("identity"))
-            .groupBy(*_DAY)
-            .agg(
-                F.expr("count_if(kind IN ('accepted', 'rejected')) AS uploads"),
-                *(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in ("rejected", *_DISTINCT)),
-            )
-        )
-        return self._start(days, interval)
+        is_accepted = F.coalesce(is_successful() & is_live(), F.lit(False))
+        ids = (F.when(is_accepted, F.col(name)).alias(name) for name in _IDS)
+        dated = tests.where("camp_ts IS NOT NULL")
+        uploads = dated.select("tenant_id", camp_day(), is_accepted.alias("is_accepted"), *ids)
+        return self._start(uploads, interval)
 
     def read(self) -> DataFrame:
         return self._days.read()
 
     def _has_begun(self, load: str) -> bool:
-        return self._days.has_load(load)
+        return self._uploads.has_load(load)
 
     def _take_in(self, load: str, batch: DataFrame) -> None:
-        self._days.merge(batch, load=load)
+        if self._days.exists() and not self._uploads.exists():
+            raise ValueError(f"{self.root} has daily counts without their uploads; start in a new folder")
+        self._uploads.append(batch, load)
+
+    def _follow_up(self, load: str) -> None:
+        if not self._days.has_load(load):
+            self._days.merge(_count_days(self._uploads.read(self._uploads.read_load(load))), load=load)
+
+
+def _count_days(uploads: DataFrame) -> DataFrame:
+    """Rows are grouped by the things counted first, so a busy tenant's day is spread over all tasks."""
+    both = "stack(2, true, NULL, test_id, NULL, false, emp_id, o_id, doctor_id)"
+    thing = ("is_accepted", "is_test", "emp_id", "id", "doctor_id")
+    things = uploads.selectExpr(*_DAY, "is_accepted", f"{both} AS ({', '.join(thing[1:])})")
+    spread = dealt_out(things, [*_DAY, *thing], uploads.count())
+    by_employee = spread.groupBy(*_DAY, *thing).count().groupBy(*_DAY, "emp_id").agg(
+        F.expr("sum(IF(is_test, count, 0)) AS uploads"),
+        F.expr("sum(IF(is_test AND NOT is_accepted, count, 0)) AS rejected"),
+        F.expr("count_if(is_test AND id IS NOT NULL) AS tests"),
+        F.expr("count_if(is_accepted AND NOT is_test) AS camps"),
+    )
+    totals = sums("uploads", "rejected", "tests", "camps")
+    return by_employee.groupBy(*_DAY).agg(*totals, F.count("emp_id").alias("employees"))

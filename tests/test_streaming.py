@@ -14,6 +14,7 @@ from fieldtally import Source
 from fieldtally.plans.common import month_to_date
 from fieldtally.schemas import INPUT_TABLES
 from fieldtally.session import changed_settings
+from fieldtally.sinks.clustering import near
 from fieldtally.streaming.camp_sessions import CampSessions
 from fieldtally.streaming.daily_activity import DailyActivity
 from fieldtally.streaming.doctor_metrics import DoctorMetricsStream
@@ -98,6 +99,25 @@ def test_daily_counts_are_not_doubled_by_a_repeated_batch(spark, root, deliver,
     assert values(job.read(), "uploads", "rejected", "tests", "employees", "camps") == [(4, 1, 1, 1, 2)]
 
 
+def test_only_touched_days_are_counted_again_and_no_id_is_looked_up_in_a_state_store(spark, root, deliver):
+    job = DailyActivity(spark, root)
+    deliver(job, user_tests=[upload("1"), upload("2", day=3), upload("3", day=4, status_code=500)])
+    deliver(job, user_tests=[upload("1", emp_id="f"), upload(None, emp_id=None, doctor_id=None, o_id=None)])
+    assert values(job.read().drop("tenant_id")) == [
+        (date(2025, 6, 2), 3, 0, 1, 2, 3),
+        (date(2025, 6, 3), 1, 0, 1, 1, 1),
+        (date(2025, 6, 4), 1, 1, 0, 0, 0),
+    ]
+    assert pq.read_table(next(Path(root, "days").glob("*batch-1"))).num_rows == 1
+    assert not Path(root, "checkpoint", "state").exists()
+
+
+def test_a_batch_that_touches_keys_everywhere_is_not_filtered_range_by_range(spark):
+    keys = spark.range(20_000).selectExpr("string(id) AS tenant_id")
+    assert str(near(keys, ["tenant_id"])).count("_bucket") == 2
+    assert str(near(keys.limit(3), ["tenant_id"])).count("_bucket") == 6
+
+
 def test_a_late_camp_corrects_the_notice(spark, root, deliver, deliver_and_die):
     job = QuotaNotices(spark, root)
     deliver(job, user_tests=[upload("1", day) for day in (5, 6, 6, 7)])
