@@ -26,10 +26,14 @@ _SORT_ORDER = {
 }
 
 
+def valid_rows(data: FieldData, name: str) -> DataFrame:
+    """The period's valid rows of an activity table, whatever their tenant."""
+    return _REPORTABLE[name](data.inputs.read(name, data.period), data.period)
+
+
 def reportable_rows(data: FieldData, name: str) -> DataFrame:
     """The rows of an activity table that count for the period, with all their columns."""
-    rows = _REPORTABLE[name](data.inputs.read(name, data.period), data.period)
-    return scope_to_tenants(rows, data.registered_tenants)
+    return scope_to_tenants(valid_rows(data, name), data.registered_tenants)
 
 
 class ActivityExtract:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldtally.field_data import FieldData
-from fieldtally.jobs.extract import reportable_rows
+from fieldtally.jobs.extract import reportable_rows, valid_rows
 from fieldtally.jobs.report_run import PreparedRun, load_rosters
 from fieldtally.operators.joins import stack_rows
 from fieldtally.operators.tenants import tenant_settings
@@ -26,6 +26,7 @@ from fieldtally.sinks.report_store import ReportStore
 from fieldtally.sinks.tables import StoredTable
 from fieldtally.sources.inputs import ACTIVITY_TABLES, Inputs
 from fieldtally.sources.roster_documents import OK, tenant_documents
+from fieldtally.sources.source import Source
 from fieldtally.workspace import materialize, materialize_as_table
 
 log = logging.getLogger(__name__)
@@ -71,7 +72,7 @@ class ReportRefresh:
         while this runs are noticed by the next refresh, and one that stops halfway can be repeated.
         """
         inputs.check("tenant_config", "registry", "roster_files", *ACTIVITY_TABLES)
-        data = FieldData(inputs, Period.month_to_date(as_of))
+        data = _with_activity_set_aside(FieldData(inputs, Period.month_to_date(as_of)))
         run_no = (self.log.read().agg(F.max("run_no")).first()[0] or 0) + 1
 
         last_builds = self.store.current().selectExpr("tenant_id", "built_from AS last_built_from")
@@ -79,7 +80,7 @@ class ReportRefresh:
         tenants = materialize_as_table(compared.selectExpr("tenant_id", "built_from", _CHANGED))
         outdated = materialize_as_table(tenants.where("size(changed) > 0").drop("changed"))
         if not outdated.isEmpty():
-            self._build(inputs.only_tenants(outdated), data.period, outdated, run_no)
+            self._build(data.inputs, data.period, outdated, run_no)
 
         refreshed = self.store.current().where(F.col("job") == _JOB)
         builds = refreshed.selectExpr("tenant_id", "attempt AS built_in")
@@ -98,7 +99,7 @@ class ReportRefresh:
         return logged
 
     def _build(self, inputs: Inputs, period: Period, built_from: DataFrame, run_no: int) -> None:
-        tenants, employees = load_rosters(FieldData(inputs, period))
+        tenants, employees = load_rosters(FieldData(inputs.only_tenants(built_from), period))
         ready = FieldData(inputs.only_tenants(tenants.where(F.col("status") == OK)), period)
         run = PreparedRun.of(tenants, employees, materialize(ready.doctor_metrics))
         self.store.publish(run.report(), tenants.join(built_from, "tenant_id"), period.last_day, _JOB, run_no)
@@ -124,6 +125,20 @@ def fingerprints(data: FieldData, file_format: str) -> DataFrame:
     return digests.groupBy("tenant_id").agg(parts)
 
 
+def _with_activity_set_aside(data: FieldData) -> FieldData:
+    """The same data after one pass over the activity, whose valid rows serve fingerprints and build.
+
+    Each of them would otherwise go through the whole history for one month of it. A source that
+    skips the other days by itself is cheaper to read again than to copy.
+    """
+    kept = {}
+    for name in ACTIVITY_TABLES:
+        source = data.inputs.tables[name]
+        if not (isinstance(source, Source) and (source.day_column or source.time_index)):
+            kept[name] = materialize_as_table(valid_rows(data, name))
+    return FieldData(data.inputs.with_tables(**kept), data.period)
+
+
 def _hashed(part: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Two 64-bit hashes of each row, as decimals whose sums cannot overflow.
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldtally import FieldData, Inputs, Period, run_reports
-from fieldtally.jobs.refresh import ReportRefresh, fingerprints
+from fieldtally.jobs.refresh import ReportRefresh, _with_activity_set_aside, fingerprints
 from fieldtally.operators.grouping import first_rows
 from fieldtally.sinks.report_layout import REPORT_TABLES
+from fieldtally.sources.inputs import ACTIVITY_TABLES
+from fieldtally.sources.source import Source
 from fieldtally.workspace import run_concurrently
 from tests.support import (
     assert_same_rows,
@@ -87,6 +90,39 @@ def test_a_refresh_that_stops_before_its_log_does_not_build_again(spark, tmp_pat
     assert len(list((tmp_path / "out" / "runs").iterdir())) == 1
 
 
+def test_a_refresh_reads_each_activity_row_once_and_counts_odd_rows_like_a_plain_run(spark, tmp_path):
+    gaps = [upload("3", **{name: None}) for name in ("emp_id", "o_id", "camp_ts", "is_deleted", "synced_ts")]
+    tests = [*TESTS, *TESTS, *gaps, upload(None), upload("4", camp_ts=datetime(2025, 5, 2))]
+    forms = [form("3|1"), form("3|1"), form("5|1", o_id=None), form(None, prescriptions=None)]
+    tenants = {"t": {"tests": tests, "forms": forms}, "idle": {"tests": [], "forms": []}}
+    inputs, rows_read = inputs_of(spark, tmp_path / "in", tenants), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    tables = {name: inputs.read(name) for name in ACTIVITY_TABLES}
+    counted = {name: rows.mapInArrow(count, rows.schema) for name, rows in tables.items()}
+    refresh = ReportRefresh(spark, str(tmp_path / "out"))
+    refresh.run(inputs.with_tables(**counted), AS_OF)
+    assert rows_read.value == len(tests) + len(forms)
+
+    plain = FieldData(inputs, Period.month_to_date(AS_OF))
+    built_from = refresh.store.current().select("tenant_id", "built_from")
+    assert dict(built_from.collect()) == dict(fingerprints(plain, "parquet").collect())
+    slots = refresh.store.read("employee_doctor").select("tenant_id", "emp_id", F.inline("doctors"))
+    assert_same_rows(slots, plain.doctor_metrics.where("emp_id IS NOT NULL").select(*slots.columns))
+
+
+def test_activity_that_is_partitioned_by_day_is_not_copied(spark, tmp_path):
+    inputs, by_day = inputs_of(spark, tmp_path / "in", {"t": {}}), str(tmp_path / "by_day")
+    inputs.read("rx").withColumn("day", F.to_date("camp_ts")).write.partitionBy("day").parquet(by_day)
+    data = FieldData(inputs.with_tables(rx=Source(by_day, day_column="day")), Period.month_to_date(AS_OF))
+    files = _with_activity_set_aside(data).inputs.read("rx").inputFiles()
+    assert files == data.inputs.read("rx").inputFiles()
+
+
 def test_the_period_and_the_file_format_are_settings_too(spark, tmp_path):
     inputs = inputs_of(spark, tmp_path, {"t": {}})
     runs = [(AS_OF, "parquet"), (date(2025, 6, 25), "parquet"), (AS_OF, "csv")]
