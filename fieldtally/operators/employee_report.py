Read less of the stored staff when publishing a report

Symptom: Each run of report_rerun_replace scanned the stored staff twice just for its counts, and a stored roster's region lists went along into every scan.
Evidence: On the large input the staff was scanned 14 times, 1,981,763 rows in all. No table of the report has the region lists.
Fix: Count employees and off-role employees in one scan, and store the staff without the region lists.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4165 -> 3910 s, shuffle 6.05 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.46 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 307 -> 307 MB; at 6 GB of input CPU 17119 -> 12902 s, shuffle 40.04 -> 39.71 GB, spill 0.00 -> 0.00 GB, read 20.47 -> 20.39 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 4099 -> 3477 s, shuffle 6.27 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.45 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 307 -> 307 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtally.functions.json_text import apply, json_members, last_of_each_name
@@ -114,9 +114,13 @@ def flat_rows(staff: DataFrame, metrics: DataFrame) -> tuple[DataFrame, DataFram
     return rows.drop("names"), shapes.drop("names")
 
 
+def is_off_role() -> Column:
+    """The condition of `off_role_employees`."""
+    is_worker = title_is("mr_designation", policy_setting(lambda policy: policy.worker_role))
+    return F.expr("total_tests > 0 OR total_camps > 0") & ~is_worker
+
+
 def off_role_employees(staff: DataFrame) -> DataFrame:
     """Employees who logged activity although their title is not their policy's working role."""
-    is_worker = title_is("mr_designation", policy_setting(lambda policy: policy.worker_role))
     overall = {"total_tests": "overall_total_tests", "total_camps": "overall_total_camps"}
-    active = staff.where("total_tests > 0 OR total_camps > 0").withColumnsRenamed(overall)
-    return active.where(~is_worker).select(*OFF_ROLE_SCHEMA)
+    return staff.where(is_off_role()).withColumnsRenamed(overall).select(*OFF_ROLE_SCHEMA)

@@ -52,7 +52,7 @@ def build_report(employees: DataFrame, metrics: DataFrame, policies: Sequence[Po
 
     The doctor metrics are read several times and should be materialized.
     """
-    staff = materialize(attach_totals(employees, total_by_employee(metrics)))
+    staff = materialize(attach_totals(employees, total_by_employee(metrics)).drop("region_list"))
     flat = once(lambda: employee_report.flat_rows(staff, metrics))
     off_role = employee_report.off_role_employees(staff)
     hierarchy = once(lambda: Waterfall(to_nodes(staff), policies).ordered_with_summary())
@@ -60,12 +60,12 @@ def build_report(employees: DataFrame, metrics: DataFrame, policies: Sequence[Po
 
     def counts() -> DataFrame:
         waterfall, regional = hierarchy()
+        is_off_role = F.when(employee_report.is_off_role(), 1)
         return _add_up(
-            staff.selectExpr("tenant_id", "1 AS employees"),
+            staff.select("tenant_id", F.lit(1).alias("employees"), is_off_role.alias("off_role_rows")),
             flat()[1].selectExpr("tenant_id", f"{employee_report.FLAT_COLUMN_COUNT} AS flat_columns"),
             metrics.selectExpr("tenant_id", "1 AS metric_rows"),
             regional.selectExpr("tenant_id", "1 AS rbm_rows"),
-            off_role.selectExpr("tenant_id", "1 AS off_role_rows"),
             *_hierarchy_tallies(waterfall, sections()),
         )
 
