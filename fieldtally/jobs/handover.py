Take sheet rows to their workbooks in one pass

Symptom: report_handover went through its rows again for volumes, headers and long texts, and shuffled them once just to attach a path.
Evidence: On the large input the 436,401 stored sheet rows were scanned 7 times (1,445,896 rows), and writing them shuffled 118 MB.
Fix: Note the last place and long lines while storing the rows, build headers from the report's shapes and sections, and keep the path on headers only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3959 -> 3653 s, shuffle 4.24 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.95 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 472 -> 472 MB; at 6 GB of input CPU 13731 -> 9906 s, shuffle 31.08 -> 26.59 GB, spill 0.00 -> 0.00 GB, read 18.71 -> 17.09 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 608 -> 537 MB; with hot keys, at 1 GB of input CPU 3854 -> 3002 s, shuffle 4.40 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.98 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 472 -> 472 MB.

@@ -23,7 +23,7 @@ from fieldtally.functions.text import null_if_blank
 from fieldtally.jobs.report_run import prepare_run
 from fieldtally.operators.joins import lookup, matching, stack_rows
 from fieldtally.operators.report import Report
-from fieldtally.operators.report_sheets import CAMP_COLUMNS, OFF_ROLE, sheet_headers, sheet_rows
+from fieldtally.operators.report_sheets import CAMP_COLUMNS, sheet_headers, sheet_rows
 from fieldtally.operators.sheet_limits import SheetLimits
 from fieldtally.period import Period
 from fieldtally.schemas import count_columns, text_columns
@@ -31,7 +31,7 @@ from fieldtally.sinks.tables import StoredTable
 from fieldtally.sinks.workbooks import tally_workbooks, write_workbooks
 from fieldtally.sources.inputs import Inputs
 from fieldtally.sources.roster_documents import OK
-from fieldtally.workspace import materialize, run_concurrently
+from fieldtally.workspace import materialize
 
 CATALOGUE_SCHEMA = {
     "tenant_id": "string",
@@ -78,7 +78,7 @@ class Handover:
         replaced = matching(self.catalogue(), ready, ["tenant_id"])
         earlier = replaced.selectExpr("explode(workbooks) AS workbook").distinct()
         withdrawn = earlier.join(headers, "workbook", "left_anti")
-        lines = self.limits.fit(stack_rows(headers, rows, _notices(withdrawn)))
+        lines = self.limits.fit(stack_rows(headers, _notices(withdrawn)), rows)
         written = write_workbooks(lines, self.root)
 
         sheets = _list_sheets(headers, tally_workbooks(written, self.root, CAMP_COLUMNS))
@@ -99,22 +99,17 @@ class Handover:
         return self._failures.read()
 
     def _lay_out(self, report: Report, tenants: DataFrame) -> list[DataFrame]:
-        """The report's headers and its rows, each with the ``workbook`` that it goes into."""
-        sheets, rows = run_concurrently(
-            self.spark,
-            [
-                lambda: materialize(sheet_headers(report, tenants)),
-                lambda: self.limits.into_volumes(sheet_rows(report)),
-            ],
-        )
-        always = sheets.where(F.col("sheet_no") <= OFF_ROLE).selectExpr(*_SHEET, "1L AS volume")
-        in_use = stack_rows(always, rows.select(*_SHEET, "volume")).distinct()
-        headers = materialize(sheets.join(in_use, _SHEET).withColumn("place", F.lit(0)))
-        stems = tenants.select("tenant_id", "stem")
+        """The report's headers and its rows, each with the ``workbook_id`` that it goes into.
+
+        Only headers get the path of that ``workbook``, which spares the rows a join with the tenants.
+        """
+        rows, volumes = self.limits.into_volumes(sheet_rows(report))
+        sheets = sheet_headers(report, tenants).join(volumes, _SHEET, "left").fillna(1, "volume")
+        located = lookup(sheets, tenants.select("tenant_id", "stem"), ["tenant_id"])
         workbook = F.expr("stem || IF(volume = 1, '', ' (' || volume || ')') || '.xlsx'")
-        return [
-            lookup(lines, stems, ["tenant_id"]).withColumn("workbook", workbook) for lines in (headers, rows)
-        ]
+        headers = materialize(located.withColumns({"workbook": workbook, "place": F.lit(0)}).drop("stem"))
+        workbook_id = F.expr("volume || '/' || tenant_id")
+        return [lines.withColumn("workbook_id", workbook_id) for lines in (headers, rows)]
 
 
 def _with_names(tenants: DataFrame) -> DataFrame:
@@ -137,7 +132,7 @@ def _notices(workbooks: DataFrame) -> DataFrame:
     notice = "array('This file is no longer part of the report. The catalogue lists those that are.')"
     return workbooks.selectExpr(
         "workbook", "1L AS sheet_no", "0L AS place", "'Withdrawn' AS sheet_name", f"{notice} AS cells"
-    )
+    ).withColumn("workbook_id", F.col("workbook"))
 
 
 def _list_sheets(headers: DataFrame, tallies: DataFrame) -> DataFrame:

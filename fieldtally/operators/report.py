@@ -41,10 +41,14 @@ class Report:
         tables: ``employee_doctor``, ``waterfall``, ``rbm_summary``, ``off_role`` and ``sections``.
             The first still has lists for the columns that differ by tenant; see `flat_rows`.
         counts: For each tenant that has any rows, its `COUNTS`.
+        sections: The number and the label of each section; see `list_sections`.
+        shapes: The shape of each tenant's ``employee_doctor``, if the report has that table.
     """
 
     tables: Mapping[str, Callable[[], DataFrame]]
     counts: Callable[[], DataFrame]
+    sections: Callable[[], DataFrame]
+    shapes: Callable[[], DataFrame] | None = None
 
 
 def build_report(employees: DataFrame, metrics: DataFrame, policies: Sequence[Policy]) -> Report:
@@ -76,7 +80,7 @@ def build_report(employees: DataFrame, metrics: DataFrame, policies: Sequence[Po
         "off_role": lambda: off_role,
         "sections": lambda: split_into_sections(hierarchy()[0], sections()),
     }
-    return Report(tables, counts)
+    return Report(tables, counts, sections, lambda: flat()[1])
 
 
 def build_sections(nodes: DataFrame, policies: Sequence[Policy]) -> Report:
@@ -89,7 +93,7 @@ def build_sections(nodes: DataFrame, policies: Sequence[Policy]) -> Report:
     def counts() -> DataFrame:
         return _add_up(*_hierarchy_tallies(waterfall(), sections()))
 
-    return Report(tables, counts)
+    return Report(tables, counts, sections)
 
 
 def _hierarchy_tallies(waterfall: DataFrame, sections: DataFrame) -> list[DataFrame]:

@@ -48,22 +48,25 @@ def sheet_headers(report: Report, tenants: DataFrame) -> DataFrame:
 
     It has a ``sheet_no``, a ``sheet_name``, its titles as ``cells`` and, for each, ``is_number``.
     """
-
-    def sheet(owners: DataFrame, number: int | str, name: Column, header: Column) -> DataFrame:
-        named = (F.expr(f"bigint({number}) AS sheet_no"), name.alias("sheet_name"), header.alias("header"))
-        return owners.select("tenant_id", *named).select("tenant_id", "sheet_no", "sheet_name", "header.*")
-
-    shapes = report.tables["employee_doctor"]().select("tenant_id", "titles", "slot_count").distinct()
-    staffed = shapes.join(tenants.select("tenant_id", "policy"), "tenant_id")
-    sections = report.tables["sections"]().select("tenant_id", "policy", "section_no", "section_label")
-    off_role_name = policy_setting(lambda policy: f"Non {policy.worker_role.upper()} Tests")
-    return stack_rows(
-        sheet(staffed, EMPLOYEES, F.lit("Sheet1"), _employee_header()),
-        sheet(staffed, WATERFALL, F.lit("Waterfall Summary"), _by_policy(_header)),
-        sheet(staffed, SUMMARY, F.lit("RBM Summary"), _by_policy(_header)),
-        sheet(staffed, OFF_ROLE, off_role_name, _header(_OFF_ROLE_COLUMNS)),
-        sheet(sections.distinct(), _SECTION_SHEET, F.col("section_label"), _by_policy(_header)),
+    fixed = report.shapes().selectExpr("*", f"explode(sequence({EMPLOYEES}L, {OFF_ROLE}L)) AS sheet_no")
+    sections = report.sections().selectExpr("tenant_id", f"{_SECTION_SHEET} AS sheet_no", "section_label")
+    sheets = stack_rows(fixed, sections).join(tenants.select("tenant_id", "policy"), "tenant_id")
+
+    number = F.col("sheet_no")
+    name = (
+        F.when(number == EMPLOYEES, "Sheet1")
+        .when(number == WATERFALL, "Waterfall Summary")
+        .when(number == SUMMARY, "RBM Summary")
+        .when(number == OFF_ROLE, policy_setting(lambda policy: f"Non {policy.worker_role.upper()} Tests"))
+        .otherwise(F.col("section_label"))
+    )
+    header = (
+        F.when(number == EMPLOYEES, _employee_header())
+        .when(number == OFF_ROLE, _header(_OFF_ROLE_COLUMNS))
+        .otherwise(_by_policy(_header))
     )
+    named = sheets.withColumns({"sheet_name": name, "header": header})
+    return named.select("tenant_id", "sheet_no", "sheet_name", "header.*")
 
 
 def _cells(schema: Schema) -> Column:

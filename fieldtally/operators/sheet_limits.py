@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fieldtally.operators.grouping import Groups, per_tenant
@@ -36,11 +36,12 @@ class SheetLimits:
         if self.volume_rows >= self.rows:
             raise ValueError("the rows of a volume and their header must fit a sheet")
 
-    def into_volumes(self, rows: DataFrame) -> DataFrame:
-        """Add to `sheet_rows` the ``volume`` that each goes into.
+    def into_volumes(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The `sheet_rows` with the ``volume`` that each goes into, and each sheet with its volumes.
 
         The four fixed sheets go on in each volume. A section stays whole in the volume where it
-        begins, unless it has more rows than any sheet can hold.
+        begins, unless it has more rows than any sheet can hold. A sheet that is not listed is in the
+        first volume alone.
         """
 
         def place_sections(sections: DataFrame, groups: Groups) -> DataFrame:
@@ -49,16 +50,22 @@ class SheetLimits:
             anchor = f"line - (line - first_line) % {self.rows - 1} AS anchor"
             return started.selectExpr(*rows.columns, anchor)
 
-        rows, is_section = materialize_as_table(rows), F.col("sheet_no") > OFF_ROLE
-        if rows.where(is_section).groupBy("tenant_id").count().where(f"count > {self.volume_rows}").isEmpty():
-            sections = rows.where(is_section).withColumn("anchor", F.lit(1))
-        else:
-            sections = per_tenant(rows.where(is_section), place_sections)
+        seen, is_section = Observation(), F.col("sheet_no") > OFF_ROLE
+        rows = materialize_as_table(self._measured(rows).observe(seen, F.max("place").alias("last_place")))
+        # No place occurs twice among a tenant's sections, so they have at most as many rows as that.
+        if (seen.get["last_place"] or 0) <= self.volume_rows:
+            placed = rows.selectExpr("*", "1L AS volume")
+            return placed, placed.select("tenant_id", "sheet_no", "volume").limit(0)
+
+        sections = materialize_as_table(per_tenant(rows.where(is_section), place_sections))
         anchored = stack_rows(rows.where(~is_section).withColumn("anchor", F.col("place")), sections)
-        return anchored.selectExpr(*rows.columns, f"(anchor - 1) DIV {self.volume_rows} + 1 AS volume")
+        placed = anchored.selectExpr(*rows.columns, f"(anchor - 1) DIV {self.volume_rows} + 1 AS volume")
+        movable = placed.where(is_section | (F.col("place") > self.volume_rows))
+        volumes = f"explode(IF(sheet_no > {OFF_ROLE}, array(volume), array(1L, volume))) AS volume"
+        return placed, movable.selectExpr("tenant_id", "sheet_no", volumes).distinct()
 
-    def fit(self, lines: DataFrame) -> DataFrame:
-        """Turn the headers and rows of each ``workbook`` into the lines that `write_workbooks` takes.
+    def fit(self, headers: DataFrame, rows: DataFrame) -> DataFrame:
+        """Turn headers and the rows of `into_volumes` into the lines that `write_workbooks` takes.
 
         A text that is too long for a cell keeps its start there, with a reference. Under that, the
         tab `LONG_TEXTS` has all of it in numbered parts. Columns beyond the last go on in further
@@ -71,16 +78,21 @@ class SheetLimits:
         )
         pointer = f"left(cell, {part}) || ' [{LONG_TEXTS}: ' || {_REFERENCE} || ']'"
         # Only a line that is too long as a whole is looked at cell by cell.
-        is_long = f"octet_length(concat_ws('', cells)) > {self.characters}"
-        shortened = F.expr(f"IF({is_long}, transform(cells, cell -> IF({too_long}, {pointer}, cell)), cells)")
+        lines = stack_rows(self._measured(headers), rows)
+        shortened = F.expr(f"IF(is_long, transform(cells, cell -> IF({too_long}, {pointer}, cell)), cells)")
         long_cells = f"explode(filter(cells, cell -> {too_long})) AS cell"
-        texts = lines.where(is_long).selectExpr("workbook", long_cells)
+        texts = lines.where("is_long").selectExpr("workbook_id", long_cells)
         return stack_rows(self._in_bands(lines.withColumn("cells", shortened)), _long_texts(texts, part))
 
+    def _measured(self, lines: DataFrame) -> DataFrame:
+        """Add ``is_long``. Once that is stored, Parquet skips the row groups without a long line."""
+        return lines.selectExpr("*", f"octet_length(concat_ws('', cells)) > {self.characters} AS is_long")
+
     def _in_bands(self, lines: DataFrame) -> DataFrame:
         further = self.columns - 1
         banded = lines.selectExpr("*", f"explode(sequence(0, int((size(cells) - 2) DIV {further}))) AS band")
         return banded.selectExpr(
+            "workbook_id",
             "workbook",
             "sheet_no",
             "band",
@@ -94,15 +106,15 @@ class SheetLimits:
 
 
 def _long_texts(texts: DataFrame, part: int) -> DataFrame:
-    tab = ("workbook", f"{_LAST_SHEET} AS sheet_no", "0 AS band")
+    tab = ("workbook_id", f"{_LAST_SHEET} AS sheet_no", "0 AS band")
     texts = materialize_as_table(texts.distinct())
-    headers = texts.select("workbook").distinct().selectExpr(
+    headers = texts.select("workbook_id").distinct().selectExpr(
         *tab,
         f"'{LONG_TEXTS}' AS sheet_name",
         "array('reference', 'part', 'text') AS cells",
         "array(false, true, false) AS is_number",
     )
     cut = f"transform(sequence(1, length(cell), {part}), first -> substr(cell, first, {part}))"
-    parts = texts.selectExpr("workbook", f"{_REFERENCE} AS block", f"posexplode({cut})")
+    parts = texts.selectExpr("workbook_id", f"{_REFERENCE} AS block", f"posexplode({cut})")
     cells = "array(block, string(pos + 1), col) AS cells"
     return stack_rows(headers, parts.selectExpr(*tab, "block", "pos AS place", cells))

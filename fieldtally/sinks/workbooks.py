@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -20,6 +20,7 @@ Batches = Iterator[pa.RecordBatch]
 def write_workbooks(lines: DataFrame, root: str) -> DataFrame:
     """Write each ``workbook``, a path below ``root``, and return it with the sheet of each of its ``tabs``.
 
+    The lines of a workbook share a ``workbook_id``, and only the first of them needs to have the path.
     A tab is a ``sheet_no`` and a ``band`` of that sheet's columns. Its lines have text ``cells`` and
     go by ``block`` and ``place``. The first is the header, which also gives the ``sheet_name`` and
     for each column whether it ``is_number``. A workbook takes its place only once it is whole.
@@ -41,15 +42,16 @@ def write_workbooks(lines: DataFrame, root: str) -> DataFrame:
     def write(batches: Batches) -> Batches:
         file_system, base = locate(root)
         ordered = (line for batch in batches for line in _lines(batch))
-        for workbook, of_workbook in groupby(ordered, itemgetter("workbook")):
-            tabs = []
+        for _, of_workbook in groupby(ordered, itemgetter("workbook_id")):
+            first = next(of_workbook)
+            workbook, tabs = first["workbook"], []
             with whole_file(file_system, f"{base}/{workbook}") as stream:
-                write_workbook(stream, sheets(of_workbook, tabs))
+                write_workbook(stream, sheets(chain([first], of_workbook), tabs))
             yield pa.record_batch({"workbook": [workbook], "tabs": [tabs]})
 
     return materialize_as_table(
-        lines.repartition(shuffle_partitions(lines.sparkSession), "workbook")
-        .sortWithinPartitions("workbook", "sheet_no", "band", "block", "place")
+        lines.repartition(shuffle_partitions(lines.sparkSession), "workbook_id")
+        .sortWithinPartitions("workbook_id", "sheet_no", "band", "block", "place")
         .mapInArrow(write, "workbook string, tabs array<long>")
     )
 

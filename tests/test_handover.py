@@ -14,6 +14,7 @@ from fieldtally.operators.grouping import MAX_ROWS_PER_KEY_SETTING
 from fieldtally.operators.sheet_limits import LONG_TEXTS, SheetLimits
 from fieldtally.plans.publishing import report_handover
 from fieldtally.session import changed_settings
+from fieldtally.sinks.workbooks import write_workbooks
 from fieldtally.sinks.xlsx import read_workbook, write_workbook
 from fieldtally.sources.source import SourceMismatch
 from tests.support import assert_same_rows, document, person, stated, tenant, upload, values, write_inputs
@@ -141,6 +142,37 @@ def test_no_workbook_exceeds_the_format_and_nothing_is_cut(spark, tmp_path):
     assert values(handover.catalogue().where("sheet_no = 1"), "row_count", "camps") == [(2, 3000)]
 
 
+def test_rows_reach_their_workbook_in_one_scan_without_a_join_also_odd_ones(spark, tmp_path, monkeypatch):
+    people = [person("e", None, None, None, None, None), person("", "M", "MR", "A", "R", "S")]
+    folder = write_inputs(
+        tmp_path / "in",
+        tenant_config=[tenant(one, roster_path="t.json") for one in ("t", "", "1/t")],
+        roster_files=[document("t.json", people)],
+        user_tests=[upload("1"), upload("1"), upload(None), upload("2", emp_id=None)],
+    )
+    plans = []
+
+    def watched(lines, root):
+        plans.append(lines._jdf.queryExecution().optimizedPlan().toString())
+        return write_workbooks(lines, root)
+
+    monkeypatch.setattr("fieldtally.jobs.handover.write_workbooks", watched)
+    catalogue = report_handover(spark, folder).drop("location")
+    assert_same_rows(catalogue, stated(folder, "report_sheets", employees="document_employees"))
+    scans = [step for step in plans[0].splitlines() if "Relation" in step and "cells#" in step]
+    assert len(scans) == 1 and "Join" not in plans[0]
+
+
+def test_a_fixed_sheet_is_in_the_first_volume_even_if_its_rows_come_later(spark):
+    lines = "(4L, 5L), (5L, 1L), (5L, 2L), (6L, 3L) AS lines(sheet_no, place)"
+    rows = spark.sql(f"SELECT 't' AS tenant_id, *, array(string(NULL)) AS cells FROM VALUES {lines}")
+    limits = SheetLimits(volume_rows=2)
+    placed, volumes = limits.into_volumes(rows)
+    assert values(placed, "sheet_no", "volume") == [(4, 3), (5, 1), (5, 1), (6, 2)]
+    assert values(volumes, "sheet_no", "volume") == [(4, 1), (4, 3), (5, 1), (6, 2)]
+    assert [part.count() for part in limits.into_volumes(rows.limit(0))] == [0, 0]
+
+
 def test_a_source_that_lacks_a_column_is_refused(spark, tmp_path):
     folder = write_inputs(tmp_path / "in", user_tests=[upload("1")])
     tests = f"{folder}/user_tests.parquet"
